@@ -1,0 +1,51 @@
+"""Rebuilding the portfolio mart for past ingest dates."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanloom.jobs.ledger import DONE, PENDING, Ledger
+from loanloom.plans.extracts import DATE, portfolio_by_date
+from loanloom.plans.marts import PORTFOLIO
+from loanloom.sources import files
+from loanloom.sources.lake import replace_folder
+
+log = logging.getLogger(__name__)
+
+
+def backfill_portfolio(
+    extracts: DataFrame, gold_dir: str, rebuild: Sequence[date] = (), dates_per_pass: int = 31
+) -> DataFrame:
+    """Store the mart of every date in ``extracts`` that is unfinished or in ``rebuild``; return all stored.
+
+    Several dates share one pass over the extracts, and a stop loses at most the current pass.
+    """
+    spark, folder = extracts.sparkSession, f"{gold_dir}/{PORTFOLIO}_by_date"
+    ledger = Ledger(spark, f"{folder}/_ledger")
+    marts = portfolio_by_date(extracts)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(marts.schema).parquet(folder).select(*marts.columns)
+
+    for day in rebuild:
+        ledger.record(str(day), PENDING)
+    known = {row[DATE] for row in extracts.select(DATE).distinct().collect()} | set(rebuild)
+    unfinished = sorted(day for day in known if not ledger.is_done(str(day)))
+
+    for first in range(0, len(unfinished), dates_per_pass):
+        days = unfinished[first : first + dates_per_pass]
+        for day in days:
+            # A dynamic overwrite would leave the old rows of a date that has no valid client any more.
+            if files.exists(spark, partition := f"{folder}/{DATE}={day}"):
+                replace_folder(marts.drop(DATE).limit(0), partition)
+        in_pass = F.col(DATE).isin(days)
+        writer = marts.where(in_pass).write.option("partitionOverwriteMode", "dynamic").partitionBy(DATE)
+        writer.parquet(folder, mode="overwrite")
+        counts = dict(stored().where(in_pass).groupBy(DATE).count().collect())
+        for day in days:
+            ledger.record(str(day), DONE, counts.get(day, 0))
+        log.info("Portfolio mart rebuilt for %s to %s: %d rows", days[0], days[-1], sum(counts.values()))
+    return stored() if files.exists(spark, folder) else marts

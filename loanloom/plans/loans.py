@@ -1,0 +1,127 @@
+"""Facts about single requests, loans and instalments at this lender."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loanloom.functions import annuity
+from loanloom.functions.numeric import (
+    REVERSIBLE_PARTS,
+    reversible_parts,
+    reversible_total,
+    sum_or_zero,
+    to_cents,
+)
+from loanloom.operators.frames import expand, where_present
+from loanloom.plans.history import has_status
+from loanloom.schemas import CLIENT, LOAN
+
+INSTALMENT = (LOAN, "num_instalment_version", "num_instalment_number")
+LEAST_MONTHLY_RATE, GREATEST_MONTHLY_RATE = 0.0001, 1.0
+_NEWTON_STEPS = 6
+
+
+def instalment_settlement(payments: DataFrame) -> DataFrame:
+    """Merge split payments into instalments, and find the day on which each was first paid in full.
+
+    Amounts are compared in exact cents. Payments are added up per day before the running total, which
+    makes same-day reversals cancel and bounds the window by the calendar.
+    """
+    day = F.col("days_entry_payment")
+    days = (
+        where_present(payments, *INSTALMENT)
+        .distinct()
+        .groupBy(*INSTALMENT, day)
+        .agg(
+            F.min("days_instalment").alias("due_day"),
+            to_cents(F.max("amt_instalment")).alias("due"),
+            F.sum(F.when(day.isNotNull(), to_cents(F.col("amt_payment")))).alias("paid"),
+        )
+    )
+    so_far = Window.partitionBy(*INSTALMENT).orderBy(day)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_settled = F.col("paid").isNotNull() & (F.sum("paid").over(so_far) >= F.max("due").over(overall))
+    instalments = (
+        days.withColumn("settled_day", F.when(is_settled, day))
+        .groupBy(*INSTALMENT)
+        .agg(
+            F.min("due_day").alias("due_day"),
+            F.max("due").cast("double").alias("amt_due"),
+            sum_or_zero("paid").cast("double").alias("amt_paid"),
+            F.min("settled_day").alias("settled_day"),
+        )
+    )
+    days_after_due = F.col("settled_day").cast("bigint") - F.col("due_day")
+    return instalments.withColumn("days_late", F.when(days_after_due < 0, 0).otherwise(days_after_due))
+
+
+def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> DataFrame:
+    """For each earlier request, the credits that the client had at other lenders on the day of the decision.
+
+    Joining requests to credits would square a pooled account. Instead, openings and endings become events
+    on the client's timeline, with one row per day, and a running total is read off on the decision days.
+    """
+    request = [LOAN, CLIENT, "days_decision"]
+    timeline_day = [CLIENT, "days_decision"]
+    requests = where_present(previous, *request).select(*request).distinct()
+
+    counts_from = F.col("days_credit").cast("bigint") + 1
+    ends_on = F.when(F.col("days_enddate_fact").isNotNull(), F.greatest("days_enddate_fact", counts_from))
+    steps = expand([{"days_decision": counts_from, "n_open": 1}, {"days_decision": ends_on, "n_open": -1}])
+    events = (
+        where_present(bureau, CLIENT, "days_credit")
+        .select(CLIENT, "amt_credit_sum", steps)
+        .where(F.col("days_decision").isNotNull())
+        .select(
+            *timeline_day,
+            "n_open",
+            F.greatest("n_open", F.lit(0)).alias("n_earlier"),
+            *reversible_parts(F.col("amt_credit_sum"), F.col("n_open")),
+        )
+    )
+
+    measures = ["n_earlier", "n_open", *REVERSIBLE_PARTS]
+    so_far = Window.partitionBy(CLIENT).orderBy("days_decision")
+    decisions = requests.select(*timeline_day, F.lit(True).alias("is_decision"))
+    standings = (
+        events.unionByName(decisions, allowMissingColumns=True)
+        .groupBy(*timeline_day)
+        .agg(F.bool_or("is_decision").alias("is_decision"), *[sum_or_zero(m).alias(m) for m in measures])
+        .withColumns({name: F.sum(name).over(so_far) for name in measures})
+        .where("is_decision")
+        .select(*timeline_day, "n_earlier", "n_open", reversible_total().alias("open_credit"))
+    )
+    return requests.join(standings, timeline_day).select(*request, "n_earlier", "n_open", "open_credit")
+
+
+def implied_interest_rate(previous: DataFrame) -> DataFrame:
+    """The interest rate at which each approved loan's instalments exactly repay its amount.
+
+    Rates are null where no monthly rate from 0.01 to 100 percent fits. The search starts at the rate of an
+    endless annuity, an upper bound, and takes a fixed number of Newton steps as plain projections.
+    """
+    terms = ["amt_credit", "amt_annuity", "cnt_payment"]
+    amount, instalment, months = map(F.col, terms)
+    is_loan = has_status("Approved") & (amount > 0) & (instalment > 0) & (months > 0)
+    loans = where_present(previous, LOAN).where(is_loan).select(LOAN, *terms).distinct()
+
+    least, greatest = F.lit(math.log1p(LEAST_MONTHLY_RATE)), F.lit(math.log1p(GREATEST_MONTHLY_RATE))
+    goal, growth = F.col("goal"), F.col("growth")
+    slack = 1e-14
+    has_rate = goal.between(
+        annuity.log_present_value(greatest, months) - slack, annuity.log_present_value(least, months) + slack
+    )
+    start = F.greatest(least, F.least(F.log1p(instalment / amount), greatest))
+    step = (annuity.log_present_value(growth, months) - goal) / annuity.mean_term(growth, months)
+    improved = F.greatest(least, F.least(growth + step, greatest))
+
+    search = loans.withColumns({"goal": F.log(amount / instalment), "growth": start})
+    for _ in range(_NEWTON_STEPS):
+        search = search.withColumn("growth", improved)
+    return search.select(
+        LOAN,
+        *terms,
+        F.when(has_rate, F.expm1(growth)).alias("monthly_rate"),
+        F.when(has_rate, F.expm1(12 * growth)).alias("annual_rate"),
+    )
