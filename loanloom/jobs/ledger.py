@@ -28,11 +28,9 @@ class Ledger:
         files.write_text(self.spark, self._file(stage), json.dumps(entry))
 
     def is_done(self, stage: str) -> bool:
-        """Whether the stage finished. An entry that a stop cut short counts as unfinished."""
-        if not files.exists(self.spark, self._file(stage)):
-            return False
+        """Whether the stage finished. An entry that is missing, or that a stop cut short, says no."""
         try:
-            return json.loads(files.read_text(self.spark, self._file(stage)))["status"] == DONE
+            return json.loads(files.read_text(self.spark, self._file(stage), default=""))["status"] == DONE
         except json.JSONDecodeError:
             return False
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from loanloom.functions.numeric import count_values, is_finite, sum_or_zero
-from loanloom.operators.frames import expand, union_all, where_present
+from loanloom.operators.frames import constant_rows, expand, union_all, where_present
 from loanloom.schemas import APPLICATION_SOURCE, CLIENT, EXTERNAL_CREDIT, LOAN
 
 # The source that introduces each key. Every other source with that column points to it.
@@ -64,12 +64,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(number).alias("max_value"),
         )
     )
-    all_columns = cells.sparkSession.range(1, numPartitions=1).select(
-        expand(
-            {"position": position, "table_name": table, "column_name": column}
-            for position, (table, column) in enumerate(names)
-        )
-    )
+    numbered = [(position, *name) for position, name in enumerate(names)]
+    all_columns = constant_rows(cells.sparkSession, numbered, "position int, table_name string, column_name string")
     described = all_columns.join(profiles, "position", "left").drop("position")
     return described.fillna(0, ["n_rows", "n_missing", "n_distinct"])
 

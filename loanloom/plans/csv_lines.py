@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions import csv_fields
 from loanloom.functions.csv_fields import FIELD_TYPES
-from loanloom.operators.frames import expand
+from loanloom.operators.frames import constant_rows
 from loanloom.schemas import SOURCES
 
 
@@ -70,12 +70,10 @@ def infer_column_types(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -
         .groupBy("source_name", "position")
         .agg(*[F.count_if(F.col("narrowest") <= rank).alias(name) for rank, name in enumerate(FIELD_TYPES)])
     )
-    all_columns = lines.sparkSession.range(1, numPartitions=1).select(
-        expand(
-            {"source_name": source, "position": position, "column_name": name}
-            for source, header in headers.items()
-            for position, name in enumerate(header)
-        )
+    all_columns = constant_rows(
+        lines.sparkSession,
+        [(source, *column) for source, header in headers.items() for column in enumerate(header)],
+        "source_name string, position int, column_name string",
     )
     n_filled = F.col("string")
 

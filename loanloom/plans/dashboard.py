@@ -1,8 +1,11 @@
 """The figures behind the dashboard: four headline numbers and the tables of its charts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.plans.marts import MARKETING, PORTFOLIO, RISK
 from loanloom.schemas import CONTRACT_TYPE
 
 # Display labels of the two values of the default flag.
@@ -68,3 +71,15 @@ def contract_default_rates(portfolio: DataFrame) -> DataFrame:
     weighted = (F.col("nb_defauts") / F.col("nb_clients")).alias("taux_defaut_pondere")
     totals = _by_contract_type(portfolio)
     return totals.select(CONTRACT_TYPE, "taux_defaut", "nb_defauts", "nb_clients", weighted)
+
+
+def all_figures(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dashboard's six tables by name, from the three marts by name."""
+    return {
+        "dashboard_kpis": headline_figures(marts[RISK]),
+        "marketing_profile": marketing_profile(marts[MARKETING]),
+        "default_split": default_split(marts[RISK]),
+        "default_group_averages": default_group_averages(marts[RISK]),
+        "contract_totals": contract_totals(marts[PORTFOLIO]),
+        "contract_default_rates": contract_default_rates(marts[PORTFOLIO]),
+    }

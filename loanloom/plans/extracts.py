@@ -5,6 +5,7 @@ client is bounded by the number of extracts.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,28 @@ def application_history(extracts: DataFrame) -> DataFrame:
     )
 
 
+def extend_history(history: DataFrame, as_of: date, extracts: DataFrame) -> DataFrame:
+    """An ``application_history`` whose last extract was that of ``as_of``, continued with the later ones.
+
+    The current versions stand in for that last extract, so no earlier extract is read again.
+    """
+    current = history.where(F.col("valid_to").isNull())
+    last_extract = current.select(CLIENT, *MAIN_VALUES, F.lit(as_of).alias(DATE))
+    continued = application_history(last_extract.unionByName(extracts.where(F.col(DATE) > as_of)))
+    so_far = history.groupBy(CLIENT).agg(
+        F.max("version_no").alias("last_no"), F.max("valid_from").alias("last_from")
+    )
+    # A client's first continued version is their old current one exactly if it starts on ``as_of``.
+    was_current = F.min("valid_from").over(Window.partitionBy(CLIENT)) == as_of
+    renumbered = continued.join(so_far, CLIENT, "left").withColumns(
+        {
+            "version_no": F.col("version_no") + F.coalesce("last_no", F.lit(0)) - was_current.cast("int"),
+            "valid_from": F.coalesce(F.when(F.col("valid_from") == as_of, F.col("last_from")), "valid_from"),
+        }
+    )
+    return history.where(F.col("valid_to").isNotNull()).unionByName(renumbered.select(*history.columns))
+
+
 def population_drift(
     extracts: DataFrame, features: Sequence[str] = ("amt_credit", "amt_income_total")
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import whole_quotient
-from loanloom.operators.frames import expand
+from loanloom.operators.frames import constant_rows, expand
 from loanloom.operators.ordering import with_row_number, with_running_totals
 from loanloom.plans.marts import RISK_COLUMNS
 from loanloom.schemas import CLIENT
@@ -109,17 +109,12 @@ def correlations(risk: DataFrame, features: Sequence[str] = ("target", *RISK_IND
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    return (
-        paired.groupBy("pair")
-        .agg(
-            firsts[F.col("pair")].alias("feature_a"),
-            seconds[F.col("pair")].alias("feature_b"),
-            F.count(x).alias("n_clients"),
-            F.when(both_vary, correlation).alias("correlation"),
-        )
-        .drop("pair")
+    measured = paired.groupBy("pair").agg(
+        F.count(x).alias("n_clients"), F.when(both_vary, correlation).alias("correlation")
     )
+    numbered = [(index, *pair) for index, pair in enumerate(pairs)]
+    names = constant_rows(risk.sparkSession, numbered, "pair int, feature_a string, feature_b string")
+    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n_clients"])
 
 
 def ranking_power(scored: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFrame:
@@ -148,5 +143,5 @@ def external_score_power(clients: DataFrame, scores: Sequence[str] = EXTERNAL_SC
     """How well each bought score ranks defaulting clients; a lower score means more risk."""
     scored = clients.unpivot("target", list(scores), "score_name", "score").where(F.col("score").isNotNull())
     power = ranking_power(scored.withColumn("risk", -F.col("score")), "risk", ["score_name"])
-    names = clients.sparkSession.tvf.explode(F.lit(list(scores))).toDF("score_name")
+    names = constant_rows(clients.sparkSession, [(name,) for name in scores], "score_name string")
     return names.join(power, "score_name", "left").fillna(0, ["n_clients", "n_defaults"])

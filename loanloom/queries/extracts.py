@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.jobs.backfill import backfill_portfolio
+from loanloom.jobs.extracts import backfill_portfolio, update_history
 from loanloom.plans import extracts
 from loanloom.queries.inputs import output_folder
-from loanloom.sources.lake import store_table
 from loanloom.sources.tables import read_table
 
 
@@ -24,9 +23,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace and return the history of client versions with their validity dates."""
-    history = extracts.application_history(_extracts(spark, data_dir))
-    return store_table(history, output_folder(spark, output_dir), "application_history")
+    """Store and return the history of client versions with their validity dates."""
+    return update_history(_extracts(spark, data_dir), output_folder(spark, output_dir))
 
 
 def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:

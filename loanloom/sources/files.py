@@ -51,8 +51,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str, default: str) -> str:
+    """The content of a small file, or ``default`` if there is none."""
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return default
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

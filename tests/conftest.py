@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from loanloom.session import build_session
+from tests.awkward import awkward_tables
+from tests.helpers import tables_of_delivery, write_delivery, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +26,41 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each kind of input in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def csv_dir(tmp_path_factory, tiny_dir) -> str:
+    """The smallest sample delivery as real files."""
+    return write_delivery(tmp_path_factory.mktemp("delivery"), tiny_dir)
+
+
+@pytest.fixture(scope="session")
+def delivered_dir(tmp_path_factory, tiny_dir) -> str:
+    """The good lines of ``csv_dir`` as input tables."""
+    return tables_of_delivery(tmp_path_factory.mktemp("delivered"), tiny_dir)

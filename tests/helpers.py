@@ -3,14 +3,17 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loanloom.schemas import TABLES
+from loanloom.queries.specifications import specification
+from loanloom.schemas import SOURCES, TABLES
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -37,7 +40,7 @@ def application(client, **values) -> dict:
     return {"sk_id_curr": client, "target": 0, "amt_credit": 1000.0, "amt_income_total": 500.0} | values
 
 
-def run_sql(data_dir, sql: str) -> duckdb.DuckDBPyRelation:
+def run_sql(data_dir, sql: str):
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
@@ -45,6 +48,25 @@ def run_sql(data_dir, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def write_delivery(folder: Path, data_dir) -> str:
+    """The CSV files whose lines the table ``csv_lines`` holds."""
+    folder.mkdir(parents=True, exist_ok=True)
+    sql = "SELECT file_name, list(line_text ORDER BY line_no) FROM csv_lines GROUP BY file_name"
+    for name, lines in run_sql(data_dir, sql).fetchall():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def tables_of_delivery(folder: Path, data_dir) -> str:
+    """Input tables whose seven sources are the good lines of ``csv_lines``, as DuckDB reads them."""
+    write_tables(folder)
+    for name, schema in SOURCES.items():
+        columns = [f"fields[{at}]::{c.dataType.simpleString()} AS {c.name}" for at, c in enumerate(schema, 1)]
+        good = f"FROM ({specification('checked_lines')}) WHERE source_name = '{name}' AND reason IS NULL"
+        run_sql(data_dir, f"SELECT {', '.join(columns)} {good}").write_parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values lead, so that rounding noise in a sum cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -77,6 +99,11 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_is_result_of(name: str, result: DataFrame, data_dir) -> None:
+    """``result`` is what the statement of the query ``name`` gives on ``data_dir``."""
+    assert_matches_sql(result, data_dir, specification(name))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after ``df.collect()``, as adaptive execution finally ran it."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -92,3 +119,24 @@ def settings(spark, values: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stopping(owner, name: str, when=lambda *args: True, after: bool = False):
+    """Make ``owner.name`` raise ``Stop`` for the calls that ``when`` picks, before or after doing its work."""
+    original = getattr(owner, name)
+
+    def stopped(*args, **kwargs):
+        if not when(*args):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    with patch.object(owner, name, stopped), pytest.raises(Exception) as raised:
+        yield
+    assert "Stop" in f"{raised.typename} {raised.value}"
