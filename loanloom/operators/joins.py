@@ -30,8 +30,7 @@ def _hot_keys(df: DataFrame, key: str, ways: str) -> DataFrame:
 
 def _one_salt(ways: str, columns: Sequence[str]) -> Column:
     """The partition id spreads even identical rows. Row order plays no part, so a retried task agrees."""
-    salt = F.pmod(F.hash(F.col("_origin"), *columns), F.col(ways))
-    return F.when(F.col(ways).isNull(), 0).otherwise(salt)
+    return F.coalesce(F.pmod(F.hash("_origin", *columns), F.col(ways)), F.lit(0))
 
 
 def _every_salt(ways: str) -> Column:
@@ -53,12 +52,12 @@ def salted_join(
     that are hot in ``left``, null included, are spread the same way in the other direction.
     """
     left_columns, right_columns = left.columns, right.columns
-    right = right.where(F.col(key).isNotNull())
     hot_right = _hot_keys(right, key, "_right_ways")
     hot_left = _hot_keys(left, key, "_left_ways") if left_repeats else None
     salts = ["_right_salt"]
 
-    right = right.withColumn("_origin", F.spark_partition_id()).join(hot_right, key, "left")
+    right = right.where(F.col(key).isNotNull()).withColumn("_origin", F.spark_partition_id())
+    right = right.join(hot_right, key, "left")
     right = right.withColumn("_right_salt", _one_salt("_right_ways", right_columns))
     if hot_left is not None:
         salts.append("_left_salt")

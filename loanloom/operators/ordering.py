@@ -31,11 +31,30 @@ def _slice_of(df: DataFrame, column: str) -> Column:
     return F.when(value > 0, steps).when(value < 0, -steps).when(value == 0, 0)
 
 
-def _sums_before(
-    weights: Sequence[str], partition: Sequence[str], order: Sequence[str], suffix: str
-) -> list[Column]:
-    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name + suffix) for name in weights]
+def _accumulate(
+    df: DataFrame, by: Sequence[str], parts: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """Running totals over groups that are cut into nested ``parts``, coarsest first.
+
+    The running total over whole parts comes from the next coarser level. It enters each part's window as
+    an opening row, the way a balance is brought forward to a new page, so no join is needed.
+    """
+    if not parts:
+        in_order = Window.partitionBy(*by).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
+        rows = df.withColumn("_opens", F.lit(None))
+    else:
+        sums = df.groupBy(*by, *parts).agg(*[F.sum(name).alias(name) for name in weights])
+        opening = _accumulate(sums, by, parts[:-1], parts[-1:], weights).selectExpr(
+            *by, *parts, "true AS _opens", *[f"{name}_before AS {name}" for name in weights], *[f"{name}_total" for name in weights]
+        )
+        rows = df.unionByName(opening, allowMissingColumns=True)
+        in_order = Window.partitionBy(*by, *parts).orderBy(F.desc("_opens"), *order)
+        totals = {f"{name}_total": F.first(f"{name}_total").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for name in weights}
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in weights}
+    return rows.withColumns(before | totals).where("_opens IS NULL").select(*df.columns, *before, *totals)
 
 
 def with_running_totals(
@@ -46,26 +65,9 @@ def with_running_totals(
     Rows follow each other by ascending ``order``, nulls first. Its first column must be numeric, and rows
     that agree in it share a task, so count equal values into one row first where there may be many.
     """
-    sums = [F.sum(name).alias(name) for name in weights]
-    block = F.shiftright("_slice", _BLOCK_BITS)
-    rows = df.withColumn("_slice", _slice_of(df, order[0]))
-    slices = rows.groupBy(*by, "_slice").agg(*sums).withColumn("_block", block)
-    blocks = slices.groupBy(*by, "_block").agg(*sums)
-
-    totals = [F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in weights]
-    blocks = blocks.select(*by, "_block", *_sums_before(weights, by, ["_block"], "_in_blocks"), *totals)
-    in_slices = _sums_before(weights, [*by, "_block"], ["_slice"], "_in_slices")
-    offsets = join_null_safe(slices.select(*by, "_block", "_slice", *in_slices), blocks, [*by, "_block"])
-    rows = rows.select("*", *_sums_before(weights, [*by, "_slice"], order, "_in_rows"))
-
-    before = [
-        (F.col(f"{name}_in_blocks") + F.col(f"{name}_in_slices") + F.col(f"{name}_in_rows")).alias(
-            f"{name}_before"
-        )
-        for name in weights
-    ]
-    located = join_null_safe(rows, offsets, [*by, "_slice"])
-    return located.select(*df.columns, *before, *[f"{name}_total" for name in weights])
+    sliced = df.withColumn("_slice", _slice_of(df, order[0]))
+    blocked = sliced.withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
+    return _accumulate(blocked, by, ["_block", "_slice"], order, weights).drop("_block", "_slice")
 
 
 def with_row_number(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
