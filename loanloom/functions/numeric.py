@@ -18,9 +18,13 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def count_values(columns: Sequence[str]) -> Column:
-    """An aggregate: the number of non-null values in ``columns``."""
-    return sum_or_zero(F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)))
+def array_sum(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def filled_values(columns: Sequence[str]) -> Column:
+    """How many of a row's ``columns`` are not null."""
+    return F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -22,6 +22,16 @@ def constant_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_labels(measured: DataFrame, labels: Sequence[tuple], schema: str) -> DataFrame:
+    """One row per label, followed by the row of ``measured`` whose ``position`` is that of the label.
+
+    Aggregates can so group by a small number, and a group without rows still appears, with null measures.
+    """
+    numbered = [(position, *label) for position, label in enumerate(labels)]
+    everything = constant_rows(measured.sparkSession, numbered, f"position int, {schema}")
+    return everything.join(measured, "position", "left").drop("position")
+
+
 def expand(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per mapping of names to columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SHARES_PER_PARTITION = 4
-_MAX_SHARES = 100_000
+from loanloom.operators.frames import where_present
+from loanloom.operators.skew import hot_keys, is_among, share_count
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,56 +17,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _hot_keys(df: DataFrame, key: str, ways: str) -> DataFrame:
-    """Keys with more than one share of the rows, and in column ``ways`` how many shares they fill.
+def _with_salt(dealt: DataFrame, copied: DataFrame, key: str, hot: list, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a ``hot`` key one salt in ``dealt`` and every salt in ``copied``. Other rows get 0.
 
-    Fewer keys than there are shares can each exceed a share, so the result is safe to broadcast.
+    The partition id spreads even identical rows. Row order plays no part, so a retried task agrees.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = df.select(F.count("*") / min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)).scalar()
-    filled = df.groupBy(key).count().select(key, F.ceil(F.col("count") / share).cast("int").alias(ways))
-    return F.broadcast(filled.where(F.col(ways) > 1))
-
-
-def _one_salt(ways: str, columns: Sequence[str]) -> Column:
-    """The partition id spreads even identical rows. Row order plays no part, so a retried task agrees."""
-    return F.coalesce(F.pmod(F.hash("_origin", *columns), F.col(ways)), F.lit(0))
-
-
-def _every_salt(ways: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(ways) - 1, F.lit(0))))
+    is_hot, salts = is_among(key, hot), share_count(dealt)
+    one = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))).otherwise(0)
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.withColumn(salt, one), copied.withColumn(salt, F.explode(every))
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: Literal["inner", "left"],
-    left_repeats: bool = False,
+    left: DataFrame, right: DataFrame, key: str, how: Literal["inner", "left"], left_repeats: bool = False
 ) -> DataFrame:
     """The rows of ``left.join(right, key, how)``, with each hot key spread over many tasks.
 
-    Adaptive execution cannot split the right side of a left join, nor a join that reuses the
-    partitioning of an aggregate. Here the rows of a key that is hot in ``right`` are dealt over salts,
-    and its ``left`` rows are copied to each salt; other keys are not copied. With ``left_repeats``, keys
-    that are hot in ``left``, null included, are spread the same way in the other direction.
-    """
-    left_columns, right_columns = left.columns, right.columns
-    hot_right = _hot_keys(right, key, "_right_ways")
-    hot_left = _hot_keys(left, key, "_left_ways") if left_repeats else None
-    salts = ["_right_salt"]
-
-    right = right.where(F.col(key).isNotNull()).withColumn("_origin", F.spark_partition_id())
-    right = right.join(hot_right, key, "left")
-    right = right.withColumn("_right_salt", _one_salt("_right_ways", right_columns))
-    if hot_left is not None:
-        salts.append("_left_salt")
-        left = join_null_safe(left.withColumn("_origin", F.spark_partition_id()), hot_left, [key], "left")
-        left = left.select(*left_columns, _one_salt("_left_ways", left_columns).alias("_left_salt"))
-        right = right.join(hot_left, key, "left").withColumn("_left_salt", _every_salt("_left_ways"))
-    left = left.join(hot_right, key, "left").withColumn("_right_salt", _every_salt("_right_ways"))
+    Adaptive execution cannot split the right side of a left join, nor a join that reuses the partitioning
+    of an aggregate. Here the rows of a key that is hot in ``right`` are dealt over salts, and its ``left``
+    rows are copied to each salt. With ``left_repeats``, keys that are hot in ``left``, null included, are
+    spread the same way in the other direction. Without hot keys, this is the plain join.
 
-    joined = left.join(right.select(*right_columns, *salts, F.lit(True).alias("_found")), [key, *salts], how)
-    # A hot key has matches, so a copy that found none merely drew an empty salt.
-    whole = joined.where(F.col("_found").isNotNull() | F.col("_right_ways").isNull())
-    return whole.select(*left_columns, *[name for name in right_columns if name != key])
+    The hot keys are looked up right away, so a side that may hold some should be a stored table.
+    """
+    columns = [*left.columns, *[name for name in right.columns if name != key]]
+    right, keys = where_present(right, key).withColumn("_found", F.lit(True)), [key]
+    hot_left, hot_right = hot_keys(left, key) if left_repeats else [], hot_keys(right, key)
+    if hot_left:
+        left, right = _with_salt(left, right, key, hot_left, "_left_salt")
+        keys.append("_left_salt")
+    if hot_right:
+        right, left = _with_salt(right, left, key, hot_right, "_right_salt")
+        keys.append("_right_salt")
+    # A key that is hot in ``right`` has matches, so a copy that found none merely drew an empty salt.
+    is_spare_copy = is_among(key, hot_right) & F.col("_found").isNull()
+    return left.join(right, keys, how).where(~is_spare_copy).select(*columns)

@@ -20,6 +20,9 @@ _SLICES_PER_LOG_UNIT = float(2**34)
 # The natural logarithm of every positive finite double lies between these.
 _LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def _slice_of(df: DataFrame, column: str) -> Column:
     """A whole number that never falls as ``column`` rises, and is null for null."""
@@ -31,43 +34,60 @@ def _slice_of(df: DataFrame, column: str) -> Column:
     return F.when(value > 0, steps).when(value < 0, -steps).when(value == 0, 0)
 
 
+def _sums_before(weights: Sequence[str], window: str) -> list[str]:
+    return [f"sum({name}) OVER ({window} {_SO_FAR}) - {name} AS {name}_before" for name in weights]
+
+
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"{partition_by} ORDER BY {', '.join(order)}"
+
+
 def _accumulate(
-    df: DataFrame, by: Sequence[str], parts: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    df: DataFrame, by: Sequence[str], parts: Sequence[str], order: Sequence[str], weights: Sequence[str], way: str
 ) -> DataFrame:
-    """Running totals over groups that are cut into nested ``parts``, coarsest first.
+    """Running totals over groups that are cut into nested ``parts``, coarsest first. ``way`` is ASC or DESC.
 
     The running total over whole parts comes from the next coarser level. It enters each part's window as
     an opening row, the way a balance is brought forward to a new page, so no join is needed.
     """
+    in_order = [f"{name} {way}" for name in order]
     if not parts:
-        in_order = Window.partitionBy(*by).orderBy(*order)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = {f"{name}_total": F.sum(name).over(whole) for name in weights}
-        rows = df.withColumn("_opens", F.lit(None))
-    else:
-        sums = df.groupBy(*by, *parts).agg(*[F.sum(name).alias(name) for name in weights])
-        opening = _accumulate(sums, by, parts[:-1], parts[-1:], weights).selectExpr(
-            *by, *parts, "true AS _opens", *[f"{name}_before AS {name}" for name in weights], *[f"{name}_total" for name in weights]
-        )
-        rows = df.unionByName(opening, allowMissingColumns=True)
-        in_order = Window.partitionBy(*by, *parts).orderBy(F.desc("_opens"), *order)
-        totals = {f"{name}_total": F.first(f"{name}_total").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for name in weights}
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in weights}
-    return rows.withColumns(before | totals).where("_opens IS NULL").select(*df.columns, *before, *totals)
+        group = _window(by, in_order)
+        totals = [f"sum({name}) OVER ({group} {_ALL}) AS {name}_total" for name in weights]
+        return df.selectExpr("*", *_sums_before(weights, group), *totals)
+
+    sums = df.groupBy(*by, *parts).agg(*[F.sum(name).alias(name) for name in weights])
+    openings = _accumulate(sums, by, parts[:-1], parts[-1:], weights, way).selectExpr(
+        *by,
+        *parts,
+        "true AS _opens",
+        *[f"{name}_before AS {name}" for name in weights],
+        *[f"{name}_total" for name in weights],
+    )
+    part = _window([*by, *parts], ["_opens NULLS LAST", *in_order])
+    totals = [f"first({name}_total) OVER ({part} {_SO_FAR}) AS {name}_total" for name in weights]
+    return (
+        df.unionByName(openings, allowMissingColumns=True)
+        .selectExpr(*df.columns, "_opens", *_sums_before(weights, part), *totals)
+        .where("_opens IS NULL")
+        .drop("_opens")
+    )
 
 
 def with_running_totals(
-    df: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total``: the sums over the group's earlier rows and all its rows.
 
-    Rows follow each other by ascending ``order``, nulls first. Its first column must be numeric, and rows
+    Rows follow each other by ``order``, in which null is least. Its first column must be numeric, and rows
     that agree in it share a task, so count equal values into one row first where there may be many.
+    Weights are whole numbers and never null.
     """
     sliced = df.withColumn("_slice", _slice_of(df, order[0]))
     blocked = sliced.withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
-    return _accumulate(blocked, by, ["_block", "_slice"], order, weights).drop("_block", "_slice")
+    parts = ["_block", "_slice"]
+    return _accumulate(blocked, by, parts, order, weights, "DESC" if descending else "ASC").drop(*parts)
 
 
 def with_row_number(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +106,8 @@ def with_descending_rank(
     adaptive execution is free to broadcast a short rank list or to split the rows of a popular value.
     """
     counts = (df if among is None else among).groupBy(*by, value).agg(F.count("*").alias("_n"))
-    larger = F.col("_n_total") - F.col("_n_before") - F.col("_n")
-    ranks = with_running_totals(counts, [value], ["_n"], by).select(*by, value, (larger + 1).alias(name))
-    return join_null_safe(df, ranks, [*by, value])
+    counted = with_running_totals(counts, [value], ["_n"], by, descending=True)
+    return join_null_safe(df, counted.select(*by, value, (F.col("_n_before") + 1).alias(name)), [*by, value])
 
 
 def top_ranked(df: DataFrame, value: str, by: Sequence[str], name: str, worst_rank: int) -> DataFrame:

@@ -1,13 +1,11 @@
-"""How loans fall behind and recover, from their monthly statements.
-
-Statements are reduced to one row per loan and month before any window, so a window never holds more rows
-than the history has months.
-"""
+"""How loans fall behind and recover, from their monthly statements. A restated month counts at its worst."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import sum_or_zero
+from loanloom.functions import month_sets
+from loanloom.functions.month_sets import PAGE_MONTHS, page_of, place_of
+from loanloom.functions.numeric import array_sum
 from loanloom.operators.frames import union_all, where_present
 from loanloom.schemas import LOAN
 
@@ -17,80 +15,96 @@ DEFAULT_BUCKET = len(BUCKET_LIMITS)
 BAD_AFTER_DAYS = 30
 CURRENT_MONTH = -1
 
-_LOAN_KEY = ("product", LOAN)
+LOAN_KEY = ("product", LOAN)
+_BUCKETS = range(DEFAULT_BUCKET + 1)
 
 
 def loan_statements(pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
     """The usable statements of both products: ``product``, loan, ``month`` and days past due (``dpd``)."""
     return union_all(
-        where_present(statements, LOAN, "months_balance", "sk_dpd").select(
-            F.lit(product).alias("product"),
-            LOAN,
-            F.col("months_balance").cast("bigint").alias("month"),
-            F.col("sk_dpd").alias("dpd"),
-        )
+        where_present(statements, LOAN, "months_balance", "sk_dpd")
+        .select(F.lit(product), LOAN, "months_balance", "sk_dpd")
+        .toDF(*LOAN_KEY, "month", "dpd")
         for product, statements in {"pos": pos_statements, "card": card_statements}.items()
     )
 
 
-def _loan_months(statements: DataFrame) -> DataFrame:
-    """The worst ``dpd`` of each loan and month, and ``next_dpd``, null if the next month is missing."""
-    timeline = Window.partitionBy(*_LOAN_KEY).orderBy("month")
-    next_dpd = F.when(F.lead("month").over(timeline) == F.col("month") + 1, F.lead("dpd").over(timeline))
-    months = statements.groupBy(*_LOAN_KEY, "month").agg(F.max("dpd").alias("dpd"))
-    return months.withColumn("next_dpd", next_dpd)
-
+def _loan_pages(statements: DataFrame) -> DataFrame:
+    """Per loan and page of months, the set of ``reported`` months and that of each ``bucket_<number>``.
 
-def _bucket(dpd: str) -> Column:
-    return sum((F.col(dpd) > limit).cast("int") for limit in BUCKET_LIMITS)
+    The first month of a page is copied to the end of the page before, so every month sees its next one.
+    """
+    place, back = F.col("place"), F.col("pages_back")
+    pages_back = F.when(place_of("month") == 0, F.lit([0, 1])).otherwise(F.lit([0]))
+    reported = month_sets.collect(place)
+    reached = [reported, *[month_sets.collect(place, F.col("dpd") > limit) for limit in BUCKET_LIMITS]]
+    in_bucket = [*map(month_sets.without, reached, reached[1:]), reached[-1]]
+    return (
+        statements.withColumn("pages_back", F.explode(pages_back))
+        .withColumns({"page": page_of("month") - back, "place": place_of("month") + back * PAGE_MONTHS})
+        .groupBy(*LOAN_KEY, "page")
+        .agg(reported.alias("reported"), *[in_bucket[number].alias(f"bucket_{number}") for number in _BUCKETS])
+    )
 
 
 def arrears_spells(statements: DataFrame) -> DataFrame:
-    """Every unbroken run of months that a loan was behind. It is cured if an on-time month follows."""
+    """Every unbroken run of months that a loan was behind. It is cured if an on-time month follows.
+
+    Only the months in arrears are put in order, one row each, so the calendar bounds the window.
+    """
     # Month and position rise in step within a run, so their difference names the run.
-    spell = F.col("month") - F.row_number().over(Window.partitionBy(*_LOAN_KEY).orderBy("month"))
-    return (
-        _loan_months(statements)
-        .where(F.col("dpd") > 0)
+    spell = F.col("month").cast("bigint") - F.row_number().over(Window.partitionBy(*LOAN_KEY).orderBy("month"))
+    spells = (
+        statements.where(F.col("dpd") > 0)
+        .groupBy(*LOAN_KEY, "month")
+        .agg(F.max("dpd").alias("dpd"))
         .withColumn("spell", spell)
-        .groupBy(*_LOAN_KEY, "spell")
+        .groupBy(*LOAN_KEY, "spell")
         .agg(
-            F.min("month").cast("int").alias("first_month"),
-            F.max("month").cast("int").alias("last_month"),
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
             F.count("*").alias("n_months"),
             F.max("dpd").alias("peak_dpd"),
-            (F.count("next_dpd") == F.count("*")).alias("is_cured"),
         )
         .drop("spell")
     )
-
-
-def _bucket_moves(statements: DataFrame) -> DataFrame:
-    """Loan-months by their bucket and that of the next month, which is null if that month is missing."""
+    is_cured = F.bit_get("reported", place_of("last_month") + 1) == 1
     return (
-        _loan_months(statements)
-        .groupBy("product", _bucket("dpd").alias("from_bucket"), _bucket("next_dpd").alias("to_bucket"))
-        .agg(
-            F.count("next_dpd").alias("n_moves"),
-            F.count_if(F.col("month") == CURRENT_MONTH).alias("n_current"),
-        )
+        spells.withColumn("page", page_of("last_month"))
+        .join(_loan_pages(statements), [*LOAN_KEY, "page"])
+        .select(*spells.columns, is_cured.alias("is_cured"))
     )
 
 
+def _transitions(statements: DataFrame) -> DataFrame:
+    """Per product, ``moves[from][to]`` between consecutive months, and the loans now in each bucket."""
+    buckets = [F.col(f"bucket_{number}") for number in _BUCKETS]
+    moves = [F.array(*[F.sum(F.bit_count(month_sets.followed_by(a, b))) for b in buckets]) for a in buckets]
+    page, place = divmod(CURRENT_MONTH, PAGE_MONTHS)
+    current = [F.count_if((F.col("page") == page) & (F.bit_get(each, F.lit(place)) == 1)) for each in buckets]
+    products = _loan_pages(statements).groupBy("product")
+    return products.agg(F.array(*moves).alias("moves"), F.array(*current).alias("current_loans"))
+
+
 def roll_rates(statements: DataFrame) -> DataFrame:
     """How often loans move from each arrears bucket to each other one from one month to the next."""
-    from_same_bucket = F.sum("n_moves").over(Window.partitionBy("product", "from_bucket"))
-    moves = _bucket_moves(statements).where(F.col("n_moves") > 0).drop("n_current")
-    return moves.withColumn("roll_rate", F.col("n_moves") / from_same_bucket)
+    roll_rate = (F.col("n_moves") / array_sum("moves_out")).alias("roll_rate")
+    return (
+        _transitions(statements)
+        .select("product", F.posexplode("moves").alias("from_bucket", "moves_out"))
+        .select("*", F.posexplode("moves_out").alias("to_bucket", "n_moves"))
+        .where(F.col("n_moves") > 0)
+        .select("product", "from_bucket", "to_bucket", "n_moves", roll_rate)
+    )
 
 
 def arrears_by_loan_age(statements: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of loans that have been over 30 days behind, by months on the book."""
     first_bad_month = F.min(F.when(F.col("dpd") > BAD_AFTER_DAYS, F.col("month")))
     exits = (
-        statements.groupBy(*_LOAN_KEY)
+        statements.groupBy(*LOAN_KEY)
         .agg(
-            (F.coalesce(first_bad_month, F.max("month")) - F.min("month")).alias("age_months"),
+            (F.coalesce(first_bad_month, F.max("month")).cast("bigint") - F.min("month")).alias("age_months"),
             first_bad_month.isNotNull().alias("went_bad"),
         )
         .groupBy("product", "age_months")
@@ -103,51 +117,37 @@ def arrears_by_loan_age(statements: DataFrame) -> DataFrame:
     return at_risk.select("product", "age_months", "n_at_risk", "n_bad", bad_rate)
 
 
+def _default_risks(moves: Column, months: Column) -> Column:
+    """Per bucket, the probability of being in default after ``months`` steps of the chain ``moves``."""
+
+    def one_month_more(risks: Column, _: Column) -> Column:
+        def risk_from(moves_out: Column, bucket: Column) -> Column:
+            onward = F.try_divide(array_sum(F.zip_with(moves_out, risks, F.try_multiply)), array_sum(moves_out))
+            return F.coalesce(F.when(bucket != DEFAULT_BUCKET, onward), risks[bucket])
+
+        return F.transform(moves, risk_from)
+
+    in_default_now = F.lit([float(bucket == DEFAULT_BUCKET) for bucket in _BUCKETS])
+    return F.aggregate(F.sequence(F.lit(1), months), in_default_now, one_month_more)
+
+
 def arrears_projection(statements: DataFrame, months_ahead: int = 24) -> DataFrame:
     """Expected defaults of today's loans, taking the observed roll rates as a Markov chain.
 
     Default is never left, and neither is a bucket that no loan was seen to move from.
     """
-    buckets = range(DEFAULT_BUCKET + 1)
-    moves_to = [sum_or_zero(F.when(F.col("to_bucket") == bucket, F.col("n_moves"))) for bucket in buckets]
-    chains = (
-        _bucket_moves(statements)
-        .groupBy("product", "from_bucket")
-        .agg(
-            F.array(*moves_to).alias("moves_to"),
-            F.sum("n_moves").alias("n_moves"),
-            F.sum("n_current").alias("n_loans"),
-        )
-        .select("product", "from_bucket", F.struct("moves_to", "n_moves", "n_loans").alias("seen"))
-        .groupBy("product")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("from_bucket", "seen"))).alias("by_bucket"),
-            F.sum("seen.n_moves").alias("n_moves"),
-        )
-        .where(F.col("n_moves") > 0)
-    )
-
-    def one_month_more(risks: Column, _: Column) -> Column:
-        def risk_from(risk: Column, bucket: Column) -> Column:
-            seen = F.col("by_bucket")[bucket]
-            onward = sum(seen["moves_to"][to] * risks[to] for to in buckets) / seen["n_moves"]
-            moves_on = (bucket != DEFAULT_BUCKET) & (seen["n_moves"] > 0)
-            return F.when(moves_on, onward).otherwise(risk)
-
-        return F.transform(risks, risk_from)
-
-    in_default_now = F.lit([float(bucket == DEFAULT_BUCKET) for bucket in buckets])
-    risks = F.aggregate(F.sequence(F.lit(1), "horizon"), in_default_now, one_month_more)
     start = F.col("start_bucket")
     return (
-        chains.withColumn("start_bucket", F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_BUCKET - 1))))
+        _transitions(statements)
+        .where(array_sum(F.flatten("moves")) > 0)
+        .withColumn("start_bucket", F.explode(F.sequence(F.lit(0), F.lit(DEFAULT_BUCKET - 1))))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
         .select(
             "product",
             "start_bucket",
             "horizon",
-            F.coalesce(F.col("by_bucket")[start]["n_loans"], F.lit(0)).alias("n_loans"),
-            risks[start].alias("p_default"),
+            F.col("current_loans")[start].alias("n_loans"),
+            _default_risks(F.col("moves"), F.col("horizon"))[start].alias("p_default"),
         )
         .withColumn("expected_defaults", F.col("n_loans") * F.col("p_default"))
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
-from loanloom.functions.numeric import count_values, is_finite, sum_or_zero
-from loanloom.operators.frames import constant_rows, expand, union_all, where_present
+from loanloom.functions.numeric import filled_values, is_finite, sum_or_zero
+from loanloom.operators.frames import expand, union_all, where_present, with_labels
 from loanloom.schemas import APPLICATION_SOURCE, CLIENT, EXTERNAL_CREDIT, LOAN
 
 # The source that introduces each key. Every other source with that column points to it.
@@ -19,55 +19,60 @@ _DISTINCT_SKETCH_BITS = 14
 _TRACKED_KEYS = 10_000
 
 
-def load_summary(rows: DataFrame, n_bad: int) -> DataFrame:
-    """One row that describes a loaded source: its rows, values, distinct leading keys and bad lines."""
-    per_key = rows.groupBy(F.col(rows.columns[0]).alias("key")).agg(
-        F.count("*").alias("n_rows"), count_values(rows.columns).alias("n_values")
+def load_summary(tables: Mapping[str, DataFrame], bad_lines: Mapping[str, int]) -> DataFrame:
+    """Per loaded table, its rows, values and distinct leading keys, and the bad lines that it lacks."""
+    rows = union_all(
+        df.select(F.lit(position), df.columns[0], filled_values(df.columns)).toDF("position", "key", "n_values")
+        for position, df in enumerate(tables.values())
     )
-    return per_key.agg(
-        sum_or_zero("n_rows").alias("n_rows"),
-        sum_or_zero("n_values").alias("n_values"),
-        F.count("key").alias("n_keys"),
-        F.lit(n_bad).cast("bigint").alias("n_bad"),
+    counts = (
+        rows.groupBy("position", "key")
+        .agg(F.count("*").alias("n_rows"), F.sum("n_values").alias("n_values"))
+        .groupBy("position")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_values").alias("n_values"), F.count("key").alias("n_keys"))
     )
+    described = with_labels(counts, [(name, bad_lines[name]) for name in tables], "table_name string, n_bad bigint")
+    return described.select("table_name", "n_rows", "n_values", "n_keys", "n_bad").fillna(0)
 
 
-def _as_cell(column: StructField) -> dict[str, Column]:
-    """The value in the slot of its type. Whole numbers stay whole, since doubles would merge large ids."""
-    value, nothing = F.col(column.name), F.lit(None)
-    slots = {"whole": nothing.cast("bigint"), "real": nothing.cast("double"), "text": nothing.cast("string")}
+def _widest_type(column: StructField) -> str:
+    """Whole numbers stay whole, since doubles would merge large ids."""
     if isinstance(column.dataType, IntegralType):
-        return slots | {"whole": value.cast("bigint")}
-    if isinstance(column.dataType, FractionalType):
-        return slots | {"real": F.when(is_finite(value), value.cast("double"))}
-    return slots | {"text": value.cast("string")}
-
-
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, missing values, exact distinct values and range of every column, in one scan of each table."""
-    names = [(table, column) for table, df in tables.items() for column in df.columns]
-    cells = union_all(
-        df.select(expand({"position": names.index((table, c.name)), **_as_cell(c)} for c in df.schema))
-        for table, df in tables.items()
-    )
-    number = F.coalesce("real", F.col("whole").cast("double"))
-    is_missing = number.isNull() & F.col("text").isNull()
+        return "bigint"
+    return "double" if isinstance(column.dataType, FractionalType) else "string"
+
+
+def _profile_of_type(tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
+    """The profile of all columns of one ``_widest_type``, stacked so that one aggregate counts their values."""
+    names, stacked = [], []
+    for table, df in tables.items():
+        if columns := [column.name for column in df.schema if _widest_type(column) == kind]:
+            cells = df.select(F.posexplode(F.array(*columns).cast(f"array<{kind}>")))
+            stacked.append(cells.selectExpr(f"pos + {len(names)} AS position", "col AS value"))
+            names += [(table, column) for column in columns]
+    value = F.when(is_finite(F.col("value")), F.col("value")) if kind == "double" else F.col("value")
+    number = (F.lit(None) if kind == "string" else value).cast("double")
     profiles = (
-        cells.groupBy(*cells.columns)
+        union_all(stacked)
+        .groupBy("position", "value")
         .count()
         .groupBy("position")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_missing, F.col("count"))).alias("n_missing"),
-            F.count_if(~is_missing).alias("n_distinct"),
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("n_missing"),
+            F.count(value).alias("n_distinct"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
         )
     )
-    numbered = [(position, *name) for position, name in enumerate(names)]
-    all_columns = constant_rows(cells.sparkSession, numbered, "position int, table_name string, column_name string")
-    described = all_columns.join(profiles, "position", "left").drop("position")
-    return described.fillna(0, ["n_rows", "n_missing", "n_distinct"])
+    return with_labels(profiles, names, "table_name string, column_name string")
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, missing values, exact distinct values and range of every column. Each column is read once."""
+    kinds = sorted({_widest_type(column) for df in tables.values() for column in df.schema})
+    profiles = union_all(_profile_of_type(tables, kind) for kind in kinds)
+    return profiles.fillna(0, ["n_rows", "n_missing", "n_distinct"])
 
 
 def _orphans_of(sources: Mapping[str, DataFrame], key: str, parent: str) -> DataFrame:

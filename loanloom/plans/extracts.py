@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import whole_quotient
+from loanloom.functions.numeric import array_sum, whole_quotient
 from loanloom.operators.frames import expand
 from loanloom.operators.ordering import with_running_totals
 from loanloom.plans.marts import portfolio_mart
@@ -153,5 +153,5 @@ def population_drift(
         .agg(F.sum(n).alias("nb_clients"), F.array(*shares).alias("shares"))
         .withColumns({"baseline": F.first("shares").over(feature), "extract_no": F.row_number().over(feature)})
         .where(F.col("extract_no") > 1)
-        .select(DATE, "feature", "nb_clients", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+        .select(DATE, "feature", "nb_clients", array_sum(terms).alias("psi"))
     )

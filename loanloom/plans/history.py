@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions import month_sets
 from loanloom.functions.numeric import sum_or_zero
 from loanloom.operators.dedup import last_per_key
 from loanloom.operators.frames import union_all, where_present
@@ -71,30 +72,35 @@ def bureau_exposure(clients: DataFrame, bureau: DataFrame) -> DataFrame:
     return exposure.select(CLIENT, *owed, "max_days_overdue", "last_credit_day")
 
 
-def bureau_arrears_history(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
-    """Each client's record of arrears at other lenders. A restated month counts once, at its worst."""
-    level, month = F.col("level"), F.col("months_balance")
-    credits = (
+def _arrears_per_credit(bureau_balance: DataFrame) -> DataFrame:
+    level, month = F.col("status").cast("int"), F.col("months_balance")
+    pages = (
         where_present(bureau_balance, EXTERNAL_CREDIT, "months_balance")
         .where(F.col("status").isin(*_ARREARS_LEVELS))
-        .groupBy(EXTERNAL_CREDIT, "months_balance")
-        .agg(F.max(F.col("status").cast("int")).alias("level"))
-        .groupBy(EXTERNAL_CREDIT)
+        .groupBy(EXTERNAL_CREDIT, month_sets.page_of(month))
         .agg(
-            F.count("*").alias("n_months"),
-            F.count_if(level > 0).alias("n_late_months"),
+            F.bit_count(month_sets.collect(month_sets.place_of(month))).alias("n_months"),
+            F.bit_count(month_sets.collect(month_sets.place_of(month), level > 0)).alias("n_late_months"),
             F.max(level).alias("worst_level"),
             F.max(F.when(month >= FIRST_RECENT_MONTH, level)).alias("worst_recent_level"),
             F.max(F.when(level > 0, month)).alias("last_late_month"),
         )
     )
-    owners = where_present(bureau, CLIENT, EXTERNAL_CREDIT).select(CLIENT, EXTERNAL_CREDIT).distinct()
-    return per_client(
-        salted_join(credits, owners, EXTERNAL_CREDIT, "inner"),
-        F.count("*").alias("n_reported_credits"),
+    return pages.groupBy(EXTERNAL_CREDIT).agg(*_combined_arrears())
+
+
+def _combined_arrears() -> list[Column]:
+    return [
         *[F.sum(name).alias(name) for name in ("n_months", "n_late_months")],
         *[F.max(name).alias(name) for name in ("worst_level", "worst_recent_level", "last_late_month")],
-    )
+    ]
+
+
+def bureau_arrears_history(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+    """Each client's record of arrears at other lenders. A restated month counts once, at its worst."""
+    owners = where_present(bureau, CLIENT).select(CLIENT, EXTERNAL_CREDIT)
+    owned = salted_join(_arrears_per_credit(bureau_balance), owners, EXTERNAL_CREDIT, "inner").distinct()
+    return per_client(owned, F.count("*").alias("n_reported_credits"), *_combined_arrears())
 
 
 def previous_application_summary(previous: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from loanloom.functions.numeric import (
     to_cents,
 )
 from loanloom.operators.frames import expand, where_present
+from loanloom.operators.skew import in_one_shuffle
 from loanloom.plans.history import has_status
 from loanloom.schemas import CLIENT, LOAN
 
@@ -28,6 +29,10 @@ def instalment_settlement(payments: DataFrame) -> DataFrame:
     Amounts are compared in exact cents. Payments are added up per day before the running total, which
     makes same-day reversals cancel and bounds the window by the calendar.
     """
+    return in_one_shuffle(where_present(payments, LOAN), LOAN, _settle)
+
+
+def _settle(payments: DataFrame) -> DataFrame:
     day = F.col("days_entry_payment")
     days = (
         where_present(payments, *INSTALMENT)

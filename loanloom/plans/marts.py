@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import count_values, sum_or_zero
+from loanloom.functions.numeric import filled_values, sum_or_zero
 from loanloom.operators.frames import union_all
 from loanloom.plans.silver import HISTORY_MEASURES, RANK
 from loanloom.schemas import CLIENT, CONTRACT_TYPE, REGION
@@ -75,7 +75,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("mart"),
             F.count("*").alias("n_rows"),
             F.lit(len(table.columns)).alias("n_columns"),
-            count_values(table.columns).alias("n_values"),
+            sum_or_zero(filled_values(table.columns)).alias("n_values"),
             sum_or_zero(clients).alias("n_clients"),
             sum_or_zero(defaults).alias("n_defaults"),
             sum_or_zero(credit).alias("total_credit"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import whole_quotient
-from loanloom.operators.frames import constant_rows, expand
+from loanloom.operators.frames import constant_rows, expand, with_labels
 from loanloom.operators.ordering import with_row_number, with_running_totals
 from loanloom.plans.marts import RISK_COLUMNS
 from loanloom.schemas import CLIENT
@@ -104,17 +104,15 @@ def correlations(risk: DataFrame, features: Sequence[str] = ("target", *RISK_IND
     pairs = list(combinations(sorted(features), 2))
     values = {name: F.col(name).cast("double") for name in features}
     paired = risk.select(
-        expand({"pair": index, "x": values[a], "y": values[b]} for index, (a, b) in enumerate(pairs))
+        expand({"position": index, "x": values[a], "y": values[b]} for index, (a, b) in enumerate(pairs))
     )
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    measured = paired.groupBy("pair").agg(
+    measured = paired.groupBy("position").agg(
         F.count(x).alias("n_clients"), F.when(both_vary, correlation).alias("correlation")
     )
-    numbered = [(index, *pair) for index, pair in enumerate(pairs)]
-    names = constant_rows(risk.sparkSession, numbered, "pair int, feature_a string, feature_b string")
-    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n_clients"])
+    return with_labels(measured, pairs, "feature_a string, feature_b string").fillna(0, ["n_clients"])
 
 
 def ranking_power(scored: DataFrame, risk: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.numeric import count_values, sum_or_zero
+from loanloom.functions.numeric import filled_values
 from loanloom.jobs.bronze import bad_line_dataset, bronze_dataset
 from loanloom.operators.frames import union_all
 from loanloom.schemas import SOURCES
@@ -46,15 +46,12 @@ def ingest_lines(
 
 def describe_files(spark: SparkSession, bronze_dir: str, quarantine_dir: str, day: date) -> DataFrame:
     """Per received file, its rows and values in Bronze and its lines in the quarantine."""
-
-    def counts(rows: DataFrame, **measures) -> DataFrame:
-        measures = {"n_rows": F.lit(0), "n_values": F.lit(0), "n_bad": F.lit(0)} | measures
-        return rows.groupBy(*_FILE).agg(*[measure.alias(name) for name, measure in measures.items()])
-
-    parts = [counts(_received_files(spark, bronze_dir).read(day))]
+    one, zero = F.lit(1), F.lit(0)
+    parts = [_received_files(spark, bronze_dir).read(day).select(*_FILE, zero, zero, zero)]
     for name, schema in SOURCES.items():
-        landed = bronze_dataset(spark, bronze_dir, name).read(day).withColumn("source_name", F.lit(name))
-        parts.append(counts(landed, n_rows=F.count("*"), n_values=count_values(schema.names)))
-        parts.append(counts(bad_line_dataset(spark, quarantine_dir, name).read(day), n_bad=F.count("*")))
-    totals = [sum_or_zero(name).alias(name) for name in ("n_rows", "n_values", "n_bad")]
-    return union_all(parts).groupBy(*_FILE).agg(*totals)
+        landed = bronze_dataset(spark, bronze_dir, name).read(day)
+        parts.append(landed.select(F.lit(name), "file_name", one, filled_values(schema.names), zero))
+        parts.append(bad_line_dataset(spark, quarantine_dir, name).read(day).select(*_FILE, zero, zero, one))
+    measures = ("n_rows", "n_values", "n_bad")
+    lines = union_all(part.toDF(*_FILE, *measures) for part in parts)
+    return lines.groupBy(*_FILE).agg(*[F.sum(name).alias(name) for name in measures])
