@@ -20,6 +20,7 @@ from loanloom.schemas import APPLICATION_SOURCE, CHANGE_FEED, CLIENT, REGION, SN
 from loanloom.sources.lake import store_table
 from loanloom.streaming import applications as application_streams
 from loanloom.streaming import history as history_streams
+from loanloom.streaming.arrears import follow_statements
 from loanloom.streaming.bronze import ingest_lines
 from loanloom.streaming.portfolio import follow_portfolio
 from loanloom.streaming.runner import read_stream
@@ -254,6 +255,13 @@ def stream_bureau(spark: SparkSession, args: Namespace) -> None:
     history_streams.follow_bureau(reports, applications, args.output_dir, args.every).awaitTermination()
 
 
+@command("stream-arrears", *options.STREAM, options.path("--cards", "like --input, for cards"), options.OUTPUT)
+def stream_arrears(spark: SparkSession, args: Namespace) -> None:
+    """Keep the list of loans in arrears current, from the statements of shop and cash loans and of cards."""
+    cards = read_stream(spark, args.cards, "credit_card_balance", args.files_per_batch)
+    follow_statements(_stream(spark, args, "pos_cash_balance"), cards, args.output_dir, args.every).awaitTermination()
+
+
 @command(
     "query",
     option("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s"),

@@ -56,6 +56,7 @@ COMMON = (
 DELIVERY = (
     path("--source-dir", "folder of the delivered CSV files"),
     option("--infer-schema", action="store_true", help="take the columns from the header of the files"),
+    option("--ignore-headers", action="store_true", help="take fields by position, whatever the header says"),
 )
 BRONZE = path("--bronze-dir", "folder of the Bronze layer")
 SILVER = path("--silver-dir", "folder of the Silver layer")
@@ -83,4 +84,4 @@ def database(args: Namespace) -> Database:
 
 
 def delivery(spark: SparkSession, args: Namespace) -> Delivery:
-    return delivery_in_folder(spark, args.source_dir, args.infer_schema)
+    return delivery_in_folder(spark, args.source_dir, args.infer_schema, check_headers=not args.ignore_headers)

@@ -6,6 +6,8 @@ damaged lines into the lake, so lines are matched against patterns instead. All
 possessive: matching takes linear time and no stack, however long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,11 @@ def is_well_formed(line: Column) -> Column:
     return _matches(line, rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+")
 
 
+def is_header(line: Column, schema: StructType) -> Column:
+    """Whether the line names the columns of ``schema`` in order, quoted or not, in any letter case."""
+    return _matches(line, "(?i)" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, schema.names)))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed line without their enclosing quotes. Inner quotes are still doubled."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA), 1)
@@ -58,7 +65,8 @@ def narrowest_type(field: Column) -> Column:
 
 def declared_types(schema: StructType) -> Column:
     """The position in ``FIELD_TYPES`` of each column's type."""
-    return F.lit([FIELD_TYPES.index(column.dataType.simpleString()) for column in schema])
+    positions = [str(FIELD_TYPES.index(column.dataType.simpleString())) for column in schema]
+    return F.expr(f"array({', '.join(positions)})")
 
 
 def is_plainly_good(line: Column, schema: StructType) -> Column:

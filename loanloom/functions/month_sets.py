@@ -25,6 +25,11 @@ def collect(place: Column, condition: Column | bool = True) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(condition).cast("bigint"), place))
 
 
+def size(months: Column) -> Column:
+    """How many months of its own page the set holds."""
+    return F.bit_count(F.shiftleft(months, 1))
+
+
 def without(months: Column, others: Column) -> Column:
     return months.bitwiseAND(F.bitwise_not(others))
 

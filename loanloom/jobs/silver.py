@@ -61,16 +61,23 @@ def publish_to_catalog(spark: SparkSession, silver_dir: str, day: date, table: s
 def build_silver(
     bronze: Mapping[str, DataFrame], silver_dir: str, quarantine_dir: str, day: date, table: str = SILVER_TABLE
 ) -> None:
-    """Validate the applications of ``day``, then replace that day's quarantine, Silver and catalog table."""
+    """Validate the applications of ``day``, then replace that day's quarantine, Silver and catalog table.
+
+    The catalog table is replaced only if every application ended up either in Silver or in the quarantine.
+    """
     applications = bronze[APPLICATION_SOURCE]
     spark = applications.sparkSession
-    run_together(
+    n_silver, n_rejected, n_delivered = run_together(
         spark,
         [
             lambda: store_silver(bronze, silver_dir, day),
             lambda: quarantine_rejected(applications, quarantine_dir, day),
+            applications.count,
         ],
     )
+    log.info("Validation of %s: %d of %d applications are valid", day, n_delivered - n_rejected, n_delivered)
+    if n_silver + n_rejected != n_delivered:
+        raise RuntimeError(f"{n_silver} Silver and {n_rejected} rejected rows do not make up {n_delivered}")
     publish_to_catalog(spark, silver_dir, day, table)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.models import features
 from loanloom.models.logistic import fit_scorecard
 from loanloom.models.scorecard import Scorecard
-from loanloom.plans.history import has_status
+from loanloom.plans.history import OFFERED, has_status
 from loanloom.plans.silver import per_client
 from loanloom.schemas import CLIENT
 from loanloom.sources.lake import store_table
@@ -18,7 +18,7 @@ _SAME_CLIENT_CORRELATION = 0.05
 
 def _with_offers(clients: DataFrame, bureau: DataFrame, previous: DataFrame) -> DataFrame:
     """An offer is a request that the lender did not refuse; the client took it if it ended as approved."""
-    offers = previous.where(has_status("Approved", "Withdrawn", "Lapsed")).distinct()
+    offers = previous.where(has_status(*OFFERED)).distinct()
     counts = per_client(offers, F.count("*").alias("n_offers"), F.count_if(has_status("Approved")).alias("n_taken"))
     reported = per_client(bureau, F.lit(True).alias("has_history"))
     joined = clients.join(counts, CLIENT, "left").join(reported, CLIENT, "left")

@@ -1,9 +1,9 @@
 """Exact running totals, ranks and row numbers that never sort a whole group in one task.
 
-The number line is cut into slices, and the slices into blocks. What lies before a row is what lies before
-it in its slice, plus the earlier slices of its block, plus the earlier blocks. Each of the three is a
-window of bounded size, because a 64-bit number leaves only so many values per slice, slices per block and
-blocks. The cuts do not depend on the data, so nothing is sampled and a retried task makes the same cuts.
+The number line is cut into parts, and these again into finer parts. What lies before a row is what lies
+before it in its finest part, plus the earlier parts at each coarser level. Every level is a window of
+bounded size, because a 64-bit number leaves only so many pieces per part. The cuts do not depend on the
+data, so nothing is sampled and a retried task makes the same cuts.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,11 @@ from pyspark.sql.types import IntegralType
 
 from loanloom.operators.joins import join_null_safe
 
-_INTEGER_SLICE_BITS = 16
-_BLOCK_BITS = 24
-_SLICES_PER_LOG_UNIT = float(2**34)
+# Each level of parts ignores this many low bits of a position, coarsest first. No window then holds more
+# than about three million rows.
+_INTEGER_LEVELS = (46, 28, 10)
+_DOUBLE_LEVELS = (24, 0)
+_POSITIONS_PER_LOG_UNIT = float(2**34)
 # The natural logarithm of every positive finite double lies between these.
 _LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
 
@@ -24,13 +26,10 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _slice_of(df: DataFrame, column: str) -> Column:
-    """A whole number that never falls as ``column`` rises, and is null for null."""
-    value = F.col(column)
-    if isinstance(df.schema[column].dataType, IntegralType):
-        return F.shiftright(value.cast("bigint"), _INTEGER_SLICE_BITS)
+def _position_of_double(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises, and is null for null."""
     magnitude = F.least(F.log(F.abs(value)), F.lit(_GREATEST_LOG)) - _LEAST_LOG
-    steps = F.floor(magnitude * _SLICES_PER_LOG_UNIT)
+    steps = F.floor(magnitude * _POSITIONS_PER_LOG_UNIT)
     return F.when(value > 0, steps).when(value < 0, -steps).when(value == 0, 0)
 
 
@@ -84,10 +83,13 @@ def with_running_totals(
     that agree in it share a task, so count equal values into one row first where there may be many.
     Weights are whole numbers and never null.
     """
-    sliced = df.withColumn("_slice", _slice_of(df, order[0]))
-    blocked = sliced.withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
-    parts = ["_block", "_slice"]
-    return _accumulate(blocked, by, parts, order, weights, "DESC" if descending else "ASC").drop(*parts)
+    if isinstance(df.schema[order[0]].dataType, IntegralType):
+        position, levels = F.col(order[0]).cast("bigint"), _INTEGER_LEVELS
+    else:
+        position, levels = _position_of_double(F.col(order[0])), _DOUBLE_LEVELS
+    parts = {f"_part_{bits}": F.shiftright(position, bits) for bits in levels}
+    way = "DESC" if descending else "ASC"
+    return _accumulate(df.withColumns(parts), by, list(parts), order, weights, way).drop(*parts)
 
 
 def with_row_number(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:

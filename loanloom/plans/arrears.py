@@ -29,6 +29,19 @@ def loan_statements(pos_statements: DataFrame, card_statements: DataFrame) -> Da
     )
 
 
+def bucket_of(dpd: str) -> Column:
+    return sum((F.col(dpd) > limit).cast("int") for limit in BUCKET_LIMITS)
+
+
+def latest_standing(statements: DataFrame) -> DataFrame:
+    """Each loan's latest ``month`` with its ``dpd``, and its ``worst_dpd`` ever, for a table or a stream."""
+    return (
+        statements.groupBy(*LOAN_KEY)
+        .agg(F.max(F.struct("month", "dpd")).alias("latest"), F.max("dpd").alias("worst_dpd"))
+        .select(*LOAN_KEY, "latest.*", "worst_dpd")
+    )
+
+
 def _loan_pages(statements: DataFrame) -> DataFrame:
     """Per loan and page of months, the set of ``reported`` months and that of each ``bucket_<number>``.
 
@@ -43,7 +56,31 @@ def _loan_pages(statements: DataFrame) -> DataFrame:
         statements.withColumn("pages_back", F.explode(pages_back))
         .withColumns({"page": page_of("month") - back, "place": place_of("month") + back * PAGE_MONTHS})
         .groupBy(*LOAN_KEY, "page")
-        .agg(reported.alias("reported"), *[in_bucket[number].alias(f"bucket_{number}") for number in _BUCKETS])
+        .agg(
+            F.min("month").alias("least_month"),
+            F.max("month").alias("greatest_month"),
+            reported.alias("reported"),
+            *[in_bucket[number].alias(f"bucket_{number}") for number in _BUCKETS],
+        )
+    )
+
+
+def statement_gaps(statements: DataFrame) -> DataFrame:
+    """Loans with missing months, which cut their spells short and hide their moves between buckets."""
+    reported = F.col("reported")
+    first, last = F.min("least_month"), F.max("greatest_month")
+    n_reported = F.sum(month_sets.size(reported))
+    n_followed = F.sum(month_sets.size(month_sets.followed_by(reported, reported)))
+    return (
+        _loan_pages(statements)
+        .groupBy(*LOAN_KEY)
+        .agg(
+            first.alias("first_month"),
+            last.alias("last_month"),
+            (last.cast("bigint") - first + 1 - n_reported).alias("n_missing"),
+            (n_reported - n_followed - 1).alias("n_gaps"),
+        )
+        .where(F.col("n_gaps") > 0)
     )
 
 

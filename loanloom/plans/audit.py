@@ -15,8 +15,8 @@ KEY_OWNERS = {CLIENT: APPLICATION_SOURCE, EXTERNAL_CREDIT: "bureau", LOAN: "prev
 
 # 2^14 registers give a standard error of 0.8 percent.
 _DISTINCT_SKETCH_BITS = 14
-# With this many counters, a frequent key's count is off by less than 0.05 percent of the rows.
-_TRACKED_KEYS = 10_000
+# With this many counters, a frequent key's count is off by less than 0.1 percent of the rows.
+_TRACKED_KEYS = 3000
 
 
 def load_summary(tables: Mapping[str, DataFrame], bad_lines: Mapping[str, int]) -> DataFrame:

@@ -16,9 +16,12 @@ from loanloom.operators.frames import constant_rows
 from loanloom.schemas import SOURCES
 
 
+def _is_data() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+
+
 def _data_lines(lines: DataFrame, sources: Mapping[str, object]) -> DataFrame:
-    is_data = (F.col("line_no") != 1) & (F.col("line_text") != "")
-    return lines.where(F.col("source_name").isin(*sources) & is_data)
+    return lines.where(F.col("source_name").isin(*sources) & _is_data())
 
 
 def _by_source(sources: Mapping[str, object], value_of: Callable[..., Column]) -> Column:
@@ -26,15 +29,37 @@ def _by_source(sources: Mapping[str, object], value_of: Callable[..., Column]) -
     return F.coalesce(*[F.when(source == name, value_of(spec)) for name, spec in sources.items()])
 
 
+def _reason(schemas: Mapping[str, StructType]) -> Column:
+    text = F.col("line_text")
+    plainly_good = _by_source(schemas, lambda schema: csv_fields.is_plainly_good(text, schema))
+    return F.when(~plainly_good, csv_fields.line_fault(text, _by_source(schemas, csv_fields.declared_types)))
+
+
 def check_lines(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -> DataFrame:
     """The data lines of the given sources with a ``reason``, which is null for good lines.
 
     Headers, empty lines and other sources are left out. A header repeated further down is a bad line.
     """
-    text = F.col("line_text")
-    plainly_good = _by_source(schemas, lambda schema: csv_fields.is_plainly_good(text, schema))
-    fault = csv_fields.line_fault(text, _by_source(schemas, csv_fields.declared_types))
-    return _data_lines(lines, schemas).withColumn("reason", F.when(~plainly_good, fault))
+    return _data_lines(lines, schemas).withColumn("reason", _reason(schemas))
+
+
+def file_report(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -> DataFrame:
+    """Per delivered file, whether its header is the expected one, and how many lines are good or bad."""
+    is_header = _by_source(schemas, lambda schema: csv_fields.is_header(F.col("line_text"), schema))
+    reason, n_data = F.col("reason"), F.count_if(_is_data())
+    return (
+        lines.where(F.col("source_name").isin(*schemas))
+        .withColumn("reason", F.when(_is_data(), _reason(schemas)))
+        .groupBy("source_name", "file_name")
+        .agg(
+            F.bool_or((F.col("line_no") == 1) & is_header).alias("has_header"),
+            (n_data - F.count(reason)).alias("n_good"),
+            F.count_if(reason == "shape").alias("n_bad_shape"),
+            F.count_if(reason == "value").alias("n_bad_value"),
+            F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+            F.try_divide(F.count(reason), n_data).alias("bad_share"),
+        )
+    )
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

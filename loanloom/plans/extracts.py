@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import array_sum, whole_quotient
-from loanloom.operators.frames import expand
+from loanloom.functions.numeric import array_sum, sum_or_zero, whole_quotient
+from loanloom.operators.frames import expand, where_present
 from loanloom.operators.ordering import with_running_totals
 from loanloom.plans.marts import portfolio_mart
 from loanloom.plans.validation import valid_applications
@@ -54,8 +54,8 @@ def _sightings(extracts: DataFrame) -> DataFrame:
     )
 
 
-def changes_between_extracts(extracts: DataFrame) -> DataFrame:
-    """Clients added, removed or changed from each extract to the next."""
+def _steps(extracts: DataFrame) -> DataFrame:
+    """Per client and pair of consecutive extracts, the ``old`` and ``new`` values; null where not valid."""
     old, new = F.col("old"), F.col("new")
     on_arrival = {DATE: F.col(DATE), "previous_date": F.col("previous_date"), "old": old, "new": new}
     on_leaving = {
@@ -64,11 +64,16 @@ def changes_between_extracts(extracts: DataFrame) -> DataFrame:
         "old": new,
         "new": None,
     }
+    return where_present(_sightings(extracts).select(CLIENT, expand([on_arrival, on_leaving])), DATE, "previous_date")
+
+
+def changes_between_extracts(extracts: DataFrame) -> DataFrame:
+    """Clients added, removed or changed from each extract to the next."""
+    old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        _sightings(extracts)
-        .select(CLIENT, expand([on_arrival, on_leaving]))
-        .where(F.col(DATE).isNotNull() & F.col("previous_date").isNotNull() & ~old.eqNullSafe(new))
+        _steps(extracts)
+        .where(~old.eqNullSafe(new))
         .select(
             DATE,
             CLIENT,
@@ -82,6 +87,20 @@ def changes_between_extracts(extracts: DataFrame) -> DataFrame:
     )
 
 
+def credit_bridge(extracts: DataFrame) -> DataFrame:
+    """Why total credit moved from each extract to the next: opening + added + raised - lowered - removed."""
+    old, new = F.col("old.amt_credit"), F.col("new.amt_credit")
+    amounts = {
+        "opening_credit": old,
+        "added": F.when(old.isNull(), new),
+        "raised": F.when(new > old, new - old),
+        "lowered": F.when(new < old, old - new),
+        "removed": F.when(new.isNull(), old),
+        "closing_credit": new,
+    }
+    return _steps(extracts).groupBy(DATE).agg(*[sum_or_zero(amount).alias(name) for name, amount in amounts.items()])
+
+
 def application_history(extracts: DataFrame) -> DataFrame:
     """One row per version of a client: a run of extracts in which they are valid with the same values.
 

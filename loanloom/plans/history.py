@@ -14,6 +14,7 @@ from loanloom.functions.numeric import sum_or_zero
 from loanloom.operators.dedup import last_per_key
 from loanloom.operators.frames import union_all, where_present
 from loanloom.operators.joins import salted_join
+from loanloom.operators.skew import in_one_shuffle
 from loanloom.plans.marts import RISK_COLUMNS
 from loanloom.plans.silver import external_credit_measures, payment_measures, per_client, with_credit_rank
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN
@@ -24,6 +25,9 @@ FIRST_RECENT_DAY = -365
 # Monthly statuses of an external credit that state how many months it is behind.
 _ARREARS_LEVELS = ("0", "1", "2", "3", "4", "5")
 
+# Statuses of a request that the lender was willing to fund.
+OFFERED = ("Approved", "Withdrawn", "Lapsed")
+
 WIDE_RISK = "dm_risque_wide"
 WIDE_INDICATORS = (
     "n_active",
@@ -74,13 +78,14 @@ def bureau_exposure(clients: DataFrame, bureau: DataFrame) -> DataFrame:
 
 def _arrears_per_credit(bureau_balance: DataFrame) -> DataFrame:
     level, month = F.col("status").cast("int"), F.col("months_balance")
+    place = month_sets.place_of(month)
     pages = (
         where_present(bureau_balance, EXTERNAL_CREDIT, "months_balance")
         .where(F.col("status").isin(*_ARREARS_LEVELS))
         .groupBy(EXTERNAL_CREDIT, month_sets.page_of(month))
         .agg(
-            F.bit_count(month_sets.collect(month_sets.place_of(month))).alias("n_months"),
-            F.bit_count(month_sets.collect(month_sets.place_of(month), level > 0)).alias("n_late_months"),
+            month_sets.size(month_sets.collect(place)).alias("n_months"),
+            month_sets.size(month_sets.collect(place, level > 0)).alias("n_late_months"),
             F.max(level).alias("worst_level"),
             F.max(F.when(month >= FIRST_RECENT_MONTH, level)).alias("worst_recent_level"),
             F.max(F.when(level > 0, month)).alias("last_late_month"),
@@ -139,21 +144,24 @@ def payment_behaviour(payments: DataFrame) -> DataFrame:
     return per_client(payments, *_punctuality_measures())
 
 
-def card_usage(card_statements: DataFrame) -> DataFrame:
-    """Each client's current card debt and use of limits. A restated month counts with its highest balance."""
+def _usage_per_card(card_statements: DataFrame) -> DataFrame:
     balance, limit = F.col("amt_balance"), F.col("amt_credit_limit_actual")
-    statements = last_per_key(
-        where_present(card_statements, CLIENT, LOAN, "months_balance", "amt_balance"),
-        [CLIENT, LOAN, "months_balance"],
-        ["amt_balance", "amt_credit_limit_actual"],
+    months = last_per_key(
+        card_statements, [LOAN, CLIENT, "months_balance"], ["amt_balance", "amt_credit_limit_actual"]
     )
-    cards = statements.groupBy(CLIENT, LOAN).agg(
+    return months.groupBy(LOAN, CLIENT).agg(
         F.max_by(balance, "months_balance").alias("current_balance"),
         F.sum(F.when(limit > 0, balance)).alias("balances"),
         F.sum(F.when(limit > 0, limit)).alias("limits"),
         F.max(F.when(limit > 0, balance / limit)).alias("peak_utilisation"),
         F.count_if((limit > 0) & (balance > limit)).alias("n_over_limit"),
     )
+
+
+def card_usage(card_statements: DataFrame) -> DataFrame:
+    """Each client's current card debt and use of limits. A restated month counts with its highest balance."""
+    usable = where_present(card_statements, CLIENT, LOAN, "months_balance", "amt_balance")
+    cards = in_one_shuffle(usable, LOAN, _usage_per_card)
     return per_client(
         cards,
         F.count("*").alias("n_cards"),
@@ -169,7 +177,7 @@ def pos_loan_standing(pos_statements: DataFrame) -> DataFrame:
     latest = F.max(F.struct("months_balance", "sk_dpd", "cnt_instalment_future"))
     loans = (
         where_present(pos_statements, CLIENT, LOAN, "months_balance")
-        .groupBy(CLIENT, LOAN)
+        .groupBy(LOAN, CLIENT)
         .agg(latest.alias("latest"), F.max("sk_dpd").alias("worst_dpd"))
     )
     left = F.col("latest.cnt_instalment_future")

@@ -1,4 +1,4 @@
-"""Facts about single requests, loans and instalments at this lender."""
+"""Facts about single requests and loans at this lender: the client's debts at the time, and the price."""
 
 import math
 
@@ -6,61 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions import annuity
-from loanloom.functions.numeric import (
-    REVERSIBLE_PARTS,
-    reversible_parts,
-    reversible_total,
-    sum_or_zero,
-    to_cents,
-)
+from loanloom.functions.numeric import REVERSIBLE_PARTS, reversible_parts, reversible_total, sum_or_zero
 from loanloom.operators.frames import expand, where_present
-from loanloom.operators.skew import in_one_shuffle
 from loanloom.plans.history import has_status
 from loanloom.schemas import CLIENT, LOAN
 
-INSTALMENT = (LOAN, "num_instalment_version", "num_instalment_number")
 LEAST_MONTHLY_RATE, GREATEST_MONTHLY_RATE = 0.0001, 1.0
 _NEWTON_STEPS = 6
 
 
-def instalment_settlement(payments: DataFrame) -> DataFrame:
-    """Merge split payments into instalments, and find the day on which each was first paid in full.
-
-    Amounts are compared in exact cents. Payments are added up per day before the running total, which
-    makes same-day reversals cancel and bounds the window by the calendar.
-    """
-    return in_one_shuffle(where_present(payments, LOAN), LOAN, _settle)
-
-
-def _settle(payments: DataFrame) -> DataFrame:
-    day = F.col("days_entry_payment")
-    days = (
-        where_present(payments, *INSTALMENT)
-        .distinct()
-        .groupBy(*INSTALMENT, day)
-        .agg(
-            F.min("days_instalment").alias("due_day"),
-            to_cents(F.max("amt_instalment")).alias("due"),
-            F.sum(F.when(day.isNotNull(), to_cents(F.col("amt_payment")))).alias("paid"),
-        )
-    )
-    so_far = Window.partitionBy(*INSTALMENT).orderBy(day)
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_settled = F.col("paid").isNotNull() & (F.sum("paid").over(so_far) >= F.max("due").over(overall))
-    instalments = (
-        days.withColumn("settled_day", F.when(is_settled, day))
-        .groupBy(*INSTALMENT)
-        .agg(
-            F.min("due_day").alias("due_day"),
-            F.max("due").cast("double").alias("amt_due"),
-            sum_or_zero("paid").cast("double").alias("amt_paid"),
-            F.min("settled_day").alias("settled_day"),
-        )
-    )
-    days_after_due = F.col("settled_day").cast("bigint") - F.col("due_day")
-    return instalments.withColumn("days_late", F.when(days_after_due < 0, 0).otherwise(days_after_due))
-
-
 def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> DataFrame:
     """For each earlier request, the credits that the client had at other lenders on the day of the decision.
 

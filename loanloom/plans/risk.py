@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import whole_quotient
-from loanloom.operators.frames import constant_rows, expand, with_labels
+from loanloom.operators.frames import constant_rows, expand, where_present, with_labels
 from loanloom.operators.ordering import with_row_number, with_running_totals
 from loanloom.plans.marts import RISK_COLUMNS
-from loanloom.schemas import CLIENT
+from loanloom.schemas import CLIENT, CONTRACT_TYPE
 
 RISK_INDICATORS = tuple(name for name in RISK_COLUMNS if name not in (CLIENT, "target"))
 EXTERNAL_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
+CATEGORIES = (CONTRACT_TYPE, "flag_own_realty", "name_income_type", "name_education_type", "organization_type")
 
 
 def outcome_counts(clients: DataFrame, *keys: str) -> DataFrame:
@@ -78,6 +79,26 @@ def default_rate_by_history(risk: DataFrame) -> DataFrame:
     return segments.withColumn("lift", F.try_divide("taux_defaut", overall_rate))
 
 
+def default_rate_by_category(clients: DataFrame, categories: Sequence[str] = CATEGORIES, z: float = 1.96) -> DataFrame:
+    """Default rate per value of each text column, with its Wilson interval of ``z`` standard errors.
+
+    The interval tells a risky kind of client from a small group that merely had bad luck.
+    """
+    n, bad = F.col("n"), F.col("bad")
+    centre = (bad + z**2 / 2) / (n + z**2)
+    margin = z * F.sqrt(bad * (1 - bad / n) + z**2 / 4) / (n + z**2)
+    levels = clients.unpivot("target", list(categories), "category", "level")
+    return outcome_counts(levels, "category", "level").select(
+        "category",
+        "level",
+        n.alias("nb_clients"),
+        bad.alias("nb_defauts"),
+        (bad / n).alias("taux_defaut"),
+        (centre - margin).alias("rate_low"),
+        (centre + margin).alias("rate_high"),
+    )
+
+
 def information_value(risk: DataFrame, features: Sequence[str] = RISK_INDICATORS) -> DataFrame:
     """Weight of evidence per tenth of each feature, and the feature's information value. Bin 0 holds nulls."""
     in_cents = risk.withColumn("avg_payment", F.round("avg_payment", 2))
@@ -143,3 +164,31 @@ def external_score_power(clients: DataFrame, scores: Sequence[str] = EXTERNAL_SC
     power = ranking_power(scored.withColumn("risk", -F.col("score")), "risk", ["score_name"])
     names = constant_rows(clients.sparkSession, [(name,) for name in scores], "score_name string")
     return names.join(power, "score_name", "left").fillna(0, ["n_clients", "n_defaults"])
+
+
+def approval_cutoffs(clients: DataFrame, score: str, step_percent: int = 5) -> DataFrame:
+    """What approving only the best-scored 5, 10, ... percent would do; a higher ``score`` means less risk.
+
+    ``cutoff`` is the highest score at which approving all clients from there up reaches that percentage.
+    Clients without a score are left out.
+    """
+    counts = outcome_counts(where_present(clients, score), score)
+    approved, defaults = F.col("n_before") + F.col("n"), F.col("bad_before") + F.col("bad")
+
+    def steps_reached(n_clients: Column) -> Column:
+        return whole_quotient(100 * n_clients, F.col("n_total") * step_percent)
+
+    first_step, last_step = steps_reached(F.col("n_before")) + 1, steps_reached(approved)
+    return (
+        with_running_totals(counts, [score], ["n", "bad"], descending=True)
+        .where(first_step <= last_step)
+        .withColumn("step", F.explode(F.sequence(first_step, last_step)))
+        .select(
+            (F.col("step") * step_percent).cast("int").alias("approval_percent"),
+            F.col(score).alias("cutoff"),
+            approved.alias("n_approved"),
+            defaults.alias("n_defaults"),
+            (defaults / approved).alias("default_rate"),
+            (1 - F.try_divide(defaults, "bad_total")).alias("defaults_avoided"),
+        )
+    )

@@ -35,6 +35,11 @@ def default_rate_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.default_rate_by_history(inputs.unranked_risk_mart(spark, data_dir))
 
 
+def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate with a confidence interval per kind of contract, income, education and employer."""
+    return risk.default_rate_by_category(inputs.clients(spark, data_dir, *risk.CATEGORIES))
+
+
 def risk_feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence and information value of each indicator in the risk mart."""
     return risk.information_value(dm_risque(spark, data_dir))
@@ -48,3 +53,8 @@ def risk_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_score_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each bought score ranks defaulting clients."""
     return risk.external_score_power(inputs.clients(spark, data_dir, *risk.EXTERNAL_SCORES))
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str, score: str = "ext_source_2") -> DataFrame:
+    """For each approval rate, the cutoff on a bought score and the defaults that it would let in."""
+    return risk.approval_cutoffs(inputs.clients(spark, data_dir, score), score)

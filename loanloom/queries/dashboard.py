@@ -7,6 +7,7 @@ from loanloom.operators.paging import DEFAULT_SIZE
 from loanloom.plans import dashboard
 from loanloom.plans.marts import MARKETING, MART_KEYS, PORTFOLIO, RISK
 from loanloom.queries import inputs
+from loanloom.queries.marts import dm_risque
 from loanloom.schemas import CLIENT, CONTRACT_TYPE
 
 
@@ -64,4 +65,4 @@ def page_risque_after_key(
 
 def risk_mart_all_pages(spark: SparkSession, data_dir: str, size: int = DEFAULT_SIZE) -> DataFrame:
     """The whole risk mart, cut into numbered pages."""
-    return paging.all_pages(inputs.risk_mart(spark, data_dir), MART_KEYS[RISK], size)
+    return paging.all_pages(dm_risque(spark, data_dir), MART_KEYS[RISK], size)

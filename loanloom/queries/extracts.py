@@ -22,6 +22,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.changes_between_extracts(_extracts(spark, data_dir))
 
 
+def portfolio_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in total credit between extracts, split into new, lost, raised and lowered credits."""
+    return extracts.credit_bridge(_extracts(spark, data_dir))
+
+
 def application_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the history of client versions with their validity dates."""
     return update_history(_extracts(spark, data_dir), output_folder(spark, output_dir))

@@ -1,8 +1,8 @@
-"""Indicators from the history tables: per client, per loan, and for the book as a whole."""
+"""Indicators per client from the history tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.plans import arrears, history, loans
+from loanloom.plans import history
 from loanloom.queries import inputs
 from loanloom.schemas import REGION
 from loanloom.sources.lake import store_table
@@ -51,44 +51,3 @@ def first_credit_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = read_table(spark, data_dir, "previous_application")
     accounts = read_sources(spark, data_dir, ["installments_payments", "credit_card_balance", "pos_cash_balance"])
     return history.first_credit_prospects(inputs.prospects(spark, data_dir), previous, list(accounts.values()))
-
-
-def external_credits_at_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each earlier request, the external credits that the client had on the day of the decision."""
-    previous, bureau = (read_table(spark, data_dir, name) for name in ("previous_application", "bureau"))
-    return loans.external_credits_at_decision(previous, bureau)
-
-
-def instalment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instalment with what was paid towards it and when it was paid in full."""
-    return loans.instalment_settlement(read_table(spark, data_dir, "installments_payments"))
-
-
-def implied_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interest rate of each earlier loan, recovered from its amount, instalment and term."""
-    return loans.implied_interest_rate(read_table(spark, data_dir, "previous_application"))
-
-
-def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    pos, cards = (read_table(spark, data_dir, name) for name in ("pos_cash_balance", "credit_card_balance"))
-    return arrears.loan_statements(pos, cards)
-
-
-def arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken run of months that a loan spent in arrears, and whether it was cured."""
-    return arrears.arrears_spells(_statements(spark, data_dir))
-
-
-def arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often loans move between arrears buckets from one month to the next."""
-    return arrears.roll_rates(_statements(spark, data_dir))
-
-
-def arrears_by_loan_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative share of loans that fall over 30 days behind, by months on the book."""
-    return arrears.arrears_by_loan_age(_statements(spark, data_dir))
-
-
-def arrears_projection(spark: SparkSession, data_dir: str, months_ahead: int = 24) -> DataFrame:
-    """How many current loans will fall over 90 days behind, month by month."""
-    return arrears.arrears_projection(_statements(spark, data_dir), months_ahead)

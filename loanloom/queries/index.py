@@ -12,6 +12,7 @@ from loanloom.queries import (
     extracts,
     history,
     ingest,
+    loans,
     marts,
     models,
     quality,
@@ -19,7 +20,7 @@ from loanloom.queries import (
     streams,
 )
 
-_MODULES = (ingest, quality, silver, marts, dashboard, details, history, analysis, extracts, streams, models)
+_MODULES = (ingest, quality, silver, marts, dashboard, details, history, loans, analysis, extracts, streams, models)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.models import calibration, default_risk, mart_model, propensity, segments
+from loanloom.models import calibration, default_risk, fairness, mart_model, propensity, segments
 from loanloom.queries import inputs
 from loanloom.queries.inputs import output_folder
 from loanloom.queries.quality import valid_applications
@@ -29,6 +29,14 @@ def default_score_reasons(spark: SparkSession, data_dir: str, output_dir: str |
     return default_risk.score_reasons(*_trained_default_model(spark, data_dir, output_dir))
 
 
+def default_score_fairness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refuse_above: float = 0.1
+) -> DataFrame:
+    """How a limit on the default score would fall on each gender and age band."""
+    clients, model_dir = _trained_default_model(spark, data_dir, output_dir)
+    return fairness.fairness_by_group(default_risk.score(clients, model_dir), clients, refuse_above)
+
+
 def default_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a logistic model on the risk mart; each indicator's effect on the odds of default."""
     model_dir = f"{output_folder(spark, output_dir)}/mart_model"

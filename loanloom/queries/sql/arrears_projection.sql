@@ -1,22 +1,7 @@
--- uses: loan_months, arrears_roll_rates
-WITH RECURSIVE buckets AS (
-    SELECT DISTINCT product, unnest([0, 1, 2, 3, 4]) AS from_bucket FROM arrears_roll_rates
-), chain AS (
-    SELECT product, from_bucket, coalesce(to_bucket, from_bucket) AS to_bucket, coalesce(roll_rate, 1) AS rate
-    FROM buckets LEFT JOIN (FROM arrears_roll_rates WHERE from_bucket < 4) USING (product, from_bucket)
-), spread AS (
-    SELECT product, from_bucket AS start_bucket, 0 AS horizon, from_bucket, 1::DOUBLE AS chance
-    FROM buckets WHERE from_bucket < 4
-    UNION ALL
-    SELECT product, start_bucket, horizon + 1, to_bucket, sum(chance * rate)
-    FROM spread JOIN chain USING (product, from_bucket)
-    WHERE horizon < 24
-    GROUP BY ALL
-), today AS (
+-- uses: loan_months, default_chances
+WITH today AS (
     SELECT product, bucket AS start_bucket, count(*) AS n FROM loan_months WHERE month = -1 GROUP BY ALL
 )
-SELECT product, start_bucket, horizon, coalesce(any_value(n), 0) AS n_loans,
-    coalesce(sum(chance) FILTER (from_bucket = 4), 0) AS p_default, n_loans * p_default AS expected_defaults
-FROM spread LEFT JOIN today USING (product, start_bucket)
-WHERE horizon > 0
-GROUP BY product, start_bucket, horizon
+SELECT product, start_bucket, horizon, coalesce(n, 0) AS n_loans, p_default, n_loans * p_default AS expected_defaults
+FROM default_chances LEFT JOIN today USING (product, start_bucket)
+WHERE horizon <= 24

@@ -8,7 +8,7 @@ from loanloom.jobs.daily import LakeFolders
 from loanloom.queries import inputs
 from loanloom.queries.inputs import INGEST_DATE, output_folder
 from loanloom.sources.tables import table_path
-from loanloom.streaming import applications, bronze, history, portfolio
+from loanloom.streaming import applications, arrears, bronze, history, portfolio
 from loanloom.streaming.runner import read_stream
 
 
@@ -59,3 +59,11 @@ def stream_bureau_history(spark: SparkSession, data_dir: str, output_dir: str |
     folder, reports = output_folder(spark, output_dir), _stream(spark, data_dir, "bureau")
     history.follow_bureau(reports, inputs.applications(spark, data_dir), folder).awaitTermination()
     return history.bureau_measures(spark, folder).read()
+
+
+def stream_arrears_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The loans whose latest statement is over 30 days behind."""
+    folder = output_folder(spark, output_dir)
+    statements = [_stream(spark, data_dir, name) for name in ("pos_cash_balance", "credit_card_balance")]
+    arrears.follow_statements(*statements, folder).awaitTermination()
+    return arrears.watchlist(spark, folder).read()

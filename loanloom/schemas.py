@@ -12,6 +12,8 @@ LOAN = "sk_id_prev"
 REGION = "region_population_relative"
 CONTRACT_TYPE = "name_contract_type"
 
+DAYS_PER_MONTH = 30
+
 _INT, _BIGINT, _DOUBLE, _TEXT = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType()
 
 

@@ -22,7 +22,7 @@ class KeyedTable:
 
     spark: SparkSession
     path: str
-    key: str
+    key: str | list[str]
     snapshot_every: int = 50
 
     def create_if_missing(self, rows: DataFrame) -> None:

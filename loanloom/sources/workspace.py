@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that goes when the block ends, so that a long-running stream does not pile them up."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into shared storage. Unlike a cache, the copy outlives any executor."""
     folder = f"{new_folder(df.sparkSession, label)}/rows"

@@ -14,6 +14,7 @@ from loanloom.schemas import SOURCES
 from loanloom.session import run_together
 from loanloom.sources.delivery import delivery_of_lines
 from loanloom.sources.lake import DatedDataset
+from loanloom.sources.workspace import temporary_folder
 from loanloom.streaming import runner
 
 _FILE = ("source_name", "file_name")
@@ -33,13 +34,14 @@ def ingest_lines(
     spark = lines.sparkSession
 
     def store(batch: DataFrame, version: int) -> None:
-        delivery = delivery_of_lines(batch)
-        outputs = {_received_files(spark, bronze_dir): batch.select(*_FILE).distinct()}
-        for name in SOURCES:
-            outputs[bronze_dataset(spark, bronze_dir, name)] = delivery(name).rows(keep=["file_name"])
-            outputs[bad_line_dataset(spark, quarantine_dir, name)] = delivery(name).bad_lines()
-        appends = [partial(dataset.append_once, rows, day, str(version)) for dataset, rows in outputs.items()]
-        run_together(spark, appends)
+        with temporary_folder(spark, "batch") as work_dir:
+            delivery = delivery_of_lines(batch, work_dir=work_dir)
+            outputs = {_received_files(spark, bronze_dir): batch.select(*_FILE).distinct()}
+            for name in SOURCES:
+                outputs[bronze_dataset(spark, bronze_dir, name)] = delivery(name).rows(keep=["file_name"])
+                outputs[bad_line_dataset(spark, quarantine_dir, name)] = delivery(name).bad_lines()
+            appends = [partial(dataset.append_once, rows, day, str(version)) for dataset, rows in outputs.items()]
+            run_together(spark, appends)
 
     return runner.start(lines.where(F.col("source_name").isin(*SOURCES)), bronze_dir, store, every)
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from loanloom.operators import skew
 from loanloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import tables_of_delivery, write_delivery, write_tables
@@ -64,3 +65,9 @@ def csv_dir(tmp_path_factory, tiny_dir) -> str:
 def delivered_dir(tmp_path_factory, tiny_dir) -> str:
     """The good lines of ``csv_dir`` as input tables."""
     return tables_of_delivery(tmp_path_factory.mktemp("delivered"), tiny_dir)
+
+
+@pytest.fixture
+def no_key_is_harmless(monkeypatch) -> None:
+    """Treat the frequent keys of even a small table as hot."""
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", 0)

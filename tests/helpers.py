@@ -109,6 +109,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_sizes(df: DataFrame) -> list[list[int]]:
+    """Run the plan, and return for each of its shuffles the bytes that every partition received."""
+
+    def below(node) -> list[list[int]]:
+        kind = node.nodeName()
+        if kind.endswith("QueryStage"):
+            stats = node.mapStats() if kind == "ShuffleQueryStage" else None
+            own = [list(stats.get().bytesByPartitionId())] if stats and stats.isDefined() else []
+            return own + below(node.plan())
+        children = node.children()
+        return [sizes for index in range(children.size()) for sizes in below(children.apply(index))]
+
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from loanloom.plans import arrears, dashboard, loans, marts, silver, validation
+from loanloom.plans import arrears, dashboard, loans, marts, repayment, silver, validation
 from tests.helpers import application, assert_same_rows, table
 
 
@@ -85,9 +85,9 @@ def test_headline_means_are_cut_off(spark):
     ],
 )
 def test_settlement_of_one_instalment(spark, due, payments, expected):
-    instalment = dict.fromkeys(loans.INSTALMENT, 1) | {"days_instalment": -10, "amt_instalment": due}
+    instalment = dict.fromkeys(repayment.INSTALMENT, 1) | {"days_instalment": -10, "amt_instalment": due}
     rows = [instalment | {"days_entry_payment": day, "amt_payment": amount} for day, amount in payments]
-    settled = loans.instalment_settlement(table(spark, "installments_payments", rows))
+    settled = repayment.instalment_settlement(table(spark, "installments_payments", rows))
     assert_same_rows(settled.select("amt_paid", "settled_day", "days_late"), [expected])
 
 

@@ -11,7 +11,7 @@ from loanloom.plans.dashboard import all_figures
 from loanloom.queries.specifications import specification
 from loanloom.schemas import SOURCES
 from loanloom.sources.scratch import scratch_database, scratch_namespace
-from loanloom.streaming import applications, history, portfolio
+from loanloom.streaming import applications, arrears, history, portfolio
 from tests.helpers import assert_is_result_of, assert_same_rows, run_sql
 
 
@@ -70,8 +70,9 @@ def test_from_csv_files_through_both_databases_to_the_dashboard(spark, csv_dir,
 
 def test_loading_the_applications_twice_adds_nothing(spark, csv_dir, tiny_dir, tmp_path):
     database = scratch_database(spark)
+    login = {"db_url": database.url, "db_user": database.user}
     for _ in range(2):
-        run("load-applications", source_dir=csv_dir, quarantine_dir=tmp_path, db_url=database.url, db_user=database.user)
+        run("load-applications", source_dir=csv_dir, quarantine_dir=tmp_path, **login)
     assert_is_result_of("load_application_source", database.read(spark, "application_source"), tiny_dir)
 
 
@@ -129,7 +130,10 @@ def test_streams_share_one_output_folder(spark, tiny_dir, with_feed, tmp_path):
     run("stream-portfolio", input=feed, output_dir=out, **bronze)
     run("stream-payments", input=with_feed / "installments_payments.parquet", output_dir=out)
     run("stream-bureau", input=with_feed / "bureau.parquet", output_dir=out, **bronze)
+    cards = with_feed / "credit_card_balance.parquet"
+    run("stream-arrears", input=with_feed / "pos_cash_balance.parquet", cards=cards, output_dir=out)
     stored = {
+        "stream_arrears_watchlist": arrears.watchlist(spark, out).read(),
         "stream_application_upsert": applications.current_applications(spark, out).read(),
         "stream_intake_quality": applications.intake_by_hour(spark, out).read(),
         "stream_dm_bi": portfolio.current_portfolio(spark, out),

@@ -11,8 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanloom.models import default_risk, mart_model, propensity
+from loanloom.models.fairness import fairness_by_group
 from loanloom.models.scorecard import Scorecard
 from loanloom.models.segments import segment_prospects
+from loanloom.operators.frames import constant_rows
 from loanloom.queries import inputs, models
 from loanloom.queries.quality import valid_applications
 from loanloom.queries.specifications import specification
@@ -146,6 +148,25 @@ class TestDefaultRisk:
         assert len(both) > 100
         np.testing.assert_allclose(odds / averaged_odds, both.odds_factor)
 
+    def test_the_fairness_report_covers_each_held_out_client_once_per_attribute(self, spark, data_dir):
+        report = models.default_score_fairness(spark, data_dir).collect()
+        held_out = (_expected(data_dir, "valid_applications").sk_id_curr % 5 == 0).sum()
+        for attribute in ("gender", "age"):
+            assert sum(row.n_clients for row in report if row.attribute == attribute) == held_out
+
+
+def test_fairness_figures_of_a_worked_example(spark):
+    people = [("F", -9000), ("f ", -9000), ("M", -21915), ("X", None), ("M", -9000)]
+    clients = [application(key, code_gender=gender, days_birth=day) for key, (gender, day) in enumerate(people)]
+    scores = [(0, 0, True, 0.3), (1, 1, True, 0.1), (2, 0, True, 0.05), (3, 1, True, 0.9), (4, 0, False, 0.9)]
+    report = fairness_by_group(
+        constant_rows(spark, scores, "sk_id_curr bigint, target int, is_holdout boolean, p_default double"),
+        table(spark, "application_train", clients),
+    )
+    figures = [(2, 0.5, 0.2, 0.5, 1.0, 1.0), (1, 0.0, 0.05, 1.0, 0.0, 2.0), (1, 1.0, 0.9, 0.0, None, 0.0)]
+    bands = {"gender": ["F", "M", "unknown"], "age": ["under 30", "60+", "unknown"]}
+    assert_same_rows(report, [(name, band, *row) for name in bands for band, row in zip(bands[name], figures)])
+
 
 class TestPropensity:
     def test_every_prospect_is_scored_with_their_own_offer_counts(self, spark, data_dir):

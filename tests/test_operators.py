@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import paging
 from loanloom.operators.dedup import first_per_key, flag_first_per_key
 from loanloom.operators.frames import constant_rows
+from loanloom.operators.graph import connected_components
 from loanloom.operators.joins import salted_join
 from loanloom.operators.ordering import top_ranked, with_descending_rank, with_row_number, with_running_totals
 from tests.helpers import assert_same_rows
@@ -33,13 +34,14 @@ def _spread_values(kind: str) -> list:
 
 
 @pytest.mark.parametrize("kind", ["double", "bigint"])
-def test_running_totals_equal_a_plain_window(spark, kind):
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_totals_equal_a_plain_window(spark, kind, descending):
     rows = [(group, value, len(str(value))) for group in ("a", None) for value in _spread_values(kind)]
     df = constant_rows(spark, rows, f"group string, value {kind}, weight bigint")
     group = Window.partitionBy("group")
-    before = F.sum("weight").over(group.orderBy("value")) - F.col("weight")
+    before = F.sum("weight").over(group.orderBy(F.desc("value") if descending else "value")) - F.col("weight")
     expected = df.select("*", before, F.sum("weight").over(group))
-    assert_same_rows(with_running_totals(df, ["value"], ["weight"], ["group"]), expected)
+    assert_same_rows(with_running_totals(df, ["value"], ["weight"], ["group"], descending), expected)
 
 
 def test_row_numbers_use_later_columns_to_break_ties(spark):
@@ -83,6 +85,7 @@ def test_exactly_one_copy_of_the_least_row_is_flagged(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("left_repeats", [False, True])
+@pytest.mark.usefixtures("no_key_is_harmless")
 def test_salted_join_equals_a_plain_join(spark, how, left_repeats):
     left_keys = [1] * 20 + [2] + [3] * 30 + [None] * 30 + [4] * 30 + list(range(10, 40))
     right_keys = [1] * 90 + [2] * 60 + [3] + [None] * 50 + [99] * 50 + list(range(25, 60))
@@ -91,6 +94,15 @@ def test_salted_join_equals_a_plain_join(spark, how, left_repeats):
     assert_same_rows(salted_join(left, right, "key", how, left_repeats), left.join(right, "key", how))
 
 
+def test_components_follow_a_shuffled_chain_a_ring_and_a_star(spark):
+    chain = random.Random(5).sample(range(-10, 10), 20)
+    ring, star = [(30, 31), (31, 32), (32, 30), (31, 30)], [(49, leaf) for leaf in range(40, 49)]
+    edges = [*zip(chain, chain[1:]), *ring, *star, (60, 60), (61, None), (None, 30), (None, None)]
+    components = {-10: chain, 30: range(30, 33), 40: range(40, 50)}
+    expected = [(node, least) for least, nodes in components.items() for node in nodes]
+    assert_same_rows(connected_components(constant_rows(spark, edges, "a bigint, b bigint")), expected)
+
+
 class TestPaging:
     @pytest.fixture
     def keys(self, spark):

@@ -55,6 +55,14 @@ class TestCsvFiles:
         [row] = delivery_in_folder(spark, str(tmp_path))("bureau_balance").rows().collect()
         assert row.status == 'a",' * 10**6
 
+    def test_one_file_with_swapped_columns_fails_its_source(self, spark, tmp_path):
+        delivery = delivery_in_folder(spark, str(tmp_path), check_headers=True)
+        (tmp_path / "bureau_balance_1.csv").write_text('\ufeffSK_ID_BUREAU,"months_balance",status\n7,-1,C', "utf-8")
+        assert_same_rows(delivery("bureau_balance").rows(), [(7, -1, "C")])
+        (tmp_path / "bureau_balance_2.csv").write_text("months_balance,sk_id_bureau,status\n-1,8,C")
+        with pytest.raises(ValueError, match="header of bureau_balance_2.csv"):
+            delivery("bureau_balance")
+
     def test_other_columns_and_orders_can_be_inferred(self, spark, tmp_path):
         lines = ["STATUS,Extra,SK_ID_BUREAU", *[f"0,{key}.5,{key}" for key in range(200)], "0,n/a,1"]
         (tmp_path / "bureau_balance.csv").write_text("\n".join(lines))
@@ -194,6 +202,12 @@ class TestWorkspace:
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert all(shared.removeprefix("file:") in name for name in copy.inputFiles())
 
+    def test_a_temporary_folder_goes_and_its_neighbours_stay(self, spark):
+        neighbour = workspace.new_folder(spark, "rows")
+        with workspace.temporary_folder(spark, "rows") as folder:
+            files.write_text(spark, f"{folder}/note", "")
+        assert files.exists(spark, neighbour) and not files.exists(spark, folder)
+
     def test_a_cluster_never_falls_back_on_local_storage(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             workspace.new_folder(self._cluster(), "rows")

@@ -11,7 +11,7 @@ from loanloom.schemas import SOURCES
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.lake import DatedDataset
 from loanloom.sources.tables import read_table
-from loanloom.streaming import applications, bronze, history, portfolio
+from loanloom.streaming import applications, arrears, bronze, history, portfolio
 from loanloom.streaming.runner import read_stream
 from tests.helpers import (
     application,
@@ -87,6 +87,12 @@ def test_bureau_measures_and_marketing_list(spark, awkward_dir, feed_in_pieces,
     assert_same_rows(listed.select("sk_id_curr"), measures.where("is_prospect").select("sk_id_curr"))
 
 
+def test_arrears_watchlist(spark, awkward_dir, feed_in_pieces, out):
+    cards = read_stream(spark, f"{awkward_dir}/credit_card_balance.parquet", "credit_card_balance")
+    feed_in_pieces("pos_cash_balance", lambda statements: arrears.follow_statements(statements, cards, out))
+    assert_is_result_of("stream_arrears_watchlist", arrears.watchlist(spark, out).read(), awkward_dir)
+
+
 def test_bronze_ingest(spark, awkward_dir, feed_in_pieces, out, tmp_path):
     folders = f"{out}/bronze", f"{out}/quarantine"
     stop = stopping(DatedDataset, "append_once", lambda *args: args[3] == "2" and "bureau" in args[0].path)
