@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.schemas import quoted
+
 # Narrowest first: a field that fits one type also fits the later ones.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
@@ -46,8 +48,8 @@ def is_header(line: Column, schema: StructType) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed line without their enclosing quotes. Inner quotes are still doubled."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def narrowest_type(field: Column) -> Column:
@@ -84,12 +86,11 @@ def line_fault(line: Column, declared: Column) -> Column:
     return F.when(misshapen, "shape").when(F.array_contains(too_wide, True), "value")
 
 
-def typed_columns(fields: Column, schema: StructType) -> list[Column]:
-    """The split fields of a good line as the columns of ``schema``. Empty fields become null."""
+def typed_columns(fields: str, schema: StructType) -> list[str]:
+    """SQL that reads a good line's split ``fields`` as the columns of ``schema``. Empty fields become null."""
     columns = []
     for position, column in enumerate(schema):
-        text = F.nullif(fields[position], F.lit(""))
-        is_text = column.dataType.simpleString() == "string"
-        value = F.replace(text, F.lit('""'), F.lit('"')) if is_text else text.cast(column.dataType)
-        columns.append(value.alias(column.name))
+        text, kind = f"nullif({fields}[{position}], '')", column.dataType.simpleString()
+        value = f"""replace({text}, '""', '"')""" if kind == "string" else f"CAST({text} AS {kind})"
+        columns.append(f"{value} AS {quoted(column.name)}")
     return columns

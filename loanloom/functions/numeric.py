@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanloom.schemas import quoted
+
 _OUTSIZED = 1e17
 REVERSIBLE_PARTS = ("exact_amount", "outsized_amount", "n_outsized")
 
@@ -24,7 +26,7 @@ def array_sum(numbers: Column | str) -> Column:
 
 def filled_values(columns: Sequence[str]) -> Column:
     """How many of a row's ``columns`` are not null."""
-    return F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in columns))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

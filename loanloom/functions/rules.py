@@ -5,8 +5,6 @@ from enum import IntEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import is_finite
-
 RULED_VALUES = ("amt_credit", "amt_income_total", "target")
 
 
@@ -18,21 +16,18 @@ class Rule(IntEnum):
     POSITIVE_INCOME = 5
 
 
-def _is_positive(name: str) -> Column:
-    return (F.col(name) > 0) & is_finite(F.col(name))
-
-
-def _fails(condition: Column) -> Column:
-    return ~F.coalesce(condition, F.lit(False))
+# What a row must satisfy. Spark orders NaN above infinity, so the upper limit rejects both.
+_VALUE_CONDITIONS = {
+    Rule.POSITIVE_CREDIT: "amt_credit > 0 AND amt_credit < double('infinity')",
+    Rule.BINARY_TARGET: "target IN (0, 1)",
+    Rule.POSITIVE_INCOME: "amt_income_total > 0 AND amt_income_total < double('infinity')",
+}
 
 
 def failed_value_rule() -> Column:
     """Number of the first rule on credit, target or income that the row breaks; null if it breaks none."""
-    return (
-        F.when(_fails(_is_positive("amt_credit")), Rule.POSITIVE_CREDIT.value)
-        .when(_fails(F.col("target").isin(0, 1)), Rule.BINARY_TARGET.value)
-        .when(_fails(_is_positive("amt_income_total")), Rule.POSITIVE_INCOME.value)
-    )
+    failures = [f"WHEN ({condition}) IS NOT TRUE THEN {rule}" for rule, condition in _VALUE_CONDITIONS.items()]
+    return F.expr(f"CASE {' '.join(failures)} END")
 
 
 def has_valid_values() -> Column:

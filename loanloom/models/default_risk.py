@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.numeric import array_sum
 from loanloom.models import features
 from loanloom.models.logistic import fit_scorecard
 from loanloom.models.scorecard import Scorecard
@@ -70,7 +71,7 @@ def score_reasons(clients: DataFrame, model_dir: str, count: int = 3) -> DataFra
         F.array(*contributions.values()).cast("array<double>").alias("effect"),
         F.lit(list(contributions)).cast("array<string>").alias("indicator"),
     )
-    log_odds = F.aggregate("effect", F.lit(model.intercept), lambda total, effect: total + effect)
+    log_odds = model.intercept + array_sum("effect")
     raising = F.filter(F.arrays_zip("effect", "indicator"), lambda reason: reason["effect"] > 0)
     strongest = F.slice(F.sort_array(raising, asc=False), 1, count)
     return (

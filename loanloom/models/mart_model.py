@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.logistic import fit_scorecard, fit_scorecards
 from loanloom.models.scorecard import Term
+from loanloom.operators.frames import constant_rows
 from loanloom.plans.risk import RISK_INDICATORS, ranking_power
 from loanloom.schemas import CLIENT
 from loanloom.sources.workspace import materialize
@@ -40,15 +40,12 @@ def cross_validate(risk: DataFrame, penalties: Sequence[float] = (0.001, 0.01, 0
     """Log loss and area under the ROC curve of each penalty on each fold. Client ids decide the folds."""
     clients = materialize(risk.withColumn("fold", F.pmod(CLIENT, F.lit(folds)).cast("int")), "risk")
     models = fit_scorecards(clients, TERMS, F.col("target"), penalties, fold=F.col("fold"), held_out=range(folds))
-    coefficients = {
-        "penalty": [penalty for penalty, _ in models],
-        "fold": [fold for _, fold in models],
-        "intercept": [model.intercept for model in models.values()],
-        "means": [[term.mean for term in model.terms] for model in models.values()],
-        "slopes": [[t.weight / t.deviation if t.deviation else 0.0 for t in m.terms] for m in models.values()],
-    }
+    coefficients = [
+        (penalty, fold, model.intercept, [term.mean for term in model.terms], [term.slope for term in model.terms])
+        for (penalty, fold), model in models.items()
+    ]
     schema = "penalty double, fold int, intercept double, means array<double>, slopes array<double>"
-    one_row_per_model = risk.sparkSession.createDataFrame(pa.table(coefficients), schema)
+    one_row_per_model = constant_rows(risk.sparkSession, coefficients, schema)
 
     effects = [(term.value() - F.col("means")[i]) * F.col("slopes")[i] for i, term in enumerate(TERMS)]
     predictions = clients.join(F.broadcast(one_row_per_model), "fold").select(

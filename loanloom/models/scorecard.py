@@ -3,12 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import constant_rows
 from loanloom.sources.lake import replace_folder
 
 INTERCEPT = "intercept"
@@ -36,6 +36,11 @@ class Term:
     deviation: float = 1.0
     weight: float = 0.0
 
+    @property
+    def slope(self) -> float:
+        """The weight per unit of the input as it comes, before standardising."""
+        return self.weight / self.deviation if self.deviation else 0.0
+
     def value(self) -> Column:
         value = F.expr(self.expression)
         return (value if self.level is None else value.eqNullSafe(self.level)).cast("double")
@@ -70,7 +75,7 @@ class Scorecard:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         terms = [Term(INTERCEPT, INTERCEPT, "1", weight=self.intercept), *self.terms]
-        return spark.createDataFrame(pa.Table.from_pylist([asdict(term) for term in terms]), _TABLE_SCHEMA)
+        return constant_rows(spark, [astuple(term) for term in terms], _TABLE_SCHEMA)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         replace_folder(self.as_table(spark).coalesce(1), f"{model_dir}/terms")

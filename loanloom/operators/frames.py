@@ -1,6 +1,5 @@
 """Making, stacking, reshaping and filtering DataFrames."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.schemas import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -40,4 +41,4 @@ def expand(rows: Iterable[Mapping[str, object]]) -> Column:
 
 def where_present(df: DataFrame, *columns: str) -> DataFrame:
     """Rows without a null in ``columns``. Unlike ``dropna``, this filter is pushed into the scan."""
-    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from loanloom.operators.joins import join_null_safe
+from loanloom.schemas import quoted
 
 # Each level of parts ignores this many low bits of a position, coarsest first. No window then holds more
 # than about three million rows.
@@ -38,7 +39,7 @@ def _sums_before(weights: Sequence[str], window: str) -> list[str]:
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
-    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    partition_by = f"PARTITION BY {', '.join(map(quoted, partition))}" if partition else ""
     return f"{partition_by} ORDER BY {', '.join(order)}"
 
 
@@ -50,7 +51,7 @@ def _accumulate(
     The running total over whole parts comes from the next coarser level. It enters each part's window as
     an opening row, the way a balance is brought forward to a new page, so no join is needed.
     """
-    in_order = [f"{name} {way}" for name in order]
+    in_order = [f"{quoted(name)} {way}" for name in order]
     if not parts:
         group = _window(by, in_order)
         totals = [f"sum({name}) OVER ({group} {_ALL}) AS {name}_total" for name in weights]
@@ -58,7 +59,7 @@ def _accumulate(
 
     sums = df.groupBy(*by, *parts).agg(*[F.sum(name).alias(name) for name in weights])
     openings = _accumulate(sums, by, parts[:-1], parts[-1:], weights, way).selectExpr(
-        *by,
+        *map(quoted, by),
         *parts,
         "true AS _opens",
         *[f"{name}_before AS {name}" for name in weights],
@@ -68,7 +69,7 @@ def _accumulate(
     totals = [f"first({name}_total) OVER ({part} {_SO_FAR}) AS {name}_total" for name in weights]
     return (
         df.unionByName(openings, allowMissingColumns=True)
-        .selectExpr(*df.columns, "_opens", *_sums_before(weights, part), *totals)
+        .selectExpr(*map(quoted, df.columns), "_opens", *_sums_before(weights, part), *totals)
         .where("_opens IS NULL")
         .drop("_opens")
     )
@@ -81,7 +82,7 @@ def with_running_totals(
 
     Rows follow each other by ``order``, in which null is least. Its first column must be numeric, and rows
     that agree in it share a task, so count equal values into one row first where there may be many.
-    Weights are whole numbers and never null.
+    Weights have plain names, and are whole numbers that are never null.
     """
     if isinstance(df.schema[order[0]].dataType, IntegralType):
         position, levels = F.col(order[0]).cast("bigint"), _INTEGER_LEVELS

@@ -70,7 +70,7 @@ def typed_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ())
     """One row per good line of one source: the line's columns in ``keep``, then its fields."""
     fields = csv_fields.split_fields(F.col("line_text")).alias("_fields")
     good = checked.where(F.col("reason").isNull()).select(*keep, fields)
-    return good.select(*keep, *csv_fields.typed_columns(F.col("_fields"), schema))
+    return good.selectExpr(*keep, *csv_fields.typed_columns("_fields", schema))
 
 
 def infer_column_types(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -6,9 +6,9 @@ Windows run over one row per client and day, so the calendar bounds them, also f
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import sum_or_zero
+from loanloom.functions.numeric import REVERSIBLE_PARTS, reversible_parts, reversible_total, sum_or_zero
 from loanloom.operators.dedup import last_per_key
-from loanloom.operators.frames import where_present
+from loanloom.operators.frames import expand, where_present
 from loanloom.plans.arrears import BAD_AFTER_DAYS
 from loanloom.plans.history import OFFERED, has_status
 from loanloom.plans.repayment import instalment_settlement
@@ -78,6 +78,45 @@ def request_bursts(previous: DataFrame, days: int = 30) -> DataFrame:
     return clients.where(F.col("peak_requests") > 1)
 
 
+def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> DataFrame:
+    """For each earlier request, the credits that the client had at other lenders on the day of the decision.
+
+    Joining requests to credits would square a pooled account. Instead, openings and endings become events
+    on the client's timeline, with one row per day, and a running total is read off on the decision days.
+    """
+    request = [LOAN, CLIENT, _DAY]
+    timeline_day = [CLIENT, _DAY]
+    requests = where_present(previous, *request).select(*request).distinct()
+
+    counts_from = F.col("days_credit").cast("bigint") + 1
+    ends_on = F.when(F.col("days_enddate_fact").isNotNull(), F.greatest("days_enddate_fact", counts_from))
+    steps = expand([{_DAY: counts_from, "n_open": 1}, {_DAY: ends_on, "n_open": -1}])
+    events = (
+        where_present(bureau, CLIENT, "days_credit")
+        .select(CLIENT, "amt_credit_sum", steps)
+        .where(F.col(_DAY).isNotNull())
+        .select(
+            *timeline_day,
+            "n_open",
+            F.greatest("n_open", F.lit(0)).alias("n_earlier"),
+            *reversible_parts(F.col("amt_credit_sum"), F.col("n_open")),
+        )
+    )
+
+    measures = ["n_earlier", "n_open", *REVERSIBLE_PARTS]
+    so_far = Window.partitionBy(CLIENT).orderBy(_DAY)
+    decisions = requests.select(*timeline_day, F.lit(True).alias("is_decision"))
+    standings = (
+        events.unionByName(decisions, allowMissingColumns=True)
+        .groupBy(*timeline_day)
+        .agg(F.bool_or("is_decision").alias("is_decision"), *[sum_or_zero(m).alias(m) for m in measures])
+        .withColumns({name: F.sum(name).over(so_far) for name in measures})
+        .where("is_decision")
+        .select(*timeline_day, "n_earlier", "n_open", reversible_total().alias("open_credit"))
+    )
+    return requests.join(standings, timeline_day).select(*request, "n_earlier", "n_open", "open_credit")
+
+
 def refusals_funded_elsewhere(previous: DataFrame, bureau: DataFrame, within_days: int = 90) -> DataFrame:
     """Refused requests after which the client soon borrowed elsewhere, and how that credit fares.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.plans import arrears, exposure, loans, origination, repayment
+from loanloom.plans import arrears, exposure, origination, pricing, repayment
 from loanloom.queries import inputs
 from loanloom.sources.tables import read_table
 
@@ -29,12 +29,12 @@ def _open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_credits_at_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each earlier request, the external credits that the client had on the day of the decision."""
-    return loans.external_credits_at_decision(_requests(spark, data_dir), read_table(spark, data_dir, "bureau"))
+    return origination.external_credits_at_decision(_requests(spark, data_dir), read_table(spark, data_dir, "bureau"))
 
 
 def implied_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest rate of each earlier loan, recovered from its amount, instalment and term."""
-    return loans.implied_interest_rate(_requests(spark, data_dir))
+    return pricing.implied_interest_rate(_requests(spark, data_dir))
 
 
 def channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:

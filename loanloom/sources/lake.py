@@ -76,8 +76,7 @@ class DatedDataset:
     def replace_dates(self, df: DataFrame, date_column: str) -> list[date]:
         """Replace every date that occurs in ``date_column`` in one pass, and return these dates."""
         seen = Observation()
-        rows = with_date_parts(df, date_column).hint("rebalance", *DATE_PARTS)
-        rows = rows.observe(seen, F.collect_set(date_column).alias("dates"))
+        rows = with_date_parts(df, date_column).observe(seen, F.collect_set(date_column).alias("dates"))
         writer = rows.drop(date_column).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*DATE_PARTS).parquet(self.path, mode="overwrite")
         written = sorted(seen.get["dates"])

@@ -11,6 +11,12 @@ from loanloom.sources import workspace
 from loanloom.sources.database import Database
 
 _SETTING = "spark.loanloom.scratchDatabase"
+# Derby's own sizes suit small transactions.
+_BULK_LOAD_SIZES = {
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.checkpointInterval": str(2**27),
+    "derby.storage.pageCacheSize": "4000",
+}
 
 
 @cache
@@ -19,7 +25,8 @@ def _embedded_url(spark: SparkSession) -> str:
     if folder.scheme not in ("", "file"):
         return "jdbc:derby:memory:loanloom;create=true"
     properties = spark._jvm.java.lang.System.getProperties()
-    properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+    for name, value in {"derby.stream.error.file": f"{folder.path}/derby.log", **_BULK_LOAD_SIZES}.items():
+        properties.putIfAbsent(name, value)
     return f"jdbc:derby:{folder.path}/derby;create=true"
 
 

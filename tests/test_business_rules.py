@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from loanloom.plans import arrears, dashboard, loans, marts, repayment, silver, validation
+from loanloom.plans import arrears, dashboard, marts, origination, pricing, repayment, silver, validation
 from tests.helpers import application, assert_same_rows, table
 
 
@@ -98,7 +98,7 @@ def test_credits_count_from_the_day_after_opening_until_the_day_before_their_end
         for opened, ended, amount in credits
     ]
     requests = [{"sk_id_prev": 1, "sk_id_curr": 1, "days_decision": day} for day in (-10, -9, -7, -6, -5)]
-    found = loans.external_credits_at_decision(
+    found = origination.external_credits_at_decision(
         table(spark, "previous_application", requests), table(spark, "bureau", bureau)
     )
     expected = [(-10, 0, 0, 0.0), (-9, 2, 1, 0.1), (-7, 4, 3, 1e300), (-6, 4, 2, 0.3), (-5, 4, 1, 0.2)]
@@ -112,7 +112,7 @@ def test_implied_rates_recover_the_rates_that_priced_the_loans(spark):
         loan | {"sk_id_prev": key, "cnt_payment": n, "amt_annuity": -5000 * r / math.expm1(-n * math.log1p(r))}
         for key, (r, n) in enumerate(priced)
     ]
-    found = loans.implied_interest_rate(table(spark, "previous_application", rows)).orderBy("sk_id_prev")
+    found = pricing.implied_interest_rate(table(spark, "previous_application", rows)).orderBy("sk_id_prev")
     assert [row.monthly_rate for row in found.collect()] == pytest.approx([r for r, _ in priced], rel=1e-9)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from loanloom.operators import skew
-from loanloom.plans import arrears, details, history, loans, origination, repayment, risk, silver, validation
+from loanloom.plans import arrears, details, history, origination, repayment, risk, silver, validation
 from loanloom.queries import inputs
 from loanloom.queries.index import all_queries
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN, REGION, TABLES
@@ -78,7 +78,7 @@ class TestBalance:
     def test_one_pooled_account(self, skewed):
         previous, bureau = skewed("previous_application", CLIENT), skewed("bureau", CLIENT)
         self.assert_even_tasks(details.client_detail(skewed("application_train").select(CLIENT), bureau))
-        self.assert_even_tasks(loans.external_credits_at_decision(previous, bureau))
+        self.assert_even_tasks(origination.external_credits_at_decision(previous, bureau))
         self.assert_even_tasks(origination.refusals_funded_elsewhere(previous, bureau))
         self.assert_even_tasks(origination.request_bursts(previous))
 

@@ -70,6 +70,12 @@ class TestCsvFiles:
         assert source.rows().dtypes == [("status", "string"), ("extra", "double"), ("sk_id_bureau", "bigint")]
         assert (source.rows().count(), source.bad_lines().count()) == (200, 1)
 
+    def test_inference_widens_a_declared_column_instead_of_losing_its_lines(self, spark, tmp_path):
+        (tmp_path / "bureau_balance.csv").write_text("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n,-3.0,1\n,-2.0,0")
+        rows = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau_balance").rows()
+        assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string"]
+        assert_same_rows(rows, [(None, -3.0, "1"), (None, -2.0, "0")])
+
 
 class TestDatedDataset:
     @pytest.fixture
