@@ -1,6 +1,5 @@
 """The commands. Each one turns its options into a call of a job."""
 
-import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -267,12 +266,12 @@ def stream_arrears(spark: SparkSession, args: Namespace) -> None:
     option("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s"),
     options.path("--data-dir", "folder of the input tables, each as <name>.parquet"),
     option("--output-dir", metavar="PATH", help="store the result under results/<name> instead of printing it"),
+    options.pairs("--set", "parameter of the query, e.g. page=3"),
 )
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[args.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, args.output_dir) if stores else query(spark, args.data_dir)
+    result = query(spark, args.data_dir, **options.query_parameters(query, args))
     if args.output_dir:
         store_table(result, f"{args.output_dir}/results", args.name)
     else:

@@ -1,5 +1,6 @@
 """Command-line options that several commands share, and the objects that they describe."""
 
+import inspect
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
@@ -85,3 +86,15 @@ def database(args: Namespace) -> Database:
 
 def delivery(spark: SparkSession, args: Namespace) -> Delivery:
     return delivery_in_folder(spark, args.source_dir, args.infer_schema, check_headers=not args.ignore_headers)
+
+
+def query_parameters(query: Callable, args: Namespace) -> dict[str, object]:
+    """The optional parameters of ``query`` that the command line gives, each read as the type of its default."""
+    parameters = inspect.signature(query).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    given = {"output_dir": args.output_dir} if "output_dir" in defaults else {}
+    for name, text in args.set:
+        if (default := defaults.get(name)) is None:
+            raise ValueError(f"{query.__name__} has no parameter {name} to set")
+        given[name] = date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+    return given

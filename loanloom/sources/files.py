@@ -1,6 +1,7 @@
 """Small file operations on whichever file system a path names (HDFS, an object store or a local disk)."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +28,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_matches(spark, folder, pattern)) > 0
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths below ``folder`` that match ``pattern``."""
-    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
 def move_into(spark: SparkSession, paths: list[str], folder: str) -> None:

@@ -1,13 +1,27 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from loanloom.operators import skew
 from loanloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import tables_of_delivery, write_delivery, write_tables
 
+# These cut the fixed cost of a job and change no plan.
+FOR_MANY_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("loanloom-tests", settings)
+    session = build_session("loanloom-tests", settings | FOR_MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -50,6 +64,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, sample_dir, awkward_dir, empty_dir):
+    """Gives ``query(spark, data_dir)``. To save time, a query runs on all three kinds of input side by side."""
+
+    def computed(query, folder: str) -> DataFrame:
+        result = query(spark, folder)
+        result.collect()
+        return result
+
+    @cache
+    def results(query) -> dict[str, Future]:
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(computed, query, folder) for folder in (sample_dir, awkward_dir, empty_dir)}
+
+    return lambda query, data_dir: results(query)[data_dir].result()
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")

@@ -149,3 +149,10 @@ def test_a_query_is_printed_or_stored(spark, tiny_dir, tmp_path, capsys):
     assert "Pas de defaut" in capsys.readouterr().out
     run("query", "dm_bi", data_dir=tiny_dir, output_dir=tmp_path)
     assert_is_result_of("dm_bi", spark.read.parquet(str(tmp_path / "results" / "dm_bi")), tiny_dir)
+
+
+def test_a_query_takes_parameters(spark, tiny_dir, tmp_path):
+    run("query", "page_bi", "--set", "page=2", "--set", "size=3", data_dir=tiny_dir, output_dir=tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "results" / "page_bi")).select("row_no"), [(4,), (5,), (6,)])
+    with pytest.raises(ValueError, match="no parameter colour"):
+        run("query", "page_bi", "--set", "colour=red", data_dir=tiny_dir)

@@ -10,8 +10,8 @@ from loanloom.schemas import CLIENT, HISTORY_SOURCES, SOURCES
 from tests.helpers import run_sql
 
 
-def test_distinct_keys_are_within_five_percent(spark, data_dir):
-    rows = approx_distinct_keys(spark, data_dir).collect()
+def test_distinct_keys_are_within_five_percent(result_of, data_dir):
+    rows = result_of(approx_distinct_keys, data_dir).collect()
     links = [(name, key) for name, schema in SOURCES.items() for key in KEY_OWNERS if key in schema.names]
     assert sorted(row[:2] for row in rows) == sorted(links)
     for name, key, n_filled, estimate in rows:
@@ -21,8 +21,8 @@ def test_distinct_keys_are_within_five_percent(spark, data_dir):
         assert abs(estimate - distinct) <= (max(0.05 * distinct, 2) if filled else 0)
 
 
-def test_heavy_clients_are_found_and_light_ones_are_not(spark, data_dir):
-    rows = approx_heavy_clients(spark, data_dir).collect()
+def test_heavy_clients_are_found_and_light_ones_are_not(result_of, data_dir):
+    rows = result_of(approx_heavy_clients, data_dir).collect()
     for name in (name for name in HISTORY_SOURCES if CLIENT in SOURCES[name].names):
         sql = f"SELECT sk_id_curr, count(*) FROM {name} WHERE sk_id_curr IS NOT NULL GROUP BY ALL"
         exact = dict(run_sql(data_dir, sql).fetchall())
@@ -35,7 +35,7 @@ def test_heavy_clients_are_found_and_light_ones_are_not(spark, data_dir):
             assert abs(row.approx_rows - exact[client]) <= 0.005 * total
 
 
-def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
+def test_percentiles_are_within_half_a_percent_in_rank(result_of, data_dir):
     sql = f"""
         WITH clients AS ({specification("valid_applications")})
         SELECT measure, name_contract_type, list(value ORDER BY value) FROM (
@@ -46,7 +46,7 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
         ) WHERE value IS NOT NULL GROUP BY ALL
     """
     groups = {(measure, kind): values for measure, kind, values in run_sql(data_dir, sql).fetchall()}
-    rows = approx_amount_quantiles(spark, data_dir).collect()
+    rows = result_of(approx_amount_quantiles, data_dir).collect()
     assert len(rows) == len({row[:3] for row in rows}) == 5 * len(groups)
     for measure, kind, percentile, n_values, estimate in rows:
         values = groups[measure, kind]

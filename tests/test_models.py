@@ -78,7 +78,7 @@ def test_the_fit_agrees_with_spark_ml(spark, sample_dir, tmp_path):
     assert slopes == pytest.approx(list(fitted.coefficients), rel=1e-3)
 
 
-def test_cross_validation_equals_fitting_each_fold_separately(spark, data_dir):
+def test_cross_validation_equals_fitting_each_fold_separately(result_of, data_dir):
     risk = _expected(data_dir, "dm_risque")
     features, expected = _mart_inputs(risk), {}
     for penalty, fold in product((0.001, 0.01, 0.1), sorted(set(risk.sk_id_curr % 5))):
@@ -87,7 +87,7 @@ def test_cross_validation_equals_fitting_each_fold_separately(spark, data_dir):
         log_odds, y = predict(features[held_out]), risk.target[held_out].to_numpy()
         loss = np.mean(np.logaddexp(0, log_odds) - y * log_odds)
         expected[penalty, fold] = pytest.approx((len(y), y.sum(), loss, _auc(log_odds, y, 1 - y)), rel=1e-6)
-    found = models.default_model_cross_validation(spark, data_dir).collect()
+    found = result_of(models.default_model_cross_validation, data_dir).collect()
     assert {row[:2]: row[2:] for row in found} == expected
 
 
@@ -106,8 +106,8 @@ def test_a_fold_is_skipped_when_the_others_hold_one_outcome(spark, tmp_path):
 
 
 class TestDefaultRisk:
-    def test_every_valid_client_gets_a_probability(self, spark, data_dir):
-        scores = models.default_risk_scores(spark, data_dir).collect()
+    def test_every_valid_client_gets_a_probability(self, result_of, data_dir):
+        scores = result_of(models.default_risk_scores, data_dir).collect()
         sql = f"SELECT sk_id_curr, target, sk_id_curr % 5 = 0 FROM ({specification('valid_applications')})"
         assert_same_rows([row[:3] for row in scores], run_sql(data_dir, sql).fetchall())
         assert all(0 <= row.p_default <= 1 for row in scores)
@@ -131,8 +131,8 @@ class TestDefaultRisk:
             scores.append(default_risk.score(rows, f"{tmp_path}/{name}").drop("target"))
         assert_same_rows(*scores)
 
-    def test_every_client_gets_reasons_in_falling_order(self, spark, data_dir):
-        reasons = models.default_score_reasons(spark, data_dir).toPandas()
+    def test_every_client_gets_reasons_in_falling_order(self, result_of, data_dir):
+        reasons = result_of(models.default_score_reasons, data_dir).toPandas()
         assert set(reasons.sk_id_curr) == set(_expected(data_dir, "valid_applications").sk_id_curr)
         for _, client in reasons.dropna().sort_values("reason_no").groupby("sk_id_curr"):
             assert list(client.reason_no) == [1, 2, 3][: len(client)] and client.indicator.is_unique
@@ -148,8 +148,8 @@ class TestDefaultRisk:
         assert len(both) > 100
         np.testing.assert_allclose(odds / averaged_odds, both.odds_factor)
 
-    def test_the_fairness_report_covers_each_held_out_client_once_per_attribute(self, spark, data_dir):
-        report = models.default_score_fairness(spark, data_dir).collect()
+    def test_the_fairness_report_covers_each_held_out_client_once_per_attribute(self, result_of, data_dir):
+        report = result_of(models.default_score_fairness, data_dir).collect()
         held_out = (_expected(data_dir, "valid_applications").sk_id_curr % 5 == 0).sum()
         for attribute in ("gender", "age"):
             assert sum(row.n_clients for row in report if row.attribute == attribute) == held_out
@@ -169,14 +169,14 @@ def test_fairness_figures_of_a_worked_example(spark):
 
 
 class TestPropensity:
-    def test_every_prospect_is_scored_with_their_own_offer_counts(self, spark, data_dir):
+    def test_every_prospect_is_scored_with_their_own_offer_counts(self, result_of, data_dir):
         sql = f"""
             SELECT sk_id_curr, count(*) FILTER (name_contract_status IN ('Approved', 'Withdrawn', 'Lapsed')),
                 count(*) FILTER (name_contract_status = 'Approved')
             FROM ({specification("dm_marketing")})
             LEFT JOIN (SELECT DISTINCT * FROM previous_application) USING (sk_id_curr) GROUP BY ALL
         """
-        scores = models.first_credit_propensity(spark, data_dir).collect()
+        scores = result_of(models.first_credit_propensity, data_dir).collect()
         assert_same_rows([row[:3] for row in scores], run_sql(data_dir, sql).fetchall())
         assert all(0 <= row.p_take_up <= 1 for row in scores)
 
@@ -223,8 +223,8 @@ class TestSegments:
         segments = segment_prospects(table(spark, "application_train", clients)).toPandas()
         return self._checked_spread(segments, pd.DataFrame(clients))
 
-    def test_the_marketing_mart_is_divided_whole(self, spark, data_dir):
-        segments = models.prospect_segments(spark, data_dir).toPandas()
+    def test_the_marketing_mart_is_divided_whole(self, result_of, data_dir):
+        segments = result_of(models.prospect_segments, data_dir).toPandas()
         self._checked_spread(segments, _expected(data_dir, "dm_marketing"))
 
     @pytest.mark.parametrize("seed", range(3))
@@ -247,7 +247,7 @@ class TestSegments:
         assert self._spread_of(spark, amounts) == pytest.approx(0)
 
 
-def test_calibration_equals_the_min_max_formula(spark, data_dir):
+def test_calibration_equals_the_min_max_formula(result_of, data_dir):
     clients = _expected(data_dir, "valid_applications")
     counts = clients.groupby("ext_source_2").target.agg(["count", "sum"])
     n, bad = (np.r_[0, counts[name].cumsum()] for name in ("count", "sum"))
@@ -256,4 +256,4 @@ def test_calibration_equals_the_min_max_formula(spark, data_dir):
     highest = np.maximum.accumulate(means[:, ::-1], axis=1)[:, ::-1]
     fitted = [float(highest[: index + 1, index].min(initial=math.inf)) for index in range(len(counts))]
     expected = [(*row, p) for row, p in zip(counts.itertuples(), fitted)]
-    assert_same_rows(models.external_score_calibration(spark, data_dir), expected)
+    assert_same_rows(result_of(models.external_score_calibration, data_dir), expected)

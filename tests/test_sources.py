@@ -57,6 +57,7 @@ class TestCsvFiles:
 
     def test_one_file_with_swapped_columns_fails_its_source(self, spark, tmp_path):
         delivery = delivery_in_folder(spark, str(tmp_path), check_headers=True)
+        # Files made up for the test; the second has a wrong header on purpose.
         (tmp_path / "bureau_balance_1.csv").write_text('\ufeffSK_ID_BUREAU,"months_balance",status\n7,-1,C', "utf-8")
         assert_same_rows(delivery("bureau_balance").rows(), [(7, -1, "C")])
         (tmp_path / "bureau_balance_2.csv").write_text("months_balance,sk_id_bureau,status\n-1,8,C")
@@ -70,6 +71,11 @@ class TestCsvFiles:
         assert source.rows().dtypes == [("status", "string"), ("extra", "double"), ("sk_id_bureau", "bigint")]
         assert (source.rows().count(), source.bad_lines().count()) == (200, 1)
 
+    def test_inferred_names_are_safe_to_store(self, spark, tmp_path):
+        (tmp_path / "BUREAU.CSV").write_text('SK_ID_CURR,Note.Text,"Rate, %",Day\n1,a,2,3')
+        rows = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau").rows()
+        assert rows.columns == ["sk_id_curr", "note_text", "rate_", "day_"]
+
     def test_inference_widens_a_declared_column_instead_of_losing_its_lines(self, spark, tmp_path):
         (tmp_path / "bureau_balance.csv").write_text("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n,-3.0,1\n,-2.0,0")
         rows = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau_balance").rows()
