@@ -30,6 +30,7 @@ _SHORT_NUMBERS = {
     "bigint": r"[+-]?+[0-9]{1,18}+",
     "double": r"[+-]?+[0-9]{1,99}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+",
 }
+_SHORT_FRACTION = r"[+-]?+[0-9]{1,99}+\.[0-9]++"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -53,10 +54,15 @@ def split_fields(line: Column) -> Column:
 
 
 def narrowest_type(field: Column) -> Column:
-    """Position in ``FIELD_TYPES`` of the first type that the field fits; null for an empty field."""
+    """Position in ``FIELD_TYPES`` of the first type that the field fits; null for an empty field.
+
+    Short numbers are told by their looks. Only long ones and those with an exponent are converted.
+    """
     is_whole = _matches(field, _WHOLE_NUMBER)
     return (
         F.when(field == "", None)
+        .when(_matches(field, _SHORT_NUMBERS["int"]), FIELD_TYPES.index("int"))
+        .when(_matches(field, _SHORT_FRACTION), FIELD_TYPES.index("double"))
         .when(~_matches(field, _REAL_NUMBER), FIELD_TYPES.index("string"))
         .when(is_whole & field.cast("double").between(-(2**31), 2**31 - 1), FIELD_TYPES.index("int"))
         .when(is_whole & field.try_cast("bigint").isNotNull(), FIELD_TYPES.index("bigint"))

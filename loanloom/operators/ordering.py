@@ -114,15 +114,15 @@ def with_descending_rank(
 
 
 def top_ranked(df: DataFrame, value: str, by: Sequence[str], name: str, worst_rank: int) -> DataFrame:
-    """The rows that ``with_descending_rank`` ranks ``worst_rank`` or better, however many tie."""
-    falling = Window.partitionBy(*by).orderBy(F.desc(value))
-    larger = F.sum("_n").over(falling) - F.col("_n")
+    """The rows that ``with_descending_rank`` ranks ``worst_rank`` or better, however many tie.
+
+    Each task passes on only its ``worst_rank`` best rows per group. The rows that tie with these are then
+    fetched by a join, so they never meet in one window.
+    """
     leaders = (
-        df.groupBy(*by, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_place", F.row_number().over(falling))
-        .where(F.col("_place") <= worst_rank)
-        .select(*by, value, (larger + 1).alias(name))
+        df.select(*by, value, F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(value))).alias(name))
         .where(F.col(name) <= worst_rank)
+        .groupBy(*by, value)
+        .agg(F.min(name).alias(name))
     )
     return join_null_safe(df, leaders, [*by, value])

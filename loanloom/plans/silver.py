@@ -61,4 +61,4 @@ def silver_credits(clients: DataFrame, bureau: DataFrame, payments: DataFrame) -
 def top_credits_per_region(clients: DataFrame, worst_rank: int = 10) -> DataFrame:
     """The largest credits of each region, with all that tie for the last place."""
     top = top_ranked(clients, "amt_credit", [REGION], RANK, worst_rank)
-    return top.select(CLIENT, REGION, "amt_credit", "target", F.col(RANK).cast("int"))
+    return top.select(CLIENT, REGION, "amt_credit", "target", RANK)

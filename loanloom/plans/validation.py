@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loanloom.functions.numeric import sum_or_zero
 from loanloom.functions.rules import RULED_VALUES, Rule, failed_value_rule, has_valid_values
 from loanloom.operators.dedup import first_per_key, flag_first_per_key
-from loanloom.operators.frames import expand
+from loanloom.operators.frames import expand, where_present
+from loanloom.operators.skew import in_one_shuffle
 from loanloom.schemas import CLIENT, CONTRACT_TYPE
 
 
@@ -35,12 +36,11 @@ def valid_applications(
     order = _survivor_order(applications, keys)
     while order[-1] not in (*wanted, *RULED_VALUES):
         order.pop()
-    survivors = first_per_key(applications.where(F.col(CLIENT).isNotNull()), keys, order)
+    survivors = first_per_key(where_present(applications, CLIENT), keys, order)
     return survivors.where(has_valid_values()).select(*wanted)
 
 
-def rejected_applications(applications: DataFrame) -> DataFrame:
-    """Every row that ``valid_applications`` does not keep, with the first rule that drops it."""
+def _rejected(applications: DataFrame) -> DataFrame:
     flagged = flag_first_per_key(applications, [CLIENT], _survivor_order(applications, [CLIENT]), "_survives")
     rule_no = (
         F.when(F.col(CLIENT).isNull(), Rule.KEY_PRESENT.value)
@@ -50,6 +50,11 @@ def rejected_applications(applications: DataFrame) -> DataFrame:
     return flagged.select(*applications.columns, rule_no.alias("rule_no")).where(F.col("rule_no").isNotNull())
 
 
+def rejected_applications(applications: DataFrame) -> DataFrame:
+    """Every row that ``valid_applications`` does not keep, with the first rule that drops it."""
+    return in_one_shuffle(applications, CLIENT, _rejected)
+
+
 def validation_funnel(applications: DataFrame) -> DataFrame:
     """For each rule, how many rows reach it, fail it and pass it."""
     per_key = (
@@ -77,10 +82,9 @@ def validation_funnel(applications: DataFrame) -> DataFrame:
     return steps.select("rule_no", "rows_in", dropped.alias("rows_dropped"), "rows_out")
 
 
-def duplicate_key_conflicts(applications: DataFrame) -> DataFrame:
-    """Clients delivered more than once: where their rows disagree, and whether a valid row was lost."""
+def _conflicts(applications: DataFrame) -> DataFrame:
     values = [name for name in applications.columns if name != CLIENT]
-    versions = applications.where(F.col(CLIENT).isNotNull()).groupBy(CLIENT, *values).count()
+    versions = applications.groupBy(CLIENT, *values).count()
     differing = [
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in values
@@ -98,3 +102,8 @@ def duplicate_key_conflicts(applications: DataFrame) -> DataFrame:
         .select("*", "survivor.*")
         .select(CLIENT, "n_rows", "n_versions", "differing_columns", is_lost.alias("is_lost"))
     )
+
+
+def duplicate_key_conflicts(applications: DataFrame) -> DataFrame:
+    """Clients delivered more than once: where their rows disagree, and whether a valid row was lost."""
+    return in_one_shuffle(where_present(applications, CLIENT), CLIENT, _conflicts)

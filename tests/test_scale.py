@@ -20,6 +20,8 @@ AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shu
 @pytest.mark.parametrize(
     "name",
     [
+        "rejected_applications",
+        "duplicate_key_conflicts",
         "client_previous_detail",
         "bureau_balance_detail",
         "bureau_arrears_history",
@@ -109,6 +111,10 @@ class TestPlans:
         plan = physical_plan(inputs.marketing_mart(spark, sample_dir))
         assert "LeftAnti" in plan and "ReadSchema: struct<sk_id_curr:bigint>" in plan
 
+    def test_the_largest_credits_are_picked_before_the_shuffle(self, spark, sample_dir):
+        plan = physical_plan(all_queries()["top_credits_per_region"](spark, sample_dir))
+        assert re.search("WindowGroupLimit.*Partial", plan)
+
     def test_without_hot_keys_payments_are_shuffled_once(self, spark, sample_dir):
         assert physical_plan(all_queries()["instalment_settlement"](spark, sample_dir)).count("Exchange") == 1
 
