@@ -20,7 +20,7 @@ from loanloom.sources.lake import store_table
 from loanloom.streaming import applications as application_streams
 from loanloom.streaming import history as history_streams
 from loanloom.streaming.arrears import follow_statements
-from loanloom.streaming.bronze import ingest_lines
+from loanloom.streaming.bronze import arriving_files, ingest_files, ingest_lines
 from loanloom.streaming.portfolio import follow_portfolio
 from loanloom.streaming.runner import read_stream
 
@@ -212,11 +212,22 @@ def score_default_model(spark: SparkSession, args: Namespace) -> None:
     store_table(default_risk.score_reasons(clients, args.model_dir), args.model_dir, "reasons")
 
 
-@command("stream-bronze", *options.STREAM, options.BRONZE, options.QUARANTINE, options.NEW_DATE)
+@command(
+    "stream-bronze",
+    *options.STREAM,
+    option("--csv", action="store_true", help="the arriving files are CSV sources, not Parquet tables of lines"),
+    options.BRONZE,
+    options.QUARANTINE,
+    options.NEW_DATE,
+)
 def stream_bronze(spark: SparkSession, args: Namespace) -> None:
     """Append arriving CSV lines to Bronze, each exactly once."""
-    lines, day = _stream(spark, args, "csv_lines"), args.ingest_date or date.today()
-    ingest_lines(lines, args.bronze_dir, args.quarantine_dir, day, args.every).awaitTermination()
+    if args.csv:
+        ingest, arrivals = ingest_files, arriving_files(spark, args.input, args.files_per_batch)
+    else:
+        ingest, arrivals = ingest_lines, _stream(spark, args, "csv_lines")
+    day = args.ingest_date or date.today()
+    ingest(arrivals, args.bronze_dir, args.quarantine_dir, day, args.every).awaitTermination()
 
 
 @command("stream-applications", *options.STREAM, options.OUTPUT)
@@ -264,7 +275,7 @@ def stream_arrears(spark: SparkSession, args: Namespace) -> None:
 @command(
     "query",
     option("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s"),
-    options.path("--data-dir", "folder of the input tables, each as <name>.parquet"),
+    options.path("--data-dir", "the Bronze layer, or a folder with each input table as <name>.parquet"),
     option("--output-dir", metavar="PATH", help="store the result under results/<name> instead of printing it"),
     options.pairs("--set", "parameter of the query, e.g. page=3"),
 )

@@ -16,10 +16,10 @@ from loanloom.operators.joins import join_null_safe
 from loanloom.schemas import quoted
 
 # Each level of parts ignores this many low bits of a position, coarsest first. No window then holds more
-# than about three million rows.
+# than about four million rows.
 _INTEGER_LEVELS = (46, 28, 10)
-_DOUBLE_LEVELS = (24, 0)
-_POSITIONS_PER_LOG_UNIT = float(2**34)
+_DOUBLE_LEVELS = (22, 0)
+_POSITIONS_PER_LOG_UNIT = float(2**32)
 # The natural logarithm of every positive finite double lies between these.
 _LEAST_LOG, _GREATEST_LOG = -746.0, 710.0
 

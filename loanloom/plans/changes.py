@@ -41,7 +41,7 @@ def merge_changes(silver: DataFrame, feed: DataFrame, bureau: DataFrame, payment
         name: F.when(was_known, F.col(name)).otherwise(F.col("_history")[name]) for name in HISTORY_MEASURES
     }
     origin = F.when(~has_change, "kept").when(was_known, "updated").otherwise("inserted")
-    measured_changes = with_history_measures(changes, bureau, payments).select(
+    measured_changes = with_history_measures(changes, bureau, payments, may_be_few=True).select(
         *changes.columns, F.struct(*HISTORY_MEASURES).alias("_history")
     )
     clients = (

@@ -36,14 +36,20 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return per_client(payments, *payment_measures())
 
 
-def with_history_measures(clients: DataFrame, bureau: DataFrame, payments: DataFrame) -> DataFrame:
+def with_history_measures(
+    clients: DataFrame, bureau: DataFrame, payments: DataFrame, may_be_few: bool = False
+) -> DataFrame:
     """Add ``HISTORY_MEASURES``. They are null, not 0, for a client without rows in the history table.
 
     History is aggregated before the join, so a pooled account arrives as one row. All three sides come out
-    of an aggregate by client, and join without a further shuffle.
+    of an aggregate by client, and join without a further shuffle. With ``may_be_few``, Spark skips the
+    history of other clients right at the scan, provided that it finds ``clients`` small enough to broadcast.
     """
-    with_credits = clients.join(external_credit_totals(bureau), CLIENT, "left")
-    return with_credits.join(payment_totals(payments), CLIENT, "left")
+    measured = clients
+    for totals in (external_credit_totals(bureau), payment_totals(payments)):
+        needed = totals.join(clients.select(CLIENT), CLIENT, "left_semi") if may_be_few else totals
+        measured = measured.join(needed, CLIENT, "left")
+    return measured
 
 
 def with_credit_rank(clients: DataFrame, among: DataFrame | None = None) -> DataFrame:

@@ -44,14 +44,22 @@ class KeyedTable:
         """The table as of its newest snapshot, which is cheaper to read than the latest version."""
         return self.read(self._versions("snapshots")[-1])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest; with ``keys``, only their rows.
+
+        The keys are picked out before snapshot and changes are merged. If they are a small stored table,
+        Spark broadcasts them, and the snapshot is scanned but never shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi").select(*rows.columns)
+
         base = self._versions("snapshots", version)[-1]
-        snapshot = self.spark.read.parquet(self._folder("snapshots", base))
+        snapshot = wanted(self.spark.read.parquet(self._folder("snapshots", base)))
         later = [self._folder("changes", each) for each in self._versions("changes", version) if each > base]
         if not later:
             return snapshot
-        changes = self.spark.read.option("basePath", f"{self.path}/changes").parquet(*later)
+        changes = wanted(self.spark.read.option("basePath", f"{self.path}/changes").parquet(*later))
         untouched = snapshot.join(changes, self.key, "left_anti").select(*snapshot.columns)
         if len(later) > 1:
             newest = F.max_by(F.struct(*snapshot.columns, REMOVED), "version")

@@ -1,10 +1,16 @@
-"""A folder that holds each input table as ``<name>.parquet``, either one file or a folder of files."""
+"""The input tables of the ready-made queries.
+
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. The Bronze layer
+also serves as one, with the seven sources of its newest ingest date.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom import schemas
+from loanloom.schemas import APPLICATION_SOURCE, SOURCES, TABLES
+from loanloom.sources import files
+from loanloom.sources.lake import DatedDataset
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,11 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """One table with its declared columns."""
+    path, dataset = table_path(data_dir, name), f"{data_dir}/{name}"
+    if name in SOURCES and not files.exists(spark, path) and files.exists(spark, dataset):
+        # All sources follow the applications, so one that failed to land is missed and not read from an older day.
+        day = DatedDataset(spark, f"{data_dir}/{APPLICATION_SOURCE}").newest_date()
+        return DatedDataset(spark, dataset).read(day).select(*TABLES[name].names)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def read_sources(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(schemas.SOURCES)
-) -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(SOURCES)) -> dict[str, DataFrame]:
     """Sources by name; all seven unless ``names`` picks some."""
     return {name: read_table(spark, data_dir, name) for name in names}

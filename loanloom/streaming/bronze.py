@@ -1,5 +1,6 @@
-"""Continuous ingest of CSV lines into Bronze, each line exactly once."""
+"""Continuous ingest of CSV deliveries into Bronze, each line exactly once."""
 
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -12,18 +13,32 @@ from loanloom.jobs.bronze import bad_line_dataset, bronze_dataset
 from loanloom.operators.frames import union_all
 from loanloom.schemas import SOURCES
 from loanloom.session import run_together
+from loanloom.sources import csv_files, files
 from loanloom.sources.delivery import delivery_of_lines
 from loanloom.sources.lake import DatedDataset
 from loanloom.sources.workspace import temporary_folder
 from loanloom.streaming import runner
 
 _FILE = ("source_name", "file_name")
+_FILES_PER_BATCH = 1000
 
 
 def _received_files(spark: SparkSession, bronze_dir: str) -> DatedDataset:
     return DatedDataset(spark, f"{bronze_dir}/received_files")
 
 
+def _append(lines: DataFrame, version: int, bronze_dir: str, quarantine_dir: str, day: date) -> None:
+    spark = lines.sparkSession
+    with temporary_folder(spark, "batch") as work_dir:
+        delivery = delivery_of_lines(lines, work_dir=work_dir)
+        outputs = {_received_files(spark, bronze_dir): lines.select(*_FILE).distinct()}
+        for name in SOURCES:
+            outputs[bronze_dataset(spark, bronze_dir, name)] = delivery(name).rows(keep=["file_name"])
+            outputs[bad_line_dataset(spark, quarantine_dir, name)] = delivery(name).bad_lines()
+        appends = [partial(dataset.append_once, rows, day, str(version)) for dataset, rows in outputs.items()]
+        run_together(spark, appends)
+
+
 def ingest_lines(
     lines: DataFrame, bronze_dir: str, quarantine_dir: str, day: date, every: str | None = None
 ) -> StreamingQuery:
@@ -31,19 +46,42 @@ def ingest_lines(
 
     Bronze rows keep their ``file_name``. A register of received files also covers those without data.
     """
-    spark = lines.sparkSession
+    append = partial(_append, bronze_dir=bronze_dir, quarantine_dir=quarantine_dir, day=day)
+    return runner.start(lines.where(F.col("source_name").isin(*SOURCES)), bronze_dir, append, every)
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``path`` of each source's CSV file that is moved into ``folder``. No content is read."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", csv_files.name_pattern(*SOURCES))
+        .option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
+        .load(files.escape_glob(folder))
+        .select("path")
+    )
+
+
+def ingest_files(
+    arrivals: DataFrame, bronze_dir: str, quarantine_dir: str, day: date, every: str | None = None
+) -> StreamingQuery:
+    """Like ``ingest_lines``, for ``arriving_files``.
+
+    A file whose header is not the declared one stops the stream. Mend it in place and start again.
+    """
+    spark = arrivals.sparkSession
 
     def store(batch: DataFrame, version: int) -> None:
-        with temporary_folder(spark, "batch") as work_dir:
-            delivery = delivery_of_lines(batch, work_dir=work_dir)
-            outputs = {_received_files(spark, bronze_dir): batch.select(*_FILE).distinct()}
-            for name in SOURCES:
-                outputs[bronze_dataset(spark, bronze_dir, name)] = delivery(name).rows(keep=["file_name"])
-                outputs[bad_line_dataset(spark, quarantine_dir, name)] = delivery(name).bad_lines()
-            appends = [partial(dataset.append_once, rows, day, str(version)) for dataset, rows in outputs.items()]
-            run_together(spark, appends)
-
-    return runner.start(lines.where(F.col("source_name").isin(*SOURCES)), bronze_dir, store, every)
+        paths = defaultdict(list)
+        for (path,) in batch.collect():
+            paths[csv_files.source_of(path)].append(path)
+        if not paths:
+            return
+        with temporary_folder(spark, "splits") as work_dir:
+            reads = [partial(csv_files.read_files, spark, paths[name], name, work_dir) for name in paths]
+            _append(union_all(run_together(spark, reads)), version, bronze_dir, quarantine_dir, day)
+
+    return runner.start(arrivals, bronze_dir, store, every)
 
 
 def describe_files(spark: SparkSession, bronze_dir: str, quarantine_dir: str, day: date) -> DataFrame:

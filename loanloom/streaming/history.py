@@ -12,6 +12,8 @@ from loanloom.plans.silver import external_credit_totals, payment_totals
 from loanloom.plans.validation import valid_applications
 from loanloom.schemas import CLIENT, CONTRACT_TYPE
 from loanloom.sources.keyed_table import KeyedTable
+from loanloom.sources.lake import store_table
+from loanloom.sources.workspace import temporary_folder
 from loanloom.streaming import runner
 
 
@@ -51,8 +53,10 @@ def follow_bureau(
     measures.create_if_missing(unreported.unionByName(runner.no_rows_like(totals), allowMissingColumns=True))
 
     def store(changed: DataFrame, version: int) -> None:
-        measures.upsert(changed.join(measures.last_snapshot(), CLIENT, "left_semi"), version)
-        leaving = prospects.read(version - 1).join(measures.changes(version), CLIENT, "left_semi")
-        prospects.upsert(leaving, version, removed=True)
+        with temporary_folder(spark, "batch") as work_dir:
+            # Once stored, the batch has a known size, so a small one is broadcast and the clients stay in place.
+            reported = store_table(changed, work_dir, "reported")
+            measures.upsert(reported.join(measures.last_snapshot().select(CLIENT), CLIENT), version)
+        prospects.upsert(prospects.read(version - 1, keys=measures.changes(version)), version, removed=True)
 
     return runner.start(totals, measures.path, store, every)

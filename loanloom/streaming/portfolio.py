@@ -61,7 +61,7 @@ def follow_portfolio(
     def store(changed: DataFrame, version: int) -> None:
         clients.upsert(changed, version, removed=~leaves_valid_client())
         now = clients.changes(version)
-        before = clients.read(version - 1).join(now, CLIENT, "left_semi")
+        before = clients.read(version - 1, keys=now)
         mart = _mart_of(
             spark.read.parquet(f"{folder}/version={version - 1}").select(*_GROUP, *_SUMS),
             _contributions(before, -1),

@@ -105,6 +105,12 @@ def test_wide_mart_and_model_from_bronze(spark, lake, delivered_dir, tmp_path):
         assert_same_rows(clients, wide.select("sk_id_curr"))
 
 
+def test_a_query_runs_on_bronze(spark, lake, delivered_dir, tmp_path):
+    run("query", "bureau_exposure", data_dir=lake / "bronze", output_dir=tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "results" / "bureau_exposure"))
+    assert_is_result_of("bureau_exposure", stored, delivered_dir)
+
+
 def test_merged_changes_reach_the_catalog(spark, lake, table, with_feed):
     folders = {"bronze_dir": lake / "bronze", "silver_dir": lake / "silver"}
     run("merge-changes", feed=with_feed / "application_feed.parquet", as_of="2026-01-19", table=table, **folders)

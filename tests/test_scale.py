@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from loanloom.jobs.silver import SILVER_SOURCES
 from loanloom.operators import skew
 from loanloom.plans import arrears, details, history, origination, repayment, risk, silver, validation
+from loanloom.plans.changes import latest_changes
 from loanloom.queries import inputs
 from loanloom.queries.index import all_queries
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN, REGION, TABLES
+from loanloom.sources.tables import read_sources
 from tests.helpers import assert_is_result_of, physical_plan, settings, shuffle_sizes
 
 ROWS = 45_000
@@ -107,6 +110,11 @@ class TestPlans:
             plan = physical_plan(inputs.unranked_risk_mart(spark, sample_dir))
         assert plan.count("Exchange") == plan.count("FileScan") == 3
 
+    def test_the_history_of_a_few_clients_is_picked_out_before_it_is_totalled(self, spark, sample_dir):
+        feed, bureau, payments = read_sources(spark, sample_dir, ["application_feed", *SILVER_SOURCES[1:]]).values()
+        plan = physical_plan(silver.with_history_measures(latest_changes(feed), bureau, payments, may_be_few=True))
+        assert re.search(r"partial_avg.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
     def test_the_marketing_mart_is_an_anti_join_on_keys(self, spark, sample_dir):
         plan = physical_plan(inputs.marketing_mart(spark, sample_dir))
         assert "LeftAnti" in plan and "ReadSchema: struct<sk_id_curr:bigint>" in plan

@@ -11,7 +11,8 @@ from loanloom.operators.frames import constant_rows
 from loanloom.sources import database as database_module
 from loanloom.sources import files, workspace
 from loanloom.sources.catalog import replace_catalog_table
-from loanloom.sources.delivery import delivery_in_folder, read_lines
+from loanloom.sources.csv_files import read_lines
+from loanloom.sources.delivery import delivery_in_folder
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.lake import DATE_PARTS, DatedDataset
 from loanloom.sources.scratch import scratch_database, scratch_namespace
@@ -136,6 +137,8 @@ class TestKeyedTable:
         stored.create_if_missing(spark.range(5))
         for version, state in enumerate(states):
             assert_same_rows(stored.read(version), state.items())
+        some = constant_rows(spark, [(0,), (0,), (2,), (9,)], "key int")
+        assert_same_rows(stored.read(keys=some), [row for row in states[-1].items() if row[0] in (0, 2)])
         superseded = [folder.removeprefix(f"{tmp_path}/") for folder in stored.superseded_folders()]
         assert superseded == ["snapshots/version=0", *[f"changes/version={number}" for number in (1, 2, 3)]]
 

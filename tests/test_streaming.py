@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival, the batch boundaries and the stops."""
 
 import random
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -104,6 +105,20 @@ def test_bronze_ingest(spark, awkward_dir, feed_in_pieces, out, tmp_path):
         assert_same_rows(rows, read_table(spark, delivered, name))
 
 
+def test_bronze_ingest_of_csv_files(spark, csv_dir, tiny_dir, out, tmp_path):
+    folders, inbox = (f"{out}/bronze", f"{out}/quarantine"), tmp_path / "in box"
+
+    def catch_up(**copy_options) -> None:
+        shutil.copytree(csv_dir, inbox, dirs_exist_ok=True, **copy_options)
+        (inbox / "notes.csv").write_text("not a source")
+        bronze.ingest_files(bronze.arriving_files(spark, str(inbox)), *folders, DAY).awaitTermination()
+
+    with stopping(DatedDataset, "append_once", lambda *args: args[0].path.endswith("/bureau")):
+        catch_up(ignore=shutil.ignore_patterns("*1.csv", "pos_*"))
+    catch_up()
+    assert_is_result_of("stream_bronze_ingest", bronze.describe_files(spark, *folders, DAY), tiny_dir)
+
+
 def test_a_withdrawn_huge_credit_leaves_no_trace_and_an_emptied_group_vanishes(spark, tmp_path, out):
     base = table(spark, "application_train", [application(1, amt_credit=0.1), application(2, name_contract_type="X")])
     changes = [application(2, amt_credit=1e300), application(2, amt_credit=1e16), {"sk_id_curr": 2}]
