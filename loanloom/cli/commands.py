@@ -29,6 +29,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 
 def command(name: str, *own_options: Option) -> Callable[[Command], Command]:
+    """Register the decorated function as a command. Its docstring becomes the help text."""
     def register(run: Command) -> Command:
         COMMANDS[name] = run, own_options
         return run

@@ -17,6 +17,7 @@ Option = Callable[[ArgumentParser], object]
 
 
 def option(*flags: str, **details) -> Option:
+    """An ``add_argument`` call that can be applied to several parsers."""
     return lambda parser: parser.add_argument(*flags, **details)
 
 
@@ -36,6 +37,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def pairs(flag: str, meaning: str) -> Option:
+    """An option that can be repeated, each time with one ``KEY=VALUE``."""
     return option(flag, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
 
 
@@ -73,18 +75,20 @@ STORED_MARTS = (
     *database_options("the mart database, to read instead of Gold", required=False),
 )
 STREAM = (
-    path("--input", "folder in which Parquet files arrive"),
+    path("--input", "folder in which files arrive, by default Parquet"),
     option("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: stop when caught up"),
     option("--files-per-batch", type=int, help="most input files that one micro-batch takes"),
 )
 
 
 def database(args: Namespace) -> Database:
+    """The database that the ``database_options`` describe."""
     password = os.environ[args.db_password_env] if args.db_password_env else None
     return Database(args.db_url, args.db_user, password, args.db_connections, dict(args.db_option))
 
 
 def delivery(spark: SparkSession, args: Namespace) -> Delivery:
+    """The delivery that the ``DELIVERY`` options describe."""
     return delivery_in_folder(spark, args.source_dir, args.infer_schema, check_headers=not args.ignore_headers)
 
 

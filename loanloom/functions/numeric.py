@@ -17,10 +17,12 @@ def is_finite(value: Column) -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """An aggregate: the sum, or 0 where there is no value to add."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
 def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's elements, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
@@ -57,5 +59,6 @@ def reversible_parts(amount: Column, sign: Column) -> list[Column]:
 
 
 def reversible_total() -> Column:
+    """The total that the summed columns ``REVERSIBLE_PARTS`` stand for."""
     exact, outsized, n_outsized = map(F.col, REVERSIBLE_PARTS)
     return exact.cast("double") + F.when(n_outsized != 0, outsized).otherwise(0.0)

@@ -9,6 +9,8 @@ RULED_VALUES = ("amt_credit", "amt_income_total", "target")
 
 
 class Rule(IntEnum):
+    """The numbers under which the quarantine and the run metrics name the rules."""
+
     KEY_PRESENT = 1
     ONE_ROW_PER_KEY = 2
     POSITIVE_CREDIT = 3

@@ -23,6 +23,7 @@ class Ledger:
     folder: str
 
     def record(self, stage: str, status: str, n_rows: int | None = None, error: str | None = None) -> None:
+        """Replace the entry of ``stage``."""
         entry = {"stage": stage, "status": status, "n_rows": n_rows, "error": error}
         entry["recorded_at"] = datetime.now(UTC).isoformat()
         files.write_text(self.spark, self._file(stage), json.dumps(entry))
@@ -52,6 +53,7 @@ class Ledger:
             self.record(path.rpartition("/")[2].removesuffix(".json"), PENDING)
 
     def entries(self) -> DataFrame:
+        """All entries as a table, one row per stage."""
         schema = "stage string, status string, n_rows bigint, error string, recorded_at timestamp"
         return self.spark.read.json(self.folder, schema)
 

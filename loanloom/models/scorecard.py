@@ -42,6 +42,7 @@ class Term:
         return self.weight / self.deviation if self.deviation else 0.0
 
     def value(self) -> Column:
+        """The input as it comes, before standardising."""
         value = F.expr(self.expression)
         return (value if self.level is None else value.eqNullSafe(self.level)).cast("double")
 
@@ -57,6 +58,8 @@ class Term:
 
 @dataclass(frozen=True)
 class Scorecard:
+    """A fitted model. It is saved with its preparation as a Parquet table, one row per term."""
+
     intercept: float
     terms: Sequence[Term] = ()
 

@@ -1 +1,4 @@
-"""The business logic, as lazy functions from DataFrames to DataFrames."""
+"""The business logic, as functions from DataFrames to DataFrames.
+
+They are lazy, except that some first look up hot keys, and the search for connected clients runs its steps.
+"""

@@ -30,6 +30,7 @@ def loan_statements(pos_statements: DataFrame, card_statements: DataFrame) -> Da
 
 
 def bucket_of(dpd: str) -> Column:
+    """The arrears bucket of a column of days past due."""
     return sum((F.col(dpd) > limit).cast("int") for limit in BUCKET_LIMITS)
 
 

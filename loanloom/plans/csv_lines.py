@@ -63,6 +63,7 @@ def file_report(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
+    """The lines to which ``check_lines`` gave a reason."""
     return checked.where(F.col("reason").isNotNull())
 
 

@@ -1,7 +1,7 @@
 """Indicators per client from the six history tables.
 
-Everything here is a chain of aggregates from fine to coarse keys. Each step combines rows before its
-shuffle, so a pooled account with a large share of a table costs no more than any other client.
+Everything here is a chain of aggregates from fine to coarse keys. Rows are combined before they are shuffled
+by client, so a pooled account with a large share of a table costs no more than any other client.
 """
 
 from collections.abc import Mapping, Sequence

@@ -14,6 +14,7 @@ INGEST_DATE = date(2026, 1, 5)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder, or else a fresh one in working storage."""
     return output_dir or workspace.new_folder(spark, "output")
 
 
@@ -34,6 +35,7 @@ def prospects(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def marketing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing mart without building Silver: payments are not read, and of ``bureau`` only the keys."""
     everyone = clients(spark, data_dir, *MAIN_VALUES)
     unreported = marts.without_credit_history(everyone, read_table(spark, data_dir, "bureau"))
     return silver.with_credit_rank(unreported, among=everyone).select(*marts.MARKETING_COLUMNS)
@@ -45,9 +47,11 @@ def risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unranked_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk mart without its rank, which is the costliest of its columns."""
     history = [read_table(spark, data_dir, name) for name in ("bureau", "installments_payments")]
     return silver.with_history_measures(clients(spark, data_dir), *history)
 
 
 def portfolio_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio mart, which needs the applications alone."""
     return marts.portfolio_mart(clients(spark, data_dir, REGION, CONTRACT_TYPE))

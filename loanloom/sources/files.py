@@ -15,6 +15,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def escape_glob(path: str) -> str:
+    """The path as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

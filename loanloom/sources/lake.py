@@ -14,6 +14,7 @@ DATE_PARTS = ("year", "month", "day")
 
 
 def with_date_parts(df: DataFrame, date_column: str) -> DataFrame:
+    """Add the ``DATE_PARTS`` of a date column."""
     day = F.col(date_column)
     return df.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 

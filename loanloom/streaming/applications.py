@@ -15,6 +15,7 @@ from loanloom.streaming import runner
 
 
 def current_applications(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``follow_applications`` keeps."""
     return KeyedTable(spark, f"{output_dir}/current_applications", CLIENT)
 
 
@@ -34,6 +35,7 @@ def follow_applications(feed: DataFrame, output_dir: str, every: str | None = No
 
 
 def intake_by_hour(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``monitor_intake`` keeps."""
     return KeyedTable(spark, f"{output_dir}/intake_by_hour", "hour_start")
 
 

@@ -10,6 +10,7 @@ from loanloom.streaming import runner
 
 
 def watchlist(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``follow_statements`` keeps."""
     return KeyedTable(spark, f"{output_dir}/arrears_watchlist", list(LOAN_KEY))
 
 

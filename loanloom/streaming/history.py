@@ -18,6 +18,7 @@ from loanloom.streaming import runner
 
 
 def payment_measures(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``follow_payments`` keeps."""
     return KeyedTable(spark, f"{output_dir}/payment_measures", CLIENT)
 
 
@@ -30,10 +31,12 @@ def follow_payments(payments: DataFrame, output_dir: str, every: str | None = No
 
 
 def bureau_measures(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The measures of every valid client, which ``follow_bureau`` keeps."""
     return KeyedTable(spark, f"{output_dir}/bureau_measures", CLIENT)
 
 
 def marketing_list(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The clients without any report so far, which ``follow_bureau`` keeps."""
     return KeyedTable(spark, f"{output_dir}/marketing_list", CLIENT)
 
 

@@ -18,6 +18,12 @@ from tests.helpers import assert_is_result_of, physical_plan, settings, shuffle_
 ROWS = 45_000
 PARTITIONS = 16
 AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": str(PARTITIONS)}
+SPLIT_EVEN_SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 @pytest.mark.parametrize(
@@ -76,6 +82,15 @@ class TestBalance:
         clients = skewed("application_train", REGION).select(REGION, "amt_credit")
         self.assert_even_tasks(silver.with_credit_rank(clients))
 
+    def test_joins_on_one_popular_amount_or_day_can_be_split_at_run_time(self, spark, skewed):
+        clients = validation.valid_applications(skewed("application_train", REGION, "amt_credit"))
+        requests = skewed("previous_application", CLIENT, "days_decision")
+        with settings(spark, SPLIT_EVEN_SMALL_PARTITIONS):
+            ranked = silver.with_credit_rank(clients)
+            for joined in (ranked, origination.external_credits_at_decision(requests, skewed("bureau"))):
+                shuffle_sizes(joined)
+                assert "skew=true" in physical_plan(joined)
+
     def test_one_common_burden(self, skewed):
         clients = skewed("application_train", "amt_credit", "amt_income_total")
         self.assert_even_tasks(risk.default_rate_by_burden_decile(clients))
