@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import sum_or_zero
 from loanloom.functions.rules import has_valid_values
 from loanloom.operators.dedup import last_per_key
 from loanloom.operators.frames import where_present
 from loanloom.plans.silver import HISTORY_MEASURES, RANK, with_credit_rank, with_history_measures
 from loanloom.schemas import CLIENT, MAIN_VALUES
 
+INTAKE_MEASURES = ("n_accepted", "n_rejected", "n_deleted", "n_late", "accepted_credit")
+
 
 def latest_changes(feed: DataFrame) -> DataFrame:
     """Each client's last change by the time it happened, however late or often it arrived.
@@ -54,22 +55,21 @@ def merge_changes(silver: DataFrame, feed: DataFrame, bureau: DataFrame, payment
     return with_credit_rank(clients).select(*columns, "origin")
 
 
-def hourly_intake(feed: DataFrame) -> DataFrame:
-    """Accepted, rejected, deleted and late changes per hour in which they happened, for a table or a stream.
+def intake_outcomes(feed: DataFrame) -> DataFrame:
+    """Per delivered change, the hour in which it happened and what it adds to that hour's ``INTAKE_MEASURES``.
 
-    A change is late if it took more than an hour to arrive. One delivered twice counts once.
+    A change is late if it took more than an hour to arrive.
     """
     accepted = F.col(CLIENT).isNotNull() & leaves_valid_client()
-    late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
-    hours = (
-        feed.dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour"))
-        .agg(
-            F.count_if(accepted).alias("n_accepted"),
-            F.count_if(~accepted & ~F.col("is_deleted")).alias("n_rejected"),
-            F.count_if("is_deleted").alias("n_deleted"),
-            F.count_if(late).alias("n_late"),
-            sum_or_zero(F.when(accepted, F.col("amt_credit"))).alias("accepted_credit"),
-        )
+    counted = {
+        "n_accepted": accepted,
+        "n_rejected": ~accepted & ~F.col("is_deleted"),
+        "n_deleted": F.col("is_deleted"),
+        "n_late": F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR"),
+    }
+    return feed.select(
+        "change_id",
+        F.window("changed_at", "1 hour")["start"].alias("hour_start"),
+        *[condition.cast("bigint").alias(name) for name, condition in counted.items()],
+        F.when(accepted, F.col("amt_credit")).otherwise(0.0).alias("accepted_credit"),
     )
-    return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.plans.changes import hourly_intake, latest_changes
+from loanloom.plans.changes import INTAKE_MEASURES, intake_outcomes, latest_changes
 from loanloom.schemas import CLIENT, MAIN_VALUES
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.streaming import runner
@@ -40,8 +40,16 @@ def intake_by_hour(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def monitor_intake(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``intake_by_hour`` current. A late change corrects the hour in which it happened."""
-    table = intake_by_hour(feed.sparkSession, output_dir)
-    hours = hourly_intake(feed)
-    table.create_if_missing(runner.no_rows_like(hours))
-    return runner.start(hours, table.path, table.upsert, every)
+    """Keep ``intake_by_hour`` current. A change counts once, in the hour in which it happened, however late."""
+    table, outcomes = intake_by_hour(feed.sparkSession, output_dir), intake_outcomes(feed)
+    table.create_if_missing(runner.no_rows_like(outcomes.drop("change_id")))
+
+    def store(new: DataFrame, version: int) -> None:
+        hours = (
+            new.unionByName(table.read(version - 1), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(F.count("change_id").alias("n_new"), *[F.sum(name).alias(name) for name in INTAKE_MEASURES])
+        )
+        table.upsert(hours.where(F.col("n_new") > 0).drop("n_new"), version)
+
+    return runner.start(runner.first_sightings(outcomes), table.path, store, every)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom import schemas
@@ -27,6 +28,21 @@ def no_rows_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).selectExpr(*nulls)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while this aggregate combines them first.
+    Every micro-batch has its own ``current_timestamp``, and keeps it when it is replayed.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def start(
     stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:

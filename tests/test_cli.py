@@ -150,6 +150,20 @@ def test_streams_share_one_output_folder(spark, tiny_dir, with_feed, tmp_path):
         assert_is_result_of(name, rows, with_feed)
 
 
+def test_a_wrong_header_stops_the_file_stream_until_it_is_mended(spark, tmp_path):
+    delivered = tmp_path / "inbox" / "bureau_balance.csv"
+    delivered.parent.mkdir()
+    folders = {"input": delivered.parent, "bronze_dir": tmp_path / "bronze", "quarantine_dir": tmp_path / "bad"}
+    # A file made up for the test, at first with two columns swapped.
+    delivered.write_text("months_balance,sk_id_bureau,status\n-1,8,C")
+    with pytest.raises(Exception, match="header of bureau_balance.csv"):
+        run("stream-bronze", "--csv", **folders)
+    delivered.write_text("sk_id_bureau,months_balance,status\n8,-1,C")
+    run("stream-bronze", "--csv", ingest_date="2026-01-05", **folders)
+    landed = spark.read.parquet(str(tmp_path / "bronze" / "bureau_balance"))
+    assert_same_rows(landed, [("bureau_balance.csv", 8, -1, "C", 2026, 1, 5)])
+
+
 def test_a_query_is_printed_or_stored(spark, tiny_dir, tmp_path, capsys):
     run("query", "default_split", data_dir=tiny_dir)
     assert "Pas de defaut" in capsys.readouterr().out

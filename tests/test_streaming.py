@@ -68,6 +68,23 @@ def test_hourly_intake_in_a_zone_with_summer_time(spark, awkward_dir, feed_in_pi
         assert_is_result_of("stream_intake_quality", applications.intake_by_hour(spark, out).read(), awkward_dir)
 
 
+def test_a_change_counts_once_when_repeated_within_a_batch_a_replay_and_a_later_batch(spark, tmp_path, out):
+    inbox, noon = tmp_path / "inbox", datetime(2026, 1, 5, 12)
+    inbox.mkdir()
+    change = application(1, changed_at=noon, received_at=noon, is_deleted=False)
+
+    def deliver(name: str, *change_ids: int) -> None:
+        rows = [change | {"change_id": change_id} for change_id in change_ids]
+        pq.write_table(arrow_table("application_feed", rows), inbox / f"{name}.parquet")
+        applications.monitor_intake(read_stream(spark, str(inbox), "application_feed"), out).awaitTermination()
+
+    deliver("first", 1, 1, 1)
+    with stopping(KeyedTable, "upsert", after=True):
+        deliver("second", 1, 2, 2)
+    deliver("third", 1, 2)
+    assert_same_rows(applications.intake_by_hour(spark, out).read(), [(noon, 2, 0, 0, 0, 2000.0)])
+
+
 def test_portfolio(spark, awkward_dir, feed_in_pieces, out):
     base = read_table(spark, awkward_dir, "application_train")
     feed_in_pieces("application_feed", lambda feed: portfolio.follow_portfolio(feed, base, out))
