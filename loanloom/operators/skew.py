@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 HARMLESS_ROWS = 10_000
 _SHARES_PER_PARTITION = 4
 _MAX_SHARES = 20_000
+# Sampling leaves this many rows of the smallest hot key, and a sketch reports this many keys per share.
+_SAMPLED_PER_HOT_KEY = 400
+_SKETCH_SLACK = 4
 
 
 def share_count(df: DataFrame) -> int:
@@ -18,15 +21,26 @@ def share_count(df: DataFrame) -> int:
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold more than one share of the rows.
+    """The values of ``key``, null included, that hold more than about one share of the rows.
 
-    This runs a job that reads the key column alone. Fewer keys than there are shares can each exceed a
-    share, so the list is short however large the table is.
+    This runs a job that reads the key column alone. Each task sums up a sample of its keys in a frequent-items
+    sketch, so no keys are shuffled. At most as many are collected as there are shares, however large the table is.
     """
-    counts = df.groupBy(key).count()
-    share = counts.select(F.sum("count") / share_count(df)).scalar()
-    hot = counts.where(F.col("count") > F.greatest(share, F.lit(HARMLESS_ROWS)))
-    return [row[key] for row in hot.collect()]
+    shares, rate = share_count(df), min(_SAMPLED_PER_HOT_KEY / max(HARMLESS_ROWS, 1), 1.0)
+    sketch = F.expr(f"approx_top_k(key, {shares * _SKETCH_SLACK}, {shares * _SKETCH_SLACK**2})")
+    everything = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    counts = (
+        df.select(F.col(key).alias("key"))
+        .sample(rate, seed=0)
+        .groupBy(F.spark_partition_id())
+        .agg(F.concat(F.array(everything), sketch).alias("counts"))
+        .select(F.posexplode("counts"))
+        .groupBy((F.col("pos") == 0).alias("is_total"), "col.item")
+        .agg((F.sum("col.count") / rate).alias("rows"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(shares + 1)
+    )
+    return [row.item for row in counts[1:] if row.rows > max(counts[0].rows / shares, HARMLESS_ROWS)]
 
 
 def is_among(key: str, values: Sequence) -> Column:

@@ -47,3 +47,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = f"{new_folder(df.sparkSession, label)}/rows"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now. Left alone, it looks for them every half hour."""
+    spark._jvm.System.gc()
