@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result is
 written as Parquet to shared storage and read back, so a lost executor never repeats an earlier stage.
+
+Null and empty texts go in the first stage. Met later, they are left as they are, count as copies of each
+other, and are packed as one closing token. Repeated rows stay until the third stage keeps one, and there ties
+go to the least id. Other columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +26,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the boilerplate lines out of every document."""
-    return drop_frequent_lines(docs, **BOILERPLATE)
+    """Take the boilerplate lines out of every document, and keep ``n_chars`` true if there is such a column."""
+    kept = drop_frequent_lines(docs, **BOILERPLATE)
+    if "n_chars" not in kept.columns:
+        return kept
+    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast(kept.schema["n_chars"].dataType), "n_chars"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
