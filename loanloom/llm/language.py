@@ -168,18 +168,18 @@ def _least_scores(scored: DataFrame, least_share: float) -> DataFrame:
 
 
 def identify_languages(
-    docs: DataFrame, held_out: Column | None = None, least_share: float = 0.4, **fitting
+    docs: DataFrame, held_out: Column | None = None, least_share: float = 0.4, model: LanguageModel | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``held_out``, ``lang_pred``, its cosine ``score`` and ``rejected``.
 
-    ``fit_language_model`` learns from the rows that have a ``lang`` and for which ``held_out`` is not true. A
+    Unless a ``model`` is given, one is fitted on the rows that have a ``lang`` and are not ``held_out``. A
     prediction reads the text alone, so equal texts get equal answers, and a tie goes to the first language
     by name. A text is rejected if its score is an outlier below ``least_share`` of the median for its language
     and length; it still gets the nearest language. A null text or one without a letter is ``und``, scores 0
     and is rejected. Without any label, all other texts are ``und`` too, but are not rejected.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    scored = materialize(_scored(docs, fit_language_model(docs.where(~held_out), **fitting), held_out), "languages")
+    scored = materialize(_scored(docs, model or fit_language_model(docs.where(~held_out)), held_out), "languages")
     rejected = (F.col("band") == 0) | (F.col("score") < F.zeroifnull("least"))
     judged = scored.join(F.broadcast(_least_scores(scored, least_share)), ["lang_pred", "band"], "left")
     return judged.select("doc_id", "text_hash", "held_out", "lang_pred", "score", rejected.alias("rejected"))
