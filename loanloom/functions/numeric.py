@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from loanloom.schemas import quoted
 
-_OUTSIZED = 1e17
-REVERSIBLE_PARTS = ("exact_amount", "outsized_amount", "n_outsized")
-
 
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above every number, and for the infinities. Null for null."""
@@ -34,31 +31,3 @@ def filled_values(columns: Sequence[str]) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact also beyond the 53 bits of a double."""
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def to_cents(amount: Column) -> Column:
-    """The amount as an exact decimal with two places; halves go away from zero."""
-    return amount.cast("decimal(38, 2)")
-
-
-def reversible_parts(amount: Column, sign: Column) -> list[Column]:
-    """Split ``sign * amount`` into the columns ``REVERSIBLE_PARTS``, for totals that also subtract.
-
-    A double total keeps a residue when an amount is added and taken out again, and one absurd amount
-    wipes out all small ones for good. So ordinary amounts add up as decimals, and those too large for a
-    decimal are kept apart and counted. Sum each part, then read the sums with ``reversible_total``.
-    A null amount counts as 0.
-    """
-    outsized = F.abs(amount) >= _OUTSIZED
-    parts = [
-        F.when(~outsized, amount * sign).otherwise(0.0).cast("decimal(28, 10)"),
-        F.when(outsized, amount * sign).otherwise(0.0),
-        F.when(outsized, sign).otherwise(0),
-    ]
-    return [part.alias(name) for part, name in zip(parts, REVERSIBLE_PARTS)]
-
-
-def reversible_total() -> Column:
-    """The total that the summed columns ``REVERSIBLE_PARTS`` stand for."""
-    exact, outsized, n_outsized = map(F.col, REVERSIBLE_PARTS)
-    return exact.cast("double") + F.when(n_outsized != 0, outsized).otherwise(0.0)

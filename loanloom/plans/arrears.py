@@ -7,7 +7,7 @@ from loanloom.functions import month_sets
 from loanloom.functions.month_sets import PAGE_MONTHS, page_of, place_of
 from loanloom.functions.numeric import array_sum
 from loanloom.operators.frames import union_all, where_present
-from loanloom.schemas import LOAN
+from loanloom.schemas import CLIENT, LOAN
 
 # Days past due up to which a loan is in bucket 0, 1, 2 and 3. Beyond the last, it is in default.
 BUCKET_LIMITS = (0, 30, 60, 90)
@@ -34,12 +34,29 @@ def bucket_of(dpd: str) -> Column:
     return sum((F.col(dpd) > limit).cast("int") for limit in BUCKET_LIMITS)
 
 
-def latest_standing(statements: DataFrame) -> DataFrame:
-    """Each loan's latest ``month`` with its ``dpd``, and its ``worst_dpd`` ever, for a table or a stream."""
-    return (
-        statements.groupBy(*LOAN_KEY)
-        .agg(F.max(F.struct("month", "dpd")).alias("latest"), F.max("dpd").alias("worst_dpd"))
-        .select(*LOAN_KEY, "latest.*", "worst_dpd")
+def latest_standing(pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
+    """Each loan as last reported, from tables or streams. It ``is_open`` unless its last status is ``Ended``.
+
+    Months go missing and figures are left out, so each figure comes from the latest statement that has it,
+    and a restated one counts with its greatest value. ``left_to_pay`` is a card's balance, or else the number
+    of instalments left. ``worst_dpd`` is the worst ever.
+    """
+    products = {"pos": (pos_statements, "cnt_instalment_future"), "card": (card_statements, "amt_balance")}
+    statements = union_all(
+        where_present(rows, LOAN, "months_balance")
+        .select(F.lit(product), LOAN, "months_balance", CLIENT, "sk_dpd", "name_contract_status", left_to_pay)
+        .toDF(*LOAN_KEY, "month", CLIENT, "dpd", "status", "left_to_pay")
+        for product, (rows, left_to_pay) in products.items()
+    )
+
+    def latest(figure: Column) -> Column:
+        return F.max(F.when(figure.isNotNull(), F.struct("month", figure.alias("figure"))))["figure"]
+
+    return statements.groupBy(*LOAN_KEY).agg(
+        F.max("month").alias("month"),
+        F.coalesce(~latest(F.col("status") == "Ended"), F.lit(True)).alias("is_open"),
+        *[latest(F.col(name)).alias(name) for name in (CLIENT, "dpd", "left_to_pay")],
+        F.max("dpd").alias("worst_dpd"),
     )
 
 
@@ -155,18 +172,44 @@ def arrears_by_loan_age(statements: DataFrame) -> DataFrame:
     return at_risk.select("product", "age_months", "n_at_risk", "n_bad", bad_rate)
 
 
-def _default_risks(moves: Column, months: Column) -> Column:
-    """Per bucket, the probability of being in default after ``months`` steps of the chain ``moves``."""
+def _shares(counts: Column) -> Column:
+    return F.transform(counts, lambda count: count / array_sum(counts))
+
+
+def _moved_on(chances: Column, chain: Column) -> Column:
+    """The chances of each bucket one step of the ``chain`` later."""
+    return F.array(*[sum(chances[before] * chain[before][after] for before in _BUCKETS) for after in _BUCKETS])
+
+
+def _default_risk(moves: Column, bucket: Column, months: Column) -> Column:
+    """The probability of being in default so many ``months`` after ``bucket``, by the observed ``moves``.
+
+    The chain is squared once per binary digit of ``months``, so even an absurd term takes few steps.
+    """
+
+    def certainly(own: Column) -> Column:
+        return F.array(*[(own == other).cast("double") for other in _BUCKETS])
+
+    def one_month(moves_out: Column, own: Column) -> Column:
+        stays = (own == DEFAULT_BUCKET) | (array_sum(moves_out) == 0)
+        return F.when(stays, certainly(own)).otherwise(_shares(moves_out))
 
-    def one_month_more(risks: Column, _: Column) -> Column:
-        def risk_from(moves_out: Column, bucket: Column) -> Column:
-            onward = F.try_divide(array_sum(F.zip_with(moves_out, risks, F.try_multiply)), array_sum(moves_out))
-            return F.coalesce(F.when(bucket != DEFAULT_BUCKET, onward), risks[bucket])
+    def take_digit(state: Column, digit: Column) -> Column:
+        chances, chain = state["chances"], state["chain"]
+        later = F.when(F.bit_get(months, digit) == 1, _moved_on(chances, chain)).otherwise(chances)
+        squared = F.transform(F.transform(chain, lambda row: _moved_on(row, chain)), _shares)
+        return F.struct(later.alias("chances"), squared.alias("chain"))
 
-        return F.transform(moves, risk_from)
+    today = F.struct(certainly(bucket).alias("chances"), F.transform(moves, one_month).alias("chain"))
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(months)) - 1), today, take_digit)["chances"][DEFAULT_BUCKET]
 
-    in_default_now = F.lit([float(bucket == DEFAULT_BUCKET) for bucket in _BUCKETS])
-    return F.aggregate(F.sequence(F.lit(1), months), in_default_now, one_month_more)
+
+def with_default_risk(groups: DataFrame, statements: DataFrame) -> DataFrame:
+    """Add ``p_default`` for a ``product``, ``start_bucket`` and ``horizon``; null if the product has no roll rates."""
+    one_row_per_product = _transitions(statements).where(array_sum(F.flatten("moves")) > 0)
+    risk = F.when(F.isnotnull("moves"), _default_risk(F.col("moves"), F.col("start_bucket"), F.col("horizon")))
+    with_moves = groups.join(F.broadcast(one_row_per_product), "product", "left")
+    return with_moves.select(*groups.columns, risk.alias("p_default"))
 
 
 def arrears_projection(statements: DataFrame, months_ahead: int = 24) -> DataFrame:
@@ -185,7 +228,35 @@ def arrears_projection(statements: DataFrame, months_ahead: int = 24) -> DataFra
             "start_bucket",
             "horizon",
             F.col("current_loans")[start].alias("n_loans"),
-            _default_risks(F.col("moves"), F.col("horizon"))[start].alias("p_default"),
+            _default_risk(F.col("moves"), start, F.col("horizon")).alias("p_default"),
         )
         .withColumn("expected_defaults", F.col("n_loans") * F.col("p_default"))
     )
+
+
+def client_months(pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
+    """Each client month by month over all their loans: arrears now, in the past year and in the year after.
+
+    Only ``worst_dpd_next_12m`` looks ahead, so it can serve as the label for the other columns. Spans are
+    calendar months, and missing ones are not filled. A client's window holds one row per month.
+    """
+    statements = union_all(
+        where_present(rows, CLIENT, LOAN, "months_balance", "sk_dpd").select(
+            CLIENT, "months_balance", F.lit(product).alias("product"), LOAN, "sk_dpd"
+        )
+        for product, rows in enumerate([pos_statements, card_statements])
+    )
+    months = statements.groupBy(CLIENT, "months_balance").agg(
+        F.count_distinct(*LOAN_KEY).alias("n_loans"), F.max("sk_dpd").alias("dpd")
+    )
+    month, is_late = F.col("month"), F.col("dpd") > 0
+    so_far = Window.partitionBy(CLIENT).orderBy(month)
+    past_year = so_far.rangeBetween(-11, 0)
+    return months.withColumn("month", F.col("months_balance").cast("bigint")).select(
+        *months.columns,
+        F.count("*").over(past_year).alias("n_months_12m"),
+        F.count_if(is_late).over(past_year).alias("n_late_months_12m"),
+        F.max("dpd").over(past_year).alias("worst_dpd_12m"),
+        (month - F.max(F.when(is_late, month)).over(so_far)).alias("months_since_late"),
+        F.max("dpd").over(so_far.rangeBetween(1, 12)).alias("worst_dpd_next_12m"),
+    )

@@ -4,46 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import sum_or_zero
-from loanloom.operators.frames import where_present
+from loanloom.operators.frames import union_all, where_present
 from loanloom.operators.graph import connected_components
 from loanloom.operators.joins import salted_join
 from loanloom.plans import arrears
+from loanloom.plans.history import distinct_credits
 from loanloom.plans.silver import per_client
 from loanloom.schemas import CLIENT, DAYS_PER_MONTH, EXTERNAL_CREDIT, LOAN
 
 # A debt without a schedule, such as a card's, is taken to be repaid in this many equal instalments.
 REVOLVING_MONTHS = 20
-# Roll rates say little about the far future, so a loan's life counts up to this many months.
-LONGEST_HORIZON = 60
 
 
 def open_loans(previous: DataFrame, pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
-    """Loans whose current statement shows something left to pay: ``dpd``, ``months_left`` and ``instalment``.
+    """The open loans of ``arrears.latest_standing`` with their ``dpd``, ``months_left`` and ``instalment``.
 
-    A restated figure counts with its greatest value. The instalment of a shop or cash loan comes from its
-    request, and is null if none states it.
+    Only those that are known to be paid off and are not behind are left out. A loan that is behind after its
+    term owes one instalment per month begun. The instalment of a shop or cash loan comes from its request.
+    What no statement or request tells is null.
     """
-
-    def current(statements: DataFrame, product: str, left_to_pay: str) -> DataFrame:
-        return (
-            where_present(statements, LOAN)
-            .where(F.col("months_balance") == arrears.CURRENT_MONTH)
-            .groupBy(LOAN)
-            .agg(
-                F.lit(product).alias("product"),
-                F.max(CLIENT).alias(CLIENT),
-                F.coalesce(F.max("sk_dpd"), F.lit(0)).alias("dpd"),
-                F.max(left_to_pay).alias("left_to_pay"),
-            )
-            .where(F.col("left_to_pay") > 0)
+    left, dpd, is_card = F.col("left_to_pay"), F.col("dpd"), F.col("product") == "card"
+    instalments_owed = F.when(left > 0, left).when(dpd > 0, F.ceil(dpd / DAYS_PER_MONTH))
+    card_instalment = F.when(left < 0, 0).otherwise(left) / REVOLVING_MONTHS
+    annuities = previous.where(F.col("amt_annuity") > 0).groupBy(LOAN).agg(F.max("amt_annuity").alias("annuity"))
+    return (
+        arrears.latest_standing(pos_statements, card_statements)
+        .where(F.col("is_open") & (left.isNull() | (left > 0) | (dpd > 0)))
+        .join(annuities, LOAN, "left")
+        .select(
+            *arrears.LOAN_KEY,
+            CLIENT,
+            F.zeroifnull(dpd).alias("dpd"),
+            F.when(is_card, REVOLVING_MONTHS).otherwise(instalments_owed).cast("int").alias("months_left"),
+            F.when(is_card, card_instalment).otherwise(F.col("annuity")).alias("instalment"),
         )
-
-    instalments = previous.where(F.col("amt_annuity") > 0).groupBy(LOAN).agg(F.max("amt_annuity").alias("instalment"))
-    scheduled = current(pos_statements, "pos", "cnt_instalment_future").withColumnRenamed("left_to_pay", "months_left")
-    revolving = current(card_statements, "card", "amt_balance").withColumns(
-        {"months_left": F.lit(REVOLVING_MONTHS), "instalment": F.col("left_to_pay") / REVOLVING_MONTHS}
     )
-    return scheduled.join(instalments, LOAN, "left").unionByName(revolving.drop("left_to_pay"))
 
 
 def loss_provisions(loans: DataFrame, statements: DataFrame, loss_given_default: float = 0.45) -> DataFrame:
@@ -51,25 +46,25 @@ def loss_provisions(loans: DataFrame, statements: DataFrame, loss_given_default:
 
     Stage 1, up to 30 days behind, provides for defaults in the next twelve months; stage 2, up to 90 days,
     for the rest of the loan's life; stage 3 is in default. Probabilities come from the product's roll rates.
-    ``n_unpriced`` counts the loans that lack an instalment or roll rates, and so have no provision.
+    ``n_unpriced`` counts the loans that lack an instalment, a term or roll rates, and so have no provision.
     """
-    bucket, stage = F.col("start_bucket"), F.col("stage")
-    staged = (
+    bucket, stage, months_left = F.col("start_bucket"), F.col("stage"), F.col("months_left")
+    owed = F.col("instalment") * months_left
+    alike = (
         loans.withColumn("start_bucket", arrears.bucket_of("dpd"))
         .withColumn("stage", F.when(bucket <= 1, 1).when(bucket < arrears.DEFAULT_BUCKET, 2).otherwise(3))
-        .withColumn("horizon", F.least("months_left", F.when(stage == 1, 12).otherwise(LONGEST_HORIZON)))
+        .withColumn("horizon", F.when(stage == 1, F.least(months_left, F.lit(12))).when(stage == 2, months_left))
+        .groupBy("product", "stage", "start_bucket", "horizon")
+        .agg(F.count("*").alias("n"), F.count(owed).alias("n_known"), sum_or_zero(owed).alias("owed"))
     )
-    # One row per product, bucket and horizon: 480 at most.
-    risks = F.broadcast(arrears.arrears_projection(statements, LONGEST_HORIZON))
-    exposure = F.col("instalment") * F.col("months_left")
-    provision = exposure * F.when(stage == 3, 1.0).otherwise(F.col("p_default")) * loss_given_default
+    provision = F.col("owed") * F.when(stage == 3, 1.0).otherwise(F.col("p_default")) * loss_given_default
     return (
-        staged.join(risks, ["product", "start_bucket", "horizon"], "left")
+        arrears.with_default_risk(alike, statements)
         .groupBy("product", "stage")
         .agg(
-            F.count("*").alias("n_loans"),
-            F.count_if(provision.isNull()).alias("n_unpriced"),
-            sum_or_zero(exposure).alias("exposure"),
+            F.sum("n").alias("n_loans"),
+            F.sum(F.col("n") - F.nvl2(provision, "n_known", F.lit(0))).alias("n_unpriced"),
+            F.sum("owed").alias("exposure"),
             sum_or_zero(provision).alias("provision"),
         )
         .withColumn("coverage", F.try_divide("provision", "exposure"))
@@ -79,29 +74,34 @@ def loss_provisions(loans: DataFrame, statements: DataFrame, loss_given_default:
 def debt_service(clients: DataFrame, loans: DataFrame, bureau: DataFrame) -> DataFrame:
     """What each valid client would pay per month with the new credit, and its ratio to their income.
 
-    It adds the new instalment, those of their ``open_loans``, and their active debts elsewhere, each spread
-    over the months until its planned end. A debt without an end ahead counts as revolving.
+    It adds the new instalment, those of their ``open_loans``, and their active debts elsewhere, each counted
+    once and spread over the months until its planned end. A debt without an end ahead counts as revolving.
+    ``n_unpriced`` counts the own loans whose instalment is unknown; with any, the ratio is a lower bound.
     """
     days_left, debt = F.col("days_credit_enddate"), F.col("amt_credit_sum_debt")
     months_left = F.when(days_left > 0, F.ceil(days_left / DAYS_PER_MONTH)).otherwise(REVOLVING_MONTHS)
-    owed_elsewhere = bureau.where((F.col("credit_active") == "Active") & (debt > 0))
+    owed_elsewhere = distinct_credits(bureau).where((F.col("credit_active") == "Active") & (debt > 0))
+    n_unpriced = F.count_if(F.isnull("instalment")).alias("n_unpriced")
     parts = ["new_instalment", "own_instalments", "external_instalments"]
+    ratio = sum(map(F.col, parts)) / F.col("amt_income_total")
     return (
         clients.withColumnRenamed("amt_annuity", "new_instalment")
-        .join(per_client(loans, F.sum("instalment").alias("own_instalments")), CLIENT, "left")
+        .join(per_client(loans, F.sum("instalment").alias("own_instalments"), n_unpriced), CLIENT, "left")
         .join(per_client(owed_elsewhere, F.sum(debt / months_left).alias("external_instalments")), CLIENT, "left")
-        .fillna(0, parts[1:])
-        .select(CLIENT, *parts, (sum(map(F.col, parts)) / F.col("amt_income_total")).alias("debt_service_ratio"))
+        .fillna(0, [*parts[1:], "n_unpriced"])
+        .select(CLIENT, *parts, ratio.alias("debt_service_ratio"), "n_unpriced")
     )
 
 
-def connected_clients(clients: DataFrame, bureau: DataFrame) -> DataFrame:
+def connected_clients(clients: DataFrame, *signatures: DataFrame) -> DataFrame:
     """Clients who share an external credit, directly or through others, and so form one risk.
 
-    A group is named after its least client. ``group_credit`` and ``group_defaults`` add up the applications
-    of its valid members. Each holder of a credit is linked to its least holder only, never to all of them.
+    Each table of ``signatures`` pairs clients with credits that they hold, co-sign or guarantee. A group is
+    named after its least client. ``group_credit`` and ``group_defaults`` add up the applications of its valid
+    members. Each holder of a credit is linked to its least holder only, never to all of them.
     """
-    holdings = where_present(bureau, CLIENT, EXTERNAL_CREDIT).select(CLIENT, EXTERNAL_CREDIT)
+    pairs = union_all(table.select(CLIENT, EXTERNAL_CREDIT) for table in signatures)
+    holdings = where_present(pairs, CLIENT, EXTERNAL_CREDIT)
     shared = (
         holdings.groupBy(EXTERNAL_CREDIT)
         .agg(F.min(CLIENT).alias("least_holder"), F.max(CLIENT).alias("greatest_holder"))

@@ -16,7 +16,7 @@ from loanloom.operators.frames import union_all, where_present
 from loanloom.operators.joins import salted_join
 from loanloom.operators.skew import in_one_shuffle
 from loanloom.plans.marts import RISK_COLUMNS
-from loanloom.plans.silver import external_credit_measures, payment_measures, per_client, with_credit_rank
+from loanloom.plans.silver import credit_ranks, external_credit_measures, payment_measures, per_client
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN
 
 FIRST_RECENT_MONTH = -11
@@ -45,6 +45,17 @@ WIDE_INDICATORS = (
 )
 
 
+def distinct_credits(bureau: DataFrame) -> DataFrame:
+    """One report per client and external credit: of several, the one with the greatest sum, then debt.
+
+    Reports without a credit id are told apart by their values.
+    """
+    leading = ["amt_credit_sum", "amt_credit_sum_debt"]
+    values = leading + [name for name in bureau.columns if name not in (CLIENT, EXTERNAL_CREDIT, *leading)]
+    reports = where_present(bureau, CLIENT).withColumn("_unnamed", F.when(F.isnull(EXTERNAL_CREDIT), F.struct(*values)))
+    return last_per_key(reports, [CLIENT, EXTERNAL_CREDIT, "_unnamed"], values).drop("_unnamed")
+
+
 def has_status(*statuses: str) -> Column:
     """Whether an earlier request has exactly one of these statuses; letter case matters."""
     return F.col("name_contract_status").isin(*statuses)
@@ -211,7 +222,7 @@ def with_all_indicators(clients: DataFrame, sources: Mapping[str, DataFrame]) ->
 
 def risk_features_wide(clients: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """The risk mart, widened by two indicators from each history table."""
-    wide = with_credit_rank(with_all_indicators(clients, sources), among=clients)
+    wide = with_all_indicators(clients, sources).join(credit_ranks(clients), CLIENT, "left")
     return wide.select(*RISK_COLUMNS, *WIDE_INDICATORS)
 
 

@@ -6,11 +6,12 @@ Windows run over one row per client and day, so the calendar bounds them, also f
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import REVERSIBLE_PARTS, reversible_parts, reversible_total, sum_or_zero
+from loanloom.functions import exact_sums
+from loanloom.functions.numeric import sum_or_zero
 from loanloom.operators.dedup import last_per_key
 from loanloom.operators.frames import expand, where_present
 from loanloom.plans.arrears import BAD_AFTER_DAYS
-from loanloom.plans.history import OFFERED, has_status
+from loanloom.plans.history import OFFERED, distinct_credits, has_status
 from loanloom.plans.repayment import instalment_settlement
 from loanloom.plans.silver import per_client
 from loanloom.schemas import CLIENT, CONTRACT_TYPE, LOAN
@@ -91,6 +92,9 @@ def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> Data
     counts_from = F.col("days_credit").cast("bigint") + 1
     ends_on = F.when(F.col("days_enddate_fact").isNotNull(), F.greatest("days_enddate_fact", counts_from))
     steps = expand([{_DAY: counts_from, "n_open": 1}, {_DAY: ends_on, "n_open": -1}])
+    bands = exact_sums.bands_in(bureau, F.col("amt_credit_sum"))
+    open_units = {band: f"units_{number}" for number, band in enumerate(bands)}
+    changes = exact_sums.by_band(F.col("amt_credit_sum") * F.col("n_open"), bands)
     events = (
         where_present(bureau, CLIENT, "days_credit")
         .select(CLIENT, "amt_credit_sum", steps)
@@ -99,11 +103,12 @@ def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> Data
             *timeline_day,
             "n_open",
             F.greatest("n_open", F.lit(0)).alias("n_earlier"),
-            *reversible_parts(F.col("amt_credit_sum"), F.col("n_open")),
+            *[units.alias(open_units[band]) for band, units in changes.items()],
         )
     )
 
-    measures = ["n_earlier", "n_open", *REVERSIBLE_PARTS]
+    measures = ["n_earlier", "n_open", *open_units.values()]
+    open_credit = exact_sums.total({band: F.col(name) for band, name in open_units.items()})
     so_far = Window.partitionBy(CLIENT).orderBy(_DAY)
     decisions = requests.select(*timeline_day, F.lit(True).alias("is_decision"))
     standings = (
@@ -112,7 +117,7 @@ def external_credits_at_decision(previous: DataFrame, bureau: DataFrame) -> Data
         .agg(F.bool_or("is_decision").alias("is_decision"), *[sum_or_zero(m).alias(m) for m in measures])
         .withColumns({name: F.sum(name).over(so_far) for name in measures})
         .where("is_decision")
-        .select(*timeline_day, "n_earlier", "n_open", reversible_total().alias("open_credit"))
+        .select(*timeline_day, "n_earlier", "n_open", open_credit.alias("open_credit"))
     )
     return requests.join(standings, timeline_day).select(*request, "n_earlier", "n_open", "open_credit")
 
@@ -122,11 +127,11 @@ def refusals_funded_elsewhere(previous: DataFrame, bureau: DataFrame, within_day
 
     A lender never sees a refused loan perform, so this is the nearest evidence on whether refusing was
     right. It shows the credits of the first later day with any: their sum, and whether one is overdue or
-    written off.
+    written off. A credit that is reported twice counts once.
     """
     refusals = where_present(previous, LOAN, CLIENT, _DAY).where(has_status("Refused")).select(LOAN, CLIENT, _DAY)
     is_troubled = (F.col("credit_day_overdue") > 0) | (F.col("credit_active") == "Written off")
-    openings = where_present(bureau, CLIENT, "days_credit").select(
+    openings = where_present(distinct_credits(bureau), "days_credit").select(
         CLIENT, F.col("days_credit").alias(_DAY), "amt_credit_sum", is_troubled.alias("is_troubled")
     )
     credits_of_day = F.struct(

@@ -1,11 +1,13 @@
 """How loans are paid back: instalment by instalment, month by month, and ahead of their term."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import sum_or_zero, to_cents
+from loanloom.functions import exact_sums
+from loanloom.functions.numeric import sum_or_zero
 from loanloom.operators.frames import where_present
 from loanloom.operators.skew import in_one_shuffle
 from loanloom.schemas import DAYS_PER_MONTH, LOAN
@@ -13,28 +15,39 @@ from loanloom.schemas import DAYS_PER_MONTH, LOAN
 INSTALMENT = (LOAN, "num_instalment_version", "num_instalment_number")
 
 
-def _settle(payments: DataFrame) -> DataFrame:
+def _to_cents(name: str) -> Column:
+    """Halves go away from zero. Most amounts are whole cents already, which is far cheaper to see than to round."""
+    amount = F.col(name)
+    return F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
+
+
+def _settle(payments: DataFrame, bands: Sequence[int]) -> DataFrame:
     day = F.col("days_entry_payment")
+    paid = {band: f"paid_{number}" for number, band in enumerate(bands)}
     days = (
         where_present(payments, *INSTALMENT)
         .distinct()
+        .withColumn("payment", F.when(day.isNotNull(), _to_cents("amt_payment")))
         .groupBy(*INSTALMENT, day)
         .agg(
             F.min("days_instalment").alias("due_day"),
-            to_cents(F.max("amt_instalment")).alias("due"),
-            F.sum(F.when(day.isNotNull(), to_cents(F.col("amt_payment")))).alias("paid"),
+            F.max(_to_cents("amt_instalment")).alias("due"),
+            (F.count("payment") > 0).alias("pays"),
+            *[F.sum(units).alias(paid[band]) for band, units in exact_sums.by_band(F.col("payment"), bands).items()],
         )
     )
     so_far = Window.partitionBy(*INSTALMENT).orderBy(day)
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_settled = F.col("paid").isNotNull() & (F.sum("paid").over(so_far) >= F.max("due").over(overall))
+    running = {f"{name}_so_far": F.sum(name).over(so_far) for name in paid.values()}
+    is_covered = exact_sums.covers(dict(zip(bands, map(F.col, running))), exact_sums.by_band(F.col("due"), bands))
     return (
-        days.withColumn("settled_day", F.when(is_settled, day))
+        days.withColumns({"due": F.max("due").over(overall), **running})
+        .withColumn("settled_day", F.when(F.col("pays") & F.isnotnull("due") & is_covered, day))
         .groupBy(*INSTALMENT)
         .agg(
             F.min("due_day").alias("due_day"),
-            F.max(F.col("due").cast("double")).alias("amt_due"),
-            sum_or_zero("paid").cast("double").alias("amt_paid"),
+            F.max("due").alias("amt_due"),
+            exact_sums.total({band: F.sum(name) for band, name in paid.items()}).alias("amt_paid"),
             F.min("settled_day").alias("settled_day"),
         )
     )
@@ -46,7 +59,8 @@ def instalment_settlement(payments: DataFrame) -> DataFrame:
     Amounts are compared in exact cents. Payments are added up per day before the running total, which
     makes same-day reversals cancel and bounds the window by the calendar.
     """
-    instalments = in_one_shuffle(where_present(payments, LOAN), LOAN, _settle)
+    bands = exact_sums.bands_in(payments, _to_cents("amt_instalment"), _to_cents("amt_payment"))
+    instalments = in_one_shuffle(where_present(payments, LOAN), LOAN, partial(_settle, bands=bands))
     days_after_due = F.col("settled_day").cast("bigint") - F.col("due_day")
     return instalments.withColumn("days_late", F.when(days_after_due < 0, 0).otherwise(days_after_due))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.joins import join_null_safe
 from loanloom.operators.ordering import top_ranked, with_descending_rank
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN, REGION
 
@@ -58,9 +59,21 @@ def with_credit_rank(clients: DataFrame, among: DataFrame | None = None) -> Data
     return ranked.withColumn(RANK, F.col(RANK).cast("int"))
 
 
+def credit_ranks(clients: DataFrame) -> DataFrame:
+    """Each client's key and rank. Wide rows join it by client, where they lie already, and are not shuffled again."""
+    return with_credit_rank(clients.select(CLIENT, REGION, "amt_credit")).select(CLIENT, RANK)
+
+
+def credit_ranks_of_few(few: DataFrame, among: DataFrame) -> DataFrame:
+    """Like ``credit_ranks`` for a short list of clients, by counting larger credits without ranking anybody else."""
+    others = among.select(REGION, F.col("amt_credit").alias("other_credit"))
+    rank = F.count_if(F.col("other_credit") > F.col("amt_credit")) + 1
+    return join_null_safe(few, others, [REGION]).groupBy(CLIENT).agg(rank.cast("int").alias(RANK))
+
+
 def silver_credits(clients: DataFrame, bureau: DataFrame, payments: DataFrame) -> DataFrame:
     """Valid ``clients`` with their regional rank and history measures."""
-    enriched = with_credit_rank(with_history_measures(clients, bureau, payments), among=clients)
+    enriched = with_history_measures(clients, bureau, payments).join(credit_ranks(clients), CLIENT, "left")
     return enriched.select(*clients.columns, RANK, *HISTORY_MEASURES)
 
 

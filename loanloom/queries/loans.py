@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans import arrears, exposure, origination, pricing, repayment
 from loanloom.queries import inputs
-from loanloom.sources.tables import read_table
+from loanloom.sources import files
+from loanloom.sources.tables import read_table, table_path
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,11 @@ def arrears_projection(spark: SparkSession, data_dir: str, months_ahead: int = 2
     return arrears.arrears_projection(_statements(spark, data_dir), months_ahead)
 
 
+def client_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client month by month across all own loans: arrears now, over the past year and in the year after."""
+    return arrears.client_months(*_statement_tables(spark, data_dir))
+
+
 def loan_loss_provisions(spark: SparkSession, data_dir: str, loss_given_default: float = 0.45) -> DataFrame:
     """Exposure and expected credit loss of the open loans, per product and impairment stage."""
     return exposure.loss_provisions(_open_loans(spark, data_dir), _statements(spark, data_dir), loss_given_default)
@@ -108,4 +114,7 @@ def debt_service_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients tied together by shared external credits, with the credit and defaults of their group."""
-    return exposure.connected_clients(inputs.clients(spark, data_dir), read_table(spark, data_dir, "bureau"))
+    signatures = [read_table(spark, data_dir, "bureau")]
+    if files.exists(spark, table_path(data_dir, "bureau_parties")):
+        signatures.append(read_table(spark, data_dir, "bureau_parties"))
+    return exposure.connected_clients(inputs.clients(spark, data_dir), *signatures)

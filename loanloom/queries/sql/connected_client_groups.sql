@@ -1,7 +1,9 @@
 -- uses: valid_applications
-WITH RECURSIVE partners AS (
+WITH RECURSIVE signatures AS (
+    SELECT sk_id_bureau, sk_id_curr FROM bureau UNION SELECT sk_id_bureau, sk_id_curr FROM bureau_parties
+), partners AS (
     SELECT DISTINCT one.sk_id_curr AS client, other.sk_id_curr AS partner
-    FROM bureau AS one JOIN bureau AS other USING (sk_id_bureau)
+    FROM signatures AS one JOIN signatures AS other USING (sk_id_bureau)
     WHERE one.sk_id_curr <> other.sk_id_curr
 ), reachable AS (
     FROM partners

@@ -1,17 +1,12 @@
--- uses: arrears_roll_rates
--- The chance of being in default after 1 to 60 months, from each bucket of each product.
-WITH RECURSIVE buckets AS (
-    SELECT DISTINCT product, unnest([0, 1, 2, 3, 4]) AS from_bucket FROM arrears_roll_rates
-), chain AS (
-    SELECT product, from_bucket, coalesce(to_bucket, from_bucket) AS to_bucket, coalesce(roll_rate, 1) AS rate
-    FROM buckets LEFT JOIN (FROM arrears_roll_rates WHERE from_bucket < 4) USING (product, from_bucket)
-), spread AS (
-    SELECT product, from_bucket AS start_bucket, 0 AS horizon, from_bucket, 1::DOUBLE AS chance
-    FROM buckets WHERE from_bucket < 4
+-- uses: monthly_chain
+-- The chance of being in default after 1 to 24 months, from each bucket of each product.
+WITH RECURSIVE spread AS (
+    SELECT DISTINCT product, from_bucket AS start_bucket, 0 AS horizon, from_bucket, 1::DOUBLE AS chance
+    FROM monthly_chain WHERE from_bucket < 4
     UNION ALL
     SELECT product, start_bucket, horizon + 1, to_bucket, sum(chance * rate)
-    FROM spread JOIN chain USING (product, from_bucket)
-    WHERE horizon < 60
+    FROM spread JOIN monthly_chain USING (product, from_bucket)
+    WHERE horizon < 24
     GROUP BY ALL
 )
 SELECT product, start_bucket, horizon, coalesce(sum(chance) FILTER (from_bucket = 4), 0) AS p_default

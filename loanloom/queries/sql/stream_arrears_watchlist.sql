@@ -1,5 +1,2 @@
--- uses: loan_months
-SELECT product, sk_id_prev, max(month)::INTEGER AS month, arg_max(dpd, month) AS dpd, max(dpd) AS worst_dpd
-FROM loan_months
-GROUP BY product, sk_id_prev
-HAVING arg_max(loan_months.dpd, loan_months.month) > 30
+-- uses: loan_standing
+SELECT product, sk_id_prev, month, dpd, worst_dpd FROM loan_standing WHERE is_open AND dpd > 30

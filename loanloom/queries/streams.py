@@ -62,7 +62,7 @@ def stream_bureau_history(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_arrears_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The loans whose latest statement is over 30 days behind."""
+    """The open loans whose latest statement is over 30 days behind."""
     folder = output_folder(spark, output_dir)
     statements = [_stream(spark, data_dir, name) for name in ("pos_cash_balance", "credit_card_balance")]
     arrears.follow_statements(*statements, folder).awaitTermination()

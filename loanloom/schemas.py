@@ -126,6 +126,9 @@ CHANGE_FEED = _table(
     **_MAIN_TYPES,
 )
 
+# Further clients who signed an external credit, beside its holder in the bureau's reports.
+BUREAU_PARTIES = _table(sk_id_bureau=_BIGINT, sk_id_curr=_BIGINT, party_role=_TEXT)
+
 CSV_LINES = _table(line_id=_BIGINT, source_name=_TEXT, file_name=_TEXT, line_no=_BIGINT, line_text=_TEXT)
 
 APPLICATION_SOURCE = "application_train"
@@ -147,5 +150,6 @@ TABLES = {
     **SOURCES,
     "application_snapshots": SNAPSHOTS,
     "application_feed": CHANGE_FEED,
+    "bureau_parties": BUREAU_PARTIES,
     "csv_lines": CSV_LINES,
 }

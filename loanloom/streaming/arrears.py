@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.plans.arrears import BAD_AFTER_DAYS, LOAN_KEY, latest_standing, loan_statements
+from loanloom.plans.arrears import BAD_AFTER_DAYS, LOAN_KEY, latest_standing
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.streaming import runner
 
+_FIGURES = ("month", "dpd", "worst_dpd")
+
 
 def watchlist(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``follow_statements`` keeps."""
@@ -17,17 +19,17 @@ def watchlist(spark: SparkSession, output_dir: str) -> KeyedTable:
 def follow_statements(
     pos_statements: DataFrame, card_statements: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``watchlist`` at the loans whose latest statement is over 30 days behind.
+    """Keep ``watchlist`` at the open loans whose latest statement is over 30 days behind.
 
-    A loan leaves the list when a newer statement shows that it caught up. An older statement that arrives
-    late can raise its ``worst_dpd``, but neither lists it nor clears it.
+    A loan leaves the list when a newer statement shows that it caught up or ended. An older statement that
+    arrives late can raise its ``worst_dpd``, but neither lists it nor clears it.
     """
     table = watchlist(pos_statements.sparkSession, output_dir)
-    standing = latest_standing(loan_statements(pos_statements, card_statements))
-    table.create_if_missing(runner.no_rows_like(standing))
+    standing = latest_standing(pos_statements, card_statements).select(*LOAN_KEY, *_FIGURES, "is_open")
+    table.create_if_missing(runner.no_rows_like(standing.drop("is_open")))
 
     def store(changed: DataFrame, version: int) -> None:
         ever_behind = changed.where(F.col("worst_dpd") > BAD_AFTER_DAYS)
-        table.upsert(ever_behind, version, removed=F.col("dpd") <= BAD_AFTER_DAYS)
+        table.upsert(ever_behind, version, removed=~F.col("is_open") | (F.col("dpd") <= BAD_AFTER_DAYS))
 
     return runner.start(standing, table.path, store, every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.numeric import REVERSIBLE_PARTS, reversible_parts, reversible_total
+from loanloom.functions import exact_sums
 from loanloom.operators.frames import union_all
 from loanloom.plans.changes import latest_changes, leaves_valid_client
 from loanloom.plans.marts import PORTFOLIO, portfolio_measures
@@ -19,22 +19,32 @@ from loanloom.sources.lake import replace_folder
 from loanloom.streaming import runner
 
 _GROUP = (REGION, CONTRACT_TYPE)
-_SUMS = ("nb_clients", "nb_defauts", *REVERSIBLE_PARTS)
+_COUNTS = ("nb_clients", "nb_defauts")
 
 
 def _contributions(clients: DataFrame, sign: int) -> DataFrame:
-    return clients.select(
+    credit = sign * F.col("amt_credit")
+    return clients.withColumn("band", exact_sums.band_of(credit)).select(
         *_GROUP,
+        "band",
+        exact_sums.units_of(credit, F.col("band")).alias("units"),
         F.lit(sign).alias("nb_clients"),
         (sign * F.col("target")).alias("nb_defauts"),
-        *reversible_parts(F.col("amt_credit"), F.lit(sign)),
     )
 
 
 def _mart_of(*contributions: DataFrame) -> DataFrame:
-    sums = union_all(contributions).groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
-    inhabited = sums.where(F.col("nb_clients") > 0).withColumn("total_credit", reversible_total())
-    return portfolio_measures(inhabited, [*_GROUP, *REVERSIBLE_PARTS])
+    """The mart, in which each row keeps the exact sums of its ``bands`` for the next micro-batch."""
+    counts = [F.sum(name).alias(name) for name in _COUNTS]
+    groups = (
+        union_all(contributions)
+        .groupBy(*_GROUP, "band")
+        .agg(F.sum("units").alias("units"), *counts)
+        .where(F.col("nb_clients") > 0)
+        .groupBy(*_GROUP)
+        .agg(F.collect_list(F.struct("band", "units", *_COUNTS)).alias("bands"), *counts)
+    )
+    return portfolio_measures(groups.withColumn("total_credit", exact_sums.total(F.col("bands"))), [*_GROUP, "bands"])
 
 
 def _versions_folder(output_dir: str) -> str:
@@ -45,7 +55,7 @@ def current_portfolio(spark: SparkSession, output_dir: str) -> DataFrame:
     """The mart as the last finished micro-batch left it."""
     folder = _versions_folder(output_dir)
     newest = complete_versions(spark, folder)[-1]
-    return spark.read.parquet(f"{folder}/version={newest}").drop(*REVERSIBLE_PARTS)
+    return spark.read.parquet(f"{folder}/version={newest}").drop("bands")
 
 
 def follow_portfolio(
@@ -63,7 +73,7 @@ def follow_portfolio(
         now = clients.changes(version)
         before = clients.read(version - 1, keys=now)
         mart = _mart_of(
-            spark.read.parquet(f"{folder}/version={version - 1}").select(*_GROUP, *_SUMS),
+            spark.read.parquet(f"{folder}/version={version - 1}").select(*_GROUP, F.inline("bands")),
             _contributions(before, -1),
             _contributions(now.where(~F.col(REMOVED)), 1),
         )

@@ -132,4 +132,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "application_snapshots": _snapshots(rng),
         "application_feed": _feed(rng),
         "csv_lines": _csv_lines(rng),
+        "bureau_parties": _with_copies(_rows("bureau_parties", 30, rng), "bureau_parties", rng),
     }

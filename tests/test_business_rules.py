@@ -82,6 +82,8 @@ def test_headline_means_are_cut_off(spark):
         pytest.param(1.01, [(-10, 1.005), (None, 5.0)], (1.01, -10, 0), id="half a cent goes up"),
         pytest.param(0.0, [(-10, None)], (0.0, None, None), id="nothing due and nothing paid"),
         pytest.param(1e20, [(-9, 1e20), (-9, -0.01), (-8, 0.01)], (1e20, -8, 2), id="a cent beside a huge sum"),
+        pytest.param(1e40, [(-9, 1e40), (-9, -0.01), (-8, 0.01)], (1e40, -8, 2), id="beyond any decimal"),
+        pytest.param(5.0, [(-9, 1e300), (-9, -1e300), (-9, 4.99)], (4.99, None, None), id="a huge sum reversed"),
     ],
 )
 def test_settlement_of_one_instalment(spark, due, payments, expected):
@@ -105,6 +107,14 @@ def test_credits_count_from_the_day_after_opening_until_the_day_before_their_end
     assert_same_rows(found.drop("sk_id_prev", "sk_id_curr"), expected)
 
 
+def test_an_ended_huge_credit_leaves_an_open_one_intact(spark):
+    opened = {"sk_id_curr": 1, "days_credit": -10}
+    bureau = [opened | {"amt_credit_sum": 1e300, "days_enddate_fact": -5}, opened | {"amt_credit_sum": 1e18}]
+    requests = table(spark, "previous_application", [{"sk_id_prev": 1, "sk_id_curr": 1, "days_decision": -1}])
+    found = origination.external_credits_at_decision(requests, table(spark, "bureau", bureau))
+    assert_same_rows(found.select("n_open", "open_credit"), [(1, 1e18)])
+
+
 def test_implied_rates_recover_the_rates_that_priced_the_loans(spark):
     priced = [(rate, months) for rate in (0.0001, 0.00011, 0.01, 0.3, 1.0) for months in (1, 2, 48, 100_000)]
     loan = {"name_contract_status": "Approved", "amt_credit": 5000.0}
