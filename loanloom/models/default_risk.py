@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import array_sum
 from loanloom.models import features
+from loanloom.models.features import Preparation
 from loanloom.models.logistic import fit_scorecard
 from loanloom.models.scorecard import Scorecard
 from loanloom.plans.history import WIDE_INDICATORS, with_all_indicators
@@ -31,10 +32,10 @@ def client_features(sources: Mapping[str, DataFrame]) -> DataFrame:
     return materialize(wide.select(*clients.columns, *HISTORY_MEASURES, *WIDE_INDICATORS, is_holdout), "features")
 
 
-def train(clients: DataFrame, model_dir: str, penalty: float = 0.005) -> None:
+def train(clients: DataFrame, model_dir: str, penalty: float = 0.005, preparation: Preparation = Preparation()) -> None:
     """Fit and save the model. Held-out clients bear neither on its weights nor on its preparation."""
     training = clients.where(~F.col("is_holdout"))
-    terms = features.application_terms(training) + features.history_terms()
+    terms = features.application_terms(training, preparation) + features.history_terms(preparation)
     fit_scorecard(training, terms, F.col("target"), penalty).save(clients.sparkSession, model_dir)
 
 

@@ -1,16 +1,13 @@
 """Model inputs, prepared so that heavy tails, missing values and unseen text do no harm."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.models.scorecard import Term
 
-_CLIP = 4.0
-# A text value gets a term of its own from this share of the rows, so a column yields at most 50 terms.
-_LEAST_LEVEL_SHARE = 0.02
-
 # Gender is left out on purpose: it must not bear on who is offered or granted credit.
 _TEXT_COLUMNS = ("name_contract_type", "flag_own_realty", "name_income_type", "name_education_type")
 
@@ -59,23 +56,36 @@ _PRESENCE_INDICATORS = (
 )
 
 
-def _numeric_terms(inputs: dict[str, str]) -> list[Term]:
-    return [Term(name, name, expression, clip=_CLIP) for name, expression in inputs.items()]
+@dataclass(frozen=True)
+class Preparation:
+    """How inputs are tamed. No row is dropped by either setting.
+
+    Numbers are held within ``clip`` standard deviations of their mean; ``math.inf`` turns that off. A text value
+    gets a term of its own from ``least_level_share`` of the training rows, which bounds the size of the model.
+    """
+
+    clip: float = 4.0
+    least_level_share: float = 0.02
+
+
+def _numeric_terms(inputs: dict[str, str], clip: float) -> list[Term]:
+    return [Term(name, name, expression, clip=clip) for name, expression in inputs.items()]
 
 
-def _level_terms(training: DataFrame, columns: Sequence[str]) -> list[Term]:
-    least_rows = training.select(F.count("*") * _LEAST_LEVEL_SHARE).scalar()
+def _level_terms(training: DataFrame, columns: Sequence[str], least_share: float) -> list[Term]:
+    least_rows = training.select(F.count("*") * least_share).scalar()
     counts = training.unpivot([], list(columns), "column", "level").groupBy("column", "level").count()
     common = counts.where(F.col("level").isNotNull() & (F.col("count") >= least_rows))
     return [Term(f"{column}={level}", column, column, level) for column, level, _ in sorted(common.collect())]
 
 
-def application_terms(training: DataFrame) -> list[Term]:
+def application_terms(training: DataFrame, preparation: Preparation = Preparation()) -> list[Term]:
     """Inputs from the application alone. Text values that are rare in ``training`` share the baseline."""
-    return _numeric_terms(_APPLICATION_INPUTS) + _level_terms(training, _TEXT_COLUMNS)
+    levels = _level_terms(training, _TEXT_COLUMNS, preparation.least_level_share)
+    return _numeric_terms(_APPLICATION_INPUTS, preparation.clip) + levels
 
 
-def history_terms() -> list[Term]:
+def history_terms(preparation: Preparation = Preparation()) -> list[Term]:
     """Inputs from the indicators of the wide risk mart."""
     absent = [Term(f"{name} missing", name, f"{name} IS NULL") for name in _PRESENCE_INDICATORS]
-    return _numeric_terms(_HISTORY_INPUTS) + absent
+    return _numeric_terms(_HISTORY_INPUTS, preparation.clip) + absent

@@ -54,12 +54,19 @@ class _Search:
 
 
 def _moments(examples: DataFrame, held_out: Sequence[int]) -> dict[int, list[tuple[float, float]]]:
-    """Per held-out fold, mean and sample deviation of the label and of each input over the other rows."""
+    """Per held-out fold, mean and sample deviation of the label and of each input over the other rows.
+
+    Each is measured in units of its greatest value there, so that no sum or square overflows.
+    """
+    training = examples.withColumn("held_out", F.explode(F.array_remove(F.lit(list(held_out)), F.col("fold"))))
+    values = training.select("held_out", F.posexplode(F.array_prepend("inputs", F.col("label"))))
+    one_row_per_input = values.groupBy("held_out", "pos").agg(F.max(F.abs("col")).alias("unit"))
+    scaled, unit = F.try_divide("col", "unit"), F.col("unit")
+    deviation = F.when(F.min("col") < F.max("col"), F.stddev(scaled) * unit)
     rows = (
-        examples.withColumn("held_out", F.explode(F.array_remove(F.lit(list(held_out)), F.col("fold"))))
-        .select("held_out", F.posexplode(F.array_prepend("inputs", F.col("label"))))
-        .groupBy("held_out", "pos")
-        .agg(F.avg("col").alias("mean"), F.when(F.min("col") < F.max("col"), F.stddev("col")).alias("deviation"))
+        values.join(F.broadcast(one_row_per_input), ["held_out", "pos"])
+        .groupBy("held_out", "pos", "unit")
+        .agg((F.avg(scaled) * unit).alias("mean"), deviation.alias("deviation"))
         .collect()
     )
     moments = {}
@@ -84,6 +91,7 @@ def _derivative_sums(examples: DataFrame, searches: Sequence[_Search]) -> np.nda
             label, importance, fold = (batch[name].to_numpy() for name in ("label", "importance", "fold"))
             for total, (held_out, weights, mean, deviation, clip) in zip(sums, models):
                 standardised = np.nan_to_num((inputs - mean) / deviation).clip(-clip, clip)
+                standardised[fold == held_out] = 0
                 x = np.column_stack([np.ones(len(batch)), standardised])
                 counts = importance * (fold != held_out)
                 log_odds = x @ weights

@@ -26,7 +26,12 @@ def _with_offers(clients: DataFrame, bureau: DataFrame, previous: DataFrame) ->
 
 
 def score_prospects(
-    clients: DataFrame, bureau: DataFrame, previous: DataFrame, model_dir: str, penalty: float = 0.005
+    clients: DataFrame,
+    bureau: DataFrame,
+    previous: DataFrame,
+    model_dir: str,
+    penalty: float = 0.005,
+    preparation: features.Preparation = features.Preparation(),
 ) -> DataFrame:
     """Learn take-up from the offers made to clients with history, then score and store those without.
 
@@ -37,7 +42,7 @@ def score_prospects(
     n_offers = F.col("n_offers")
     training = population.where(F.col("has_history") & (n_offers > 0))
     effective_offers = n_offers / (1 + (n_offers - 1) * _SAME_CLIENT_CORRELATION)
-    terms = features.application_terms(training)
+    terms = features.application_terms(training, preparation)
     model = fit_scorecard(training, terms, F.col("n_taken") / n_offers, penalty, effective_offers)
     model.save(clients.sparkSession, model_dir)
 

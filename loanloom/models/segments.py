@@ -1,9 +1,12 @@
 """Segments of the marketing mart: k-means on the logarithms of credit and income.
 
-A single k-means run can end far from the best division, and restarts over the full data are dear. So the
-restarts run on a grid summary of fixed size, and only their winner is refined over all clients.
+A single k-means run can end far from the best division, and restarts over the full data are dear. So candidates
+are oversampled from all points, as in Bahmani et al., "Scalable K-Means++". The restarts run on these, their
+outcomes compete on all points, and only the winner is refined.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,26 +14,47 @@ from pyspark.sql import functions as F
 from loanloom.schemas import CLIENT
 from loanloom.sources.workspace import materialize
 
-_GRID_SIDE = 128
+_CANDIDATES_PER_PASS = 40
 _RESTARTS = 20
 _MAX_PASSES = 300
 # Once no centre moves further, a client's own centre is at most twice this farther off than the nearest.
 _SETTLED = 0.005
 
 
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """Mean position and number of the points in each occupied cell of a grid over their bounding box."""
-    x_low, x_high, y_low, y_high = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    side = max(x_high - x_low, y_high - y_low) / _GRID_SIDE or 1.0
-    cells = points.groupBy(F.floor((F.col("x") - x_low) / side), F.floor((F.col("y") - y_low) / side))
-    return np.array([row[2:] for row in sorted(cells.agg(F.avg("x"), F.avg("y"), F.count("*")).collect())])
+def _literal(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+def _squared_distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: (F.col("x") - centre[0]) ** 2 + (F.col("y") - centre[1]) ** 2)
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    ranked = F.transform(_squared_distances(_literal(centres)), lambda gap, index: F.struct(gap, index.alias("centre")))
+    return F.array_min(ranked)["centre"]
 
 
-def _best_centres(summary: np.ndarray, count: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the grid summary."""
+def _summary(points: DataFrame, count: int) -> np.ndarray:
+    """Mean position and number of the points nearest to each candidate.
+
+    Each pass draws candidates in proportion to their squared distance from the earlier ones. An outlier
+    can thus claim one pass, but not the next.
+    """
+    candidates, gap = np.empty((0, 2)), F.lit(1.0)
+    for draw in range(count + 1):
+        luck = -F.log(F.abs(F.xxhash64(CLIENT, F.lit(draw)) / 2.0**63))
+        drawn = points.where(gap > 0).orderBy(luck / gap).select("x", "y").take(_CANDIDATES_PER_PASS)
+        candidates = np.unique(np.vstack([candidates, *drawn]), axis=0)
+        gap = F.array_min(_squared_distances(_literal(candidates)))
+    cells = points.groupBy(_nearest(candidates)).agg(F.avg("x"), F.avg("y"), F.count("*"))
+    return np.array([row[1:] for row in sorted(cells.collect())])
+
+
+def _best_centres(points: DataFrame, count: int) -> np.ndarray:
+    """Of several weighted k-means++ runs on the summary, the one that costs least over all points."""
+    summary = _summary(points, count)
     cells, weights = summary[:, :2], summary[:, 2]
-    if len(cells) <= count:
-        return cells
+    count = min(count, len(np.unique(cells, axis=0)))
     random = np.random.default_rng(0)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
@@ -49,16 +73,10 @@ def _best_centres(summary: np.ndarray, count: int) -> np.ndarray:
                 break
         return centres
 
-    runs = (one_run() for _ in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    candidates = [
-        F.struct(F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"), F.lit(index).alias("centre"))
-        for index, (x, y) in enumerate(centres.tolist())
-    ]
-    return F.array_min(F.array(*candidates))["centre"]
+    runs = np.array([one_run() for _ in range(_RESTARTS)])
+    gaps = F.transform(_literal(runs), lambda centres: F.array_min(_squared_distances(centres)))
+    costs = points.select(F.posexplode(gaps)).groupBy("pos").agg(F.sum("col").alias("cost"))
+    return runs[costs.orderBy("cost", "pos").first().pos]
 
 
 def _clusters(points: DataFrame, centres: np.ndarray) -> list[Row]:
@@ -110,7 +128,7 @@ def segment_prospects(prospects: DataFrame, count: int = 5) -> DataFrame:
     if points.isEmpty():
         return points.select(CLIENT, F.lit(1), "x", "y").toDF(*names)
 
-    centres, clusters = _settle(points, _best_centres(_grid_summary(points), count), count)
+    centres, clusters = _settle(points, _best_centres(points, count), count)
     clusters.sort(key=lambda cluster: cluster.mean)
     segment_of = F.map_from_arrays(
         F.lit([cluster.centre for cluster in clusters]),

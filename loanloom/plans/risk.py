@@ -15,6 +15,7 @@ from loanloom.operators.frames import constant_rows, expand, where_present, with
 from loanloom.operators.ordering import with_row_number, with_running_totals
 from loanloom.plans.marts import RISK_COLUMNS
 from loanloom.schemas import CLIENT, CONTRACT_TYPE
+from loanloom.sources.workspace import materialize
 
 RISK_INDICATORS = tuple(name for name in RISK_COLUMNS if name not in (CLIENT, "target"))
 EXTERNAL_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
@@ -121,17 +122,22 @@ def information_value(risk: DataFrame, features: Sequence[str] = RISK_INDICATORS
 
 
 def correlations(risk: DataFrame, features: Sequence[str] = ("target", *RISK_INDICATORS)) -> DataFrame:
-    """Pearson correlation of every two columns, each over the clients who have both values."""
+    """Pearson correlation of every two columns, each over the clients who have both values.
+
+    Values are first divided by the greatest of their side, so that no square overflows.
+    """
     pairs = list(combinations(sorted(features), 2))
     values = {name: F.col(name).cast("double") for name in features}
-    paired = risk.select(
+    expanded = materialize(risk.select(*features), "indicators").select(
         expand({"position": index, "x": values[a], "y": values[b]} for index, (a, b) in enumerate(pairs))
     )
-    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    paired = where_present(expanded, "x", "y")
+    one_row_per_pair = paired.groupBy("position").agg(*[F.max(F.abs(side)).alias(f"{side}_unit") for side in "xy"])
+    x, y = F.try_divide("x", "x_unit"), F.try_divide("y", "y_unit")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    measured = paired.groupBy("position").agg(
-        F.count(x).alias("n_clients"), F.when(both_vary, correlation).alias("correlation")
+    measured = paired.join(F.broadcast(one_row_per_pair), "position").groupBy("position").agg(
+        F.count("*").alias("n_clients"), F.when(both_vary, correlation).alias("correlation")
     )
     return with_labels(measured, pairs, "feature_a string, feature_b string").fillna(0, ["n_clients"])
 

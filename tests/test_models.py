@@ -235,6 +235,12 @@ class TestSegments:
         least = (points**2).sum() - ((sums**2).sum(axis=2) / sizes).sum(axis=1).max()
         assert self._spread_of(spark, np.exp(points).tolist()) <= 1.1 * least
 
+    def test_one_absurd_credit_does_not_merge_real_segments(self, spark):
+        noise = np.random.default_rng(0).normal(0, 0.05, (4, 50, 2))
+        points = np.array([(8, 8), (8, 10), (10, 8), (13.33, 13.33)])[:, None] + noise
+        least = 50 * noise.var(axis=1).sum()
+        assert self._spread_of(spark, [*np.exp(points).reshape(-1, 2).tolist(), (1e300, 1e4)]) <= 1.001 * least
+
     @pytest.mark.parametrize(
         "amounts",
         [
