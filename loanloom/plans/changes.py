@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loanloom.functions.rules import has_valid_values
 from loanloom.operators.dedup import last_per_key
 from loanloom.operators.frames import where_present
-from loanloom.plans.silver import HISTORY_MEASURES, RANK, with_credit_rank, with_history_measures
-from loanloom.schemas import CLIENT, MAIN_VALUES
+from loanloom.plans.silver import HISTORY_MEASURES, RANK, credit_ranks, with_history_measures
+from loanloom.schemas import CLIENT, MAIN_VALUES, REGION
 
 INTAKE_MEASURES = ("n_accepted", "n_rejected", "n_deleted", "n_late", "accepted_credit")
 
@@ -45,14 +45,16 @@ def merge_changes(silver: DataFrame, feed: DataFrame, bureau: DataFrame, payment
     measured_changes = with_history_measures(changes, bureau, payments, may_be_few=True).select(
         *changes.columns, F.struct(*HISTORY_MEASURES).alias("_history")
     )
-    clients = (
-        silver.drop(RANK)
-        .withColumn("_known", F.lit(True))
-        .join(measured_changes, CLIENT, "full")
-        .where(~has_change | F.col("_stays"))
+    ranked_by = [CLIENT, REGION, "amt_credit"]
+    unchanged = silver.join(changes, CLIENT, "left_anti").select(*ranked_by)
+    restated = changes.where("_stays").select(CLIENT, "_new.*").select(*ranked_by)
+    return (
+        credit_ranks(unchanged.union(restated))
+        .join(silver.drop(RANK).withColumn("_known", F.lit(True)), CLIENT, "left")
+        .join(measured_changes, CLIENT, "left")
         .withColumns({**values, **measures, "origin": origin})
+        .select(*columns, "origin")
     )
-    return with_credit_rank(clients).select(*columns, "origin")
 
 
 def intake_outcomes(feed: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def page_marketing(spark: SparkSession, data_dir: str, page: int = 1, size: int
 
 def page_risque(spark: SparkSession, data_dir: str, page: int = 2, size: int = DEFAULT_SIZE) -> DataFrame:
     """One page of the risk mart, in client order."""
-    return paging.one_page(inputs.risk_mart(spark, data_dir), MART_KEYS[RISK], page, size)
+    return inputs.risk_mart_page(spark, data_dir, lambda rows: paging.one_page(rows, MART_KEYS[RISK], page, size), size)
 
 
 def page_bi(spark: SparkSession, data_dir: str, page: int = 1, size: int = DEFAULT_SIZE) -> DataFrame:
@@ -60,7 +60,7 @@ def page_risque_after_key(
     spark: SparkSession, data_dir: str, last_key: int = 100100, size: int = DEFAULT_SIZE
 ) -> DataFrame:
     """The rows of the risk mart that follow the last client seen."""
-    return paging.page_after(inputs.risk_mart(spark, data_dir), CLIENT, last_key, size)
+    return inputs.risk_mart_page(spark, data_dir, lambda rows: paging.page_after(rows, CLIENT, last_key, size), size)
 
 
 def risk_mart_all_pages(spark: SparkSession, data_dir: str, size: int = DEFAULT_SIZE) -> DataFrame:

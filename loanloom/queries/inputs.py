@@ -1,16 +1,19 @@
 """Inputs that several queries share, each built from only the columns it needs."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans import marts, silver, validation
-from loanloom.schemas import APPLICATION_SOURCE, CONTRACT_TYPE, MAIN_VALUES, REGION
+from loanloom.schemas import APPLICATION_SOURCE, CLIENT, CONTRACT_TYPE, MAIN_VALUES, REGION
 from loanloom.sources import workspace
 from loanloom.sources.tables import read_table
 
 # The ingest date of the ready-made queries unless the caller names another.
 INGEST_DATE = date(2026, 1, 5)
+# Up to this many clients, comparing each with their whole region is cheaper than ranking everybody.
+_FEW_CLIENTS = 1000
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -46,6 +49,19 @@ def risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.risk_mart(silver.silver_credits(clients(spark, data_dir, REGION), *history))
 
 
+def risk_mart_page(spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame], size: int) -> DataFrame:
+    """The risk mart's rows for the ``size`` clients that ``pick`` chooses, led by any columns that it adds.
+
+    The page is chosen from the valid clients first, so only its history is totalled and only its rows are ranked.
+    """
+    everyone = clients(spark, data_dir, REGION)
+    page = workspace.materialize(pick(everyone), "page")
+    ranks = silver.credit_ranks_of_few(page, everyone) if size <= _FEW_CLIENTS else silver.credit_ranks(everyone)
+    history = [read_table(spark, data_dir, name) for name in ("bureau", "installments_payments")]
+    rows = silver.with_history_measures(page, *history, may_be_few=True).join(ranks, CLIENT, "left")
+    return rows.select(*page.drop(*everyone.columns).columns, *marts.RISK_COLUMNS).orderBy(CLIENT)
+
+
 def unranked_risk_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk mart without its rank, which is the costliest of its columns."""
     history = [read_table(spark, data_dir, name) for name in ("bureau", "installments_payments")]

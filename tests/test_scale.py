@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from loanloom.jobs.silver import SILVER_SOURCES
 from loanloom.operators import skew
 from loanloom.plans import arrears, details, history, origination, repayment, risk, silver, validation
-from loanloom.plans.changes import latest_changes
+from loanloom.plans.changes import latest_changes, merge_changes
 from loanloom.queries import inputs
 from loanloom.queries.index import all_queries
 from loanloom.schemas import CLIENT, EXTERNAL_CREDIT, LOAN, REGION, TABLES
 from loanloom.sources.tables import read_sources
+from loanloom.sources.workspace import materialize
 from tests.helpers import assert_is_result_of, physical_plan, settings, shuffle_sizes
 
 ROWS = 45_000
@@ -130,6 +131,22 @@ class TestPlans:
         plan = physical_plan(silver.with_history_measures(latest_changes(feed), bureau, payments, may_be_few=True))
         assert re.search(r"partial_avg.*\n.*BroadcastHashJoin.*LeftSemi", plan)
 
+    @pytest.mark.parametrize("name", ["page_risque", "page_risque_after_key"])
+    def test_a_page_totals_and_ranks_only_its_own_clients(self, spark, sample_dir, name):
+        plan = physical_plan(all_queries()[name](spark, sample_dir))
+        assert len(re.findall(r"partial_count\(sk_id.*\n.*BroadcastHashJoin.*LeftSemi", plan)) == 2
+        assert "Window" not in plan
+
+    def test_wide_rows_are_shuffled_once(self, spark, sample_dir):
+        applications, *histories = read_sources(spark, sample_dir, SILVER_SOURCES).values()
+        feed = read_sources(spark, sample_dir, ["application_feed"])["application_feed"]
+        with settings(spark, AS_ON_LARGE_DATA | {"spark.sql.debug.maxToStringFields": "99"}):
+            built = silver.silver_credits(validation.valid_applications(applications), *histories)
+            for rows, shuffles in [(built, 0), (merge_changes(materialize(built, "silver"), feed, *histories), 1)]:
+                plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+                # Validation shuffles a row as one struct, so only later shuffles name its columns.
+                assert len(re.findall(r"\) Exchange\nInput.*organization_type", plan)) == shuffles
+
     def test_the_marketing_mart_is_an_anti_join_on_keys(self, spark, sample_dir):
         plan = physical_plan(inputs.marketing_mart(spark, sample_dir))
         assert "LeftAnti" in plan and "ReadSchema: struct<sk_id_curr:bigint>" in plan
