@@ -9,16 +9,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Applied unless the cluster or the caller has set them.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, such as the score of a model with dozens of terms would become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MAX_CONCURRENT_JOBS = 8
 
@@ -32,10 +27,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None, hive: bo
         .config(map=dict(settings or {}))
     )
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    for key, value in _DEFAULTS.items():
+    apply_defaults(spark, _DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings that neither the cluster nor the caller has set."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

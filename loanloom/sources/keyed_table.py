@@ -1,23 +1,37 @@
 """A Parquet table that takes upserts and removals at the cost of the changed rows alone."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import constant_rows
 from loanloom.sources import files
 from loanloom.sources.lake import replace_folder
 
 REMOVED = "is_removed"
 
 
+@dataclass(frozen=True)
+class _Snapshot:
+    """The table's columns, and per bucket of keys the version that last wrote it, or None if it has no rows."""
+
+    version: int
+    schema: str
+    written_in: list[int | None]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, stored as full snapshots and the numbered sets of changes between them.
+    """One row per ``key``, stored as snapshots and the numbered sets of changes between them.
 
     Writing a version again replaces it, so a replayed micro-batch is harmless, and readers see only
-    versions that were written to the end. Every ``snapshot_every`` versions, a new snapshot folds the
-    changes in. Nothing is ever deleted; ``superseded_folders`` tells a retention job what may go.
+    versions that were written to the end. Snapshots are divided into buckets by a hash of the key, as many as
+    there were shuffle partitions when the table was made. Every ``snapshot_every`` versions, the changes are
+    folded into the buckets that they touch. Nothing is ever deleted; ``superseded_folders`` tells a retention
+    job what may go.
     """
 
     spark: SparkSession
@@ -28,58 +42,94 @@ class KeyedTable:
     def create_if_missing(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
         if not self._versions("snapshots"):
-            replace_folder(rows, self._folder("snapshots", 0))
+            self._store_snapshot(rows, 0, [None] * int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def upsert(self, rows: DataFrame, version: int, removed: Column | bool = False) -> None:
         """Store one row per changed key as ``version``. Keys for which ``removed`` holds leave the table."""
         replace_folder(rows.withColumn(REMOVED, F.lit(removed)), self._folder("changes", version))
-        if version - self._versions("snapshots")[-1] >= self.snapshot_every:
-            replace_folder(self.read().hint("rebalance"), self._folder("snapshots", version))
+        base = self._snapshot()
+        if version - base.version >= self.snapshot_every:
+            touched = self._buckets_of(self._changes_since(base, version), base)
+            untouched = [None if bucket in touched else written for bucket, written in enumerate(base.written_in)]
+            self._store_snapshot(self._merged(base, version, touched), version, untouched)
 
     def changes(self, version: int) -> DataFrame:
         """The rows stored by ``upsert``, with their ``REMOVED`` flag."""
         return self.spark.read.parquet(self._folder("changes", version))
 
-    def last_snapshot(self) -> DataFrame:
-        """The table as of its newest snapshot, which is cheaper to read than the latest version."""
-        return self.read(self._versions("snapshots")[-1])
-
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest; with ``keys``, only their rows.
 
-        The keys are picked out before snapshot and changes are merged. If they are a small stored table,
-        Spark broadcasts them, and the snapshot is scanned but never shuffled.
+        ``keys`` should be a stored table. Only the buckets that it falls in are opened, and the keys are picked
+        out before snapshot and changes are merged.
         """
+        base = self._snapshot(version)
+        buckets = range(len(base.written_in)) if keys is None else self._buckets_of(keys, base)
+        return self._merged(base, version, buckets, keys)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that the second-newest snapshot has left behind, which neither a reader nor a replay needs."""
+        kept, folders = self._snapshot(self._versions("snapshots")[-2:][0]), []
+        for each in self._versions("snapshots", kept.version - 1):
+            pairs = enumerate(zip(self._snapshot(each).written_in, kept.written_in))
+            replaced = [self._bucket_folder(each, bucket) for bucket, (then, now) in pairs if then == each != now]
+            folders += replaced if each in kept.written_in else [self._folder("snapshots", each)]
+        return folders + [self._folder("changes", each) for each in self._versions("changes", kept.version)]
+
+    def _merged(
+        self, base: _Snapshot, version: int | None, buckets: Collection[int], keys: DataFrame | None = None
+    ) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, self.key, "left_semi").select(*rows.columns)
 
-        base = self._versions("snapshots", version)[-1]
-        snapshot = wanted(self.spark.read.parquet(self._folder("snapshots", base)))
-        later = [self._folder("changes", each) for each in self._versions("changes", version) if each > base]
-        if not later:
+        filled = [bucket for bucket in buckets if base.written_in[bucket] is not None]
+        folders = [self._bucket_folder(base.written_in[bucket], bucket) for bucket in filled]
+        snapshot = wanted(self.spark.read.schema(base.schema).parquet(*folders))
+        if (changes := self._changes_since(base, version)) is None:
             return snapshot
-        changes = wanted(self.spark.read.option("basePath", f"{self.path}/changes").parquet(*later))
+        changes = wanted(changes)
         untouched = snapshot.join(changes, self.key, "left_anti").select(*snapshot.columns)
-        if len(later) > 1:
-            newest = F.max_by(F.struct(*snapshot.columns, REMOVED), "version")
-            changes = changes.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-        return untouched.union(changes.where(~F.col(REMOVED)).select(*snapshot.columns))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders from before the second-newest snapshot, which neither a reader nor a replay needs."""
-        kept = self._versions("snapshots")[-2:][0]
-        snapshots = [self._folder("snapshots", each) for each in self._versions("snapshots", kept - 1)]
-        return snapshots + [self._folder("changes", each) for each in self._versions("changes", kept)]
+        newest = changes.groupBy(self.key).agg(F.max_by(F.struct(*snapshot.columns, REMOVED), "version").alias("row"))
+        return untouched.union(newest.select("row.*").where(~F.col(REMOVED)).drop(REMOVED))
+
+    def _changes_since(self, base: _Snapshot, version: int | None) -> DataFrame | None:
+        later = [self._folder("changes", each) for each in self._versions("changes", version) if each > base.version]
+        return self.spark.read.option("basePath", f"{self.path}/changes").parquet(*later) if later else None
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.hash(*([self.key] if isinstance(self.key, str) else self.key)), F.lit(count))
+
+    def _buckets_of(self, keys: DataFrame, base: _Snapshot) -> set[int]:
+        typed = keys.to(constant_rows(self.spark, [], base.schema).select(self.key).schema)
+        return {bucket for (bucket,) in typed.select(self._bucket(len(base.written_in))).distinct().collect()}
+
+    def _store_snapshot(self, rows: DataFrame, version: int, written_in: list[int | None]) -> None:
+        folder, count = self._folder("snapshots", version), len(written_in)
+        bucketed = rows.withColumn("bucket", self._bucket(count)).repartition("bucket")
+        bucketed.write.partitionBy("bucket").parquet(folder, mode="overwrite")
+        for path in files.glob(self.spark, folder, "bucket=*"):
+            written_in[int(path.rpartition("=")[2])] = version
+        contents = {"schema": rows.schema.toNullable().toDDL(), "written_in": written_in}
+        files.write_text(self.spark, f"{folder}/index/buckets.json", json.dumps(contents))
+        files.mark_complete(self.spark, f"{folder}/index")
+
+    def _snapshot(self, up_to: int | None = None) -> _Snapshot:
+        version = self._versions("snapshots", up_to)[-1]
+        contents = files.read_text(self.spark, f"{self._folder('snapshots', version)}/index/buckets.json", "")
+        return _Snapshot(version, **json.loads(contents))
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
 
+    def _bucket_folder(self, version: int, bucket: int) -> str:
+        return f"{self._folder('snapshots', version)}/bucket={bucket}"
+
     def _versions(self, kind: str, up_to: int | None = None) -> list[int]:
-        versions = complete_versions(self.spark, f"{self.path}/{kind}")
+        versions = complete_versions(self.spark, f"{self.path}/{kind}", "/index" if kind == "snapshots" else "")
         return [version for version in versions if up_to is None or version <= up_to]
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the fully written ``version=<number>`` folders in ``folder``, ascending."""
-    return sorted(int(path.rpartition("=")[2]) for path in files.complete_folders(spark, folder, "version=*"))
+def complete_versions(spark: SparkSession, folder: str, last_part: str = "") -> list[int]:
+    """Numbers of the ``version=<number>`` folders in ``folder`` whose ``last_part`` is fully written, ascending."""
+    complete = files.complete_folders(spark, folder, f"version=*{last_part}")
+    return sorted(int(path.removesuffix(last_part).rpartition("=")[2]) for path in complete)

@@ -52,4 +52,4 @@ def monitor_intake(feed: DataFrame, output_dir: str, every: str | None = None) -
         )
         table.upsert(hours.where(F.col("n_new") > 0).drop("n_new"), version)
 
-    return runner.start(runner.first_sightings(outcomes), table.path, store, every)
+    return runner.start(runner.first_sightings(outcomes, "change_id"), table.path, store, every)

@@ -27,8 +27,17 @@ def _received_files(spark: SparkSession, bronze_dir: str) -> DatedDataset:
     return DatedDataset(spark, f"{bronze_dir}/received_files")
 
 
-def _append(lines: DataFrame, version: int, bronze_dir: str, quarantine_dir: str, day: date) -> None:
+def _day_of_batch(spark: SparkSession, bronze_dir: str, version: int) -> date:
+    """The day on which the micro-batch first ran, so that a replay after midnight does not split it."""
+    note = f"{bronze_dir}/_batch_days/{version}"
+    if not files.read_text(spark, note, default=""):
+        files.write_text(spark, note, date.today().isoformat())
+    return date.fromisoformat(files.read_text(spark, note, default=""))
+
+
+def _append(lines: DataFrame, version: int, bronze_dir: str, quarantine_dir: str, day: date | None) -> None:
     spark = lines.sparkSession
+    day = day or _day_of_batch(spark, bronze_dir, version)
     with temporary_folder(spark, "batch") as work_dir:
         delivery = delivery_of_lines(lines, work_dir=work_dir)
         outputs = {_received_files(spark, bronze_dir): lines.select(*_FILE).distinct()}
@@ -40,11 +49,12 @@ def _append(lines: DataFrame, version: int, bronze_dir: str, quarantine_dir: str
 
 
 def ingest_lines(
-    lines: DataFrame, bronze_dir: str, quarantine_dir: str, day: date, every: str | None = None
+    lines: DataFrame, bronze_dir: str, quarantine_dir: str, day: date | None, every: str | None = None
 ) -> StreamingQuery:
     """Append good lines to their source's Bronze dataset under ``day``, and bad ones to the quarantine.
 
-    Bronze rows keep their ``file_name``. A register of received files also covers those without data.
+    Without a ``day``, each micro-batch goes under the date on which it runs. Bronze rows keep their
+    ``file_name``. A register of received files also covers those without data.
     """
     append = partial(_append, bronze_dir=bronze_dir, quarantine_dir=quarantine_dir, day=day)
     return runner.start(lines.where(F.col("source_name").isin(*SOURCES)), bronze_dir, append, every)
@@ -63,7 +73,7 @@ def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def ingest_files(
-    arrivals: DataFrame, bronze_dir: str, quarantine_dir: str, day: date, every: str | None = None
+    arrivals: DataFrame, bronze_dir: str, quarantine_dir: str, day: date | None, every: str | None = None
 ) -> StreamingQuery:
     """Like ``ingest_lines``, for ``arriving_files``.
 

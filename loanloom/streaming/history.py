@@ -59,7 +59,7 @@ def follow_bureau(
         with temporary_folder(spark, "batch") as work_dir:
             # Once stored, the batch has a known size, so a small one is broadcast and the clients stay in place.
             reported = store_table(changed, work_dir, "reported")
-            measures.upsert(reported.join(measures.last_snapshot().select(CLIENT), CLIENT), version)
+            measures.upsert(reported.join(measures.read(version - 1, keys=reported), CLIENT, "left_semi"), version)
         prospects.upsert(prospects.read(version - 1, keys=measures.changes(version)), version, removed=True)
 
     return runner.start(totals, measures.path, store, every)

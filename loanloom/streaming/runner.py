@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom import schemas
+from loanloom.session import apply_defaults
 from loanloom.sources import files
 
+# State per client or change outgrows the heap, and RocksDB keeps it on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows that arrive in ``path``, under the declared schema of ``table``."""
@@ -28,19 +37,13 @@ def no_rows_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).selectExpr(*nulls)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the micro-batch that first brings it.
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the micro-batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task, while this aggregate combines them first.
-    Every micro-batch has its own ``current_timestamp``, and keeps it when it is replayed.
+    Copies are first thinned to one per input partition, so a much-repeated row never floods the task of its key.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    thinned = stream.withColumn("_partition", F.spark_partition_id()).dropDuplicates([key, "_partition"])
+    return thinned.drop("_partition").dropDuplicates([key])
 
 
 def start(
@@ -52,6 +55,7 @@ def start(
     idempotent. Progress is saved inside ``output_dir``, to stay with the tables that it describes. The
     query runs at the interval ``every``, such as ``"1 minute"``, or else stops once it has caught up.
     """
+    apply_defaults(stream.sparkSession, _STATE_ON_DISK)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

@@ -3,11 +3,13 @@
 import random
 import shutil
 from datetime import date, datetime
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from loanloom.jobs.bronze import read_bronze
+from loanloom.queries.streams import stream_dm_bi
 from loanloom.schemas import SOURCES
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.lake import DatedDataset
@@ -23,6 +25,7 @@ from tests.helpers import (
     stopping,
     table,
     tables_of_delivery,
+    write_tables,
 )
 
 DAY = date(2026, 1, 5)
@@ -146,3 +149,28 @@ def test_a_withdrawn_huge_credit_leaves_no_trace_and_an_emptied_group_vanishes(s
         pq.write_table(arrow_table("application_feed", [change | stamp]), inbox / f"{number}.parquet")
         portfolio.follow_portfolio(read_stream(spark, str(inbox), "application_feed"), base, out).awaitTermination()
         assert [row.total_credit for row in portfolio.current_portfolio(spark, out).collect()] == [total]
+
+
+def test_huge_and_tiny_credits_survive_the_withdrawal_of_a_larger_one(spark, tmp_path, out):
+    credits = [(1, "A", 1e300), (2, "A", 1e18), (3, "A", 256.0), (4, "B", 1e-11)]
+    clients = [application(key, name_contract_type=kind, amt_credit=credit) for key, kind, credit in credits]
+    deletion = {"sk_id_curr": 1, "change_id": 1, "changed_at": datetime(2026, 1, 5), "is_deleted": True}
+    mart = stream_dm_bi(spark, write_tables(tmp_path, application_train=clients, application_feed=[deletion]), out)
+    assert dict(mart.select("name_contract_type", "total_credit").collect()) == {"A": 1e18 + 256, "B": 1e-11}
+    assert "RocksDB" in (tmp_path / "out/live_dm_bi/clients/_progress/offsets/0").read_text()
+
+
+def test_without_a_date_each_batch_lands_under_the_day_on_which_it_first_ran(spark, tmp_path, out):
+    inbox, folders = tmp_path / "inbox", (f"{out}/bronze", f"{out}/quarantine")
+    inbox.mkdir()
+
+    def deliver(day: int) -> None:
+        line = {"source_name": "bureau_balance", "file_name": f"{day}.csv", "line_no": 2, "line_text": f"{day},0,C"}
+        pq.write_table(arrow_table("csv_lines", [line]), inbox / f"{day}.parquet")
+        with patch.object(bronze, "date", Mock(wraps=date, today=lambda: date(2026, 1, day))):
+            bronze.ingest_lines(read_stream(spark, str(inbox), "csv_lines"), *folders, None).awaitTermination()
+
+    with stopping(DatedDataset, "append_once"):
+        deliver(5)
+    deliver(6)
+    assert_same_rows(spark.read.parquet(f"{folders[0]}/bureau_balance").select("sk_id_bureau", "day"), [(5, 5), (6, 6)])
