@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.cli import options
 from loanloom.cli.options import Option, option
-from loanloom.jobs import bronze, daily, database_load, extracts, marts, silver
+from loanloom.jobs import bronze, daily, database_load, extracts, maintenance, marts, silver
 from loanloom.models import default_risk
 from loanloom.operators import paging
 from loanloom.plans import history, validation
 from loanloom.plans.marts import CLIENT_VALUES, MART_KEYS
 from loanloom.queries.index import all_queries
 from loanloom.schemas import APPLICATION_SOURCE, CHANGE_FEED, CLIENT, REGION, SNAPSHOTS, SOURCES
-from loanloom.sources.lake import store_table
+from loanloom.sources.lake import DatedDataset, store_table
 from loanloom.streaming import applications as application_streams
 from loanloom.streaming import history as history_streams
 from loanloom.streaming.arrears import follow_statements
@@ -49,14 +49,29 @@ def _applications(spark: SparkSession, args: Namespace) -> DataFrame:
     return _bronze(spark, args, [APPLICATION_SOURCE])[APPLICATION_SOURCE]
 
 
-def _stored_marts(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+def _reads_gold(args: Namespace) -> bool:
     if bool(args.gold_dir) == bool(args.db_url):
         raise ValueError("give either --gold-dir or --db-url")
-    if args.gold_dir:
+    return bool(args.gold_dir)
+
+
+def _stored_marts(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if _reads_gold(args):
         return marts.read_gold(spark, args.gold_dir)
     return marts.read_published(spark, options.database(args))
 
 
+def _page(spark: SparkSession, args: Namespace) -> DataFrame:
+    if _reads_gold(args):
+        mart = marts.read_gold(spark, args.gold_dir)[args.mart]
+        if args.after is None:
+            return paging.one_page(mart, MART_KEYS[args.mart], args.page, args.size)
+        return paging.page_after(mart, CLIENT, args.after, args.size)
+    if args.after is None:
+        return marts.serve_page(spark, options.database(args), args.mart, args.page, args.size)
+    return marts.serve_page_after(spark, options.database(args), args.mart, args.after, args.size)
+
+
 def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return read_stream(spark, args.input, table, args.files_per_batch)
 
@@ -166,12 +181,30 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
 )
 def print_page(spark: SparkSession, args: Namespace) -> None:
     """Print one page of a mart as JSON."""
-    mart = _stored_marts(spark, args)[args.mart]
-    if args.after is None:
-        place, rows = {"page": args.page}, paging.one_page(mart, MART_KEYS[args.mart], args.page, args.size)
-    else:
-        place, rows = {"after": args.after}, paging.page_after(mart, CLIENT, args.after, args.size)
-    print(json.dumps({**place, "size": args.size, "data": [row.asDict() for row in rows.collect()]}))
+    place = {"page": args.page} if args.after is None else {"after": args.after}
+    # The rows are printed as they arrive, so a page of any size is never held whole.
+    rows = _page(spark, args).toLocalIterator()
+    print(json.dumps({**place, "size": args.size, "data": []}).removesuffix("]}"), end="")
+    for number, row in enumerate(rows):
+        print(", " if number else "", json.dumps(row.asDict()), sep="", end="")
+    print("]}")
+
+
+@command(
+    "compact",
+    options.path("--dataset-dir", "folder of a dataset that is partitioned by year, month and day"),
+    option("--files-per-date", type=int, default=4),
+    option("--rows-per-file", type=int, default=1_000_000),
+)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each date of a dataset, without changing a row."""
+    maintenance.compact(DatedDataset(spark, args.dataset_dir), args.files_per_date, args.rows_per_file)
+
+
+@command("erase", options.path("--feed", "Parquet table of application changes"), options.BRONZE)
+def erase_clients(spark: SparkSession, args: Namespace) -> None:
+    """Erase the clients whose latest change deletes them from every date of Bronze."""
+    maintenance.erase_clients(spark.read.schema(CHANGE_FEED).parquet(args.feed), args.bronze_dir)
 
 
 @command("wide-risk", options.BRONZE, options.GOLD, options.STORED_DATE)
@@ -227,8 +260,7 @@ def stream_bronze(spark: SparkSession, args: Namespace) -> None:
         ingest, arrivals = ingest_files, arriving_files(spark, args.input, args.files_per_batch)
     else:
         ingest, arrivals = ingest_lines, _stream(spark, args, "csv_lines")
-    day = args.ingest_date or date.today()
-    ingest(arrivals, args.bronze_dir, args.quarantine_dir, day, args.every).awaitTermination()
+    ingest(arrivals, args.bronze_dir, args.quarantine_dir, args.ingest_date, args.every).awaitTermination()
 
 
 @command("stream-applications", *options.STREAM, options.OUTPUT)

@@ -44,6 +44,7 @@ def pairs(flag: str, meaning: str) -> Option:
 def database_options(meaning: str, required: bool = True) -> tuple[Option, ...]:
     return (
         option("--db-url", required=required, help=f"JDBC address of {meaning}"),
+        option("--db-driver", metavar="CLASS", help="JDBC driver class; default: the usual one for the address"),
         option("--db-user"),
         option("--db-password-env", metavar="NAME", help="environment variable that holds the password"),
         option("--db-connections", type=int, default=8, help="parallel connections per table"),
@@ -84,7 +85,7 @@ STREAM = (
 def database(args: Namespace) -> Database:
     """The database that the ``database_options`` describe."""
     password = os.environ[args.db_password_env] if args.db_password_env else None
-    return Database(args.db_url, args.db_user, password, args.db_connections, dict(args.db_option))
+    return Database(args.db_url, args.db_user, password, args.db_connections, dict(args.db_option), args.db_driver)
 
 
 def delivery(spark: SparkSession, args: Namespace) -> Delivery:

@@ -54,13 +54,13 @@ def split_fields(line: Column) -> Column:
 
 
 def narrowest_type(field: Column) -> Column:
-    """Position in ``FIELD_TYPES`` of the first type that the field fits; null for an empty field.
+    """Position in ``FIELD_TYPES`` of the first type that the field fits; null for an empty or absent field.
 
     Short numbers are told by their looks. Only long ones and those with an exponent are converted.
     """
     is_whole = _matches(field, _WHOLE_NUMBER)
     return (
-        F.when(field == "", None)
+        F.when(field.isNull() | (field == ""), None)
         .when(_matches(field, _SHORT_NUMBERS["int"]), FIELD_TYPES.index("int"))
         .when(_matches(field, _SHORT_FRACTION), FIELD_TYPES.index("double"))
         .when(~_matches(field, _REAL_NUMBER), FIELD_TYPES.index("string"))

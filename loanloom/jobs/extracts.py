@@ -45,8 +45,8 @@ def backfill_portfolio(
             if files.exists(spark, partition := f"{folder}/{DATE}={day}"):
                 replace_folder(marts.drop(DATE).limit(0), partition)
         in_pass = F.col(DATE).isin(days)
-        writer = marts.where(in_pass).write.option("partitionOverwriteMode", "dynamic").partitionBy(DATE)
-        writer.parquet(folder, mode="overwrite")
+        writer = marts.where(in_pass).hint("rebalance", DATE).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(DATE).parquet(folder, mode="overwrite")
         counts = dict(stored().where(in_pass).groupBy(DATE).count().collect())
         for day in days:
             ledger.record(str(day), DONE, counts.get(day, 0))

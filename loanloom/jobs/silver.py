@@ -35,7 +35,7 @@ def read_silver(spark: SparkSession, silver_dir: str, day: date | None = None) -
 
 def quarantine_rejected(applications: DataFrame, quarantine_dir: str, day: date) -> int:
     """Store the applications that validation drops, each with its rule, and return their number."""
-    rejected = validation.rejected_applications(applications)
+    rejected = validation.rejected_applications(applications).hint("rebalance")
     n_rows = rejected_dataset(applications.sparkSession, quarantine_dir).replace(rejected, day)
     log.info("Quarantine of %s: %d rejected applications", day, n_rows)
     return n_rows

@@ -16,12 +16,13 @@ from loanloom.operators.frames import constant_rows
 from loanloom.schemas import SOURCES
 
 
-def _is_data() -> Column:
+def is_data() -> Column:
+    """Whether a line is neither a header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
 def _data_lines(lines: DataFrame, sources: Mapping[str, object]) -> DataFrame:
-    return lines.where(F.col("source_name").isin(*sources) & _is_data())
+    return lines.where(F.col("source_name").isin(*sources) & is_data())
 
 
 def _by_source(sources: Mapping[str, object], value_of: Callable[..., Column]) -> Column:
@@ -29,7 +30,8 @@ def _by_source(sources: Mapping[str, object], value_of: Callable[..., Column]) -
     return F.coalesce(*[F.when(source == name, value_of(spec)) for name, spec in sources.items()])
 
 
-def _reason(schemas: Mapping[str, StructType]) -> Column:
+def fault(schemas: Mapping[str, StructType]) -> Column:
+    """Why a line does not fit the schema of its source; null if it does."""
     text = F.col("line_text")
     plainly_good = _by_source(schemas, lambda schema: csv_fields.is_plainly_good(text, schema))
     return F.when(~plainly_good, csv_fields.line_fault(text, _by_source(schemas, csv_fields.declared_types)))
@@ -40,16 +42,16 @@ def check_lines(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -
 
     Headers, empty lines and other sources are left out. A header repeated further down is a bad line.
     """
-    return _data_lines(lines, schemas).withColumn("reason", _reason(schemas))
+    return _data_lines(lines, schemas).withColumn("reason", fault(schemas))
 
 
 def file_report(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -> DataFrame:
     """Per delivered file, whether its header is the expected one, and how many lines are good or bad."""
     is_header = _by_source(schemas, lambda schema: csv_fields.is_header(F.col("line_text"), schema))
-    reason, n_data = F.col("reason"), F.count_if(_is_data())
+    reason, n_data = F.col("reason"), F.count_if(is_data())
     return (
         lines.where(F.col("source_name").isin(*schemas))
-        .withColumn("reason", F.when(_is_data(), _reason(schemas)))
+        .withColumn("reason", F.when(is_data(), fault(schemas)))
         .groupBy("source_name", "file_name")
         .agg(
             F.bool_or((F.col("line_no") == 1) & is_header).alias("has_header"),
@@ -63,8 +65,8 @@ def file_report(lines: DataFrame, schemas: Mapping[str, StructType] = SOURCES) -
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
-    """The lines to which ``check_lines`` gave a reason."""
-    return checked.where(F.col("reason").isNotNull())
+    """The lines to which ``check_lines`` gave a reason. They are few per split, so they are gathered for storing."""
+    return checked.where(F.col("reason").isNotNull()).hint("rebalance")
 
 
 def typed_rows(checked: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,7 @@ RISK_COLUMNS = (CLIENT, *CLIENT_VALUES, *HISTORY_MEASURES, RANK)
 
 # The columns that identify a row of each mart, and order its pages.
 MART_KEYS = {MARKETING: (CLIENT,), RISK: (CLIENT,), PORTFOLIO: (REGION, CONTRACT_TYPE)}
+_ALL_KEYS = (CLIENT, REGION, CONTRACT_TYPE)
 
 
 def marketing_mart(silver: DataFrame) -> DataFrame:
@@ -82,3 +83,20 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(totals(name, table) for name, table in tables.items())
+
+
+def served_rows(pages: Mapping[tuple[str, int], DataFrame]) -> DataFrame:
+    """The keys, credit and number of values of each row in the pages, which go by mart and page number."""
+
+    def describe(name: str, page: int, rows: DataFrame) -> DataFrame:
+        keys = [(F.col(key) if key in rows.columns else F.lit(None)).alias(key) for key in _ALL_KEYS]
+        return rows.select(
+            F.lit(name).alias("mart"),
+            F.lit(page).alias("page"),
+            "row_no",
+            *keys,
+            F.col("total_credit" if name == PORTFOLIO else "amt_credit").alias("credit"),
+            filled_values(rows.drop("row_no").columns).alias("n_values"),
+        )
+
+    return union_all(describe(*request, rows) for request, rows in pages.items())

@@ -16,7 +16,7 @@ def valid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and return every application row that validation drops, with its rule."""
-    rejected = validation.rejected_applications(inputs.applications(spark, data_dir))
+    rejected = validation.rejected_applications(inputs.applications(spark, data_dir)).hint("rebalance")
     return store_table(rejected, inputs.output_folder(spark, output_dir), "quarantine/applications")
 
 

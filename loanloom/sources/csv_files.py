@@ -1,17 +1,18 @@
 """Delivered CSV files as a table of their lines, numbered from 1 in each file.
 
 Files are named ``<source>.csv`` or ``<source>_<number>.csv``, in any letter case, and may be compressed. A file
-is read in splits by many tasks and its text is never shuffled: a first pass counts the lines of each split, and
-later passes add the lines of the file's earlier splits to their own running count.
+is read in splits by many tasks and its text is never shuffled: a first pass counts the lines of each split and
+sets the bad ones aside, and later passes add the lines of the file's earlier splits to their own running count.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions import csv_fields
+from loanloom.plans import csv_lines
 from loanloom.schemas import SOURCES
 from loanloom.sources import files, workspace
 from loanloom.sources.lake import store_table
@@ -32,56 +33,85 @@ def source_of(path: str) -> str:
     return re.split(r"_[0-9]|\.", path.rpartition("/")[2].lower())[0]
 
 
-def read_lines(spark: SparkSession, folder: str, source: str, check_headers: bool = False) -> DataFrame:
-    """The lines of one source's files in ``folder``. ``check_headers`` insists on the declared columns."""
-    pattern = name_pattern(source)
-    if not files.has_match(spark, folder, pattern):
-        raise FileNotFoundError(f"{folder} holds no file of {source}")
-    scan = spark.read.text(files.escape_glob(folder), pathGlobFilter=pattern)
-    return _numbered(scan, source, workspace.new_folder(spark, "splits"), check_headers)
+def read_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """The lines of one source's files in ``folder``, whatever their columns."""
+    return _numbered(_scan(spark, folder, source), source, workspace.new_folder(spark, "splits"))[0]
+
+
+def read_declared(spark: SparkSession, folder: str, source: str, check_headers: bool) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_lines``, and the lines that do not fit the declared schema, found without a scan of their own."""
+    scan, fault = _scan(spark, folder, source), csv_lines.fault({source: SOURCES[source]})
+    return _numbered(scan, source, workspace.new_folder(spark, "splits"), check_headers, fault)
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], source: str, work_dir: str) -> DataFrame:
     """The lines of these files, which must have the declared columns. The line counts are kept in ``work_dir``."""
     scan = spark.read.text([files.escape_glob(path) for path in paths])
-    return _numbered(scan, source, work_dir, check_headers=True)
+    return _numbered(scan, source, work_dir, check_headers=True)[0]
+
+
+def _scan(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    pattern = name_pattern(source)
+    if not files.has_match(spark, folder, pattern):
+        raise FileNotFoundError(f"{folder} holds no file of {source}")
+    return spark.read.text(files.escape_glob(folder), pathGlobFilter=pattern)
+
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, cut into splits once. Spark would cut the files anew for each job, by the cores it then has."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
-def _numbered(scan: DataFrame, source: str, work_dir: str, check_headers: bool) -> DataFrame:
-    text = scan.select(
-        F.monotonically_increasing_id().alias("line_id"),
+
+def _numbered(
+    scan: DataFrame, source: str, work_dir: str, check_headers: bool = False, fault: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All lines, and the data lines with a ``fault``. ``check_headers`` insists on the declared columns."""
+    located = scan.select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_name").alias("file_name"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
-    in_split = F.col("line_id") - F.col("first_id") + 1
-    changed = f"the files of {source} or their splits changed while they were read; run the job again"
-    line_no = F.when(in_split.between(1, F.col("n_lines")), F.col("n_earlier") + in_split)
-    return text.join(_count_splits(text, source, work_dir, check_headers), _SPLIT, "left").select(
-        "line_id",
-        F.lit(source).alias("source_name"),
-        "file_name",
-        line_no.otherwise(F.raise_error(changed)).alias("line_no"),
-        "line_text",
+    text = _with_fixed_splits(located).withColumns(
+        {"line_id": F.monotonically_increasing_id(), "source_name": F.lit(source)}
     )
+    counted = store_table(_first_pass(text, source, fault), work_dir, f"counts_of_{source}")
+    splits = store_table(_splits(counted), work_dir, f"splits_of_{source}")
+    lacks_header = (F.col("split_start") == 0) & ~F.col("first_id").eqNullSafe(F.col("header_id"))
+    n_splits, wrong = splits.agg(F.count("*"), F.min(F.when(lacks_header, F.col("file_name")))).first()
+    if check_headers and wrong:
+        raise ValueError(f"the header of {wrong} is not {','.join(SOURCES[source].names)}")
+    numbers = splits.select(*_SPLIT, "first_id", "n_lines", "n_earlier")
+    numbers = F.broadcast(numbers) if n_splits <= _MAX_BROADCAST_SPLITS else numbers
 
-
-def _count_splits(text: DataFrame, source: str, work_dir: str, check_headers: bool) -> DataFrame:
-    """Per split of a file, the id of its first line, its lines, and the lines of the file's earlier splits."""
-    is_header = csv_fields.is_header(F.col("line_text"), SOURCES[source]) if check_headers else F.lit(True)
-    through_split = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    counts = (
-        text.groupBy(*_SPLIT, "file_name")
+    in_split = F.col("line_id") - F.col("first_id") + 1
+    changed = F.raise_error(f"the files of {source} changed while they were read; run the job again")
+    line_no = F.when(in_split.between(1, F.col("n_lines")), F.col("n_earlier") + in_split).otherwise(changed)
+    columns = ["line_id", F.lit(source).alias("source_name"), "file_name", line_no.alias("line_no"), "line_text"]
+    faulty = counted.where("bad IS NOT NULL").select(*_SPLIT, "file_name", "bad.*").join(numbers, _SPLIT, "left")
+    bad_lines = faulty.select(*columns, "reason").where(csv_lines.is_data())
+    return text.join(numbers, _SPLIT, "left").select(*columns), bad_lines
+
+
+def _first_pass(text: DataFrame, source: str, fault: Column | None) -> DataFrame:
+    """The first pass: one row of counts for the good lines of each split, and one for each ``bad`` line."""
+    is_header = csv_fields.is_header(F.col("line_text"), SOURCES[source])
+    bad = F.when(F.isnotnull("reason"), F.struct("line_id", "line_text", "reason"))
+    return (
+        text.withColumn("reason", F.lit(fault).cast("string"))
+        .groupBy(*_SPLIT, "file_name", bad.alias("bad"))
         .agg(
             F.min("line_id").alias("first_id"),
             F.count("*").alias("n_lines"),
-            F.min_by(is_header, "line_id").alias("starts_with_header"),
+            F.min(F.when(is_header, F.col("line_id"))).alias("header_id"),
         )
-        .withColumn("n_earlier", through_split - F.col("n_lines"))
     )
-    splits = store_table(counts, work_dir, f"splits_of_{source}")
-    if check_headers and (wrong := splits.where("split_start = 0 AND NOT starts_with_header").first()):
-        raise ValueError(f"the header of {wrong.file_name} is not {','.join(SOURCES[source].names)}")
-    numbers = splits.select(*_SPLIT, "first_id", "n_lines", "n_earlier")
-    return F.broadcast(numbers) if splits.count() <= _MAX_BROADCAST_SPLITS else numbers
+
+
+def _splits(counted: DataFrame) -> DataFrame:
+    """Per split, the ids of its first line and first header, its lines, and the lines of the file's earlier splits."""
+    through_split = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    firsts = [F.min(name).alias(name) for name in ("first_id", "header_id")]
+    splits = counted.groupBy(*_SPLIT, "file_name").agg(*firsts, F.sum("n_lines").alias("n_lines"))
+    return splits.withColumn("n_earlier", through_split - F.col("n_lines"))

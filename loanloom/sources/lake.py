@@ -26,9 +26,10 @@ def count_while(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return observation.get["n_rows"]
 
 
-def replace_folder(df: DataFrame, folder: str) -> int:
+def replace_folder(df: DataFrame, folder: str, rows_per_file: int | None = None) -> int:
     """Replace the Parquet table in ``folder`` and return its row count."""
-    n_rows = count_while(df, lambda rows: rows.write.mode("overwrite").parquet(folder))
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    n_rows = count_while(df, lambda rows: rows.write.options(**limit).mode("overwrite").parquet(folder))
     files.mark_complete(df.sparkSession, folder)
     return n_rows
 
@@ -70,14 +71,18 @@ class DatedDataset:
             raise FileNotFoundError(f"{folder} is missing or was not written to the end")
         return self.spark.read.option("basePath", self.path).parquet(folder)
 
-    def replace(self, df: DataFrame, day: date) -> int:
+    def replace(self, df: DataFrame, day: date, rows_per_file: int | None = None) -> int:
         """Make ``df`` the rows of ``day``, even if it is empty, and return their number."""
-        return replace_folder(df.drop(*DATE_PARTS), self._folder(day))
+        return replace_folder(df.drop(*DATE_PARTS), self._folder(day), rows_per_file)
 
     def replace_dates(self, df: DataFrame, date_column: str) -> list[date]:
-        """Replace every date that occurs in ``date_column`` in one pass, and return these dates."""
+        """Replace every date that occurs in ``date_column`` in one pass, and return these dates.
+
+        Rows are gathered by date into files of the session's advisory partition size.
+        """
         seen = Observation()
-        rows = with_date_parts(df, date_column).observe(seen, F.collect_set(date_column).alias("dates"))
+        gathered = with_date_parts(df.hint("rebalance", date_column), date_column)
+        rows = gathered.observe(seen, F.collect_set(date_column).alias("dates"))
         writer = rows.drop(date_column).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*DATE_PARTS).parquet(self.path, mode="overwrite")
         written = sorted(seen.get["dates"])

@@ -67,6 +67,14 @@ def test_from_csv_files_through_both_databases_to_the_dashboard(spark, csv_dir,
     assert f"{marts['dm_risque'].count()} rows" in (tmp_path / "logs" / "silver.log").read_text()
     assert set(SOURCES) <= set(capsys.readouterr().out.splitlines())
 
+    for mart, place in [("dm_bi", {"page": 2}), ("dm_risque", {"page": 3}), ("dm_marketing", {"after": 0})]:
+        for store in (gold, mart_db):
+            run("page", mart, size=3, **place, **store)
+        from_gold, from_database = map(json.loads, capsys.readouterr().out.splitlines())
+        assert from_database == from_gold and from_gold["data"]
+    with pytest.raises(ValueError, match="at least 1"):
+        run("page", "dm_bi", page=0, **mart_db)
+
 
 def test_loading_the_applications_twice_adds_nothing(spark, csv_dir, tiny_dir, tmp_path):
     database = scratch_database(spark)

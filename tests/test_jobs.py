@@ -74,6 +74,14 @@ class TestDailyRun:
         assert not _data_files(f"{lake.bronze}/installments_payments") & landed[0]
         assert_is_result_of("dm_risque", marts.read_gold(spark, lake.gold)["dm_risque"], delivered_dir)
 
+    def test_a_run_resumed_after_bronze_does_not_read_the_delivery(self, spark, delivery, tiny_dir, tmp_path):
+        lake = LakeFolders.under(tmp_path)
+        unreadable = read_table(spark, tiny_dir, "csv_lines").where(F.raise_error("read again").isNull())
+        for offered in (delivery, delivery_of_lines(unreadable)):
+            with stopping(bronze, "read_bronze"):
+                run_daily(spark, offered, lake, DAY)
+        assert len(_data_files(f"{lake.quarantine}/bad_lines")) == len(SOURCES)
+
     def test_each_stage_records_its_row_count(self, spark, tiny_dir, delivered_dir):
         tables = {f"bronze.{name}": name for name in SOURCES}
         results = {f"gold.{name}": name for name in ("dm_marketing", "dm_risque", "dm_bi")}

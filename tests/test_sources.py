@@ -1,7 +1,12 @@
 """Exact write-and-read trips through files, the lake, the catalog and a database, also after failures."""
 
 import gzip
+import os
+import subprocess
+import sys
+import zipfile
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
@@ -20,6 +25,24 @@ from tests.helpers import assert_same_rows, physical_plan, settings, stopping
 
 DAY = date(2026, 1, 5)
 
+# Derby under another kind of address, which only this class knows.
+MADE_UP_JDBC_CLASS = """
+public class MadeUp extends org.apache.derby.jdbc.EmbeddedDriver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:derby2:"); }
+    public java.sql.Connection connect(String url, java.util.Properties info) throws java.sql.SQLException {
+        return acceptsURL(url) ? super.connect(url.replace("derby2", "derby"), info) : null;
+    }
+}
+"""
+LOAD_THROUGH_JAR = """
+from loanloom.session import build_session
+from loanloom.sources.database import Database
+
+spark = build_session("jar", {"spark.master": "local[1]", "spark.jars": "made-up.jar"})
+database = Database("jdbc:derby2:memory:marts;create=true", connections=1, driver_class="MadeUp")
+assert database.replace(spark.range(3), "numbers", "id") == database.read_in_ranges(spark, "numbers", "id").count()
+"""
+
 
 def _failing_rows(spark):
     return spark.range(40).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
@@ -70,7 +93,39 @@ class TestCsvFiles:
         (tmp_path / "bureau_balance.csv").write_text("\n".join(lines))
         source = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau_balance")
         assert source.rows().dtypes == [("status", "string"), ("extra", "double"), ("sk_id_bureau", "bigint")]
-        assert (source.rows().count(), source.bad_lines().count()) == (200, 1)
+        assert (source.rows().count(), source.bad_lines().count()) == (201, 0)
+        assert_same_rows(source.stray_fields(), [("bureau_balance.csv", 202, "extra", "n/a")])
+
+    def test_a_few_fractions_widen_their_column_and_every_row_lands(self, spark, tmp_path):
+        numbers = [2.5 if key % 200 == 0 else key for key in range(1000)]
+        lines = ["months_balance,extra", *[f"{number},{number}" for number in numbers]]
+        (tmp_path / "bureau_balance.csv").write_text("\n".join(lines))
+        rows = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau_balance").rows()
+        assert_same_rows(rows, [(float(number), float(number)) for number in numbers])
+
+    def test_files_combine_by_column_name_and_one_without_names_is_bad(self, spark, tmp_path):
+        # Files made up for the test; the last two have faulty headers on purpose.
+        for number, text in enumerate(['A,"b"\n1,x\nA,"b"\n2', "c,a\ny,3000000000", "a,A\n4,5", "a,\n6,7"]):
+            (tmp_path / f"bureau_{number}.csv").write_text(text)
+        source = delivery_in_folder(spark, str(tmp_path), infer_schema=True)("bureau")
+        assert source.rows().dtypes == [("a", "bigint"), ("b", "string"), ("c", "string")]
+        assert_same_rows(source.rows(), [(1, "x", None), (3000000000, None, "y")])
+        assert_same_rows(source.bad_lines().select("line_text"), [("2",), ("4,5",), ("6,7",)])
+
+    def test_line_numbers_survive_a_change_of_cluster_size(self, spark, tmp_path):
+        lines = [f"{number},0,C" if number % 100 else "made-up damage" for number in range(1, 2001)]
+        (tmp_path / "bureau_balance.csv").write_text("\n".join(lines))
+
+        def cores(count: int):
+            return settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": count})
+
+        with cores(3):
+            source = delivery_in_folder(spark, str(tmp_path))("bureau_balance")
+        with cores(17):
+            good = source.rows(keep=["line_no"]).select("line_no", "sk_id_bureau")
+            assert_same_rows(good, [(number, number) for number in range(2, 2001) if number % 100])
+            assert_same_rows(source.bad_lines().select("line_no"), [(number,) for number in range(100, 2001, 100)])
+        assert "ExistingRDD" not in physical_plan(source.bad_lines())
 
     def test_inferred_names_are_safe_to_store(self, spark, tmp_path):
         (tmp_path / "BUREAU.CSV").write_text('SK_ID_CURR,Note.Text,"Rate, %",Day\n1,a,2,3')
@@ -105,6 +160,11 @@ class TestDatedDataset:
         dataset.replace(spark.range(0), DAY)
         assert_same_rows(spark.read.parquet(dataset.path), [(3, 2026, 1, 6)])
 
+    def test_many_tasks_leave_one_file_per_small_date(self, spark, dataset):
+        stamp = F.date_add(F.lit(DAY), (F.col("id") % 3).cast("int"))
+        dataset.replace_dates(spark.range(0, 300, numPartitions=20).withColumn("stamp", stamp), "stamp")
+        assert len(spark.read.parquet(dataset.path).inputFiles()) == 3
+
     def test_a_stopped_write_is_invisible(self, spark, dataset):
         dataset.replace(spark.range(2), DAY)
         with pytest.raises(Exception, match="lost"):
@@ -142,6 +202,19 @@ class TestKeyedTable:
         superseded = [folder.removeprefix(f"{tmp_path}/") for folder in stored.superseded_folders()]
         assert superseded == ["snapshots/version=0", *[f"changes/version={number}" for number in (1, 2, 3)]]
 
+    def test_one_key_reads_and_rewrites_only_its_bucket(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), "id", snapshot_every=1)
+        stored.create_if_missing(spark.range(1000))
+        before = set(stored.read().inputFiles())
+        one = stored.read(keys=constant_rows(spark, [(7,)], "id int"))
+        assert_same_rows(one, [(7,)])
+        assert len(one.inputFiles()) == 1 < len(before)
+        for version in (1, 2):
+            stored.upsert(spark.range(7, 8), version, removed=True)
+        assert before - set(stored.read().inputFiles()) == set(one.inputFiles())
+        assert stored.read().count() == 999
+        assert f"{stored.superseded_folders()[0]}/part-" in one.inputFiles()[0]
+
 
 class TestCatalog:
     def test_the_table_is_managed_and_replaced(self, spark):
@@ -157,6 +230,8 @@ class TestCatalog:
         for size in (5, 3):
             replace_catalog_table(spark.range(size), f"{namespace}.clients")
             assert_same_rows(spark.table(f"{namespace}.clients"), spark.range(size))
+            assert spark.catalog.getTable(f"{namespace}.clients").tableType == "MANAGED"
+        assert spark.read.parquet(f"{spark.catalog.getDatabase(namespace).locationUri}/clients.*/clients").count() == 9
 
 
 class TestDatabase:
@@ -174,6 +249,27 @@ class TestDatabase:
             assert_same_rows(extract, rows)
         assert database.read_in_ranges(spark, "notes", "key", (0, 100), 8).rdd.getNumPartitions() == 8
 
+    def test_a_far_off_key_does_not_unbalance_the_ranges(self, spark, database):
+        database.replace(spark.range(799).union(spark.range(2**62, 2**62 + 1)), "numbers", key="id")
+        extract = database.read_in_ranges(spark, "numbers", "id", ranges=8)
+        assert_same_rows(extract.groupBy(F.spark_partition_id()).count(), [(part, 100) for part in range(8)])
+        with database.connect(spark) as connection:
+            assert connection.getMetaData().getIndexInfo(None, database.user.upper(), "NUMBERS", False, True).next()
+
+    def test_a_slice_is_sorted_and_cut_by_the_database(self, spark, database):
+        database.replace(spark.range(50), "numbers", key="id")
+        rows = database.read_slice(spark, "numbers", "id", size=3, skip=2, after=9)
+        assert_same_rows(rows, [(12,), (13,), (14,)])
+        assert 'ORDER BY "id" OFFSET 2 ROWS FETCH NEXT 3 ROWS ONLY' in physical_plan(rows)
+
+    def test_a_jdbc_class_that_comes_only_in_a_jar_is_found(self, spark, tmp_path):
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(MADE_UP_JDBC_CLASS)
+        with zipfile.ZipFile(tmp_path / "made-up.jar", "w") as jar:
+            jar.writestr("MadeUp.class", bytes(compiler.getBytecodes()["MadeUp"]))
+        here = {"PYTHONPATH": str(Path(database_module.__file__).parents[2])}
+        subprocess.run([sys.executable, "-c", LOAD_THROUGH_JAR], cwd=tmp_path, env=os.environ | here, check=True)
+
     def test_a_failed_load_leaves_the_old_rows(self, spark, database):
         database.replace(spark.range(3), "numbers")
         with pytest.raises(Exception, match="lost"):
