@@ -4,6 +4,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -72,3 +73,12 @@ class Forest:
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1 << depth)
+
+    def leaves_until(self, vector: np.ndarray, homes: list[list[int]], limit: int) -> list[float]:
+        """For each list of leaves, how many the search takes to reach one of them; infinity beyond ``limit``."""
+        needed = []
+        for taken, leaf in enumerate(islice(self.search(vector), limit), 1):
+            needed += [taken for home in homes if leaf in home]
+            if not (homes := [home for home in homes if leaf not in home]):
+                break
+        return needed + [math.inf] * len(homes)

@@ -155,14 +155,13 @@ class ForestIndex:
         true_ones = self.rows.join(F.broadcast(self._brute_force(trial)), "vec_id")
         homes = true_ones.select("query_id", "vec_id", self._own_leaves().alias("leaves"))
         homes = homes.groupBy("query_id", "vec_id").agg(F.min("leaves").alias("leaves"))
-        needed = []
-        for query_id, missing in homes.groupBy("query_id").agg(F.collect_list("leaves")).collect():
-            for taken, leaf in enumerate(self.forest.search(vectors[query_id]), 1):
-                needed += [taken for leaves in missing if leaf in leaves]
-                if not (missing := [leaves for leaves in missing if leaf not in leaves]):
-                    break
-        least = _LEAST_LEAVES_PER_TREE * len(self.forest.directions)
-        return max(int(np.quantile(needed or [0], recall, method="higher")), least)
+        sought = homes.groupBy("query_id").agg(F.collect_list("leaves")).collect()
+        least = limit = _LEAST_LEAVES_PER_TREE * len(self.forest.directions)
+        while True:
+            needed = [n for query_id, own in sought for n in self.forest.leaves_until(vectors[query_id], own, limit)]
+            if (enough := np.quantile(needed or [0], recall, method="higher")) <= limit:
+                return max(int(enough), least)
+            limit *= 4
 
     def _probes(self, queries: DataFrame, leaves: int) -> DataFrame:
         """Each query once per ``cell`` that it visits, with the ``leaves`` that it takes there."""
