@@ -8,6 +8,8 @@ other, and are packed as one closing token. Repeated rows stay until the third s
 go to the least id. Other columns pass through whatever their names, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from loanloom.llm.line_dedup import drop_frequent_lines
 from loanloom.llm.packing import pack_documents
 from loanloom.llm.queries import BENCHMARK_WINDOW, BOILERPLATE, NEAR_DUPLICATES, SEQUENCES, default_tokenizer, read
 from loanloom.llm.simhash import drop_near_duplicates
+from loanloom.session import build_session
 from loanloom.sources.workspace import materialize, release_shuffles
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir), name)
         release_shuffles(spark)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output-dir", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
