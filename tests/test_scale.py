@@ -87,8 +87,12 @@ class TestBalance:
         clients = validation.valid_applications(skewed("application_train", REGION, "amt_credit"))
         requests = skewed("previous_application", CLIENT, "days_decision")
         with settings(spark, SPLIT_EVEN_SMALL_PARTITIONS):
-            ranked = silver.with_credit_rank(clients)
-            for joined in (ranked, origination.external_credits_at_decision(requests, skewed("bureau"))):
+            for joined in (
+                silver.with_credit_rank(clients),
+                silver.top_credits_per_region(clients),
+                origination.external_credits_at_decision(requests, skewed("bureau")),
+                origination.refusals_funded_elsewhere(requests, skewed("bureau")),
+            ):
                 shuffle_sizes(joined)
                 assert "skew=true" in physical_plan(joined)
 
