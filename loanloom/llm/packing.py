@@ -6,8 +6,9 @@ takes the example whose demands point most in the direction of the room that is
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -56,21 +57,16 @@ def _id_bytes(ids: list[int]) -> bytes:
 def _encoded(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, prompt: str | None) -> DataFrame:
     """Per row, its ``ids`` and how many of them belong to the prompt."""
 
-    def ids_of(texts: pa.Array, known: dict[str, bytes]) -> pa.Array:
+    def ids_of(texts: pa.Array, ids_of_pretoken: Callable[[str], bytes]) -> pa.Array:
         pretokens = tokenizer.pretokens(texts)
         coded = pretokens.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        new = [pretoken for pretoken in distinct if pretoken not in known]
-        known.update(zip(new, (_id_bytes(encoding.ids) for encoding in tokenizer.encode(new))))
-        ids = pa.array([known[pretoken] for pretoken in distinct], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(pretokens.offsets, ids), b"")
+        distinct = pa.array(list(map(ids_of_pretoken, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(pretokens.offsets, distinct.take(coded.indices)), b"")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
+        remembering = lru_cache(_REMEMBERED_PRETOKENS)(lambda pretoken: _id_bytes(tokenizer.ids(pretoken)))
         for batch in in_slices(in_slices(batches, "prompt", _SLICE_BYTES), "text", _SLICE_BYTES):
-            if len(known) > _REMEMBERED_PRETOKENS:
-                known.clear()
-            asked, answered = ids_of(batch["prompt"], known), ids_of(batch["text"], known)
+            asked, answered = ids_of(batch["prompt"], remembering), ids_of(batch["text"], remembering)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -27,7 +27,7 @@ _COMMON_PER_SAMPLED_DOCUMENT = 50
 def _with_pieces(pretokens: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     @F.arrow_udf("bigint")
     def count_pieces(pretoken: pa.Array) -> pa.Array:
-        return pa.array(map(len, tokenizer.encode(pretoken.to_pylist())), pa.int64())
+        return pa.array(map(tokenizer.count_pieces, pretoken.to_numpy(zero_copy_only=False)), pa.int64())
 
     return pretokens.select("pretoken", count_pieces("pretoken").alias("pieces"))
 

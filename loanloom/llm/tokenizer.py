@@ -4,11 +4,11 @@ Byte-level BPE never merges across pre-tokens. A text is cut only where the libr
 and the library encodes the parts, so the ids are exactly those of the whole text.
 """
 
+import codecs
 import json
-import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,15 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)
-_ENCODED_AT_ONCE = 4096
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a vocabulary: itself if visible, or else the next from U+0100."""
+    spare = count(256)
+    return "".join(chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256))
+
+
+_BYTE_ALPHABET = _byte_alphabet()
 
 
 def _character_class(character: str) -> int:
@@ -37,6 +45,7 @@ def _can_be_cut(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
+        and not any(token["content"].strip().isalpha() for token in definition["added_tokens"])
     )
 
 
@@ -53,6 +62,7 @@ class ByteLevelTokenizer:
         self._library.no_padding()
         self._special = [token["content"] for token in definition["added_tokens"]]
         self._classes = np.array([_character_class(chr(code)) for code in range(0x10000)], np.uint8)
+        self._word = re.compile(f" ?[{''.join(map(chr, np.flatnonzero(self._classes == _LETTER)))}]+")
 
     def _cuts(self, text: str) -> np.ndarray:
         """Whether a pre-token starts at each character, and after the last."""
@@ -85,9 +95,17 @@ class ByteLevelTokenizer:
         values = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), values)
 
-    def encode(self, pretokens: list[str]) -> Iterator:
-        """The library's encoding of each pre-token, on the task's one core."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for start in range(0, len(pretokens), _ENCODED_AT_ONCE):
-            some = pretokens[start : start + _ENCODED_AT_ONCE]
-            yield from self._library.encode_batch_fast(some, add_special_tokens=False)
+    def count_pieces(self, pretoken: str) -> int:
+        """Into how many tokens the library divides the pre-token."""
+        return len(self._pieces_of_word(pretoken) or self._library.encode(pretoken, add_special_tokens=False))
+
+    def ids(self, pretoken: str) -> list[int]:
+        """The library's ids for the pre-token."""
+        pieces = self._pieces_of_word(pretoken)
+        return [piece.id for piece in pieces] or self._library.encode(pretoken, add_special_tokens=False).ids
+
+    def _pieces_of_word(self, pretoken: str) -> list:
+        """A plain word needs no further cutting, and is three times faster if it goes straight to the BPE model."""
+        if not self._word.fullmatch(pretoken):
+            return []
+        return self._library.model.tokenize(codecs.charmap_decode(pretoken.encode(), "strict", _BYTE_ALPHABET)[0])

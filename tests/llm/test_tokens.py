@@ -36,10 +36,17 @@ def expected_counts(library, rows: list[tuple]) -> list[tuple]:
 def test_encoding_the_pretokens_gives_the_ids_of_the_whole_text(library, tokenizer, texts):
     for text, parts in zip(texts, tokenizer.pretokens(pa.array(texts, pa.string())).to_pylist(), strict=True):
         assert "".join(parts) == text
-        ids = [number for encoding in tokenizer.encode(parts) for number in encoding.ids]
+        ids = [number for part in parts for number in tokenizer.ids(part)]
+        assert len(ids) == sum(map(tokenizer.count_pieces, parts))
         assert ids == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_is_encoded_like_the_library_encodes_it(library, tokenizer):
+    text = "".join(f" a{chr(code)}s" for code in range(0x10000) if not 0xD800 <= code < 0xE000)
+    (parts,) = tokenizer.pretokens(pa.array([text])).to_pylist()
+    assert [number for part in parts for number in tokenizer.ids(part)] == library.encode(text).ids
+
+
 def test_ordinary_text_is_cut_like_the_library_cuts_it(tokenizer):
     parts = tokenizer.pretokens(pa.array(["It's 42 écus,  or\n\nso."])).to_pylist()
     assert parts == [["It", "'s", " 42", " écus", ",", " ", " or", "\n", "\n", "so", "."]]
