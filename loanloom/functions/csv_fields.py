@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.functions.numeric import is_finite
 from loanloom.schemas import quoted
 
 # Narrowest first: a field that fits one type also fits the later ones.
@@ -53,6 +54,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def is_number(field: Column) -> Column:
+    """Whether the field fits some numeric type."""
+    return _matches(field, _REAL_NUMBER) & is_finite(field.try_cast("double"))
+
+
 def narrowest_type(field: Column) -> Column:
     """Position in ``FIELD_TYPES`` of the first type that the field fits; null for an empty or absent field.
 
