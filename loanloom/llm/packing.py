@@ -6,9 +6,8 @@ takes the example whose demands point most in the direction of the room that is
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -21,11 +20,10 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.text import text_or_empty
 from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.vocabulary import SLICE_BYTES, common_pretokens
 from loanloom.operators.skew import hot_keys, is_among
 
 _ID_BYTES = 4
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_PRETOKENS = 500_000
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -55,18 +53,23 @@ def _id_bytes(ids: list[int]) -> bytes:
 
 
 def _encoded(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, prompt: str | None) -> DataFrame:
-    """Per row, its ``ids`` and how many of them belong to the prompt."""
+    """Per row, its ``ids`` and how many of them belong to the prompt. Common pre-tokens are encoded only once."""
 
-    def ids_of(texts: pa.Array, ids_of_pretoken: Callable[[str], bytes]) -> pa.Array:
-        pretokens = tokenizer.pretokens(texts)
-        coded = pretokens.values.dictionary_encode()
-        distinct = pa.array(list(map(ids_of_pretoken, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(pretokens.offsets, distinct.take(coded.indices)), b"")
+    def encode_each(pretokens: pa.Array) -> pa.Array:
+        return pa.array([_id_bytes(tokenizer.ids(own)) for own in pretokens.to_numpy(False)], pa.binary())
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        pretokens, known = tokenizer.pretokens(texts), shared.value
+        places = np.array(pc.index_in(pretokens.values, known["pretoken"]).fill_null(-1))
+        rare = pretokens.values.filter(places < 0).dictionary_encode()
+        places[places < 0] = len(known) + rare.indices.to_numpy()
+        ids = pa.concat_arrays([*known["ids"].chunks, encode_each(rare.dictionary)]).take(places)
+        return pc.binary_join(pa.ListArray.from_arrays(pretokens.offsets, ids), b"")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembering = lru_cache(_REMEMBERED_PRETOKENS)(lambda pretoken: _id_bytes(tokenizer.ids(pretoken)))
-        for batch in in_slices(in_slices(batches, "prompt", _SLICE_BYTES), "text", _SLICE_BYTES):
-            asked, answered = ids_of(batch["prompt"], remembering), ids_of(batch["text"], remembering)
+        for batch in in_slices(in_slices(batches, "prompt", SLICE_BYTES), "text", SLICE_BYTES):
+            ids = encode_texts(pa.concat_arrays([batch["prompt"], batch["text"]]))
+            asked, answered = ids[: len(batch)], ids[len(batch) :]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -75,9 +78,11 @@ def _encoded(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, prompt
                 }
             )
 
-    asked = text_or_empty(prompt) if prompt else F.lit("")
-    texts = docs.select(F.col("doc_id").cast("bigint"), asked.alias("prompt"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, prompt_tokens int, ids binary")
+    prompts = text_or_empty(prompt) if prompt else F.lit("")
+    rows = docs.select(F.col("doc_id").cast("bigint"), prompts.alias("prompt"), text_or_empty().alias("text"))
+    common = common_pretokens(rows, tokenizer).select("pretoken", F.arrow_udf(encode_each, "binary")("pretoken"))
+    shared = docs.sparkSession.sparkContext.broadcast(common.toDF("pretoken", "ids").toArrow())
+    return rows.mapInArrow(encode, "doc_id bigint, prompt_tokens int, ids binary")
 
 
 def _parts(lengths: list[int], prompts: list[int], limits: Limits) -> Iterator[tuple[int, int, int, int]]:
@@ -98,6 +103,8 @@ def _place(lengths: list[int], prompts: list[int], limits: Limits) -> Iterator[t
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     waiting, room, sequence = np.ones(len(examples), bool), capacity, 0
     while waiting.any():
+        if not room[:2].all():
+            room, sequence = capacity, sequence + 1
         fits = waiting & (demands <= room[:, None]).all(axis=0)
         if fits.any():
             best = np.argmax((room / capacity**2) @ demands * fits)
@@ -106,7 +113,7 @@ def _place(lengths: list[int], prompts: list[int], limits: Limits) -> Iterator[t
             unscored = demands[0] - demands[2]
             beginnings = np.minimum(room[0], unscored + room[2]) * waiting
             best = np.argmax(beginnings)
-            if limits.padding is None or room[1] == 0 or beginnings[best] <= limits.padding:
+            if limits.padding is None or beginnings[best] <= limits.padding:
                 room, sequence = capacity, sequence + 1
                 continue
             taken = np.array([beginnings[best], 1, max(beginnings[best] - unscored[best], 0)])

@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, in_slices
-from loanloom.llm.documents import about
 from loanloom.llm.text import text_or_empty
 from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.vocabulary import COMMON_PRETOKENS, SLICE_BYTES, common_pretokens
 from loanloom.sources.workspace import materialize
 
-_SLICE_BYTES = 4 << 20
-_LONGEST_COMMON_BYTES = 64
-_COMMON_PER_SAMPLED_DOCUMENT = 50
-
 
 def _with_pieces(pretokens: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     @F.arrow_udf("bigint")
@@ -32,32 +28,13 @@ def _with_pieces(pretokens: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFra
     return pretokens.select("pretoken", count_pieces("pretoken").alias("pieces"))
 
 
-def _common_pretokens(texts: DataFrame, tokenizer: ByteLevelTokenizer, limit: int) -> DataFrame:
-    """At most ``limit`` short pre-tokens that are frequent in a sample. The choice changes no count."""
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
-            counted = pc.value_counts(tokenizer.pretokens(batch["text"]).values)
-            yield pa.record_batch(counted.flatten(), ["pretoken", "frequency"])
-
-    return (
-        about(limit // _COMMON_PER_SAMPLED_DOCUMENT, texts, "doc_id", "text")
-        .mapInArrow(frequencies, "pretoken string, frequency bigint")
-        .where(F.octet_length("pretoken") <= _LONGEST_COMMON_BYTES)
-        .groupBy("pretoken")
-        .agg(F.sum("frequency").alias("frequency"))
-        .orderBy(F.desc("frequency"), "pretoken")
-        .limit(limit)
-    )
-
-
 def _join_common(texts: DataFrame, tokenizer: ByteLevelTokenizer, common: pa.Table) -> DataFrame:
     """Per row, the tokens of its common pre-tokens, and the frequencies of its ``rare`` ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pieces = shared.value["pretoken"], np.append(shared.value["pieces"].to_numpy(), 0)
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             pretokens = tokenizer.pretokens(batch["text"])
             rows = pc.list_parent_indices(pretokens).to_numpy()
             places = pc.index_in(pretokens.values, known).fill_null(-1).to_numpy()
@@ -77,7 +54,7 @@ def _join_common(texts: DataFrame, tokenizer: ByteLevelTokenizer, common: pa.Tab
     return texts.mapInArrow(split, schema)
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pretokens: int = 500_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pretokens: int = COMMON_PRETOKENS) -> DataFrame:
     """Per row, repeated or not: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``. A null text is empty.
 
     The count is the tokenizer's own, with no tokens added and nothing cut off; the string of a special token
@@ -85,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pretokens: int
     """
     tokenizer = ByteLevelTokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    common = _with_pieces(_common_pretokens(texts, tokenizer, broadcast_pretokens), tokenizer).toArrow()
+    common = _with_pieces(common_pretokens(texts, tokenizer, broadcast_pretokens), tokenizer).toArrow()
     # The numbers are stored before anything depends on them, so a retried task cannot change them.
     numbered = _join_common(texts, tokenizer, common).withColumn("row", F.monotonically_increasing_id())
     rows = materialize(numbered, "pretokens")
