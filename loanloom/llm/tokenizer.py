@@ -15,7 +15,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from loanloom.llm.arrays import in_slices
+
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)
+# Cutting takes some thirty times the memory of the text.
+_CUT_AT_ONCE_BYTES = 1 << 18
 
 
 def _byte_alphabet() -> str:
@@ -81,7 +85,10 @@ class ByteLevelTokenizer:
 
     def pretokens(self, texts: pa.Array) -> pa.ListArray:
         """The pre-tokens of each text, none of which is null. A special token stays joined to its neighbour."""
-        strings = texts.to_pylist()
+        slices = in_slices([pa.record_batch({"text": texts})], "text", _CUT_AT_ONCE_BYTES)
+        return pa.concat_arrays([self._cut([]), *(self._cut(some["text"].to_pylist()) for some in slices)])
+
+    def _cut(self, strings: list[str]) -> pa.ListArray:
         # White space at the end of a text is one pre-token, and must not be cut as if the next text followed it.
         ends = np.cumsum([len(string) + 1 for string in strings], dtype=np.int64)
         cuts = np.delete(self._cuts("\n".join([*strings, ""])), ends - 1)
