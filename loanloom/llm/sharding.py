@@ -137,7 +137,8 @@ def shard_manifest(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"{shards} shards were asked for, but there can be 1 to {MAX_SHARDS}")
 
-    points = _split(_points(rows, _GROUP_SHARE * total / shards), len(dimensions), shards)
+    root = materialize(_points(rows, _GROUP_SHARE * total / shards), "tree-root")
+    points = _split(root, len(dimensions), shards)
     mix = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(_MIXING_STEPS))
     assigned = points.select("doc_id", "text_hash", "size", "text_crc32", "shard", mix.alias("mix"))
     return with_row_number(assigned, ["mix", "doc_id", "text_hash"], "slot", ["shard"]).select(
