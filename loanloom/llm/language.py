@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _CLUSTERING_STEPS = 10
+_ADDING_TASKS = 16
 # A text's length band is the bit length of its number of n-grams.
 _BANDS = 34
 _ENOUGH_EXAMPLES = 20
@@ -37,7 +37,11 @@ _SCORED = "doc_id bigint, text_hash bigint, lang string, held_out boolean, lang_
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
-def _ngram_counts(text: str) -> SparseVector:
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def _ngrams(text: str) -> np.ndarray:
     """The hashed n-grams of the lower-cased words and the gaps between them. The text has a letter."""
     spaced = b" ".join([b"", *text.lower().encode().translate(_ASCII_LETTERS_ONLY).split(), b""])
     grams = content = np.frombuffer(spaced, np.uint8).astype(np.uint32)
@@ -45,7 +49,11 @@ def _ngram_counts(text: str) -> SparseVector:
     for order in _ORDERS:
         grams = grams[:-1] << 8 | content[order - 1 :]
         found.append(grams * _GOLDEN_RATIO >> 32 - _FEATURE_BITS)
-    return np.unique(np.concatenate(found), return_counts=True)
+    return np.concatenate(found)
+
+
+def _ngram_counts(text: str) -> SparseVector:
+    return np.unique(_ngrams(text), return_counts=True)
 
 
 def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> SparseVector:
@@ -81,7 +89,7 @@ class LanguageModel:
 
     def nearest(self, text: str) -> tuple[str, float, int]:
         """The nearest centroid's language and cosine, and the text's length band, which is 0 without a letter."""
-        if not any(map(str.isalpha, text)):
+        if not _has_letter(text):
             return UNDETERMINED, 0.0, 0
         features, counts = _ngram_counts(text)
         cosines = _cosines(_tf_idf(features, counts, self.idf), self.centroids)
@@ -104,30 +112,45 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     )
 
 
+def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
+    """Over all texts that have a letter. Each task counts into one vector, and a few tasks add these up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_FEATURES + 1, np.int64)
+        for text in filter(_has_letter, (text.as_py() for batch in batches for text in batch["text"])):
+            # An index that repeats is raised once, and the last cell counts the texts.
+            counts[_ngrams(text)] += 1
+            counts[-1] += 1
+        yield pa.record_batch({"counts": rows_as_lists(counts[None])})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((as_matrix(batch["counts"]).sum(axis=0) for batch in batches), np.zeros(_FEATURES + 1, np.int64))
+        yield pa.record_batch({"counts": rows_as_lists(counts[None])})
+
+    per_task = texts.select("text").mapInArrow(count, "counts array<bigint>")
+    counts = as_matrix(per_task.repartition(_ADDING_TASKS).mapInArrow(add, per_task.schema).toArrow()["counts"])
+    return 1 + np.log((1 + counts[:, -1].sum()) / (1 + counts[:, :-1].sum(axis=0)), dtype=np.float32)
+
+
 def fit_language_model(docs: DataFrame, centroids: int = 4, sample_per_language: int = 1000) -> LanguageModel:
     """Learn ``centroids`` per value of ``lang``, from at most ``sample_per_language`` of its whole texts.
 
-    Rows without a label or without a letter teach nothing. Each language is clustered in its own task. The
-    model takes 128 KB per centroid, and one that has learned nothing calls every text undetermined.
+    Document frequencies are counted over all labelled rows, in the sample or not. Rows without a label or
+    without a letter teach nothing. Each language is clustered in its own task. The model takes 128 KB per
+    centroid, and one that has learned nothing calls every text undetermined.
     """
 
-    def count_documents(rows: pa.Table) -> pa.Table:
-        seen = np.concatenate([_ngram_counts(text)[0] for text in rows["text"].to_pylist()])
-        return pa.table({"texts": [len(rows)], "holders": rows_as_lists(np.bincount(seen, minlength=_FEATURES)[None])})
-
     def cluster(rows: pa.Table) -> pa.Table:
         vectors = [_tf_idf(*_ngram_counts(text), idf) for text in rows.sort_by("place")["text"].to_pylist()]
         found = _spherical_means(vectors, centroids).T
         return pa.table({"lang": [rows["lang"][0].as_py()] * len(found), "centroid": rows_as_lists(found)})
 
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")).dropna(subset="lang")
-    languages = materialize(_sample(labelled, sample_per_language), "language-sample").groupBy("lang")
-    counted = languages.applyInArrow(count_documents, "texts bigint, holders array<bigint>").toArrow()
-    if not counted.num_rows:
+    sample = materialize(_sample(labelled, sample_per_language), "language-sample")
+    if sample.isEmpty():
         return LanguageModel(np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 1), np.float32), [UNDETERMINED])
-    rarity = (1 + pc.sum(counted["texts"]).as_py()) / (1 + as_matrix(counted["holders"]).sum(axis=0))
-    idf = 1 + np.log(rarity, dtype=np.float32)
-    found = languages.applyInArrow(cluster, "lang string, centroid array<float>").toArrow().sort_by("lang")
+    idf = _inverse_document_frequencies(labelled)
+    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>").toArrow().sort_by("lang")
     return LanguageModel(idf, np.ascontiguousarray(as_matrix(found["centroid"]).T), found["lang"].to_pylist())
 
 

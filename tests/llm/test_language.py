@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from loanloom.llm import queries
@@ -45,6 +46,12 @@ def test_a_language_with_two_scripts_gets_a_centroid_for_each(spark):
         assert language == "two" and score > 0.8
 
 
+def test_document_frequencies_cover_all_labelled_rows_however_small_the_sample(spark):
+    rows = [(n, "aa aa aa" if n < 90 else "zz", "xx") for n in range(99)] + [(99, "qq", None), (100, "42", "xx")]
+    model = fit_language_model(documents(spark, rows, LABELLED), sample_per_language=10)
+    assert np.allclose(np.unique(model.idf), 1 + np.log([100 / 91, 100 / 10, 100]))
+
+
 def test_held_out_labels_are_never_read(spark):
     rows = [(n, babble("abcd" if n % 2 else "wxyz", n), ("w", "a")[n % 2] if n < 40 else "secret") for n in range(50)]
     found = identify_languages(documents(spark, rows, LABELLED), F.col("doc_id") >= 40)
