@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.text import text_or_empty
-from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.tokenizer import AnyTokenizer, load_tokenizer
 from loanloom.llm.vocabulary import SLICE_BYTES, common_pretokens
 from loanloom.operators.skew import hot_keys, is_among
 
@@ -52,7 +52,7 @@ def _id_bytes(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def _encoded(docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, prompt: str | None) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer: AnyTokenizer, end_id: int, prompt: str | None) -> DataFrame:
     """Per row, its ``ids`` and how many of them belong to the prompt. Common pre-tokens are encoded only once."""
 
     def encode_each(pretokens: pa.Array) -> pa.Array:
@@ -168,7 +168,7 @@ def pack_documents(
     # Copies of a much-repeated row have one hash, so they are also told apart by the partition they come from.
     salt = F.when(is_among("doc_id", hot_keys(docs, "doc_id")), F.spark_partition_id())
     return (
-        _encoded(docs, ByteLevelTokenizer(tokenizer_path), end_id, prompt)
+        _encoded(docs, load_tokenizer(tokenizer_path), end_id, prompt)
         .withColumn("draw", F.xxhash64("doc_id", "prompt_tokens", "ids", salt))
         .repartition(pools, "draw")
         .sortWithinPartitions("draw")

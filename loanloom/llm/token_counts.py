@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, in_slices
 from loanloom.llm.text import text_or_empty
-from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.tokenizer import AnyTokenizer, load_tokenizer
 from loanloom.llm.vocabulary import COMMON_PRETOKENS, SLICE_BYTES, common_pretokens
 from loanloom.sources.workspace import materialize
 
 
-def _with_pieces(pretokens: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
+def _with_pieces(pretokens: DataFrame, tokenizer: AnyTokenizer) -> DataFrame:
     @F.arrow_udf("bigint")
     def count_pieces(pretoken: pa.Array) -> pa.Array:
         return pa.array(map(tokenizer.count_pieces, pretoken.to_numpy(zero_copy_only=False)), pa.int64())
@@ -28,7 +28,7 @@ def _with_pieces(pretokens: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFra
     return pretokens.select("pretoken", count_pieces("pretoken").alias("pieces"))
 
 
-def _join_common(texts: DataFrame, tokenizer: ByteLevelTokenizer, common: pa.Table) -> DataFrame:
+def _join_common(texts: DataFrame, tokenizer: AnyTokenizer, common: pa.Table) -> DataFrame:
     """Per row, the tokens of its common pre-tokens, and the frequencies of its ``rare`` ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pretokens: int
     The count is the tokenizer's own, with no tokens added and nothing cut off; the string of a special token
     inside a text is one token. ``broadcast_pretokens`` bounds the broadcast, at 64 bytes of text for each.
     """
-    tokenizer = ByteLevelTokenizer(tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     common = _with_pieces(common_pretokens(texts, tokenizer, broadcast_pretokens), tokenizer).toArrow()
     # The numbers are stored before anything depends on them, so a retried task cannot change them.

@@ -1,6 +1,6 @@
 """Cutting whole Arrow batches into pre-tokens, so that the tokenizer library sees each distinct one only once.
 
-Byte-level BPE never merges across pre-tokens. A text is cut only where the library is sure to cut it too,
+A tokenizer never merges across pre-tokens. A text is cut only where the library is sure to cut it too,
 and the library encodes the parts, so the ids are exactly those of the whole text.
 """
 
@@ -8,11 +8,12 @@ import codecs
 import json
 import re
 import unicodedata
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from loanloom.llm.arrays import in_slices
@@ -20,6 +21,9 @@ from loanloom.llm.arrays import in_slices
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)
 # Cutting takes some thirty times the memory of the text.
 _CUT_AT_ONCE_BYTES = 1 << 18
+# SentencePiece writes a space as U+2581.
+_SPACE_AFTER_WORD = re.compile("(?<=[^ ▁]) (?=.)", re.DOTALL)
+_TRIAL_WORDS = ("the", "Of", "7", ".", "'s", "é", "東", "\n", " x")
 
 
 def _byte_alphabet() -> str:
@@ -53,17 +57,22 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
+def _unlimited(content: str) -> Tokenizer:
+    library = Tokenizer.from_str(content)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
 class ByteLevelTokenizer:
-    """A byte-level BPE from a ``tokenizers`` JSON file. Only the machine that submits the job reads the file."""
+    """A byte-level BPE from a ``tokenizers`` JSON file."""
 
     def __init__(self, path: str):
         content = Path(path).read_text(encoding="utf-8")
         definition = json.loads(content)
         if not _can_be_cut(definition):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        self._library = Tokenizer.from_str(content)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._library = _unlimited(content)
         self._special = [token["content"] for token in definition["added_tokens"]]
         self._classes = np.array([_character_class(chr(code)) for code in range(0x10000)], np.uint8)
         self._word = re.compile(f" ?[{''.join(map(chr, np.flatnonzero(self._classes == _LETTER)))}]+")
@@ -116,3 +125,42 @@ class ByteLevelTokenizer:
         if not self._word.fullmatch(pretoken):
             return []
         return self._library.model.tokenize(codecs.charmap_decode(pretoken.encode(), "strict", _BYTE_ALPHABET)[0])
+
+
+class WordTokenizer:
+    """A SentencePiece model, or a ``tokenizers`` JSON file, that encodes a word after a space as it does alone."""
+
+    def __init__(self, path: str):
+        if path.endswith(".model"):
+            self._library = SentencePieceProcessor(model_file=path)
+            pieces = map(self._library.id_to_piece, range(len(self._library)))
+        else:
+            self._library = _unlimited(Path(path).read_text(encoding="utf-8"))
+            pieces = self._library.get_vocab()
+        spans_words = any(" " in piece.replace("▁", " ").lstrip(" ") for piece in pieces)
+        pairs = product(_TRIAL_WORDS, repeat=2)
+        if spans_words or any(self.ids(f"{left} {right}") != self.ids(left) + self.ids(right) for left, right in pairs):
+            raise ValueError(f"{path} is no plain byte-level tokenizer, and does not encode words on their own")
+
+    def pretokens(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text, none of which is null. The one space that follows a word is left out."""
+        return pa.array((_SPACE_AFTER_WORD.split(text.as_py()) for text in texts), pa.list_(pa.string()))
+
+    def count_pieces(self, pretoken: str) -> int:
+        """Into how many tokens the library divides the pre-token."""
+        return len(self.ids(pretoken))
+
+    def ids(self, pretoken: str) -> list[int]:
+        """The library's ids for the pre-token."""
+        if isinstance(self._library, Tokenizer):
+            return self._library.encode(pretoken, add_special_tokens=False).ids
+        return self._library.encode(pretoken)
+
+
+AnyTokenizer = ByteLevelTokenizer | WordTokenizer
+
+
+def load_tokenizer(path: str) -> AnyTokenizer:
+    """The tokenizer in a ``.json`` or ``.model`` file. Only the machine that submits the job reads the file."""
+    is_byte_level = not path.endswith(".model") and _can_be_cut(json.loads(Path(path).read_bytes()))
+    return ByteLevelTokenizer(path) if is_byte_level else WordTokenizer(path)

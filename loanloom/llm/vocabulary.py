@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.documents import about
-from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.tokenizer import AnyTokenizer
 
 COMMON_PRETOKENS = 500_000
 # Text is looked up among the common pre-tokens in slices of this size.
@@ -19,7 +19,7 @@ _LONGEST_COMMON_BYTES = 64
 _COMMON_PER_SAMPLED_DOCUMENT = 50
 
 
-def common_pretokens(texts: DataFrame, tokenizer: ByteLevelTokenizer, limit: int = COMMON_PRETOKENS) -> DataFrame:
+def common_pretokens(texts: DataFrame, tokenizer: AnyTokenizer, limit: int = COMMON_PRETOKENS) -> DataFrame:
     """At most ``limit`` pre-tokens of up to 64 bytes that are frequent in a sample. The choice changes no result."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

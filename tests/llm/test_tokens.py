@@ -1,14 +1,17 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
 from loanloom.llm import queries
+from loanloom.llm.packing import Limits, pack_documents
 from loanloom.llm.token_counts import count_tokens
-from loanloom.llm.tokenizer import ByteLevelTokenizer
+from loanloom.llm.tokenizer import ByteLevelTokenizer, load_tokenizer
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, stored_rows
 
@@ -26,6 +29,16 @@ def tokenizer():
     return ByteLevelTokenizer(queries.default_tokenizer())
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def word_based(request):
+    """The path of a tokenizer that cuts at spaces, the tokenizer, and its library's way to encode a whole text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    if path.endswith(".model"):
+        return path, load_tokenizer(path), SentencePieceProcessor(model_file=path).encode
+    library = Tokenizer.from_file(path)
+    return path, load_tokenizer(path), lambda text: library.encode(text, add_special_tokens=False).ids
+
+
 def expected_counts(library, rows: list[tuple]) -> list[tuple]:
     texts = [(doc_id, text or "") for doc_id, text in rows]
     return [(doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for doc_id, text in texts]
@@ -57,6 +70,29 @@ def test_a_tokenizer_that_normalises_is_refused():
         ByteLevelTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*TRICKY, "▁", "Σ", " <s> "]) | st.just(" ") | st.text(max_size=2)).map("".join))
+def test_encoding_the_words_gives_the_ids_of_the_whole_text(word_based, text):
+    _, tokenizer, encode = word_based
+    (parts,) = tokenizer.pretokens(pa.array([text])).to_pylist()
+    assert [number for part in parts for number in tokenizer.ids(part)] == encode(text)
+
+
+def test_tokenizers_that_cut_at_spaces_count_and_pack_like_their_libraries(spark, word_based):
+    path, _, encode = word_based
+    docs, expected = documents(spark, odd_rows()), [(doc_id, encode(text or "")) for doc_id, text in odd_rows()]
+    assert_same_rows(count_tokens(docs, path, 1000).drop("n_bytes"), [(doc_id, len(ids)) for doc_id, ids in expected])
+    pieces = pack_documents(docs, path, 2, Limits(tokens=10**6, loss_tokens=10**6)).collect()
+    packed = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces]
+    assert sorted(packed) == sorted([*ids, 2] for _, ids in expected)
+
+
+def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
+    Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])).save(path := str(tmp_path / "phrases.json"))
+    with pytest.raises(ValueError, match="on their own"):
+        load_tokenizer(path)
+
+
 def test_the_query_matches_the_library(spark, sample_dir, library):
     expected = expected_counts(library, stored_rows(sample_dir, "documents", "doc_id", "text"))
     assert_same_rows(queries.token_counts(spark, sample_dir), [(*row, row[2] > 512) for row in expected])
