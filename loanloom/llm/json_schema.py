@@ -1,7 +1,8 @@
 """Checking JSON values against JSON Schemas that are themselves column values, with built-in functions only.
 
-The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``, ``items`` and
-``additionalProperties`` are checked at any depth, and other keywords are ignored.
+Types, choices, bounds on numbers and lengths, ``uniqueItems``, ``required``, ``properties``,
+``additionalProperties``, ``prefixItems``, ``items`` and ``allOf`` are checked at any depth. A value that meets
+any other keyword that could rule it out is reported as not checked, so that it never passes for valid.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 from loanloom.llm.text import let
 
 _NODES = "array<struct<path string, value variant, schema variant>>"
+# The keywords of JSON Schema that can rule a value out, and are not checked here.
+_UNCHECKED = (
+    "$dynamicRef $ref additionalItems anyOf contains dependencies dependentRequired dependentSchemas if not oneOf "
+    "pattern patternProperties propertyNames unevaluatedItems unevaluatedProperties"
+).split()
+_ROUNDING = 1e-15
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
@@ -24,6 +31,10 @@ def _members(node: Column) -> Column:
     return F.try_variant_get(node["value"], "$", "map<string, variant>")
 
 
+def _elements(node: Column) -> Column:
+    return F.try_variant_get(node["value"], "$", "array<variant>")
+
+
 def _or_none(elements: Column) -> Column:
     return F.coalesce(elements, F.array())
 
@@ -40,21 +51,40 @@ def _own_violations(node: Column, json: Column) -> Column:
     is_whole = F.coalesce(number % 1 == 0, F.lit(False))
     has_allowed_type = F.array_contains(allowed, kind) | (is_whole & F.array_contains(allowed, "integer"))
     choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
+    quotient = F.try_divide(number, _keyword(node, "multipleOf", "double"))
+    distinct = F.array_distinct(F.transform(_elements(node), lambda element: F.to_json(element)))
+    sizes = {
+        "Length": F.when(kind == "string", F.length(node["value"].cast("string"))),
+        "Items": F.array_size(_elements(node)),
+        "Properties": F.array_size(F.map_keys(_members(node))),
+    }
+
+    def bound(name: str) -> Column:
+        return F.to_json(_keyword(node, name, "variant")).try_cast("double")
+
     broken = {
         "not allowed": F.to_json(node["schema"]) == "false",
         "wrong type": ~has_allowed_type,
         "not among the choices": ~F.array_contains(choices, json),
-        "too small": number < _keyword(node, "minimum", "double"),
-        "too large": number > _keyword(node, "maximum", "double"),
+        "not the constant": F.to_json(_keyword(node, "const", "variant")) != json,
+        "too small": (bound("minimum") > number) | (bound("exclusiveMinimum") >= number),
+        "too large": (bound("maximum") < number) | (bound("exclusiveMaximum") <= number),
+        "not a multiple": F.abs(quotient - F.rint(quotient)) > _ROUNDING * F.abs(quotient),
+        "too short": F.greatest(*[bound(f"min{what}") > size for what, size in sizes.items()]),
+        "too long": F.greatest(*[bound(f"max{what}") < size for what, size in sizes.items()]),
+        "not unique": _keyword(node, "uniqueItems", "boolean") & (F.array_size(distinct) < sizes["Items"]),
     }
     found = F.array(*[F.when(is_so, F.concat(node["path"], F.lit(f": {what}"))) for what, is_so in broken.items()])
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
     missing = F.transform(absent, lambda name: F.format_string("%s.%s: missing", node["path"], name))
-    return F.concat(F.filter(found, lambda violation: violation.isNotNull()), _or_none(missing))
+    keywords = F.map_keys(F.try_variant_get(node["schema"], "$", "map<string, variant>"))
+    skipped = F.filter(keywords, lambda name: name.isin(_UNCHECKED))
+    unchecked = F.transform(skipped, lambda name: F.format_string("%s: %s not checked", node["path"], name))
+    return F.concat(F.filter(found, lambda violation: violation.isNotNull()), _or_none(missing), _or_none(unchecked))
 
 
 def _children(node: Column) -> Column:
-    """The members and elements of the node's value for which its schema has a schema."""
+    """The members and elements of the node's value that have a schema, and the value with each of ``allOf``."""
     declared = _keyword(node, "properties", "map<string, variant>")
     others, items = _keyword(node, "additionalProperties", "variant"), _keyword(node, "items", "variant")
 
@@ -63,11 +93,13 @@ def _children(node: Column) -> Column:
         return _node(path, entry["value"], F.coalesce(declared[entry["key"]], others))
 
     def element(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, items)
+        own = F.get(_keyword(node, "prefixItems", "array<variant>"), index)
+        return _node(F.format_string("%s[%d]", node["path"], index), value, F.coalesce(own, items))
 
     members = F.transform(F.map_entries(_members(node)), member)
-    elements = F.transform(F.try_variant_get(node["value"], "$", "array<variant>"), element)
-    return _or_none(F.filter(F.coalesce(members, elements), lambda child: child["schema"].isNotNull()))
+    inner = F.filter(F.coalesce(members, F.transform(_elements(node), element)), lambda own: own["schema"].isNotNull())
+    again = F.transform(_keyword(node, "allOf", "array<variant>"), lambda own: _node(node["path"], node["value"], own))
+    return F.concat(_or_none(inner), _or_none(again))
 
 
 def violations(value: Column, schema: Column) -> Column:

@@ -62,6 +62,30 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert dict(values.select("value", violations(F.parse_json("value"), F.lit(json.dumps(SCHEMA)))).collect()) == cases
 
 
+def test_each_keyword_passes_a_value_at_its_limit_and_names_one_beyond(spark):
+    cases = [
+        ({"const": {"a": 1, "b": None}}, {"b": None, "a": 1.0}, {"a": 1}, "$: not the constant"),
+        ({"const": None}, None, 0, "$: not the constant"),
+        ({"exclusiveMinimum": 0}, 0.1, 0, "$: too small"),
+        ({"exclusiveMaximum": 0}, "1", 0, "$: too large"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$: not a multiple"),
+        ({"minLength": 2}, 7, "😀", "$: too short"),
+        ({"maxLength": 2}, "\n😀", "abc", "$: too long"),
+        ({"minItems": 1}, "", [], "$: too short"),
+        ({"maxItems": 1}, [None], [1, 2], "$: too long"),
+        ({"minProperties": 1}, {"a": None}, {}, "$: too short"),
+        ({"maxProperties": 0}, [1], {"a": 1}, "$: too long"),
+        ({"uniqueItems": True}, [1, "1", True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$: not unique"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1]: not allowed"),
+        ({"allOf": [{"type": "array"}, {"allOf": [{"items": {"maximum": 1}}]}]}, [1], [2], "$[0]: too large"),
+        ({"title": "x", "properties": {"not": {"pattern": "("}}}, {}, {"not": "a"}, "$.not: pattern not checked"),
+    ]
+    rows = [(json.dumps(schema), json.dumps(value)) for schema, good, bad, _ in cases for value in (good, bad)]
+    values = constant_rows(spark, rows, "schema string, value string")
+    found = [row[0] for row in values.select(violations(F.parse_json("value"), F.col("schema"))).collect()]
+    assert found == [expected for *_, problem in cases for expected in ([], [problem])]
+
+
 def test_records_are_canonical_and_every_fault_is_named(spark):
     as_string = call("w", name="weather", arguments='{ "days": 2.0, "city": "\\u00c5" }')
     as_object = call("w", name="weather", arguments={"city": "Å", "days": 2})
