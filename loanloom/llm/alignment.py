@@ -1,8 +1,54 @@
 """Verifying a candidate: which passages of two excerpts really are near duplicates."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from loanloom.llm.compact_windows import FUNCTION_BITS
+
+PASSAGE = ["key", "start", "length", "source", "source_start", "source_length", "similarity"]
+
+_VERIFIED = "array<struct<start int, length int, source_start int, source_length int, similarity double>>"
+
+
+@dataclass(frozen=True)
+class PassageSearch:
+    """Passages of ``min_words`` or more match if their sets of ``shingle``-word shingles reach ``similarity``.
+
+    A pair is looked at if its min-hashes agree under ``agreeing`` of the hash ``functions``. By default, that
+    finds every exact repeat, and 97 in 100 pairs that are as short and as unlike as is allowed. A min-hash of
+    more than ``crowd`` windows is crowded.
+    """
+
+    min_words: int = 50
+    shingle: int = 5
+    similarity: float = 0.8
+    functions: int = 4
+    agreeing: int = 2
+    crowd: int = 8
+
+    def __post_init__(self):
+        if not (1 <= self.shingle <= self.min_words and 0 < self.similarity <= 1):
+            raise ValueError("a passage must hold a shingle, and the similarity must lie above 0 and up to 1")
+        if not 1 <= self.agreeing <= self.functions <= 1 << FUNCTION_BITS:
+            raise ValueError(f"there can be up to {1 << FUNCTION_BITS} hash functions, and some must agree")
+
+    @property
+    def width(self) -> int:
+        """The shingles of the shortest passage."""
+        return self.min_words - self.shingle + 1
+
+    @property
+    def least_shared(self) -> int:
+        """No passage has fewer shingles that also occur elsewhere."""
+        return int(self.similarity * self.width)
+
 
 def _shingles(words: list[str], shingle: int) -> list[str]:
     return list(map(" ".join, zip(*(words[step:] for step in range(shingle)))))
@@ -43,3 +89,31 @@ def similar_passages(
             continue
         for half in range(spans[wider].start, resumes), range(resumes, spans[wider].stop):
             pending.append([half, spans[1]] if wider == 0 else [spans[0], half])
+
+
+def verified(pairs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The similar passages of ``own_words`` and ``other_words``, excerpts that begin at ``own`` and ``other``."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_VERIFIED))
+
+    @F.arrow_udf(_VERIFIED)
+    def verify(own: pa.Array, other: pa.Array) -> pa.Array:
+        sides = ((ours.as_py().split(" "), theirs.as_py().split(" ")) for ours, theirs in zip(own, other))
+        found = [list(similar_passages(*pair, search.shingle, search.min_words, search.similarity)) for pair in sides]
+        return pa.array(found, arrow_type)
+
+    found = pairs.select("own", "other", F.inline_outer(verify("own_words", "other_words"))).dropna(subset="start")
+    placed = {
+        "key": F.col("own.key"),
+        "start": F.col("own.first") + F.col("start"),
+        "source": F.col("other.key"),
+        "source_start": F.col("other.first") + F.col("source_start"),
+    }
+    return found.withColumns(placed).select(*PASSAGE)
+
+
+def outermost(passages: DataFrame, *group: str) -> DataFrame:
+    """Leave out a passage that lies within another of its ``group``. Of equal ones, the most similar stays."""
+    end = F.col("start") + F.col("length")
+    order = ["start", F.desc("length"), F.desc("similarity"), "source", "source_start", "source_length"]
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return passages.withColumn("reach", F.max(end).over(earlier)).where(end > F.zeroifnull("reach")).drop("reach")

@@ -5,53 +5,27 @@
    under enough hash functions collide with those of one earlier document.
 3. The words of these regions are fetched, and their similarity is verified.
 
-A min-hash that very many windows share is *crowded*. Its windows collide with the earliest one only. Where
-that could hide a partner, the region is also matched exactly, word for word, against all such regions.
+A min-hash that very many windows share is *crowded*. Its windows collide with the earliest one only. So that
+this hides no partner, their regions are also matched against each other without min-hashes: word for word
+first, and what is then left by its shingles (see ``crowds``).
 """
 
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from loanloom.llm.alignment import similar_passages
+from loanloom.llm.alignment import PASSAGE, PassageSearch, outermost, verified
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.compact_windows import FUNCTION_BITS, compact_windows
+from loanloom.llm.crowds import near_duplicates_in_crowds
 from loanloom.llm.documents import document_key, unwrapped, wrapped
 from loanloom.llm.text import WHITE_SPACE, keeping_words, kept_runs, positions_in, words
+from loanloom.operators.frames import union_all
 from loanloom.operators.joins import salted_join
 from loanloom.operators.skew import hot_keys, is_among, share_count
 from loanloom.sources.workspace import materialize, release_shuffles
 
 _SLICE_WORDS = 1 << 16
-_PASSAGE = ["key", "start", "length", "source", "source_start", "source_length", "similarity"]
-_VERIFIED = "array<struct<start int, length int, source_start int, source_length int, similarity double>>"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Passages of ``min_words`` or more match if their sets of ``shingle``-word shingles reach ``similarity``.
-
-    A pair is looked at if its min-hashes agree under ``agreeing`` of the hash ``functions``. By default, that
-    finds every exact repeat, and 97 in 100 pairs that are as short and as unlike as is allowed. A min-hash of
-    more than ``crowd`` windows is crowded.
-    """
-
-    min_words: int = 50
-    shingle: int = 5
-    similarity: float = 0.8
-    functions: int = 4
-    agreeing: int = 2
-    crowd: int = 8
-
-    def __post_init__(self):
-        if not (1 <= self.shingle <= self.min_words and 0 < self.similarity <= 1):
-            raise ValueError("a passage must hold a shingle, and the similarity must lie above 0 and up to 1")
-        if not 1 <= self.agreeing <= self.functions <= 1 << FUNCTION_BITS:
-            raise ValueError(f"there can be up to {1 << FUNCTION_BITS} hash functions, and some must agree")
 
 
 def _indexed(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -119,10 +93,10 @@ def _span(key: str, first: Column, last: Column) -> Column:
 def _regions(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join: ranges of starts, ``own`` and ``other``, where enough hash functions collide together.
 
-    ``other`` is null where so many functions are crowded that the rest might not suffice to agree.
+    ``other`` is null for a crowded region. It ``hides_copies`` if too few functions are left to agree.
     """
     has_source = F.isnotnull("source")
-    enough = F.when(has_source, search.agreeing).otherwise(search.functions - search.agreeing + 1)
+    hides_copies = ~has_source & (F.col("n_functions") > search.functions - search.agreeing)
     return (
         _numbered_runs(collisions.withColumn("source", F.col("meets.key")), ["key", "source"], "first", "last")
         .groupBy("key", "source", "run")
@@ -131,8 +105,8 @@ def _regions(collisions: DataFrame, search: PassageSearch) -> DataFrame:
             _span("source", F.min("meets.first"), F.max("meets.last")).alias("other"),
             F.bit_count(F.bit_or(F.expr("shiftleft(1, function)"))).alias("n_functions"),
         )
-        .where(F.col("n_functions") >= enough)
-        .select("own", F.when(has_source, F.col("other")).alias("other"))
+        .where(~has_source | (F.col("n_functions") >= search.agreeing))
+        .select("own", F.when(has_source, F.col("other")).alias("other"), hides_copies.alias("hides_copies"))
     )
 
 
@@ -152,35 +126,15 @@ def _excerpts(docs: DataFrame, regions: DataFrame, search: PassageSearch) -> Dat
     )
 
 
-def _verified(regions: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
-    arrow_type = to_arrow_type(DataType.fromDDL(_VERIFIED))
-
-    @F.arrow_udf(_VERIFIED)
-    def verify(own: pa.Array, other: pa.Array) -> pa.Array:
-        pairs = ((ours.as_py().split(" "), theirs.as_py().split(" ")) for ours, theirs in zip(own, other))
-        found = [list(similar_passages(*pair, search.shingle, search.min_words, search.similarity)) for pair in pairs]
-        return pa.array(found, arrow_type)
-
-    pairs = regions.join(excerpts.toDF("other", "other_words"), "other").join(excerpts.toDF("own", "own_words"), "own")
-    found = pairs.select("own", "other", F.inline_outer(verify("own_words", "other_words"))).dropna(subset="start")
-    placed = {
-        "key": F.col("own.key"),
-        "start": F.col("own.first") + F.col("start"),
-        "source": F.col("other.key"),
-        "source_start": F.col("other.first") + F.col("source_start"),
-    }
-    return found.withColumns(placed).select(*_PASSAGE)
-
-
 def _identical(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"source_length": F.col("length"), "similarity": F.lit(1.0)}).select(*_PASSAGE)
+    return rows.withColumns({"source_length": F.col("length"), "similarity": F.lit(1.0)}).select(*PASSAGE)
 
 
 def _exact_in_crowds(regions: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     """Link every ``min_words`` words in a crowded region to their first occurrence, and merge the links into runs."""
     gram = F.array_join(F.slice("words", F.col("step") + 1, search.min_words), " ")
     grams = (
-        excerpts.join(regions.where("other IS NULL").select(F.col("own").alias("span")), "span")
+        excerpts.join(regions.where("hides_copies").select(F.col("own").alias("span")), "span")
         .withColumn("words", F.split("words", " "))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("words") - search.min_words)))
         .select("span.key", (F.col("span.first") + F.col("step")).alias("at"), gram.alias("gram"))
@@ -202,14 +156,6 @@ def _exact_in_crowds(regions: DataFrame, excerpts: DataFrame, search: PassageSea
     return _identical(runs.withColumn("source_start", F.col("start") + F.col("shift")))
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
-    """Leave out a passage that lies within another from the same source."""
-    end = F.col("start") + F.col("length")
-    order = ["start", F.desc("length"), F.desc("similarity"), "source_start", "source_length"]
-    earlier = Window.partitionBy("key", "source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return passages.withColumn("reach", F.max(end).over(earlier)).where(end > F.zeroifnull("reach")).drop("reach")
-
-
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     def stored(rows: DataFrame, label: str) -> DataFrame:
         rows = materialize(rows, label)
@@ -221,11 +167,15 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     windows = stored(_shared_windows(indexed, texts.where("row = original.row").select("row", "key")), "shared-windows")
     regions = stored(_regions(_collisions(windows, search), search), "regions")
     excerpts = stored(_excerpts(docs, regions, search), "excerpts")
-    found = _verified(regions, excerpts, search).union(stored(_exact_in_crowds(regions, excerpts, search), "runs"))
+    pairs = regions.join(excerpts.toDF("other", "other_words"), "other").join(excerpts.toDF("own", "own_words"), "own")
+    found = stored(verified(pairs, search), "verified")
+    found = found.union(stored(_exact_in_crowds(regions, excerpts, search), "runs"))
+    crowded = excerpts.join(regions.where("other IS NULL").select(F.col("own").alias("span")), "span")
+    found = union_all([found, *near_duplicates_in_crowds(crowded, found, search)])
 
     copies = texts.where("key != original.key").select("key", "n_words", "original.key").toDF("key", "length", "source")
     whole = _identical(copies.distinct().withColumns({"start": F.lit(0), "source_start": F.lit(0)}))
-    return _outermost(found).union(whole)
+    return outermost(found, "key", "source").union(whole)
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -234,8 +184,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     ``start``, ``length``, ``source_start`` and ``source_length`` count words, which end at ASCII white space and
     are compared with A to Z in lower case. Earlier means a smaller id, null first, and a tie goes by a hash
     of the text. A copy of a whole text has one row, which points to the first copy; that one carries the
-    links to other texts. A passage that a crowd shares points to its first holder. Null and short texts,
-    repeated rows, and repeats within one document give no rows.
+    links to other texts. A passage that a crowd shares points to its first holder, or to one that it is like.
+    Null and short texts, repeated rows, and repeats within one document give no rows.
     """
     passages = _passages(docs, search).withColumns({name: F.col(f"{name}.doc_id") for name in ("key", "source")})
     return passages.withColumnsRenamed({"key": "doc_id", "source": "source_doc_id"})

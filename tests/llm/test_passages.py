@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from loanloom.llm import queries
 from loanloom.llm.alignment import similar_passages
 from loanloom.llm.compact_windows import cartesian_nodes, compact_windows
+from loanloom.llm.crowds import possible_ends
 from loanloom.llm.passages import PassageSearch, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, made_up_words, odd_rows, plain_words, prose, stored_rows, without_extras
@@ -89,6 +91,26 @@ def test_a_hot_passage_points_to_its_first_holder_though_earlier_ones_hold_its_h
     assert_same_rows(found, [(doc_id, 30, 50, 2, 30, 50, 1.0) for doc_id in range(3, 200)])
 
 
+def test_possible_ends_are_those_of_all_stretches_that_are_long_and_shared_enough():
+    draw, search = np.random.default_rng(0), PassageSearch(min_words=14)
+    for _ in range(200):
+        at = np.flatnonzero(draw.random(40) < 0.65)
+        allowed = draw.random(len(at)) < 0.6
+        pairs = combinations(np.flatnonzero(allowed), 2)
+        expected = {end for a, b in pairs if 10 <= at[b] - at[a] + 1 <= (b - a + 1) * 5 / 4 for end in (a, b)}
+        assert set(np.flatnonzero(possible_ends(at, allowed, search))) == expected
+
+
+def test_a_near_duplicate_is_found_though_all_its_phrases_are_common(spark, no_key_is_harmless):
+    rows, expected = [], []
+    for family in range(5):
+        passage, first = made_up_words(60, ("common", family)), 1000 * family
+        rows += [around(passage[:35] if n % 2 else passage[25:], first + n) for n in range(80)]
+        rows += [around(passage, first + 100), around([*passage[:30], "changed", *passage[31:]], first + 101)]
+        expected.append((first + 101, 30, 60, first + 100, 30, 60, 51 / 61))
+    assert_same_rows(find_repeated_passages(documents(spark, rows)), expected)
+
+
 def test_cutting_keeps_first_occurrences_and_leaves_odd_rows_alone(spark):
     passage, chant = prose(55, "shared"), "la " * 5000
     stays = [(1, f"First. {passage}"), (4, chant), (6, f"{prose(60, 'own')} {prose(60, 'own')}"), *odd_rows()]
