@@ -57,7 +57,7 @@ def _rarest_cover(at: np.ndarray, ends: np.ndarray, holders: np.ndarray, search:
 
 
 def _shared_shingles(regions: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each place of a ``shingle`` with several ``holders``. It ``is_old`` if an earlier document is among them."""
+    """Each place of a ``shingle`` that has several, with their number as ``holders``."""
     parts = [F.get("words", F.col("at") + step) for step in range(search.shingle)]
     shingles = (
         regions.select("region", "span.key", F.split("words", " ").alias("words"))
@@ -67,8 +67,19 @@ def _shared_shingles(regions: DataFrame, search: PassageSearch) -> DataFrame:
     repeated = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = materialize(salted_join(materialize(repeated, "shingles"), shingles, "shingle", "inner"), "holders")
     release_shuffles(regions.sparkSession)
+    return shared
+
+
+def _per_region(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """The regions with enough ``shared`` shingles for a passage. One ``is_old`` if an earlier document holds it."""
     firsts = materialize(shared.groupBy("shingle").agg(F.min("key").alias("earliest")), "first-holders")
-    return salted_join(firsts, shared, "shingle", "inner").withColumn("is_old", F.col("earliest") < F.col("key"))
+    return (
+        salted_join(firsts, shared, "shingle", "inner")
+        .withColumn("is_old", F.col("earliest") < F.col("key"))
+        .groupBy("region")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "holders", "is_old"))).alias("shared"))
+        .where(F.size("shared") >= search.least_shared)
+    )
 
 
 def _still_open(regions: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
@@ -122,21 +133,18 @@ def near_duplicates_in_crowds(crowded: DataFrame, found: DataFrame, search: Pass
     """The passages within the ``crowded`` excerpts that touch none of those ``found``, one table per batch."""
     regions = materialize(crowded.withColumn("region", F.monotonically_increasing_id()), "crowded-regions")
     shared = _shared_shingles(regions, search)
-    waiting = (
-        shared.groupBy("region")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "holders", "is_old"))).alias("shared"))
-        .where(F.size("shared") >= search.least_shared)
-        .join(regions, "region")
-        .withColumn("taken", F.array().cast("array<struct<start int, length int>>"))
-    )
+    nothing = F.array().cast("array<struct<start int, length int>>")
+    waiting = _per_region(shared, search).join(regions, "region").withColumn("taken", nothing)
     low, high = 0, _FIRST_BATCH
     while True:
         waiting = materialize(_still_open(waiting, found, search), "open-regions")
         stretches = waiting.select("region", "span", "words", F.inline("stretches")).where(F.col("most_holders") > low)
-        if stretches.isEmpty():
+        if not (most := stretches.agg(F.max("most_holders")).first()[0]):
             return
         probes = stretches.select(F.explode("probes").alias("shingle")).distinct()
         batch = shared.where(F.pmod(F.xxhash64("key"), "holders").between(low, high - 1))
         batch = batch.join(materialize(probes, "probes"), "shingle", "left_semi")
         yield (found := materialize(_matches(stretches, batch, regions, search), "near-duplicates"))
+        if most <= high:
+            return
         low, high = high, high * _GROWTH
