@@ -1,9 +1,9 @@
 """Near duplicates that hide in crowds: in regions whose min-hashes are too common to be paired.
 
 A passage that is like an earlier one begins and ends with a shingle that the earlier one holds, and few of
-its shingles occur only once. A stretch of a crowded region is *open* if it could hold such a passage, and
-none that has been found touches it. Open stretches are few. Each looks up the holders of its rarest possible
-ends, in growing batches, until it is closed or has met them all.
+its distinct shingles are new. A stretch of a crowded region is *open* if it could hold such a passage, and
+none that has been found touches it. Open stretches are few. Each looks up the holders of its rarest
+shingles, in growing batches, until it is closed or has met them all.
 """
 
 from bisect import bisect_left
@@ -25,85 +25,114 @@ _ROUNDING = 1e-6
 _STRETCHES = "array<struct<first int, last int, probes array<bigint>, most_holders bigint>>"
 
 
-def possible_ends(at: np.ndarray, allowed: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Which shared shingles, at the sorted positions ``at``, can end a passage whose both ends are ``allowed``."""
-    lead, slack = np.arange(len(at)) - search.similarity * at, 1 - search.similarity + _ROUNDING
-    best_after = np.append(np.maximum.accumulate(np.where(allowed, lead, -np.inf)[::-1])[::-1], -np.inf)
-    best_before = np.append(np.inf, np.minimum.accumulate(np.where(allowed, lead, np.inf)))
-    opens = lead <= best_after[np.searchsorted(at, at + search.width - 1)] + slack
-    closes = best_before[np.searchsorted(at, at - search.width + 1, "right")] <= lead + slack
-    return allowed & (opens | closes)
+def possible_passages(shingles: np.ndarray, held: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """First and last positions that enclose every passage that could match if a partner had all ``held`` shingles."""
+    order = np.argsort(shingles, kind="stable")
+    previous, repeats = np.full(len(shingles), -1), np.flatnonzero(np.diff(shingles[order]) == 0)
+    previous[order[repeats + 1]] = order[repeats]
+    places = np.flatnonzero(held)
+    for near in np.split(places, np.flatnonzero(np.diff(places) > search.width) + 1):
+        # Moving a start back over held shingles can only help, so each run of them is tried from its beginning.
+        for start in near[np.diff(near, prepend=-2) > 1]:
+            if near[-1] - start + 1 < search.width:
+                break
+            rest = slice(start, near[-1] + 1)
+            lead = np.cumsum((held[rest] - search.similarity) * (previous[rest] < start))
+            if (last := np.flatnonzero(held[rest] & (lead > -_ROUNDING))[-1]) >= search.width - 1:
+                yield start, start + last
+
+
+def _probed(shingles: np.ndarray, holders: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, int]:
+    """Strike the rarest shingles until no passage is possible. Returns them, and the most holders of any."""
+    counts = np.unique(holders)
+    most = counts[bisect_left(counts, True, key=lambda n: not any(possible_passages(shingles, holders > n, search)))]
+    return np.unique(shingles[(holders > 0) & (holders <= most)]), most
 
 
 def _open_stretches(shared: pa.StructArray, taken: list[dict], search: PassageSearch) -> Iterator[tuple]:
     """The first and last shingle of each, shingles of which any partner holds one, and the most holders of these."""
-    at, shingles, holders, is_old = (field.to_numpy(zero_copy_only=False) for field in shared.flatten())
-    covered = np.zeros(at[-1] + 1, bool)
+    at, hashes, counts = (field.to_numpy() for field in shared.flatten())
+    # A shingle that is not listed occurs only once, so its position can stand for it.
+    shingles, holders, free = np.arange(at[-1] + 1), np.zeros(at[-1] + 1, np.int64), np.ones(at[-1] + 1, bool)
+    shingles[at], holders[at] = hashes, counts
     for span in taken:
-        covered[max(span["start"] - search.shingle + 1, 0) : span["start"] + span["length"]] = True
-    free = np.flatnonzero(~covered[at])
-    breaks = (np.diff(np.cumsum(covered)[at[free]]) > 0) | (np.diff(at[free]) > search.width)
-    for own in np.split(free, np.flatnonzero(breaks) + 1):
-        if len(own) < search.least_shared or not (ends := possible_ends(at[own], is_old[own], search)).any():
-            continue
-        most = _rarest_cover(at[own], ends, holders[own], search)
-        yield *at[own[ends]][[0, -1]], np.unique(shingles[own[ends & (holders[own] <= most)]]), most
+        free[max(span["start"] - search.shingle + 1, 0) : span["start"] + span["length"]] = False
+    is_open = np.zeros_like(free)
+    for start, end in _runs(free, search.width):
+        for first, last in possible_passages(shingles[start:end], holders[start:end] > 0, search):
+            is_open[start + first : start + last + 1] = True
+    for start, end in _runs(is_open, search.width):
+        yield start, end - 1, *_probed(shingles[start:end], holders[start:end], search)
 
 
-def _rarest_cover(at: np.ndarray, ends: np.ndarray, holders: np.ndarray, search: PassageSearch) -> int:
-    """The least count such that every possible passage has an end with no more holders than that."""
-    counts = np.unique(holders[ends])
-    return counts[bisect_left(counts, True, key=lambda n: not possible_ends(at, ends & (holders > n), search).any())]
+def _runs(flags: np.ndarray, least: int) -> np.ndarray:
+    bounds = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    return bounds[bounds[:, 1] - bounds[:, 0] >= least]
 
 
-def _shared_shingles(regions: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each place of a ``shingle`` that has several, with their number as ``holders``."""
+def _shingles(regions: DataFrame, search: PassageSearch) -> DataFrame:
     parts = [F.get("words", F.col("at") + step) for step in range(search.shingle)]
-    shingles = (
+    return (
         regions.select("region", "span.key", F.split("words", " ").alias("words"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - search.shingle)))
         .select("region", "key", "at", F.xxhash64(*parts).alias("shingle"))
     )
-    repeated = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(salted_join(materialize(repeated, "shingles"), shingles, "shingle", "inner"), "holders")
-    release_shuffles(regions.sparkSession)
-    return shared
 
 
-def _per_region(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """The regions with enough ``shared`` shingles for a passage. One ``is_old`` if an earlier document holds it."""
-    firsts = materialize(shared.groupBy("shingle").agg(F.min("key").alias("earliest")), "first-holders")
+def _turn() -> Column:
+    """Orders documents like their keys, except that those with the same id tie."""
+    return F.coalesce("key.doc_id", F.lit(-(2**63))).alias("turn")
+
+
+def _with_shared(asking: DataFrame, regions: DataFrame, repeated: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the ``shared`` shingles of each asking region. Those that no earlier document holds get 0 ``holders``."""
+    texts = regions.select("span.key").groupBy(_turn()).agg(F.count_distinct("key").alias("n"))
+    is_old = F.expr("earliest < turn" if texts.where("n > 1").isEmpty() else "earliest <= turn")
+    entry = F.struct("at", "shingle", F.when(is_old, F.col("holders")).otherwise(0).alias("holders"))
     return (
-        salted_join(firsts, shared, "shingle", "inner")
-        .withColumn("is_old", F.col("earliest") < F.col("key"))
+        salted_join(repeated, _shingles(asking, search).select("region", "at", "shingle", _turn()), "shingle", "inner")
         .groupBy("region")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "holders", "is_old"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("shared"))
         .where(F.size("shared") >= search.least_shared)
+        .join(asking, "region")
     )
 
 
-def _still_open(regions: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """The regions that have open ``stretches`` once the ``passages`` are added to what is ``taken`` of them."""
-    arrow_type = to_arrow_type(DataType.fromDDL(_STRETCHES))
+def _with_room_left(regions: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the ``passages`` to what is ``taken`` of each region, and say whether it ``has_room`` for another."""
 
-    @F.arrow_udf(_STRETCHES)
-    def stretches_of(shared: pa.Array, taken: pa.Array) -> pa.Array:
-        found = [list(_open_stretches(own.values, spans.as_py(), search)) for own, spans in zip(shared, taken)]
-        return pa.array(found, arrow_type)
+    def within(spans: str, start: Column, end: Column) -> Column:
+        return F.filter(spans, lambda span: (span["start"] < end) & (span["start"] + span["length"] > start))
+
+    def is_free(start: Column) -> Column:
+        return (start <= last - first) & (F.size(within("taken", start, start + search.min_words)) == 0)
 
-    first, end = F.col("span.first"), F.col("span.last") + search.min_words
-    inside = F.filter("spans", lambda span: (span["start"] < end) & (span["start"] + span["length"] > first))
+    first, last = F.col("span.first"), F.col("span.last")
+    inside = within("spans", first, last + search.min_words)
     shifted = F.transform(inside, lambda span: span.withField("start", span["start"] - first))
+    starts = F.array_prepend(F.transform("taken", lambda span: span["start"] + span["length"]), 0)
     spans = passages.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     return (
         regions.join(spans, F.col("span.key") == F.col("key"), "left")
         .withColumn("taken", F.concat("taken", F.coalesce(shifted, F.array())))
-        .withColumn("stretches", stretches_of.asNondeterministic()("shared", "taken"))
-        .where(F.size("stretches") > 0)
+        .withColumn("has_room", F.exists(starts, is_free))
         .drop("key", "spans")
     )
 
 
+def _still_open(regions: DataFrame, search: PassageSearch) -> DataFrame:
+    arrow_type = to_arrow_type(DataType.fromDDL(_STRETCHES))
+
+    @F.arrow_udf(_STRETCHES)
+    def stretches_of(shared: pa.Array, taken: pa.Array) -> pa.Array:
+        found = [list(_open_stretches(own.values, spans.as_py(), search)) for own, spans in zip(shared, taken)]
+        return pa.array(found, arrow_type)
+
+    # Marked so that Spark does not run the function a second time for the filter.
+    stretches = stretches_of.asNondeterministic()("shared", "taken")
+    return regions.withColumn("stretches", stretches).where(F.size("stretches") > 0)
+
+
 def _excerpt(name: str, first: Column, last: Column, search: PassageSearch) -> list[Column]:
     """Where the shingles from ``first`` to ``last`` of a region begin in their document, and their words."""
     place = F.struct("span.key", (F.col("span.first") + first).alias("first"))
@@ -129,22 +158,30 @@ def _matches(stretches: DataFrame, batch: DataFrame, regions: DataFrame, search:
     return outermost(verified(others.join(own, "stretch"), search), "key")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize the rows, and free the disk that their shuffles took."""
+    rows = materialize(rows, label)
+    release_shuffles(rows.sparkSession)
+    return rows
+
+
 def near_duplicates_in_crowds(crowded: DataFrame, found: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
     """The passages within the ``crowded`` excerpts that touch none of those ``found``, one table per batch."""
-    regions = materialize(crowded.withColumn("region", F.monotonically_increasing_id()), "crowded-regions")
-    shared = _shared_shingles(regions, search)
     nothing = F.array().cast("array<struct<start int, length int>>")
-    waiting = _per_region(shared, search).join(regions, "region").withColumn("taken", nothing)
-    low, high = 0, _FIRST_BATCH
+    regions = _with_room_left(crowded.withColumn("taken", nothing), found, search)
+    regions = stored(regions.withColumn("region", F.monotonically_increasing_id()), "crowded-regions")
+    counts = F.count("*").alias("holders"), F.min(_turn()).alias("earliest")
+    repeated = stored(_shingles(regions, search).groupBy("shingle").agg(*counts).where("holders > 1"), "shingles")
+    waiting, low, high = _with_shared(regions.where("has_room"), regions, repeated, search), 0, _FIRST_BATCH
     while True:
-        waiting = materialize(_still_open(waiting, found, search), "open-regions")
+        waiting = stored(_still_open(waiting, search), "open-regions")
         stretches = waiting.select("region", "span", "words", F.inline("stretches")).where(F.col("most_holders") > low)
         if not (most := stretches.agg(F.max("most_holders")).first()[0]):
             return
-        probes = stretches.select(F.explode("probes").alias("shingle")).distinct()
-        batch = shared.where(F.pmod(F.xxhash64("key"), "holders").between(low, high - 1))
-        batch = batch.join(materialize(probes, "probes"), "shingle", "left_semi")
+        probes = repeated.join(stretches.select(F.explode("probes").alias("shingle")), "shingle", "left_semi")
+        holders = _shingles(regions, search).join(materialize(probes, "probes"), "shingle")
+        batch = holders.where(F.pmod(F.xxhash64("key"), "holders").between(low, high - 1))
         yield (found := materialize(_matches(stretches, batch, regions, search), "near-duplicates"))
         if most <= high:
             return
-        low, high = high, high * _GROWTH
+        waiting, low, high = _with_room_left(waiting, found, search).where("has_room"), high, high * _GROWTH

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from loanloom.llm.alignment import PASSAGE, PassageSearch, outermost, verified
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.compact_windows import FUNCTION_BITS, compact_windows
-from loanloom.llm.crowds import near_duplicates_in_crowds
+from loanloom.llm.crowds import near_duplicates_in_crowds, stored
 from loanloom.llm.documents import document_key, unwrapped, wrapped
 from loanloom.llm.text import WHITE_SPACE, keeping_words, kept_runs, positions_in, words
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import salted_join
 from loanloom.operators.skew import hot_keys, is_among, share_count
-from loanloom.sources.workspace import materialize, release_shuffles
+from loanloom.sources.workspace import materialize
 
 _SLICE_WORDS = 1 << 16
 
@@ -157,11 +157,6 @@ def _exact_in_crowds(regions: DataFrame, excerpts: DataFrame, search: PassageSea
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    def stored(rows: DataFrame, label: str) -> DataFrame:
-        rows = materialize(rows, label)
-        release_shuffles(rows.sparkSession)
-        return rows
-
     indexed = materialize(_indexed(docs, search), "compact-windows")
     texts = materialize(_with_originals(indexed), "texts")
     windows = stored(_shared_windows(indexed, texts.where("row = original.row").select("row", "key")), "shared-windows")

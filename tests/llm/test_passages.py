@@ -8,7 +8,7 @@ import pytest
 from loanloom.llm import queries
 from loanloom.llm.alignment import similar_passages
 from loanloom.llm.compact_windows import cartesian_nodes, compact_windows
-from loanloom.llm.crowds import possible_ends
+from loanloom.llm.crowds import possible_passages
 from loanloom.llm.passages import PassageSearch, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, made_up_words, odd_rows, plain_words, prose, stored_rows, without_extras
@@ -91,14 +91,17 @@ def test_a_hot_passage_points_to_its_first_holder_though_earlier_ones_hold_its_h
     assert_same_rows(found, [(doc_id, 30, 50, 2, 30, 50, 1.0) for doc_id in range(3, 200)])
 
 
-def test_possible_ends_are_those_of_all_stretches_that_are_long_and_shared_enough():
+def test_possible_passages_cover_just_the_stretches_that_are_long_and_held_enough():
     draw, search = np.random.default_rng(0), PassageSearch(min_words=14)
-    for _ in range(200):
-        at = np.flatnonzero(draw.random(40) < 0.65)
-        allowed = draw.random(len(at)) < 0.6
-        pairs = combinations(np.flatnonzero(allowed), 2)
-        expected = {end for a, b in pairs if 10 <= at[b] - at[a] + 1 <= (b - a + 1) * 5 / 4 for end in (a, b)}
-        assert set(np.flatnonzero(possible_ends(at, allowed, search))) == expected
+    for kinds in [5, 20, 1000] * 100:
+        shingles = draw.integers(kinds, size=40)
+        held, expected = (draw.random(kinds) < 0.65)[shingles], set()
+        for first, last in combinations(np.flatnonzero(held), 2):
+            own, is_held = shingles[first : last + 1], held[first : last + 1]
+            if len(own) >= 10 >= np.diff(np.flatnonzero(is_held)).max():
+                expected.update(range(first, last + 1) if len(set(own[is_held])) * 5 >= len(set(own)) * 4 else [])
+        found = possible_passages(shingles, held, search)
+        assert {at for first, last in found for at in range(first, last + 1)} == expected
 
 
 def test_a_near_duplicate_is_found_though_all_its_phrases_are_common(spark, no_key_is_harmless):
