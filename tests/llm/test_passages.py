@@ -1,5 +1,5 @@
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +114,20 @@ def test_a_near_duplicate_is_found_though_all_its_phrases_are_common(spark, no_k
     assert_same_rows(find_repeated_passages(documents(spark, rows)), expected)
 
 
+def test_no_near_duplicate_is_left_among_heavily_edited_copies(spark):
+    draw, base, texts = np.random.default_rng(1), made_up_words(300, "family"), []
+    for doc_id in range(60):
+        texts.append([f"edit{doc_id}" if draw.random() < 0.03 else word for word in base])
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    passages = find_repeated_passages(documents(spark, rows), PassageSearch(crowd=1)).collect()
+    assert_sound_and_complete(rows, passages)
+    taken = {(found.doc_id, found.start + step) for found in passages for step in range(found.length)}
+    for doc_id, words in enumerate(texts):
+        for is_taken, run in groupby(range(len(words)), lambda at: (doc_id, at) in taken):
+            rest = [words[at] for at in run]
+            assert is_taken or not any(any(similar_passages(rest, other, 5, 50, 0.8)) for other in texts[:doc_id])
+
+
 def test_cutting_keeps_first_occurrences_and_leaves_odd_rows_alone(spark):
     passage, chant = prose(55, "shared"), "la " * 5000
     stays = [(1, f"First. {passage}"), (4, chant), (6, f"{prose(60, 'own')} {prose(60, 'own')}"), *odd_rows()]
