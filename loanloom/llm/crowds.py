@@ -140,13 +140,23 @@ def _excerpt(name: str, first: Column, last: Column, search: PassageSearch) -> l
     return [place.alias(name), F.array_join(chosen, " ").alias(f"{name}_words")]
 
 
+def _holders(stretches: DataFrame, regions: DataFrame, repeated: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where each region holds a probe, and a ``draw`` that decides its batch. Later probes are among the first."""
+    probes = repeated.join(stretches.select(F.explode("probes").alias("shingle")), "shingle", "left_semi")
+    return (
+        _shingles(regions, search)
+        .join(materialize(probes, "probes"), "shingle")
+        .groupBy("shingle", "key", "region", F.pmod(F.xxhash64("key"), "holders").alias("draw"))
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    )
+
+
 def _matches(stretches: DataFrame, batch: DataFrame, regions: DataFrame, search: PassageSearch) -> DataFrame:
     """The longest passages that the stretches share with earlier documents among the holders in ``batch``."""
     stretch = F.struct("region", "first", "last").alias("stretch")
     probes = stretches.select(stretch, F.col("span.key").alias("asker"), F.explode("probes").alias("shingle"))
-    holders = batch.groupBy("shingle", "key", "region").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     met = (
-        salted_join(probes, materialize(holders, "batch"), "shingle", "inner", left_repeats=True)
+        salted_join(probes, batch, "shingle", "inner", left_repeats=True)
         .where(F.col("key") < F.col("asker"))
         .groupBy("stretch", "region")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -178,9 +188,9 @@ def near_duplicates_in_crowds(crowded: DataFrame, found: DataFrame, search: Pass
         stretches = waiting.select("region", "span", "words", F.inline("stretches")).where(F.col("most_holders") > low)
         if not (most := stretches.agg(F.max("most_holders")).first()[0]):
             return
-        probes = repeated.join(stretches.select(F.explode("probes").alias("shingle")), "shingle", "left_semi")
-        holders = _shingles(regions, search).join(materialize(probes, "probes"), "shingle")
-        batch = holders.where(F.pmod(F.xxhash64("key"), "holders").between(low, high - 1))
+        if not low:
+            holders = materialize(_holders(stretches, regions, repeated, search), "holders")
+        batch = holders.where(F.col("draw").between(low, high - 1))
         yield (found := materialize(_matches(stretches, batch, regions, search), "near-duplicates"))
         if most <= high:
             return
