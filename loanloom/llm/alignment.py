@@ -111,6 +111,11 @@ def verified(pairs: DataFrame, search: PassageSearch) -> DataFrame:
     return found.withColumns(placed).select(*PASSAGE)
 
 
+def identical(rows: DataFrame) -> DataFrame:
+    """The rows as passages that their source holds word for word."""
+    return rows.withColumns({"source_length": F.col("length"), "similarity": F.lit(1.0)}).select(*PASSAGE)
+
+
 def outermost(passages: DataFrame, *group: str) -> DataFrame:
     """Leave out a passage that lies within another of its ``group``. Of equal ones, the most similar stays."""
     end = F.col("start") + F.col("length")

@@ -1,9 +1,12 @@
 """Near duplicates that hide in crowds: in regions whose min-hashes are too common to be paired.
 
-A passage that is like an earlier one begins and ends with a shingle that the earlier one holds, and few of
-its distinct shingles are new. A stretch of a crowded region is *open* if it could hold such a passage, and
-none that has been found touches it. Open stretches are few. Each looks up the holders of its rarest
-shingles, in growing batches, until it is closed or has met them all.
+A passage that is like another begins and ends with a shingle that the other holds, and few of its distinct
+shingles are its own. A *stretch* is a part of a crowded region that could hold such passages. Striking its
+rarest shingles, its *probes*, leaves shorter stretches with probes of their own, and so on. All regions strike
+in the same order, so two similar passages lie in stretches that both probe the rarest shingle they share.
+
+Stretches with the same words point to their first holder, which stands for them. First holders that share a
+probe are all verified against each other, so the work grows with the square of the different similar texts.
 """
 
 from bisect import bisect_left
@@ -16,13 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from loanloom.llm.alignment import PassageSearch, outermost, verified
+from loanloom.llm.alignment import PassageSearch, identical, outermost, verified
 from loanloom.operators.joins import salted_join
 from loanloom.sources.workspace import materialize, release_shuffles
 
-_FIRST_BATCH, _GROWTH = 16, 32
 _ROUNDING = 1e-6
-_STRETCHES = "array<struct<first int, last int, probes array<bigint>, most_holders bigint>>"
+_STRETCHES = "array<struct<first int, last int, probes array<bigint>>>"
 
 
 def possible_passages(shingles: np.ndarray, held: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
@@ -42,130 +44,120 @@ def possible_passages(shingles: np.ndarray, held: np.ndarray, search: PassageSea
                 yield start, start + last
 
 
-def _probed(shingles: np.ndarray, holders: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, int]:
-    """Strike the rarest shingles until no passage is possible. Returns them, and the most holders of any."""
-    counts = np.unique(holders)
-    most = counts[bisect_left(counts, True, key=lambda n: not any(possible_passages(shingles, holders > n, search)))]
-    return np.unique(shingles[(holders > 0) & (holders <= most)]), most
+def _runs(flags: np.ndarray, least: int) -> np.ndarray:
+    bounds = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    return bounds[bounds[:, 1] - bounds[:, 0] >= least]
+
+
+def _open_runs(shingles: np.ndarray, held: np.ndarray, search: PassageSearch) -> list[list[int]]:
+    """The start and end of each run of possible passages."""
+    places = np.flatnonzero(held)
+    if not len(places) or places[-1] - places[0] + 1 < search.width:
+        return []
+    if places[-1] - places[0] < len(places):
+        return [[places[0], places[-1] + 1]]
+    is_open = np.zeros_like(held)
+    for first, last in possible_passages(shingles, held, search):
+        is_open[first : last + 1] = True
+        if last == places[-1]:
+            break
+    return _runs(is_open, search.width).tolist()
+
+
+def _most_to_strike(shingles: np.ndarray, holders: np.ndarray, struck: int, search: PassageSearch) -> int:
+    """The least number of holders, above ``struck``, up to which shingles must go for the stretch to shrink."""
+    counts = np.unique(holders[(holders > struck) & (holders <= min(holders[0], holders[-1]))])
+
+    def shrinks(most: int) -> bool:
+        return _open_runs(shingles, holders > most, search) != [[0, len(shingles)]]
 
+    return counts[bisect_left(counts, True, hi=len(counts) - 1, key=shrinks)]
 
-def _open_stretches(shared: pa.StructArray, taken: list[dict], search: PassageSearch) -> Iterator[tuple]:
-    """The first and last shingle of each, shingles of which any partner holds one, and the most holders of these."""
+
+def _nested_stretches(shared: pa.StructArray, search: PassageSearch) -> Iterator[tuple]:
+    """The first and last shingle of each stretch of a region, and its probes."""
     at, hashes, counts = (field.to_numpy() for field in shared.flatten())
     # A shingle that is not listed occurs only once, so its position can stand for it.
-    shingles, holders, free = np.arange(at[-1] + 1), np.zeros(at[-1] + 1, np.int64), np.ones(at[-1] + 1, bool)
+    shingles, holders = np.arange(at[-1] + 1), np.zeros(at[-1] + 1, np.int64)
     shingles[at], holders[at] = hashes, counts
-    for span in taken:
-        free[max(span["start"] - search.shingle + 1, 0) : span["start"] + span["length"]] = False
-    is_open = np.zeros_like(free)
-    for start, end in _runs(free, search.width):
-        for first, last in possible_passages(shingles[start:end], holders[start:end] > 0, search):
-            is_open[start + first : start + last + 1] = True
-    for start, end in _runs(is_open, search.width):
-        yield start, end - 1, *_probed(shingles[start:end], holders[start:end], search)
-
-
-def _runs(flags: np.ndarray, least: int) -> np.ndarray:
-    bounds = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-    return bounds[bounds[:, 1] - bounds[:, 0] >= least]
+    pending = [(slice(0, len(shingles)), 0)]
+    while pending:
+        outer, struck = pending.pop()
+        for start, end in _open_runs(shingles[outer], holders[outer] > struck, search):
+            inner = slice(outer.start + start, outer.start + end)
+            most = _most_to_strike(shingles[inner], holders[inner], struck, search)
+            is_probe = (holders[inner] > struck) & (holders[inner] <= most)
+            yield inner.start, inner.stop - 1, np.unique(shingles[inner][is_probe])
+            pending.append((inner, most))
 
 
 def _shingles(regions: DataFrame, search: PassageSearch) -> DataFrame:
     parts = [F.get("words", F.col("at") + step) for step in range(search.shingle)]
     return (
-        regions.select("region", "span.key", F.split("words", " ").alias("words"))
+        regions.select("region", F.split("words", " ").alias("words"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - search.shingle)))
-        .select("region", "key", "at", F.xxhash64(*parts).alias("shingle"))
+        .select("region", "at", F.xxhash64(*parts).alias("shingle"))
     )
 
 
-def _turn() -> Column:
-    """Orders documents like their keys, except that those with the same id tie."""
-    return F.coalesce("key.doc_id", F.lit(-(2**63))).alias("turn")
+def _words(first: Column, last: Column, search: PassageSearch) -> Column:
+    """The words of the shingles from ``first`` to ``last`` of a region."""
+    return F.array_join(F.slice(F.split("words", " "), first + 1, last - first + search.shingle), " ")
 
 
-def _with_shared(asking: DataFrame, regions: DataFrame, repeated: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the ``shared`` shingles of each asking region. Those that no earlier document holds get 0 ``holders``."""
-    texts = regions.select("span.key").groupBy(_turn()).agg(F.count_distinct("key").alias("n"))
-    is_old = F.expr("earliest < turn" if texts.where("n > 1").isEmpty() else "earliest <= turn")
-    entry = F.struct("at", "shingle", F.when(is_old, F.col("holders")).otherwise(0).alias("holders"))
+def _stretches(regions: DataFrame, repeated: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each stretch with its place in its region, its ``start`` in its document, and a ``digest`` of its words."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_STRETCHES))
+
+    @F.arrow_udf(_STRETCHES)
+    def stretches_of(shared: pa.Array) -> pa.Array:
+        return pa.array([list(_nested_stretches(own.values, search)) for own in shared], arrow_type)
+
+    first, last = F.col("first"), F.col("last")
+    start, digest = F.col("span.first") + first, F.md5(_words(first, last, search))
     return (
-        salted_join(repeated, _shingles(asking, search).select("region", "at", "shingle", _turn()), "shingle", "inner")
+        salted_join(repeated, _shingles(regions, search), "shingle", "inner")
         .groupBy("region")
-        .agg(F.sort_array(F.collect_list(entry)).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "holders"))).alias("shared"))
         .where(F.size("shared") >= search.least_shared)
-        .join(asking, "region")
+        .join(regions, "region")
+        .select("region", "span", "words", F.inline_outer(stretches_of("shared")))
+        .dropna(subset="first")
+        .select("span.key", "region", "first", "last", "probes", start.alias("start"), digest.alias("digest"))
     )
 
 
-def _with_room_left(regions: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the ``passages`` to what is ``taken`` of each region, and say whether it ``has_room`` for another."""
+def _with_first_holders(stretches: DataFrame) -> DataFrame:
+    """Add the ``source`` that first holds the words of each stretch, and its ``source_start``."""
+    place = F.struct(F.col("key").alias("source"), F.col("start").alias("source_start"))
+    firsts = stretches.groupBy("digest").agg(F.min(place).alias("place")).select("digest", "place.*")
+    return salted_join(materialize(firsts, "first-holders"), stretches, "digest", "inner").drop("digest")
 
-    def within(spans: str, start: Column, end: Column) -> Column:
-        return F.filter(spans, lambda span: (span["start"] < end) & (span["start"] + span["length"] > start))
 
-    def is_free(start: Column) -> Column:
-        return (start <= last - first) & (F.size(within("taken", start, start + search.min_words)) == 0)
-
-    first, last = F.col("span.first"), F.col("span.last")
-    inside = within("spans", first, last + search.min_words)
-    shifted = F.transform(inside, lambda span: span.withField("start", span["start"] - first))
-    starts = F.array_prepend(F.transform("taken", lambda span: span["start"] + span["length"]), 0)
-    spans = passages.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+def _partners(stretches: DataFrame) -> DataFrame:
+    """Each ``own`` region with each earlier ``other`` one, and the parts of both whose stretches share a probe."""
+    probes = stretches.select(F.struct("key", "region", "first", "last"), F.explode("probes"))
+    sides = "own", "other"
     return (
-        regions.join(spans, F.col("span.key") == F.col("key"), "left")
-        .withColumn("taken", F.concat("taken", F.coalesce(shifted, F.array())))
-        .withColumn("has_room", F.exists(starts, is_free))
-        .drop("key", "spans")
+        salted_join(*(probes.toDF(side, "shingle") for side in sides), "shingle", "inner", left_repeats=True)
+        .where(F.col("other.key") < F.col("own.key"))
+        .groupBy(*(F.col(f"{side}.region").alias(f"{side}_region") for side in sides))
+        .agg(
+            *(F.min(f"{side}.first").alias(f"{side}_first") for side in sides),
+            *(F.max(f"{side}.last").alias(f"{side}_last") for side in sides),
+        )
     )
 
 
-def _still_open(regions: DataFrame, search: PassageSearch) -> DataFrame:
-    arrow_type = to_arrow_type(DataType.fromDDL(_STRETCHES))
-
-    @F.arrow_udf(_STRETCHES)
-    def stretches_of(shared: pa.Array, taken: pa.Array) -> pa.Array:
-        found = [list(_open_stretches(own.values, spans.as_py(), search)) for own, spans in zip(shared, taken)]
-        return pa.array(found, arrow_type)
-
-    # Marked so that Spark does not run the function a second time for the filter.
-    stretches = stretches_of.asNondeterministic()("shared", "taken")
-    return regions.withColumn("stretches", stretches).where(F.size("stretches") > 0)
-
-
-def _excerpt(name: str, first: Column, last: Column, search: PassageSearch) -> list[Column]:
-    """Where the shingles from ``first`` to ``last`` of a region begin in their document, and their words."""
+def _with_excerpt(pairs: DataFrame, side: str, regions: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add where that ``side`` of each pair begins in its document, and its words."""
+    first, last = F.col(f"{side}_first"), F.col(f"{side}_last")
     place = F.struct("span.key", (F.col("span.first") + first).alias("first"))
-    chosen = F.slice(F.split("words", " "), first + 1, last - first + search.shingle)
-    return [place.alias(name), F.array_join(chosen, " ").alias(f"{name}_words")]
-
-
-def _holders(stretches: DataFrame, regions: DataFrame, repeated: DataFrame, search: PassageSearch) -> DataFrame:
-    """Where each region holds a probe, and a ``draw`` that decides its batch. Later probes are among the first."""
-    probes = repeated.join(stretches.select(F.explode("probes").alias("shingle")), "shingle", "left_semi")
     return (
-        _shingles(regions, search)
-        .join(materialize(probes, "probes"), "shingle")
-        .groupBy("shingle", "key", "region", F.pmod(F.xxhash64("key"), "holders").alias("draw"))
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    )
-
-
-def _matches(stretches: DataFrame, batch: DataFrame, regions: DataFrame, search: PassageSearch) -> DataFrame:
-    """The longest passages that the stretches share with earlier documents among the holders in ``batch``."""
-    stretch = F.struct("region", "first", "last").alias("stretch")
-    probes = stretches.select(stretch, F.col("span.key").alias("asker"), F.explode("probes").alias("shingle"))
-    met = (
-        salted_join(probes, batch, "shingle", "inner", left_repeats=True)
-        .where(F.col("key") < F.col("asker"))
-        .groupBy("stretch", "region")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        pairs.join(regions.withColumnRenamed("region", f"{side}_region"), f"{side}_region")
+        .withColumns({side: place, f"{side}_words": _words(first, last, search)})
+        .drop("span", "words")
     )
-    reach = F.ceil((F.col("stretch.last") - F.col("stretch.first") + 1) / search.similarity).cast("int")
-    around = _excerpt("other", F.greatest(F.col("low") - reach, F.lit(0)), F.col("high") + reach, search)
-    others = materialize(met, "partners").join(regions, "region").select("stretch", *around)
-    own = stretches.select(stretch, *_excerpt("own", F.col("first"), F.col("last"), search))
-    return outermost(verified(others.join(own, "stretch"), search), "key")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -175,23 +167,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows
 
 
-def near_duplicates_in_crowds(crowded: DataFrame, found: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
-    """The passages within the ``crowded`` excerpts that touch none of those ``found``, one table per batch."""
-    nothing = F.array().cast("array<struct<start int, length int>>")
-    regions = _with_room_left(crowded.withColumn("taken", nothing), found, search)
-    regions = stored(regions.withColumn("region", F.monotonically_increasing_id()), "crowded-regions")
-    counts = F.count("*").alias("holders"), F.min(_turn()).alias("earliest")
-    repeated = stored(_shingles(regions, search).groupBy("shingle").agg(*counts).where("holders > 1"), "shingles")
-    waiting, low, high = _with_shared(regions.where("has_room"), regions, repeated, search), 0, _FIRST_BATCH
-    while True:
-        waiting = stored(_still_open(waiting, search), "open-regions")
-        stretches = waiting.select("region", "span", "words", F.inline("stretches")).where(F.col("most_holders") > low)
-        if not (most := stretches.agg(F.max("most_holders")).first()[0]):
-            return
-        if not low:
-            holders = materialize(_holders(stretches, regions, repeated, search), "holders")
-        batch = holders.where(F.col("draw").between(low, high - 1))
-        yield (found := materialize(_matches(stretches, batch, regions, search), "near-duplicates"))
-        if most <= high:
-            return
-        waiting, low, high = _with_room_left(waiting, found, search).where("has_room"), high, high * _GROWTH
+def near_duplicates_in_crowds(crowded: DataFrame, search: PassageSearch) -> DataFrame:
+    """Link the different similar texts in the ``crowded`` excerpts, and each further holder of a text to its first."""
+    regions = stored(crowded.withColumn("region", F.monotonically_increasing_id()), "crowded-regions")
+    counts = _shingles(regions, search).groupBy("shingle").agg(F.count("*").alias("holders"))
+    repeated = stored(counts.where("holders > 1"), "shingles")
+    stretches = stored(_stretches(regions, repeated, search), "stretches")
+    stretches = stored(_with_first_holders(stretches), "held-stretches")
+    pairs = stored(_partners(stretches.where("key = source")), "partners")
+    for side in "other", "own":
+        pairs = _with_excerpt(pairs, side, regions, search)
+    members = stretches.where("key != source").withColumn("length", F.col("last") - F.col("first") + search.shingle)
+    return stored(verified(pairs, search), "near-duplicates").union(outermost(identical(members), "key"))

@@ -6,21 +6,20 @@
 3. The words of these regions are fetched, and their similarity is verified.
 
 A min-hash that very many windows share is *crowded*. Its windows collide with the earliest one only. So that
-this hides no partner, their regions are also matched against each other without min-hashes: word for word
-first, and what is then left by its shingles (see ``crowds``).
+this hides no partner, their regions are also matched against each other without min-hashes: word for word,
+and by their shingles (see ``crowds``).
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.alignment import PASSAGE, PassageSearch, outermost, verified
+from loanloom.llm.alignment import PassageSearch, identical, outermost, verified
 from loanloom.llm.arrays import in_slices
 from loanloom.llm.compact_windows import FUNCTION_BITS, compact_windows
 from loanloom.llm.crowds import near_duplicates_in_crowds, stored
 from loanloom.llm.documents import document_key, unwrapped, wrapped
 from loanloom.llm.text import WHITE_SPACE, keeping_words, kept_runs, positions_in, words
-from loanloom.operators.frames import union_all
 from loanloom.operators.joins import salted_join
 from loanloom.operators.skew import hot_keys, is_among, share_count
 from loanloom.sources.workspace import materialize
@@ -126,10 +125,6 @@ def _excerpts(docs: DataFrame, regions: DataFrame, search: PassageSearch) -> Dat
     )
 
 
-def _identical(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"source_length": F.col("length"), "similarity": F.lit(1.0)}).select(*PASSAGE)
-
-
 def _exact_in_crowds(regions: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     """Link every ``min_words`` words in a crowded region to their first occurrence, and merge the links into runs."""
     gram = F.array_join(F.slice("words", F.col("step") + 1, search.min_words), " ")
@@ -153,7 +148,7 @@ def _exact_in_crowds(regions: DataFrame, excerpts: DataFrame, search: PassageSea
         .groupBy("key", "source", "shift", "run")
         .agg(F.min("at").alias("start"), (F.max("at") - F.min("at") + search.min_words).alias("length"))
     )
-    return _identical(runs.withColumn("source_start", F.col("start") + F.col("shift")))
+    return identical(runs.withColumn("source_start", F.col("start") + F.col("shift")))
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -166,10 +161,10 @@ def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     found = stored(verified(pairs, search), "verified")
     found = found.union(stored(_exact_in_crowds(regions, excerpts, search), "runs"))
     crowded = excerpts.join(regions.where("other IS NULL").select(F.col("own").alias("span")), "span")
-    found = union_all([found, *near_duplicates_in_crowds(crowded, found, search)])
+    found = found.union(near_duplicates_in_crowds(crowded, search))
 
     copies = texts.where("key != original.key").select("key", "n_words", "original.key").toDF("key", "length", "source")
-    whole = _identical(copies.distinct().withColumns({"start": F.lit(0), "source_start": F.lit(0)}))
+    whole = identical(copies.distinct().withColumns({"start": F.lit(0), "source_start": F.lit(0)}))
     return outermost(found, "key", "source").union(whole)
 
 
@@ -179,7 +174,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     ``start``, ``length``, ``source_start`` and ``source_length`` count words, which end at ASCII white space and
     are compared with A to Z in lower case. Earlier means a smaller id, null first, and a tie goes by a hash
     of the text. A copy of a whole text has one row, which points to the first copy; that one carries the
-    links to other texts. A passage that a crowd shares points to its first holder, or to one that it is like.
+    links to other texts. Likewise, a passage that a crowd shares word for word points to its first holder,
+    which carries the links to the different texts that it is like.
     Null and short texts, repeated rows, and repeats within one document give no rows.
     """
     passages = _passages(docs, search).withColumns({name: F.col(f"{name}.doc_id") for name in ("key", "source")})

@@ -128,6 +128,25 @@ def test_no_near_duplicate_is_left_among_heavily_edited_copies(spark):
             assert is_taken or not any(any(similar_passages(rest, other, 5, 50, 0.8)) for other in texts[:doc_id])
 
 
+def with_edits(passage: list[str], *positions: int) -> list[str]:
+    return [f"changed{at}" if at in positions else word for at, word in enumerate(passage)]
+
+
+def test_a_crowd_hides_no_link_between_different_texts_and_no_words_beside_a_repeat(spark):
+    hot, long, base = made_up_words(60, "hot"), made_up_words(80, "long"), made_up_words(200, "base")
+    texts = {0: with_edits(hot, 20), 1: with_edits(hot, 40)} | dict.fromkeys(range(2, 22), hot)
+    texts |= dict.fromkeys(range(100, 120), long[:60]) | dict.fromkeys(range(120, 140), long[35:])
+    texts |= {140: long, 141: with_edits(long, 60)}
+    texts |= {200 + n: with_edits(base, 60 + 2 * n) for n in range(40)}
+    rows = [around(words, doc_id) for doc_id, words in texts.items()]
+    passages = find_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, passages)
+    expected = {(2, 30, 60, 0), (2, 30, 60, 1), (141, 30, 80, 140)} | {(doc_id, 30, 60, 2) for doc_id in range(3, 22)}
+    expected |= {(later, 30, 200, earlier) for earlier, later in combinations(range(200, 240), 2)}
+    missing = expected - {found[:4] for found in passages}
+    assert not missing, f"{len(missing)} of {len(expected)} links are missing, first {sorted(missing)[:3]}"
+
+
 def test_cutting_keeps_first_occurrences_and_leaves_odd_rows_alone(spark):
     passage, chant = prose(55, "shared"), "la " * 5000
     stays = [(1, f"First. {passage}"), (4, chant), (6, f"{prose(60, 'own')} {prose(60, 'own')}"), *odd_rows()]
