@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from loanloom.llm.compact_windows import FUNCTION_BITS
+from loanloom.llm.spans import longest_similar_spans
 
 PASSAGE = ["key", "start", "length", "source", "source_start", "source_length", "similarity"]
 
@@ -68,9 +69,9 @@ def similar_passages(
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """The start and length in ``own``, the same in ``other``, and the Jaccard similarity of their shingle sets.
 
-    Both sides are trimmed to the shingles that they share. If they are then not similar enough, or one holds
-    a whole passage that the other lacks, that side is cut at its widest gap and each half is tried again. A
-    cut never falls inside common text, so every exact repeat of ``min_words`` ends up within a passage.
+    Both sides are trimmed to the shingles that they share. If one holds a whole passage that the other lacks, it
+    is cut there and each half is tried again. Sides that are then not similar enough as a whole are searched
+    for all their longest similar spans, which may overlap.
     """
     width = min_words - shingle + 1
     sides = _shingles(own, shingle), _shingles(other, shingle)
@@ -82,13 +83,14 @@ def similar_passages(
         if not common or any(found[-1] - found[0] + 1 < width for found in matches):
             continue
         spans = [range(found[0], found[-1] + 1) for found in matches]
-        jaccard = len(common) / len(set().union(*(side[span.start : span.stop] for side, span in zip(sides, spans))))
         (gap, resumes), wider = max((_widest_gap(found), side) for side, found in enumerate(matches))
-        if jaccard >= similarity and gap < width:
-            yield spans[0].start, len(spans[0]) + shingle - 1, spans[1].start, len(spans[1]) + shingle - 1, jaccard
+        if gap >= width:
+            for half in range(spans[wider].start, resumes), range(resumes, spans[wider].stop):
+                pending.append([half, spans[1]] if wider == 0 else [spans[0], half])
             continue
-        for half in range(spans[wider].start, resumes), range(resumes, spans[wider].stop):
-            pending.append([half, spans[1]] if wider == 0 else [spans[0], half])
+        trimmed = (side[span.start : span.stop] for side, span in zip(sides, spans))
+        for start, length, other_start, other_length, jaccard in longest_similar_spans(*trimmed, width, similarity):
+            yield spans[0][start], length + shingle - 1, spans[1][other_start], other_length + shingle - 1, jaccard
 
 
 def verified(pairs: DataFrame, search: PassageSearch) -> DataFrame:

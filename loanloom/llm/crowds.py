@@ -20,18 +20,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from loanloom.llm.alignment import PassageSearch, identical, outermost, verified
+from loanloom.llm.spans import ROUNDING, previous_occurrences
 from loanloom.operators.joins import salted_join
 from loanloom.sources.workspace import materialize, release_shuffles
 
-_ROUNDING = 1e-6
 _STRETCHES = "array<struct<first int, last int, probes array<bigint>>>"
 
 
 def possible_passages(shingles: np.ndarray, held: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """First and last positions that enclose every passage that could match if a partner had all ``held`` shingles."""
-    order = np.argsort(shingles, kind="stable")
-    previous, repeats = np.full(len(shingles), -1), np.flatnonzero(np.diff(shingles[order]) == 0)
-    previous[order[repeats + 1]] = order[repeats]
+    previous = previous_occurrences(shingles)
     places = np.flatnonzero(held)
     for near in np.split(places, np.flatnonzero(np.diff(places) > search.width) + 1):
         # Moving a start back over held shingles can only help, so each run of them is tried from its beginning.
@@ -40,7 +38,7 @@ def possible_passages(shingles: np.ndarray, held: np.ndarray, search: PassageSea
                 break
             rest = slice(start, near[-1] + 1)
             lead = np.cumsum((held[rest] - search.similarity) * (previous[rest] < start))
-            if (last := np.flatnonzero(held[rest] & (lead > -_ROUNDING))[-1]) >= search.width - 1:
+            if (last := np.flatnonzero(held[rest] & (lead > -ROUNDING))[-1]) >= search.width - 1:
                 yield start, start + last
 
 

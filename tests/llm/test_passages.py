@@ -1,5 +1,5 @@
 from collections import defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,10 @@ def around(passage: list[str], doc_id: int) -> tuple:
     return doc_id, " ".join([prose(30, ("before", doc_id)), *passage, prose(40, ("after", doc_id))])
 
 
+def with_edits(passage: list[str], *positions: int) -> list[str]:
+    return [f"changed{at}" if at in positions else word for at, word in enumerate(passage)]
+
+
 def test_tree_nodes_are_the_maximal_stretches_of_their_minimum():
     hashes = np.random.default_rng(0).integers(0, 2**64, 400, np.uint64)
     expected = set()
@@ -66,6 +70,43 @@ def test_verification_trims_and_splits_at_foreign_text():
     assert sorted(similar_passages(own, other, 5, 50, 0.8)) == [(3, 60, 179, 60, 1.0), (143, 70, 109, 70, 1.0)]
 
 
+def test_verification_finds_a_passage_across_the_widest_gap():
+    words = made_up_words(99, "scattered")
+    assert list(similar_passages(with_edits(words, 10, 49, 88), words, 5, 50, 0.8)) == [(11, 77, 11, 77, 68 / 78)]
+
+
+def all_similar_spans(own: list[str], other: list[str], shingle: int, min_words: int) -> set[tuple]:
+    """Every pair of spans that reaches 0.8 and begins and ends with shared shingles, by brute force."""
+
+    def spans(words: list[str]):
+        for start, end in combinations(range(len(words) + 1), 2):
+            if end - start >= min_words:
+                shingles = [" ".join(words[at : at + shingle]) for at in range(start, end - shingle + 1)]
+                yield (start, end - start), set(shingles), {shingles[0], shingles[-1]}
+
+    return {
+        (*ours, *theirs, similarity)
+        for (ours, a, a_edges), (theirs, b, b_edges) in product(spans(own), spans(other))
+        if a_edges <= b and b_edges <= a and (similarity := len(a & b) / len(a | b)) >= 0.8
+    }
+
+
+@pytest.mark.parametrize("shingle, min_words, size, cases", [(5, 50, 85, 24), (2, 8, 20, 400), (1, 5, 14, 400)])
+def test_verification_finds_the_longest_spans_that_brute_force_does(shingle, min_words, size, cases):
+    draw = np.random.default_rng(2)
+    for kinds in [2, 4, 12, 10**6] * (cases // 4):
+        other = list(map(str, draw.integers(kinds, size=size)))
+        turn = draw.choice([0, 0, draw.integers(size)])
+        own = other[turn:] + other[:turn]
+        for at in draw.integers(size, size=3):
+            own[at : at + draw.integers(2)] = [f"changed{at}"] * draw.integers(2)
+        expected = all_similar_spans(own, other, shingle, min_words)
+        found = set(similar_passages(own, other, shingle, min_words, 0.8))
+        assert found <= expected
+        for start, length, *_ in expected:
+            assert any(at <= start and start + length <= at + words for at, words, *_ in found), (own, other)
+
+
 def test_the_query_finds_all_exact_repeats_and_nothing_unlike(spark, sample_dir):
     passages = queries.repeated_passages(spark, sample_dir).collect()
     assert any(found.similarity < 1 for found in passages)
@@ -128,10 +169,6 @@ def test_no_near_duplicate_is_left_among_heavily_edited_copies(spark):
             assert is_taken or not any(any(similar_passages(rest, other, 5, 50, 0.8)) for other in texts[:doc_id])
 
 
-def with_edits(passage: list[str], *positions: int) -> list[str]:
-    return [f"changed{at}" if at in positions else word for at, word in enumerate(passage)]
-
-
 def test_a_crowd_hides_no_link_between_different_texts_and_no_words_beside_a_repeat(spark):
     hot, long, base = made_up_words(60, "hot"), made_up_words(80, "long"), made_up_words(200, "base")
     texts = {0: with_edits(hot, 20), 1: with_edits(hot, 40)} | dict.fromkeys(range(2, 22), hot)
