@@ -23,14 +23,14 @@ class PassageSearch:
     """Passages of ``min_words`` or more match if their sets of ``shingle``-word shingles reach ``similarity``.
 
     A pair is looked at if its min-hashes agree under ``agreeing`` of the hash ``functions``. By default, that
-    finds every exact repeat, and 97 in 100 pairs that are as short and as unlike as is allowed. A min-hash of
-    more than ``crowd`` windows is crowded.
+    finds every exact repeat, and 9,999 in 10,000 pairs that are as short and as unlike as is allowed. A min-hash
+    of more than ``crowd`` windows is crowded.
     """
 
     min_words: int = 50
     shingle: int = 5
     similarity: float = 0.8
-    functions: int = 4
+    functions: int = 8
     agreeing: int = 2
     crowd: int = 8
 

@@ -124,6 +124,15 @@ def test_edited_passages_are_found_and_unlike_or_short_ones_are_not(spark):
     assert_same_rows(find_repeated_passages(documents(spark, rows)), expected)
 
 
+def test_passages_as_short_and_unlike_as_allowed_are_found(spark):
+    rows = []
+    for pair in range(300):
+        passage = made_up_words(50, ("barely", pair))
+        rows += [around(passage, 2 * pair), around(with_edits(passage, 25), 2 * pair + 1)]
+    expected = [(2 * pair + 1, 30, 50, 2 * pair, 30, 50, 41 / 51) for pair in range(300)]
+    assert_same_rows(find_repeated_passages(documents(spark, rows)), expected)
+
+
 @pytest.mark.parametrize("crowd", [8, 1])
 def test_a_hot_passage_points_to_its_first_holder_though_earlier_ones_hold_its_halves(spark, no_key_is_harmless, crowd):
     passage = made_up_words(50, "hot")
