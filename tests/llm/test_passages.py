@@ -1,15 +1,18 @@
+import time
 from collections import defaultdict
 from itertools import combinations, groupby, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanloom.llm import queries
+from loanloom.llm import crowds, queries
 from loanloom.llm.alignment import similar_passages
 from loanloom.llm.compact_windows import cartesian_nodes, compact_windows
 from loanloom.llm.crowds import possible_passages
 from loanloom.llm.passages import PassageSearch, cut_repeated_passages, find_repeated_passages
+from loanloom.sources import workspace
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, made_up_words, odd_rows, plain_words, prose, stored_rows, without_extras
 
@@ -193,6 +196,48 @@ def test_a_crowd_hides_no_link_between_different_texts_and_no_words_beside_a_rep
     assert not missing, f"{len(missing)} of {len(expected)} links are missing, first {sorted(missing)[:3]}"
 
 
+def test_a_large_family_is_linked_in_passes_and_tiles_that_leave_no_working_tables(spark, tmp_path, monkeypatch):
+    base, held, partners = made_up_words(200, "base"), [], crowds._partners
+    rows = [around(with_edits(base, 60 + 2 * n), n) for n in range(40)]
+
+    def tables() -> set[str]:
+        return {folder.name.removeprefix("loanloom-").rpartition("-")[0] for folder in tmp_path.iterdir()}
+
+    def watched(*stretches):
+        held.append(tables())
+        return partners(*stretches)
+
+    monkeypatch.setattr(crowds, "_partners", watched)
+    monkeypatch.setattr(crowds, "_pass_count", lambda stretches: 2, raising=False)
+    monkeypatch.setattr(crowds, "_TILE_SIDE", 4, raising=False)
+    monkeypatch.setattr(workspace, "_shared_folder", lambda spark: str(tmp_path))
+    found = {passage[:4] for passage in find_repeated_passages(documents(spark, rows)).collect()}
+    assert {(later, 30, 200, earlier) for earlier, later in combinations(range(40), 2)} <= found
+    assert tables() == {"texts", "verified", "runs", "near-duplicates", "members"}
+    assert len(held) == 2 and not held[1] & {"compact-windows", "shared-windows", "excerpts", "partners", "tiles"}
+
+
+def test_the_passes_grow_with_the_meetings_of_probes(spark):
+    family = spark.range(10_000).selectExpr("array(7L) AS probes", "0 AS first", "99 AS last")
+    assert [crowds._pass_count(family.limit(size)) for size in (0, 100, 10_000)] == [1, 1, 12]
+
+
+def test_a_step_drops_its_shuffle_files_though_its_plan_is_still_held(spark):
+    folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(workspace._SHUFFLE_CLEANUP)
+    with workspace.short_lived_shuffles(spark):
+        rows = spark.range(100).repartition(3, "id")
+        assert len(rows.collect()) == 100
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and spark.conf.get(workspace._SHUFFLE_CLEANUP) == setting
+
+
 def test_cutting_keeps_first_occurrences_and_leaves_odd_rows_alone(spark):
     passage, chant = prose(55, "shared"), "la " * 5000
     stays = [(1, f"First. {passage}"), (4, chant), (6, f"{prose(60, 'own')} {prose(60, 'own')}"), *odd_rows()]
