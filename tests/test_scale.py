@@ -119,6 +119,30 @@ class TestBalance:
             self.assert_even_tasks(details.bureau_balance_detail(bureau.select(EXTERNAL_CREDIT, CLIENT), balance))
 
 
+class TestTaskSizes:
+    @pytest.fixture(autouse=True)
+    def small_tasks(self, spark, monkeypatch):
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", 500, raising=False)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            yield
+
+    @staticmethod
+    def assert_tasks_stay_small(spark, plan, *names: str) -> None:
+        """Five times the rows bring the largest task less than twice the bytes."""
+
+        def table(name: str, rows: int) -> DataFrame:
+            values = {"bigint": "id div 3", "int": "id % 7", "double": "id + 1", "string": "'Active'"}
+            kinds = {column.name: column.dataType.simpleString() for column in TABLES[name]}
+            return spark.range(rows).selectExpr(*(f"{kind}({values[kind]}) {column}" for column, kind in kinds.items()))
+
+        rows = 500 * spark.sparkContext.defaultParallelism
+        small, large = (shuffle_sizes(plan(*(table(name, size) for name in names))) for size in (rows, 5 * rows))
+        assert max(map(max, large)) < 2 * max(map(max, small))
+
+    def test_settlement(self, spark):
+        self.assert_tasks_stay_small(spark, repayment.instalment_settlement, "installments_payments")
+
+
 class TestPlans:
     def test_a_report_reads_only_the_columns_it_needs(self, spark, sample_dir):
         plan = physical_plan(all_queries()["dashboard_kpis"](spark, sample_dir))
