@@ -142,6 +142,12 @@ class TestTaskSizes:
     def test_settlement(self, spark):
         self.assert_tasks_stay_small(spark, repayment.instalment_settlement, "installments_payments")
 
+    def test_collections(self, spark):
+        def collections(payments: DataFrame) -> DataFrame:
+            return repayment.collections_by_month(repayment.instalment_settlement(payments))
+
+        self.assert_tasks_stay_small(spark, collections, "installments_payments")
+
 
 class TestPlans:
     def test_a_report_reads_only_the_columns_it_needs(self, spark, sample_dir):
