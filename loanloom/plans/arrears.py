@@ -7,6 +7,7 @@ from loanloom.functions import month_sets
 from loanloom.functions.month_sets import PAGE_MONTHS, page_of, place_of
 from loanloom.functions.numeric import array_sum
 from loanloom.operators.frames import union_all, where_present
+from loanloom.operators.skew import in_one_shuffle
 from loanloom.schemas import CLIENT, LOAN
 
 # Days past due up to which a loan is in bucket 0, 1, 2 and 3. Beyond the last, it is in default.
@@ -234,18 +235,7 @@ def arrears_projection(statements: DataFrame, months_ahead: int = 24) -> DataFra
     )
 
 
-def client_months(pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
-    """Each client month by month over all their loans: arrears now, in the past year and in the year after.
-
-    Only ``worst_dpd_next_12m`` looks ahead, so it can serve as the label for the other columns. Spans are
-    calendar months, and missing ones are not filled. A client's window holds one row per month.
-    """
-    statements = union_all(
-        where_present(rows, CLIENT, LOAN, "months_balance", "sk_dpd").select(
-            CLIENT, "months_balance", F.lit(product).alias("product"), LOAN, "sk_dpd"
-        )
-        for product, rows in enumerate([pos_statements, card_statements])
-    )
+def _months_per_client(statements: DataFrame) -> DataFrame:
     months = statements.groupBy(CLIENT, "months_balance").agg(
         F.count_distinct(*LOAN_KEY).alias("n_loans"), F.max("sk_dpd").alias("dpd")
     )
@@ -260,3 +250,18 @@ def client_months(pos_statements: DataFrame, card_statements: DataFrame) -> Data
         (month - F.max(F.when(is_late, month)).over(so_far)).alias("months_since_late"),
         F.max("dpd").over(so_far.rangeBetween(1, 12)).alias("worst_dpd_next_12m"),
     )
+
+
+def client_months(pos_statements: DataFrame, card_statements: DataFrame) -> DataFrame:
+    """Each client month by month over all their loans: arrears now, in the past year and in the year after.
+
+    Only ``worst_dpd_next_12m`` looks ahead, so it can serve as the label for the other columns. Spans are
+    calendar months, and missing ones are not filled. A client's window holds one row per month.
+    """
+    statements = union_all(
+        where_present(rows, CLIENT, LOAN, "months_balance", "sk_dpd").select(
+            CLIENT, "months_balance", F.lit(product).alias("product"), LOAN, "sk_dpd"
+        )
+        for product, rows in enumerate([pos_statements, card_statements])
+    )
+    return in_one_shuffle(statements, CLIENT, _months_per_client)

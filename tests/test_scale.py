@@ -37,6 +37,7 @@ SPLIT_EVEN_SMALL_PARTITIONS = {
         "bureau_arrears_history",
         "card_usage",
         "instalment_settlement",
+        "client_monthly_panel",
         "connected_client_groups",
     ],
 )
@@ -148,6 +149,9 @@ class TestTaskSizes:
 
         self.assert_tasks_stay_small(spark, collections, "installments_payments")
 
+    def test_client_months(self, spark):
+        self.assert_tasks_stay_small(spark, arrears.client_months, "pos_cash_balance", "credit_card_balance")
+
 
 class TestPlans:
     def test_a_report_reads_only_the_columns_it_needs(self, spark, sample_dir):
