@@ -111,7 +111,7 @@ def test_verification_finds_the_longest_spans_that_brute_force_does(shingle, min
 
 
 def test_the_query_finds_all_exact_repeats_and_nothing_unlike(spark, sample_dir):
-    passages = queries.repeated_passages(spark, sample_dir).collect()
+    passages = queries.repeated_passages(spark, sample_dir).selectExpr("doc_id", "inline(passages)").collect()
     assert any(found.similarity < 1 for found in passages)
     assert_sound_and_complete(stored_rows(sample_dir, "documents", "doc_id", "text"), passages)
 
