Split words faster in benchmark decontamination

Symptom: The decontamination query (benchmark_overlap) took 291 CPU seconds a GB, nearly all of it in the one scan of the documents.
Evidence: That scan took 141 s of JVM CPU on 0.51 GB. Timed step by step, most of it was the regular expression for words, which tried four separator ranges in turn on every character.
Fix: List the same separators one by one, so that Java looks each character up in a table. Words, window hashes and verification are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 507 -> 328 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 2 -> 2 MB; at 6 GB of input CPU 4055 -> 1396 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 99 -> 32 s, peak JVM execution memory of a task 2 -> 2 MB; with hot keys, at 0.6 GB of input CPU 342 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 2 -> 2 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Separators of words, each as the inside of a character class: ASCII white space, and all of ASCII but
 # letters and digits.
 WHITE_SPACE = r"\x20\x09-\x0D"
-NOT_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn, which is far slower.
+NOT_ALPHANUMERIC = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def text_or_empty(name: str = "text") -> Column:

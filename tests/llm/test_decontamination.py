@@ -1,8 +1,12 @@
+import re
+
 import pytest
 
 from loanloom.llm import queries
 from loanloom.llm.decontamination import cut_contaminated_spans, drop_contaminated_documents, find_contamination
-from tests.helpers import assert_same_rows
+from loanloom.llm.text import NOT_ALPHANUMERIC
+from loanloom.llm.text import words as words_of_text
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import documents, made_up_words, odd_rows, plain_words, prose, sql_rows, without_extras
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,6 +46,19 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
 
 
+def test_separators_are_looked_up_and_not_tried_range_by_range(spark):
+    plan = physical_plan(documents(spark, [(1, "a b")]).select(words_of_text(NOT_ALPHANUMERIC).alias("words")))
+    (separators,) = re.findall(r"\[\^(\S+)\]\+", plan)
+    assert re.fullmatch(r"(\\x[0-9A-F]{2})+", separators)
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    codes = [*range(0x180), 0x2028, 0x212A, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [*[(code, f"{chr(code)}A{chr(code)}b{chr(code)}") for code in codes], *odd_rows()]
+    found = documents(spark, rows).select("doc_id", words_of_text(NOT_ALPHANUMERIC))
+    assert_same_rows(found, [(doc_id, plain_words(text, WORD)) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 800])
 def test_odd_rows_match_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
     rows = [
