Count what an erasure keeps while writing it to Bronze

Symptom: client_erasure read all seven Bronze datasets once more after rewriting them, only to count their rows and values.
Evidence: On 0.09 GB it read 62,589,793 rows in 48 scans. The report alone took 7 full scans and 7 of the 10 shuffles.
Fix: Observe both counts in the write to Bronze. erase_clients returns them with the removed rows as an ErasureResult, and describe_erasure builds the report from that. Staging and recovery after a stop are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 946 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3949 -> 2715 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 23.03 -> 17.67 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1171 -> 1338 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -10,6 +10,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numeric import filled_values, sum_or_zero
 from loanloom.jobs.bronze import bronze_dataset, read_bronze
-from loanloom.operators.frames import union_all
+from loanloom.operators.frames import constant_rows
 from loanloom.plans.erasure import erased_ids, with_erasure
 from loanloom.schemas import SOURCES, quoted
 from loanloom.session import run_together
@@ -31,6 +32,14 @@ _WRITTEN_BACK = "_WRITTEN_BACK"
 _WAYS = ("direct", "indirect")
 
 
+@dataclass(frozen=True)
+class ErasureResult:
+    """The rows that a run ``removed`` by source and way, and the rows and values it ``kept`` by source and date."""
+
+    removed: Counter
+    kept: dict[tuple[str, date], tuple[int, int]]
+
+
 def _rewrite(spark: SparkSession, parent: str, stage: Callable[[str], None], write_back: Callable[[str], None]) -> None:
     """Finish the rewrites that earlier runs staged in ``parent``, then stage a new one and write it back."""
 
@@ -105,13 +114,15 @@ def describe_files(rows: DataFrame, key: str) -> DataFrame:
     return layout.join(keys, list(DATE_PARTS)).select(*DATE_PARTS, "n_rows", "n_keys", *layout.columns[-3:])
 
 
-def erase_clients(feed: DataFrame, bronze_dir: str) -> Counter:
+def erase_clients(feed: DataFrame, bronze_dir: str) -> ErasureResult:
     """Take the clients whom ``feed`` deletes out of every date of the seven Bronze datasets.
 
     Returns how many rows this run removed, by source and by ``direct`` or ``indirect``. All datasets are staged
     before any is replaced, because the rows that tie a loan to its client may lie in another one.
+
+    What stays is counted as it is written to Bronze, so a report need not read it again.
     """
-    spark, removed = feed.sparkSession, Counter()
+    spark, removed, kept = feed.sparkSession, Counter(), {}
 
     def stage_source(folder: str, name: str, day: date, marked: DataFrame) -> None:
         seen = Observation()
@@ -131,23 +142,20 @@ def erase_clients(feed: DataFrame, bronze_dir: str) -> Counter:
     def write_source(folder: str, name: str) -> None:
         staged = bronze_dataset(spark, folder, name)
         for day in staged.dates():
-            bronze_dataset(spark, bronze_dir, name).replace(staged.read(day), day)
+            seen, delivered = Observation(), read_bronze(spark, folder, day, [name])[name].columns
+            rows = staged.read(day).observe(seen, sum_or_zero(filled_values(delivered)).alias("n_values"))
+            n_rows = bronze_dataset(spark, bronze_dir, name).replace(rows, day)
+            kept[name, day] = n_rows, seen.get["n_values"]
 
     def write_back(folder: str) -> None:
         run_together(spark, [partial(write_source, folder, name) for name in SOURCES])
 
     _rewrite(spark, f"{bronze_dir.rstrip('/')}.erasing", stage, write_back)
-    return removed
-
-
-def describe_erasure(spark: SparkSession, bronze_dir: str, day: date, removed: Counter) -> DataFrame:
-    """Per source, the ``removed`` rows, and the rows and values that Bronze holds for ``day`` afterwards."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            *[F.lit(removed[name, way]).cast("bigint").alias(f"n_{way}") for way in _WAYS],
-            F.count("*").alias("n_rows"),
-            sum_or_zero(filled_values(rows.columns)).alias("n_values"),
-        )
-        for name, rows in read_bronze(spark, bronze_dir, day).items()
-    )
+    return ErasureResult(removed, kept)
+
+
+def describe_erasure(spark: SparkSession, day: date, result: ErasureResult) -> DataFrame:
+    """Per source, the removed rows, and the rows and values that Bronze holds for ``day`` afterwards."""
+    rows = [(name, *[result.removed[name, way] for way in _WAYS], *result.kept[name, day]) for name in SOURCES]
+    schema = "table_name string, n_direct bigint, n_indirect bigint, n_rows bigint, n_values bigint"
+    return constant_rows(spark, rows, schema)

@@ -1,17 +1,20 @@
 """Rewriting stored dates loses and doubles nothing, also when it is stopped halfway."""
 
+import math
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.cli import main
 from loanloom.jobs import maintenance
 from loanloom.jobs.bronze import bronze_dataset, read_bronze
+from loanloom.queries.ingest import client_erasure
 from loanloom.schemas import SOURCES
 from loanloom.sources.lake import DATE_PARTS, DatedDataset
-from tests.helpers import assert_same_rows, stopping, table, write_tables
+from tests.helpers import assert_is_result_of, assert_same_rows, stopping, table, write_tables
 
 DAY, NEXT_DAY = date(2026, 1, 5), date(2026, 1, 6)
 
@@ -57,3 +60,27 @@ def test_erasure_still_finds_a_credit_after_a_stop_that_took_away_its_holder(spa
     assert [rows.schema for rows in left.values()] == [SOURCES[name] for name in stored]
     assert_same_rows(left["bureau_balance"].select("sk_id_bureau"), [(8,), (None,)])
     assert_same_rows(spark.read.parquet(f"{bronze_dir}/bureau").select("sk_id_curr", "day"), [(2, 5), (2, 6)])
+
+
+def test_the_erasure_report_does_not_read_bronze_again(spark, awkward_dir):
+    report = client_erasure(spark, awkward_dir)
+    assert report.inputFiles() == []
+    assert_is_result_of("client_erasure", report, awkward_dir)
+
+
+def test_the_erasure_report_counts_the_delivered_values_of_one_date_after_a_stop(spark, tmp_path):
+    pairs = [(1, 7), (None, 7), (2, 8), (2, 8), (3, 9), (None, 9), (None, None)]
+    credits = [{"sk_id_curr": client, "sk_id_bureau": credit, "amt_credit_sum": math.nan} for client, credit in pairs]
+    bronze_dir = f"{tmp_path}/bronze"
+    for name in SOURCES:
+        rows = table(spark, name, credits if name == "bureau" else []).withColumn("file_name", F.lit(f"{name}.csv"))
+        bronze_dataset(spark, bronze_dir, name).replace(rows, DAY)
+    bronze_dataset(spark, bronze_dir, "bureau").replace(table(spark, "bureau", credits[2:3]), NEXT_DAY)
+    deletions = [{"sk_id_curr": client, "change_id": client, "is_deleted": True} for client in (1, 3)]
+
+    with stopping(DatedDataset, "replace", lambda own, *_: own.path == f"{bronze_dir}/bureau"):
+        maintenance.erase_clients(table(spark, "application_feed", deletions[:1]), bronze_dir)
+    result = maintenance.erase_clients(table(spark, "application_feed", deletions), bronze_dir)
+    empty = [(name, 0, 0, 0, 0) for name in SOURCES if name != "bureau"]
+    assert_same_rows(maintenance.describe_erasure(spark, DAY, result), [("bureau", 1, 1, 3, 7), *empty])
+    assert_same_rows(bronze_dataset(spark, bronze_dir, "bureau").read(DAY).select("file_name"), [("bureau.csv",)] * 3)
