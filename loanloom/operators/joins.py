@@ -28,8 +28,21 @@ def _with_salt(dealt: DataFrame, copied: DataFrame, key: str, hot: list, salt: s
     return dealt.withColumn(salt, one), copied.withColumn(salt, F.explode(every))
 
 
+def _join_hot_in_place(left: DataFrame, right: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """Broadcast the ``left`` rows of the keys that are ``hot`` in ``right``, and shuffle only the other keys."""
+    is_hot = is_among(key, hot)
+    # Every hot key has matches, so the inner join loses no row of ``left``.
+    in_place = F.broadcast(left.where(is_hot)).join(right.where(is_hot), key)
+    return left.where(~is_hot).join(right.where(~is_hot), key, how).unionByName(in_place)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: Literal["inner", "left"], left_repeats: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: Literal["inner", "left"],
+    left_repeats: bool = False,
+    left_unique: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, key, how)``, with each hot key spread over many tasks.
 
@@ -38,11 +51,17 @@ def salted_join(
     rows are copied to each salt. With ``left_repeats``, keys that are hot in ``left``, null included, are
     spread the same way in the other direction. Without hot keys, this is the plain join.
 
+    ``left_unique`` promises one ``left`` row per key. Those of the hot keys are then at most 20,000 at any size,
+    and are broadcast in place of salting. Both sides are read once more for them, but their ``right`` rows are
+    never shuffled, and the other keys reuse the partitioning of ``left``.
+
     The hot keys are looked up right away, so a side that may hold some should be a stored table.
     """
     columns = [*left.columns, *[name for name in right.columns if name != key]]
     right, keys = where_present(right, key).withColumn("_found", F.lit(True)), [key]
     hot_left, hot_right = hot_keys(left, key) if left_repeats else [], hot_keys(right, key)
+    if hot_right and left_unique:
+        return _join_hot_in_place(left, right, key, how, hot_right).select(*columns)
     if hot_left:
         left, right = _with_salt(left, right, key, hot_left, "_left_salt")
         keys.append("_left_salt")

@@ -9,10 +9,10 @@ from loanloom.schemas import CLIENT, EXTERNAL_CREDIT
 def client_detail(clients: DataFrame, history: DataFrame, prefix: str = "prev_") -> DataFrame:
     """Every client with each of their ``history`` rows, or once with nulls if there are none.
 
-    History columns that share their name with a client column get ``prefix``.
+    ``clients`` has one row per client. History columns that share their name with a client column get ``prefix``.
     """
     clashes = {name: prefix + name for name in history.columns if name != CLIENT and name in clients.columns}
-    return salted_join(clients, history.withColumnsRenamed(clashes), CLIENT, "left")
+    return salted_join(clients, history.withColumnsRenamed(clashes), CLIENT, "left", left_unique=True)
 
 
 def bureau_balance_detail(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:

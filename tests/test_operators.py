@@ -94,6 +94,17 @@ def test_salted_join_equals_a_plain_join(spark, how, left_repeats):
     assert_same_rows(salted_join(left, right, "key", how, left_repeats), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("left_keys", [[1, 2, 3, None, *range(10, 40)], [1, 1, 3, 3, None, None], []])
+@pytest.mark.usefixtures("no_key_is_harmless")
+def test_broadcasting_hot_keys_equals_a_plain_join(spark, how, left_keys):
+    right_keys = [1] * 90 + [2] * 60 + [3] + [None] * 50 + [99] * 50 + list(range(25, 60))
+    left = constant_rows(spark, [(index % 5, key) for index, key in enumerate(left_keys)], "a int, key bigint")
+    right = constant_rows(spark, [(index % 2, key) for index, key in enumerate(right_keys)], "b int, key bigint")
+    plain = left.join(right, "key", how).select("a", "key", "b")
+    assert_same_rows(salted_join(left, right, "key", how, left_unique=True), plain)
+
+
 def test_components_follow_a_shuffled_chain_a_ring_and_a_star(spark):
     chain = random.Random(5).sample(range(-10, 10), 20)
     ring, star = [(30, 31), (31, 32), (32, 30), (31, 30)], [(49, leaf) for leaf in range(40, 49)]

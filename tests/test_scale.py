@@ -108,6 +108,14 @@ class TestBalance:
         self.assert_even_tasks(origination.refusals_funded_elsewhere(previous, bureau))
         self.assert_even_tasks(origination.request_bursts(previous))
 
+    def test_a_listing_shuffles_clients_once_and_the_payments_of_a_pooled_account_never(self, skewed):
+        clients = validation.valid_applications(skewed("application_train", CLIENT))
+        payments = skewed("installments_payments", CLIENT)
+        pooled, ordinary = (
+            shuffle_sizes(details.client_detail(clients, rows)) for rows in (payments, payments.where(f"{CLIENT} != 1"))
+        )
+        assert sum(map(sum, pooled)) < 1.05 * sum(map(sum, ordinary))
+
     def test_one_faulty_loan_id(self, skewed):
         pos, cards = (skewed(name, CLIENT, LOAN) for name in ("pos_cash_balance", "credit_card_balance"))
         self.assert_even_tasks(repayment.instalment_settlement(skewed("installments_payments", *repayment.INSTALMENT)))
